@@ -1,6 +1,6 @@
 """Reporting periods, durations and load times."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +48,8 @@ def completion_days() -> Column:
 def wall_time(moment: date) -> Column:
     """A literal time without a zone, untouched by the session's zone. A date means the midnight starting it."""
     return F.lit(moment.isoformat()).cast(schemas.TIME)
+
+
+def utc_now() -> datetime:
+    """The present time in UTC without a zone, as load times are stored."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kilnhouse import schemas
 from kilnhouse.entities import CUSTOMER
@@ -18,7 +19,7 @@ from kilnhouse.operators.relations import union_all
 from kilnhouse.operators.upsert import INSERTED, KEPT, UPDATED, last_action
 from kilnhouse.plans.changes import affected_customers, date_to_log, delta_size
 from kilnhouse.plans.load_log import LoadLog
-from kilnhouse.plans.report import UNCHECKED_REPORT, computed_report, order_lines
+from kilnhouse.plans.report import UNCHECKED_REPORT, computed_report, order_lines, report_rows
 from kilnhouse.plans.star import Star
 from kilnhouse.session import cached, run_together
 from kilnhouse.sources.table import Table
@@ -71,13 +72,23 @@ class Mart:
         """The mart with each row's `action` in the newest write: kept, updated or inserted."""
         return self.rows.read_audited().withColumn("action", last_action())
 
+    def with_log_state(self) -> DataFrame:
+        """The mart with the number of logged runs and the date of the newest entry, which tell a reader how fresh it is."""
+        entries = self.log.table.read()
+        state = {"log_rows": F.count("*"), "logged_date": F.max_by("load_dttm", "id")}
+        return self.read().withColumns({name: entries.select(figure).scalar() for name, figure in state.items()})
+
     def build(self, star: Star, run_date: date) -> None:
-        """Recreate mart and log, and report on every order."""
+        """Recreate mart and log, report on every order and log the run."""
         self.reset()
+        self.log.append(self.fill(star, run_date))
+
+    def fill(self, star: Star, run_date: date) -> date:
+        """Replace all rows by a report on every order, and return the date to log for it."""
         with computed_report(order_lines(star), star[CUSTOMER]) as report:
             logged_date = report.select(date_to_log(run_date)).first()[0]
             self._replace(report, None, lambda stored: stored.limit(0))
-        self.log.append(logged_date)
+        return logged_date
 
     def increment(self, star: Star, run_date: date) -> Increment:
         """Recompute, from all their orders, the customers with an order that changed since the watermark."""
@@ -152,6 +163,15 @@ class Mart:
         )
 
 
+def accepted_report(star: Star) -> DataFrame:
+    """The rows that a mart built from `star` would hold, without storing them.
+
+    The favourite craftsman is left out: it is never null, so it decides nothing, and costs a pass of its own.
+    """
+    schema = StructType([field for field in schemas.CUSTOMER_REPORT if field.name != "top_craftsman_id"])
+    return conforming_rows(report_rows(order_lines(star), star[CUSTOMER]), schema)
+
+
 def rejected_rows(report: DataFrame) -> DataFrame:
     """The report rows that the mart cannot take, once per offending column."""
     return violations(report, schemas.CUSTOMER_REPORT).select(*REJECTED_ROWS.names)

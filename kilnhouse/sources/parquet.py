@@ -1,6 +1,6 @@
 """Parquet inputs, read under their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +48,12 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form the optimizer recognises as empty, so joins against it cost nothing."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
+def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A handful of rows, such as a model's weights, as part of the plan: reading them starts no Python worker."""
+    structs = [
+        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(schema, row, strict=True)))
+        for row in rows
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))) if structs else empty_table(spark, schema)
