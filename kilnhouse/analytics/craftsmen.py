@@ -12,10 +12,10 @@ from kilnhouse.operators.numbering import with_running_totals
 from kilnhouse.operators.page_rank import bipartite_page_rank
 from kilnhouse.operators.percentiles import with_cumulative_counts
 from kilnhouse.operators.ranking import leading_value
-from kilnhouse.operators.relations import named
+from kilnhouse.operators.relations import named, shared
 from kilnhouse.plans.report import median_days
 from kilnhouse.plans.star import Star, read_product_orders
-from kilnhouse.session import cached, session_folder
+from kilnhouse.session import session_folder
 from kilnhouse.sources.parquet import read_table
 from kilnhouse.sources.table import save
 
@@ -24,6 +24,7 @@ def write_craftsman_report(star: Star, path: str) -> DataFrame:
     """Store and return each craftsman's monthly takings, the platform's share, speed and order counts."""
     group = ["craftsman_id", "month"]
     lines = star.joined(CUSTOMER, PRODUCT).select(
+        "order_id",
         "craftsman_id",
         "customer_id",
         "product_type",
@@ -32,43 +33,43 @@ def write_craftsman_report(star: Star, path: str) -> DataFrame:
         month_start().alias("month"),
         completion_days().alias("days"),
     )
-    with cached(lines):
-        histogram = lines.groupBy(*group, "days").agg(
-            F.sum("product_price").alias("money"), F.count("*").alias("count_order"), *named(status_counts())
-        )
-        figures = (
-            with_cumulative_counts(histogram, group, "days", "count_order")
-            .groupBy(*group)
-            .agg(
-                total("money").alias("order_money"),
-                median_days().alias("median_time_order_completed"),
-                *(F.sum(name).alias(name) for name in ("count_order", "count_order_done", "count_order_not_done")),
-            )
+    lines = shared(lines)
+    histogram = lines.groupBy(*group, "days").agg(
+        F.sum("product_price").alias("money"), F.count("*").alias("count_order"), *named(status_counts())
+    )
+    figures = (
+        with_cumulative_counts(histogram, group, "days", "count_order")
+        .groupBy(*group)
+        .agg(
+            total("money").alias("order_money"),
+            median_days().alias("median_time_order_completed"),
+            *(F.sum(name).alias(name) for name in ("count_order", "count_order_done", "count_order_not_done")),
         )
-        buyers = lines.groupBy(*group).agg(F.count_distinct("customer_id").alias("count_customer"))
-        types = lines.groupBy(*group, "product_type").count()
-        categories = types.groupBy(*group).agg(leading_value("product_type").alias("top_product_category"))
-        report = (
-            figures.join(buyers, group)
-            .join(categories, group)
-            .join(star[CRAFTSMAN], "craftsman_id")
-            .withColumn("platform_money", platform_share("order_money"))
-            .select(
-                "craftsman_id",
-                period("month").alias("report_period"),
-                "craftsman_name",
-                "order_money",
-                "platform_money",
-                F.expr("order_money - platform_money").cast(schemas.MONEY_TOTAL).alias("craftsman_money"),
-                "count_order",
-                "count_customer",
-                "median_time_order_completed",
-                "top_product_category",
-                "count_order_done",
-                "count_order_not_done",
-            )
+    )
+    buyers = lines.groupBy(*group).agg(F.count_distinct("customer_id").alias("count_customer"))
+    types = lines.groupBy(*group, "product_type").count()
+    categories = types.groupBy(*group).agg(leading_value("product_type").alias("top_product_category"))
+    report = (
+        figures.join(buyers, group)
+        .join(categories, group)
+        .join(star[CRAFTSMAN], "craftsman_id")
+        .withColumn("platform_money", platform_share("order_money"))
+        .select(
+            "craftsman_id",
+            period("month").alias("report_period"),
+            "craftsman_name",
+            "order_money",
+            "platform_money",
+            F.expr("order_money - platform_money").cast(schemas.MONEY_TOTAL).alias("craftsman_money"),
+            "count_order",
+            "count_customer",
+            "median_time_order_completed",
+            "top_product_category",
+            "count_order_done",
+            "count_order_not_done",
         )
-        return save(report, path)
+    )
+    return save(report, path)
 
 
 def craftsman_report(spark: SparkSession, data_dir: str) -> DataFrame:

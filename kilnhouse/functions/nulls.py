@@ -1,8 +1,6 @@
 """Null handling."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Empty text is a value."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -10,7 +10,7 @@ STATUSES = ("created", "in progress", "delivery", "done")
 
 def is_done(status: str = "order_status") -> Column:
     """True for a finished order and false for anything else, a missing status included."""
-    return F.col(status).eqNullSafe(DONE)
+    return F.expr(f"{status} <=> '{DONE}'")
 
 
 def stage_of(status: str = "order_status") -> Column:
@@ -25,6 +25,5 @@ def status_at(stage: Column) -> Column:
 
 def status_counts() -> dict[str, Column]:
     """Aggregates that count orders by status. A missing status counts nowhere, an unknown one as not done."""
-    status = F.col("order_status")
-    counts = {f"count_order_{name.replace(' ', '_')}": F.count_if(status == name) for name in STATUSES}
-    return counts | {"count_order_not_done": F.count_if(status != DONE)}
+    tests = {name.replace(" ", "_"): f"= '{name}'" for name in STATUSES} | {"not_done": f"!= '{DONE}'"}
+    return {f"count_order_{name}": F.expr(f"count_if(order_status {test})") for name, test in tests.items()}

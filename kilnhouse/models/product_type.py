@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +14,10 @@ from kilnhouse.session import session_folder
 from kilnhouse.sources.parquet import read_table
 
 CUTOFF = datetime(2024, 1, 1)
-# Words are hashed, so the model has this many weights per category whatever the vocabulary.
-WORD_BUCKETS = 1 << 14
+# The model has a weight per category for at most this many words, the most frequent.
+VOCABULARY_SIZE = 1 << 16
+# A name says what the thing is, while descriptions are mostly stock phrases.
+NAME_WEIGHT = 4
 
 
 def train(products: DataFrame, path: str) -> None:
@@ -25,8 +27,8 @@ def train(products: DataFrame, path: str) -> None:
     stages = []
     if labels.labels:
         stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-            NaiveBayes(smoothing=0.3, rawPredictionCol="", probabilityCol=""),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+            NaiveBayes(rawPredictionCol="", probabilityCol=""),
             IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
         ]
     Pipeline(stages=stages).fit(labels.transform(examples)).save(path)
@@ -50,6 +52,6 @@ def product_type_model(spark: SparkSession, data_dir: str, cutoff: datetime = CU
 
 
 def _with_words(products: DataFrame) -> DataFrame:
-    """Runs of letters only: article numbers are unique to a product and teach nothing."""
-    text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
-    return products.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
+    """Runs of letters only, since article numbers teach nothing. The empty word keeps the vocabulary from being empty."""
+    text = F.lower(F.concat_ws(" ", *["product_name"] * NAME_WEIGHT, "product_description"))
+    return products.withColumn("words", F.array_append(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0), ""))

@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from kilnhouse.functions.nulls import all_present
+
 
 def conforming_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows that have a value fitting every column of `schema`, cast to it."""
-    return rows.selectExpr(*(f"{value} AS {name}" for name, value in _narrowed(schema).items())).dropna()
+    narrowed = _narrowed(rows, schema)
+    return rows.where(all_present(narrowed.values())).selectExpr(*narrowed.values()).toDF(*narrowed)
 
 
 def violations(rows: DataFrame, schema: StructType) -> DataFrame:
     """The other rows, once per offending `column_name`, with the `problem`: 'null' or 'overflow'."""
-    narrowed = _narrowed(schema)
-    offends = " OR ".join(f"{value} IS NULL" for value in narrowed.values())
+    narrowed = _narrowed(rows, schema)
     problems = ", ".join(
         f"'{name}', CASE WHEN {name} IS NULL THEN 'null' WHEN {value} IS NULL THEN 'overflow' END"
         for name, value in narrowed.items()
     )
+    # As a filter, one condition over all columns would make the optimizer infer exponentially many others.
+    offends = " OR ".join(f"{value} IS NULL" for value in narrowed.values())
     findings = f"explode(CASE WHEN {offends} THEN map({problems}) END) AS (column_name, problem)"
     return rows.selectExpr("*", findings).where("problem IS NOT NULL")
 
 
-def _narrowed(schema: StructType) -> dict[str, str]:
-    return {field.name: f"try_cast({field.name} AS {field.dataType.simpleString()})" for field in schema}
+def _narrowed(rows: DataFrame, schema: StructType) -> dict[str, str]:
+    """Per column, an expression for its value in the declared type; null if it does not fit."""
+    found, declared = dict(rows.dtypes), {field.name: field.dataType.simpleString() for field in schema}
+    return {name: name if found[name] == kind else f"try_cast({name} AS {kind})" for name, kind in declared.items()}

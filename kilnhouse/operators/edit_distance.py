@@ -14,6 +14,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilnhouse.operators.relations import shared
+
 MAX_EDITS = 2
 SEGMENTS = 5
 
@@ -28,6 +30,7 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     `texts` holds distinct, non-null `block` and `text` values. Each pair comes once, as `text`
     and `other_text` with their `distance` in code points.
     """
+    texts = shared(texts.select(block, text))
     left_out = list(combinations(range(SEGMENTS), MAX_EDITS))
     filed = _signatures(texts, block, text, [(0, first, second, 0) for first, second in left_out])
     sought = _signatures(
@@ -42,7 +45,8 @@ def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
             if abs(shift) + abs(shorter - shift) <= MAX_EDITS
         ],
     )
-    candidates = sought.join(filed.withColumnRenamed(text, "other_text"), ["signature", block]).where(
+    # Spark sizes a side before it is exploded, and would broadcast many times what it had measured.
+    candidates = sought.join(filed.withColumnRenamed(text, "other_text").hint("merge"), ["signature", block]).where(
         (F.length(text) > F.length("other_text")) | (F.col(text) > F.col("other_text"))
     )
     distance = F.levenshtein(text, "other_text", MAX_EDITS).alias("distance")
@@ -63,5 +67,5 @@ def _signatures(texts: DataFrame, block: str, text: str, readings: Iterable[Read
         .selectExpr("*", f"length({text}) - shorter AS size")
         .where("size >= 0")
         .selectExpr("*", *(f"int(size * ({segment}) DIV {SEGMENTS}) AS {name}" for name, segment in bounds.items()))
-        .selectExpr(block, text, f"xxhash64(size, first, second, {', '.join(kept)}) AS signature")
+        .selectExpr(block, text, f"xxhash64({block}, size, first, second, {', '.join(kept)}) AS signature")
     )

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from kilnhouse.functions.nulls import or_zero
 from kilnhouse.session import materialize
 
-ID_LANES = 1 << 16
+# More partitions than a Spark stage can practically have.
+ID_LANES = 1 << 20
+# `monotonically_increasing_id` keeps a row's position within its partition in this many low bits.
+_POSITION_BITS = 33
 
 
 def highest_id(rows: DataFrame, id_column: str) -> Column:
@@ -17,17 +20,16 @@ def highest_id(rows: DataFrame, id_column: str) -> Column:
 
 
 def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], after: Column) -> DataFrame:
-    """Give rows with distinct keys unique ids greater than `after`.
+    """Give rows with distinct keys unique ids greater than `after`, with gaps.
 
-    Keys are hashed into lanes and numbered within each, and the lanes' ids interleave. That
-    takes one evenly spread shuffle and no counting pass. The ids depend only on the set of
-    keys, so a retried task or a repeated run hands out the same ones. They have gaps.
+    Each partition numbers its own rows and the partitions' ids interleave, which takes neither
+    a shuffle nor a counting pass. The rows are sorted by key first, so a task that is repeated
+    after the loss of an executor gives every row the same id again.
     """
-    lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("long") - 1
-    return rows.withColumn("_lane", lane).withColumn("_turn", turn).select(
-        (after + 1 + F.col("_lane") + F.col("_turn") * ID_LANES).alias(id_column), *rows.columns
-    )
+    lane = f"if(spark_partition_id() < {ID_LANES}, spark_partition_id(), raise_error('too many partitions to number'))"
+    offset = F.expr(f"1 + {lane} + monotonically_increasing_id() % {1 << _POSITION_BITS} * {ID_LANES}")
+    numbered = rows.sortWithinPartitions(*key).withColumn(id_column, offset)
+    return numbered.withColumn(id_column, after + F.col(id_column))
 
 
 def with_running_totals(

@@ -31,8 +31,7 @@ def percentile(value: str, share: Fraction) -> Column:
     Between two values it interpolates linearly; without values it is null. Positions are kept
     as whole multiples of the share's denominator, so none is lost to floating point.
     """
-    position = (F.col("_of") - 1) * share.numerator
-    passed = F.col("_up_to") * share.denominator
-    below = F.min(F.when(passed > position, F.col(value)))
-    above = F.min(F.when(passed - share.denominator >= position, F.col(value)))
-    return below + (above - below) * F.max(position % share.denominator) / share.denominator
+    position, unit = f"(_of - 1) * {share.numerator}", share.denominator
+    below = f"min(if(_up_to * {unit} > {position}, {value}, NULL))"
+    above = f"min(if((_up_to - 1) * {unit} >= {position}, {value}, NULL))"
+    return F.expr(f"{below} + ({above} - {below}) * max({position} % {unit}) / {unit}")

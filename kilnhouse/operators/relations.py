@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name, keeping repeats."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Stack DataFrames by column name, keeping repeats. With `allow_missing`, absent columns are null."""
+    return reduce(lambda stack, part: stack.unionByName(part, allow_missing), parts)
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -19,6 +19,16 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Let several branches of one query read `rows` while Spark computes them once.
+
+    Left alone, each branch would keep other columns and repeat all joins beneath. A shuffle on
+    all columns is the same in every branch, so Spark reuses its files. Unlike a cache it needs
+    no releasing. Include a unique column, and the rows spread evenly whatever their skew.
+    """
+    return rows.repartition(*rows.columns)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` that was grouped by that key.
 

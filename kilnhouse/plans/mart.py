@@ -1,5 +1,6 @@
 """The stored customer report: full build, increment and backfill."""
 
+import logging
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -19,11 +20,13 @@ from kilnhouse.operators.relations import union_all
 from kilnhouse.operators.upsert import INSERTED, KEPT, UPDATED, last_action
 from kilnhouse.plans.changes import affected_customers, date_to_log, delta_size
 from kilnhouse.plans.load_log import LoadLog
-from kilnhouse.plans.report import UNCHECKED_REPORT, computed_report, order_lines, report_rows
+from kilnhouse.plans.report import UNCHECKED_REPORT, order_lines, report_rows
 from kilnhouse.plans.star import Star
 from kilnhouse.session import cached, run_together
 from kilnhouse.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 MART_KEY = ["customer_id", "report_period"]
 REJECTED_ROWS = schemas.declare(UNCHECKED_REPORT, column_name=schemas.TEXT, problem=schemas.TEXT)
 
@@ -85,7 +88,7 @@ class Mart:
 
     def fill(self, star: Star, run_date: date) -> date:
         """Replace all rows by a report on every order, and return the date to log for it."""
-        with computed_report(order_lines(star), star[CUSTOMER]) as report:
+        with cached(report_rows(order_lines(star), star[CUSTOMER])) as report:
             logged_date = report.select(date_to_log(run_date)).first()[0]
             self._replace(report, None, lambda stored: stored.limit(0))
         return logged_date
@@ -103,6 +106,7 @@ class Mart:
             if run.delta_orders:
                 self.restate_customers(affected, order_lines(star.of_customers(affected)), star[CUSTOMER])
         self.log.append(run.logged_date)
+        logger.info("finished %s", run)
         return run
 
     def restate_customers(self, affected: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
@@ -111,7 +115,7 @@ class Mart:
         Only the periods in which those customers had or now have a row are rewritten.
         """
         ids = affected.select("customer_id")
-        with computed_report(lines, customers) as report:
+        with cached(report_rows(lines, customers)) as report:
             former = self.read().join(ids, "customer_id", "left_semi")
             touched = report.select("report_period").union(former.select("report_period")).distinct()
             periods = [name for (name,) in touched.collect()]
@@ -121,7 +125,7 @@ class Mart:
         """Rebuild a range of periods, both ends included. Other periods and the log stay as they are."""
         periods = periods_between(first_period, last_period)
         months = F.col("month").between(F.to_date(F.lit(first_period)), F.to_date(F.lit(last_period)))
-        with computed_report(order_lines(star), star[CUSTOMER], months) as report:
+        with cached(report_rows(order_lines(star), star[CUSTOMER], months)) as report:
             self._replace(report, periods, lambda stored: stored.where(~F.col("report_period").isin(periods)))
 
     def catch_up(self, star: Star, run_dates: Iterable[date]) -> DataFrame:
@@ -148,15 +152,12 @@ class Mart:
     ) -> None:
         """Upsert `report` into some periods. `untouched` picks the stored rows that the report does not cover."""
         stored = self.rows.read(periods)
-        stored_ids = stored.select("id", *MART_KEY)
         accepted = conforming_rows(report, schemas.CUSTOMER_REPORT)
-        new = accepted.join(stored_ids, MART_KEY, "left_anti")
-        by_action = {
-            KEPT: untouched(stored),
-            UPDATED: accepted.join(stored_ids, MART_KEY),
-            INSERTED: with_new_ids(new, "id", MART_KEY, highest_id(self.read(), "id")),
-        }
-        rows = union_all(part.withColumn("action", F.lit(action)) for action, part in by_action.items())
+        matched = accepted.join(stored.select("id", *MART_KEY), MART_KEY, "left")
+        restated = with_new_ids(matched, "new_id", MART_KEY, highest_id(self.read(), "id")).withColumns(
+            {"id": F.coalesce("id", "new_id"), "action": F.nvl2("id", F.lit(UPDATED), F.lit(INSERTED))}
+        )
+        rows = restated.drop("new_id").unionByName(untouched(stored).withColumn("action", F.lit(KEPT)))
         rejected = untouched(self.rejected.read()).unionByName(rejected_rows(report))
         run_together(
             self.spark, partial(self.rows.write, rows, periods), partial(self.rejected.write, rejected.hint("rebalance"))

@@ -5,9 +5,6 @@ is down to one row per month and duration, per category and per craftsman before
 sorted or joined by customer.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +16,11 @@ from kilnhouse.functions.nulls import or_zero
 from kilnhouse.functions.status import status_counts
 from kilnhouse.operators.percentiles import MEDIAN, percentile, with_cumulative_counts
 from kilnhouse.operators.ranking import leading_value
-from kilnhouse.operators.relations import named
+from kilnhouse.operators.relations import named, shared
 from kilnhouse.plans.star import Star, load_time
-from kilnhouse.session import cached
 
 ORDER_LINES = schemas.declare(
+    order_id=schemas.BIGINT,
     customer_id=schemas.BIGINT,
     craftsman_id=schemas.BIGINT,
     product_type=schemas.TEXT,
@@ -67,7 +64,8 @@ def monthly_figures(lines: DataFrame) -> DataFrame:
         **status_counts(),
     }
     members_loaded = F.max("members_loaded").alias("members_loaded")
-    histogram = lines.groupBy(*group, "days").agg(*named(sums), members_loaded)
+    # One shuffle by customer serves the median's sort, the sums and the joins that follow.
+    histogram = lines.groupBy(*group, "days").agg(*named(sums), members_loaded).repartition("customer_id")
     months = (
         with_cumulative_counts(histogram, group, "days", "count_order")
         .groupBy(*group)
@@ -98,6 +96,7 @@ def report_rows(lines: DataFrame, customers: DataFrame, months: Column | None =
     `months` is a condition on `month` that limits the rows. The favourite category and
     craftsman are judged over all of a customer's lines regardless.
     """
+    lines = shared(lines)
     rows = monthly_figures(lines if months is None else lines.where(months))
     for column, name in {"product_type": "top_product_category", "craftsman_id": "top_craftsman_id"}.items():
         favourites = order_counts(lines, column).groupBy("customer_id").agg(leading_value(column).alias(name))
@@ -105,10 +104,3 @@ def report_rows(lines: DataFrame, customers: DataFrame, months: Column | None =
     return rows.join(customers, "customer_id").select(
         *UNCHECKED_REPORT.names, F.greatest("members_loaded", F.to_date("load_dttm")).alias("members_loaded")
     )
-
-
-@contextmanager
-def computed_report(lines: DataFrame, customers: DataFrame, months: Column | None = None) -> Iterator[DataFrame]:
-    """`report_rows` for several consumers: the star is joined once and the report is computed once."""
-    with cached(lines), cached(report_rows(lines, customers, months)) as report:
-        yield report

@@ -12,7 +12,7 @@ from kilnhouse.plans.load_queries import RUN_TIME
 from kilnhouse.plans.mart import MART_KEY, Mart, rejected_rows
 from kilnhouse.plans.report import UNCHECKED_REPORT, order_counts, order_lines, report_rows
 from kilnhouse.plans.star import Star
-from kilnhouse.session import cached, session_folder
+from kilnhouse.session import session_folder
 
 WATERMARK = date(2024, 12, 1)
 CATCH_UP_DATES = (date(2023, 1, 1), date(2024, 1, 1), date(2024, 12, 1), date(2025, 1, 1))
@@ -45,8 +45,7 @@ def report_catch_up(spark: SparkSession, data_dir: str, run_dates: Iterable[date
 def report_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why report rows are kept out of the mart: one row per customer, month and offending column."""
     star, quarantine = Star.read(spark, data_dir), Mart(spark, session_folder(spark, "report")).rejected
-    with cached(order_lines(star)) as lines:
-        quarantine.write(rejected_rows(report_rows(lines, star[CUSTOMER])))
+    quarantine.write(rejected_rows(report_rows(order_lines(star), star[CUSTOMER])))
     return quarantine.read().select(*MART_KEY, "column_name", "problem")
 
 

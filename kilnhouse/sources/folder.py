@@ -10,15 +10,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self.filesystem = self.hadoop_path().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def hadoop_path(self, name: str = ""):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._to_path(f"{self.path}/{name}")
 
     def create(self) -> None:
         self.filesystem.mkdirs(self.hadoop_path())
 
+    def holds(self, name: str) -> bool:
+        return self.filesystem.exists(self.hadoop_path(name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.filesystem.exists(self.hadoop_path()):
@@ -40,5 +43,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.filesystem.exists(final) or not self.filesystem.rename(draft, final):
+        if self.holds(name) or not self.filesystem.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name}")

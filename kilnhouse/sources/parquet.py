@@ -47,7 +47,7 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form the optimizer recognises as empty, so joins against it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:

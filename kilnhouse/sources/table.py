@@ -13,6 +13,7 @@ Spark recomputes it after losing an executor. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from kilnhouse import schemas
 from kilnhouse.sources.folder import Folder
 from kilnhouse.sources.parquet import check_schema, empty_table
 
+logger = logging.getLogger(__name__)
+
 WRITE_COLUMN = "write"
 
 
@@ -59,15 +62,22 @@ class Table:
         self.partition_by = dict(partition_by or {})
         self.audit = audit or StructType()
         self._versions = Folder(spark, f"{path}/_versions")
+        self._newest = Version()
+        self._last_scan: dict[tuple[str, ...], DataFrame] = {}
 
     def version(self) -> Version:
         """The newest published version; number 0 if there is none."""
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
-            return Version()
-        content = json.loads(self._versions.read_text(published[-1]))
-        check_schema(StructType.fromJson(content["schema"]), self.schema, self.path)
-        return Version(int(published[-1].removesuffix(".json")), content["write"], tuple(content["folders"]))
+        number = self._newest.number
+        if not number:
+            published = (name for name in self._versions.names() if name.endswith(".json"))
+            number = max((int(name.removesuffix(".json")) for name in published), default=0)
+        while self._versions.holds(_version_file(number + 1)):
+            number += 1
+        if number > self._newest.number:
+            content = json.loads(self._versions.read_text(_version_file(number)))
+            check_schema(StructType.fromJson(content["schema"]), self.schema, self.path)
+            self._newest = Version(number, content["write"], tuple(content["folders"]))
+        return self._newest
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -79,7 +89,7 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the newest version, or of some of its partitions."""
         folders = self.version().folders
-        wanted = [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
+        wanted = tuple(folder for folder in folders if partitions is None or _partition_of(folder) in partitions)
         return self._scan(wanted).select(*self.schema.names)
 
     def read_audited(self) -> DataFrame:
@@ -107,7 +117,8 @@ class Table:
     def publish(self, version: Version) -> None:
         """Make a version visible. Fails if another writer has taken its number."""
         content = {"write": version.write, "folders": version.folders, "schema": self.schema.jsonValue()}
-        self._versions.add_text(f"{version.number:010d}.json", json.dumps(content))
+        self._versions.add_text(_version_file(version.number), json.dumps(content))
+        logger.info("published version %d of %s", version.number, self.path)
 
     def unused_writes(self) -> list[str]:
         """Paths of superseded and unfinished writes, for the site's retention job to expire."""
@@ -128,13 +139,15 @@ class Table:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{levels[0]}=")]
 
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        levels = {name: schemas.TEXT for name in (WRITE_COLUMN, *self.partition_by) if name not in self.schema.names}
-        stored = schemas.declare(self.schema, self.audit, **levels)
-        if not folders:
-            return empty_table(self.spark, stored)
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _scan(self, folders: tuple[str, ...]) -> DataFrame:
+        """Written folders never change, so a job that reads the same ones again need not list them again."""
+        if folders not in self._last_scan:
+            levels = [name for name in (WRITE_COLUMN, *self.partition_by) if name not in self.schema.names]
+            stored = schemas.declare(self.schema, self.audit, **dict.fromkeys(levels, schemas.TEXT))
+            reader = self.spark.read.schema(stored).option("basePath", self.path)
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            self._last_scan = {folders: reader.parquet(*paths) if paths else empty_table(self.spark, stored)}
+        return self._last_scan[folders]
 
 
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -144,5 +157,9 @@ def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return table.read()
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

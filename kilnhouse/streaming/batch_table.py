@@ -7,6 +7,9 @@ from pyspark.sql.types import BinaryType, StructType
 from kilnhouse import schemas
 from kilnhouse.sources.table import Table
 
+# This many folders of one size are merged into one, so a long-running stream keeps few folders.
+FOLDERS_PER_MERGE = 32
+
 
 class BatchTable:
     """An append-only table with a folder per batch, so a repeated batch replaces its own rows."""
@@ -16,6 +19,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
+        self._merge_earlier(batch_id)
         self.table.write(rows.withColumn("batch_id", F.lit(str(batch_id))), [str(batch_id)])
         return self.table.read([str(batch_id)])
 
@@ -23,6 +27,16 @@ class BatchTable:
         """All rows, or those of the batches before one."""
         return self.table.read([name for name in self.table.partitions() if before is None or int(name) < before])
 
+    def _merge_earlier(self, batch_id: int) -> None:
+        """Batches before the current one are never repeated, so they can share the folder of the last of them."""
+        span = 1
+        while batch_id and batch_id % (span * FOLDERS_PER_MERGE) == 0:
+            span *= FOLDERS_PER_MERGE
+        if span > 1:
+            names = {name for name in self.table.partitions() if batch_id - span <= int(name) < batch_id}
+            last = str(batch_id - 1)
+            self.table.write(self.table.read(names).withColumn("batch_id", F.lit(last)), names | {last})
+
 
 class DistinctTable:
     """A batch table that takes each distinct row once, however far apart its repeats arrive.

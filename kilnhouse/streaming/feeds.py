@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kilnhouse import schemas
+from kilnhouse.operators.relations import union_all
 
 BATCH_BYTES = 64 << 30
 
@@ -19,7 +20,7 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, batch_bytes: int =
 
 
 class FeedJob(ABC):
-    """A job that keeps its tables and its checkpoint under one root.
+    """A streaming job. `input_dir` holds its tables at rest, `output_dir` its results and its checkpoint.
 
     After a stop Spark delivers the unfinished batch again under the same id, so `process` must
     leave the same tables however often it sees a batch. Then every row counts exactly once.
@@ -29,26 +30,31 @@ class FeedJob(ABC):
     feeds: tuple[str, ...]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         self.spark = spark
-        self.root = root
+        self.input_dir = input_dir
+        self.checkpoint_dir = f"{output_dir}/_checkpoints/{self.name}"
 
-    def start(self, feed_dir: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
-        """Carry on from the checkpoint: look for new files at every `interval`, or without one, stop when caught up."""
-        stream = self.prepare({table: read_feed(self.spark, feed_dir, table, batch_bytes) for table in self.feeds})
+    def start(
+        self, feed_dir: str | None = None, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+    ) -> StreamingQuery:
+        """Carry on from the checkpoint with the feeds in `feed_dir`, by default the input folder.
+
+        The job looks for new files at every `interval`. Without one it stops when it has caught up.
+        """
+        feeds = {table: read_feed(self.spark, feed_dir or self.input_dir, table, batch_bytes) for table in self.feeds}
         writer = (
-            stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/_checkpoints/{self.name}")
+            self.prepare(feeds)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.checkpoint_dir)
             .foreachBatch(self.process)
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def prepare(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         """The stream whose batches `process` gets: by default the rows of all feeds, told apart by `feed`."""
-        first, *others = (rows.withColumn("feed", F.lit(table)) for table, rows in feeds.items())
-        for rows in others:
-            first = first.unionByName(rows, allowMissingColumns=True)
-        return first
+        tagged = (rows.withColumn("feed", F.lit(table)) for table, rows in feeds.items())
+        return union_all(tagged, allow_missing=True)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -23,10 +23,10 @@ class StagingJob(FeedJob):
     name = "staging"
     feeds = tuple(source.orders for source in SOURCES)
 
-    def __init__(self, spark: SparkSession, root: str, lookup_dir: str):
-        super().__init__(spark, root)
-        self.lookups = read_tables(spark, lookup_dir, (table for source in SOURCES for table in source.lookups))
-        self.staged = DistinctTable(spark, f"{root}/streamed_orders", schemas.STAGED)
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
+        self.lookups = read_tables(spark, input_dir, (table for source in SOURCES for table in source.lookups))
+        self.staged = DistinctTable(spark, f"{output_dir}/streamed_orders", schemas.STAGED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -48,12 +48,12 @@ class AwaitCustomersJob(FeedJob):
     name = "await-customers"
     feeds = tuple(EXTERNAL.tables)
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
         self.orders, self.customers = (
-            DistinctTable(spark, f"{root}/arrived_{table}", schemas.SOURCE_TABLES[table]) for table in self.feeds
+            DistinctTable(spark, f"{output_dir}/arrived_{table}", schemas.SOURCE_TABLES[table]) for table in self.feeds
         )
-        self.matched = BatchTable(spark, f"{root}/matched_orders", schemas.STAGED)
+        self.matched = BatchTable(spark, f"{output_dir}/matched_orders", schemas.STAGED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sides = zip((self.orders, self.customers), self.feeds, strict=True)

@@ -45,10 +45,10 @@ class DailyRevenueJob(FeedJob):
     name = "daily-revenue"
     feeds = (ORDER.table,)
 
-    def __init__(self, spark: SparkSession, root: str, lookup_dir: str):
-        super().__init__(spark, root)
-        self.products = read_table(spark, lookup_dir, PRODUCT.table)
-        self.totals = Table(spark, f"{root}/daily_revenue", DAILY_REVENUE)
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
+        self.products = read_table(spark, input_dir, PRODUCT.table)
+        self.totals = Table(spark, f"{output_dir}/daily_revenue", DAILY_REVENUE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.totals.read()
@@ -84,9 +84,9 @@ class OrderProgressJob(FeedJob):
     feeds = (WIDE.orders,)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.changes = BatchTable(spark, f"{root}/order_progress", ORDER_PROGRESS)
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
+        self.changes = BatchTable(spark, f"{output_dir}/order_progress", ORDER_PROGRESS)
 
     def prepare(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         stage = stage_of()

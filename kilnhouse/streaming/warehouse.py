@@ -1,8 +1,5 @@
 """Keeping the star schema and the customer report current from feeds."""
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kilnhouse import schemas
@@ -29,14 +26,13 @@ class WarehouseJob(FeedJob):
     name = "warehouse"
     feeds = (WIDE.orders,)
 
-    def __init__(self, spark: SparkSession, root: str, clock: Callable[[], datetime] = utc_now):
-        super().__init__(spark, root)
-        self.clock = clock
-        self.warehouse = Warehouse(spark, root)
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
+        self.warehouse = Warehouse(spark, output_dir)
         self.warehouse.create()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.load(rows_of(batch, WIDE.orders), self.clock(), OnMatch.IF_GREATER, run_id=f"batch-{batch_id}")
+        self.warehouse.load(rows_of(batch, WIDE.orders), utc_now(), OnMatch.IF_GREATER, run_id=f"batch-{batch_id}")
 
     def result(self) -> DataFrame:
         return self.warehouse.star().orders().select(*schemas.STAGED.names)
@@ -52,11 +48,11 @@ class CustomerReportJob(FeedJob):
     name = "customer-report"
     feeds = (ORDER.table,)
 
-    def __init__(self, spark: SparkSession, root: str, lookup_dir: str):
-        super().__init__(spark, root)
-        self.dimensions = Star.read(spark, lookup_dir, DIMENSIONS)
-        self.lines = BatchTable(spark, f"{root}/order_lines", ORDER_LINES)
-        self.mart = Mart(spark, root)
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+        super().__init__(spark, input_dir, output_dir)
+        self.dimensions = Star.read(spark, input_dir, DIMENSIONS)
+        self.lines = BatchTable(spark, f"{output_dir}/order_lines", ORDER_LINES)
+        self.mart = Mart(spark, output_dir)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.lines.append(order_lines(self.dimensions.with_facts(rows_of(batch, ORDER.table))), batch_id)
