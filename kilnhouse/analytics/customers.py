@@ -11,7 +11,6 @@ from kilnhouse import schemas
 from kilnhouse.entities import CUSTOMER, ORDER
 from kilnhouse.functions.dates import month_number, month_start, period
 from kilnhouse.functions.money import total
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.operators.ranking import leading_value, tied_leaders
 from kilnhouse.plans.report import order_counts, order_lines
 from kilnhouse.plans.star import Star
@@ -82,7 +81,7 @@ def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         period("month").alias("report_period"),
         "customer_money",
-        *(or_zero(F.sum("customer_money").over(span)).cast(schemas.MONEY_TOTAL).alias(name) for name, span in spans.items()),
+        *(F.zeroifnull(F.sum("customer_money").over(span)).cast(schemas.MONEY_TOTAL).alias(name) for name, span in spans.items()),
         (F.col("month_no") - F.lag("month_no").over(calendar)).alias("months_since_previous"),
     )
     return star.only_known(trend, CUSTOMER)

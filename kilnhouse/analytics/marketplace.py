@@ -13,6 +13,7 @@ from kilnhouse.functions.status import OPEN_STATUSES
 from kilnhouse.operators.percentiles import MEDIAN, percentile, with_cumulative_counts
 from kilnhouse.plans.report import order_lines
 from kilnhouse.plans.star import Star, read_product_orders
+from kilnhouse.session import materialize
 
 # The levels of the revenue cube, in the order of Spark's grouping ids.
 REVENUE_LEVELS = ["month_type", "month", "type", "all"]
@@ -56,7 +57,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("order_status").isin(OPEN_STATUSES), None)
         .otherwise(created)
     )
-    spans = (
+    spans = materialize(
         read_product_orders(spark, data_dir)
         .groupBy("product_type", created.alias("opened"), closed.alias("closed"))
         .agg(F.count("*").alias("orders"), total().alias("money"))

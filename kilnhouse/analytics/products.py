@@ -7,6 +7,7 @@ from kilnhouse import schemas
 from kilnhouse.entities import ORDER, PRODUCT
 from kilnhouse.functions.dates import month_start, period
 from kilnhouse.operators.ranking import top_places
+from kilnhouse.operators.relations import shared
 from kilnhouse.plans.star import Star
 
 
@@ -37,7 +38,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = star.facts.groupBy("product_id").agg(
         F.min("order_created_date").alias("first"), F.max("order_created_date").alias("last"), F.count("*").alias("count")
     )
-    prices = (
+    prices = shared(
         ordered.join(star[PRODUCT].where(PRODUCT.has_key()), "product_id")
         .groupBy(*PRODUCT.key)
         .agg(F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"), F.sum("count").alias("count_order"))

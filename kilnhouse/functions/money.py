@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
-from kilnhouse.functions.nulls import or_zero
 
 # The part of every order's price that the marketplace keeps.
 PLATFORM_RATE = Decimal("0.1")
@@ -14,7 +13,7 @@ PLATFORM_RATE = Decimal("0.1")
 
 def total(amount: Column | str = "product_price") -> Column:
     """Aggregate: the sum of an amount, with missing amounts as zero."""
-    return or_zero(F.sum(amount)).cast(schemas.MONEY_TOTAL)
+    return F.zeroifnull(F.sum(amount)).cast(schemas.MONEY_TOTAL)
 
 
 def platform_share(amount: str) -> Column:

@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null. Empty text is a value."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
-def or_zero(value: Column | str) -> Column:
-    """`value`, or a zero of the same type where it is null."""
-    return F.coalesce(value, F.lit(0))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse.entities import CUSTOMER, ORDER
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.functions.people import cleaned, real_birthday
 from kilnhouse.operators.components import component_roots
 from kilnhouse.operators.edit_distance import near_pairs
@@ -75,6 +74,6 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (
         members.join(star.facts.groupBy("customer_id").count(), "customer_id", "left")
         .groupBy("person_id")
-        .agg(F.count("*").alias("person_rows"), or_zero(F.sum("count")).alias("person_orders"))
+        .agg(F.count("*").alias("person_rows"), F.zeroifnull(F.sum("count")).alias("person_orders"))
     )
     return lookup(members, totals, ["person_id"]).select("customer_id", "person_id", "person_rows", "person_orders")

@@ -5,7 +5,7 @@ values, and defined for the zero and negative ones that most need finding. Each
 distance in standard deviations.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
@@ -16,43 +16,45 @@ from kilnhouse.plans.star import Star
 from kilnhouse.session import materialize
 from kilnhouse.sources.extracts import read_extracts, staged_orders
 
-MEASURES = ("price", "duration")
+NORMS = ("price_centre", "price_spread", "duration_centre", "duration_spread")
 # A category with fewer orders is judged against the whole marketplace.
 MIN_CATEGORY_ORDERS = 30
 MIN_SPREAD = 0.1
 # A buyer's usual price level counts as if they had also placed this many average orders.
 PRIOR_ORDERS = 5
 # Added to the buyer score of someone the warehouse has no order from.
-NEW_BUYER_SCORE = 1.0
-REVIEW_SCORE = 6.0
+NEW_BUYER_SCORE = 1
+REVIEW_SCORE = 6
 
 
 def anomaly_scores(staged: DataFrame, star: Star) -> DataFrame:
-    """Each staged order with its scores, their length as `anomaly_score`, and the greatest as `main_reason`.
+    """Each staged order with three scores, their length as `anomaly_score`, and the greatest as `main_reason`.
 
-    Price and duration are set against the order's category, and the price also against what
-    the buyer usually pays. A missing value scores 0.
+    Price and duration are set against the order's category. The buyer score asks whether the
+    purchase is out of character; it takes the price only as far as it is plausible for the
+    category, so that a wrong price does not count twice. A missing value scores 0.
     """
     history = _measured(star.joined(PRODUCT))
     norms = materialize(_norms(history))
     overall = norms.where("is_overall").first()
-    categories = norms.where(f"NOT is_overall AND orders >= {MIN_CATEGORY_ORDERS}").drop("is_overall", "orders")
-    figures = [f"{measure}_{figure}" for measure in MEASURES for figure in ("centre", "spread")]
-    usual = {name: F.lit(overall[name] if overall else None).cast("double") for name in figures}
-
-    orders = lookup(_measured(staged).join(categories, "product_type", "left"), _buyers(history, star), CUSTOMER.key, "left")
-    buyer_level = (F.col("buyer_prices") + PRIOR_ORDERS * usual["price_centre"]) / (F.col("buyer_orders") + PRIOR_ORDERS)
-    buyer_distance = F.abs(F.col("price") - F.coalesce(buyer_level, usual["price_centre"])) / usual["price_spread"]
-    scores = {
-        f"{measure}_score": F.expr(f"coalesce(abs({measure} - {measure}_centre) / {measure}_spread, 0D)") for measure in MEASURES
-    }
-    scores["buyer_score"] = F.coalesce(buyer_distance, F.lit(0.0)) + F.nvl2("buyer_orders", F.lit(0.0), F.lit(NEW_BUYER_SCORE))
+    usual = {name: F.lit(overall and overall[name]).cast("double") for name in NORMS}
+    categories = norms.where(f"NOT is_overall AND orders >= {MIN_CATEGORY_ORDERS}").select("product_type", *NORMS)
+    orders = _measured(staged).join(categories, "product_type", "left")
     return (
-        orders.withColumns({name: F.coalesce(name, usual[name]) for name in figures})
-        .withColumns(scores)
+        lookup(orders, _buyers(history, star), CUSTOMER.key, "left")
+        .withColumns({name: F.coalesce(name, usual[name]) for name in NORMS})
+        .withColumns({"market_centre": usual["price_centre"], "market_spread": usual["price_spread"]})
+        .selectExpr(
+            "*",
+            "price - sign(price - price_centre) * greatest(abs(price - price_centre) - 3 * price_spread, 0) AS level",
+            f"(buyer_prices + {PRIOR_ORDERS} * market_centre) / (buyer_orders + {PRIOR_ORDERS}) AS usual_level",
+        )
         .selectExpr(
             *schemas.STAGED.names,
-            *scores,
+            "zeroifnull(abs(price - price_centre) / price_spread) AS price_score",
+            "zeroifnull(abs(duration - duration_centre) / duration_spread) AS duration_score",
+            f"""zeroifnull(abs(level - coalesce(usual_level, market_centre)) / market_spread)
+                + if(buyer_orders IS NULL, {NEW_BUYER_SCORE}, 0) AS buyer_score""",
             "hypot(hypot(price_score, duration_score), buyer_score) AS anomaly_score",
             """CASE greatest(price_score, duration_score, buyer_score)
                WHEN price_score THEN 'price' WHEN duration_score THEN 'duration' ELSE 'buyer' END AS main_reason""",
@@ -68,17 +70,22 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measured(orders: DataFrame) -> DataFrame:
-    return orders.withColumns({"price": F.asinh("product_price"), "duration": F.asinh(completion_days())})
+    return orders.withColumns({"price": _scaled(F.col("product_price")), "duration": _scaled(completion_days())})
+
+
+def _scaled(value: Column) -> Column:
+    """Spark's `asinh` loses all precision on large negative values, so it is taken of the absolute value."""
+    return F.signum(value) * F.asinh(F.abs(value))
 
 
 def _norms(history: DataFrame) -> DataFrame:
     """Centre and spread per category and overall, from quantiles so that stored outliers do not widen them."""
-    figures = []
-    for measure in MEASURES:
+    figures = ["grouping_id() = 1 AS is_overall", "count(*) AS orders"]
+    for measure in ("price", "duration"):
         quantiles = f"approx_percentile({measure}, array(0.16, 0.5, 0.84), 1000)"
-        figures.append(F.expr(f"{quantiles}[1] AS {measure}_centre"))
-        figures.append(F.expr(f"greatest(({quantiles}[2] - {quantiles}[0]) / 2, {MIN_SPREAD}) AS {measure}_spread"))
-    return history.rollup("product_type").agg((F.grouping_id() == 1).alias("is_overall"), F.count("*").alias("orders"), *figures)
+        figures.append(f"{quantiles}[1] AS {measure}_centre")
+        figures.append(f"greatest(({quantiles}[2] - {quantiles}[0]) / 2, {MIN_SPREAD}) AS {measure}_spread")
+    return history.rollup("product_type").agg(*map(F.expr, figures))
 
 
 def _buyers(history: DataFrame, star: Star) -> DataFrame:

@@ -7,6 +7,7 @@ can hold an effect for any number of members, and an unseen member simply has no
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,33 +19,33 @@ from kilnhouse.session import cached, session_folder
 from kilnhouse.sources.table import Table
 
 CUTOFF = date(2024, 7, 1)
-LEVELS = schemas.declare(
-    marketplace=schemas.INT, product_type=schemas.TEXT, craftsman_id=schemas.BIGINT, product_id=schemas.BIGINT
-)
-# An effect is estimated as if its member also had this many perfectly ordinary orders.
-PRIOR_ORDERS = {"marketplace": 0, "product_type": 5, "craftsman_id": 2, "product_id": 20}
+# The levels in the order they are fitted. An effect is estimated as if its member also had this
+# many perfectly ordinary orders.
+PRIOR_ORDERS = {"product_type": 5, "craftsman_id": 2, "product_id": 20}
+EFFECT = schemas.declare(effect=schemas.DOUBLE)
 
 
 class CompletionModel:
-    """One stored table of effects per level."""
+    """The stored overall mean, and one stored table of effects per level."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.overall = Table(spark, f"{path}/overall", EFFECT)
         self.effects = {
-            level.name: Table(spark, f"{path}/{level.name}", schemas.declare(**{level.name: level.dataType}, effect=schemas.DOUBLE))
-            for level in LEVELS
+            level: Table(spark, f"{path}/{level}", schemas.declare([schemas.STAGED[level]], EFFECT))
+            for level in PRIOR_ORDERS
         }
 
     def train(self, orders: DataFrame, cutoff: date) -> None:
         """Learn from the orders completed before `cutoff`, in one pass over them."""
         days = completion_days()
-        finished = orders.where((days >= 0) & (F.col("order_completion_date") < cutoff))
         totals = (
-            finished.withColumn("marketplace", F.lit(0))
-            .groupBy(*LEVELS.names)
+            orders.where((days >= 0) & (F.col("order_completion_date") < cutoff))
+            .groupBy(*self.effects)
             .agg(F.count("*").alias("orders"), F.sum(F.log1p(days)).alias("log_days"))
         )
         with cached(totals):
-            cells = totals.withColumn("expected", F.lit(0.0))
+            self.overall.write(totals.selectExpr("zeroifnull(sum(log_days) / sum(orders)) AS effect"))
+            cells = self._start(totals)
             for level, table in self.effects.items():
                 effect = f"sum(log_days - orders * expected) / (sum(orders) + {PRIOR_ORDERS[level]}) AS effect"
                 table.write(cells.groupBy(level).agg(F.expr(effect)))
@@ -52,14 +53,15 @@ class CompletionModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_days`, which rests only on the order's category, craftsman and product."""
-        rows = orders.withColumns({"marketplace": F.lit(0), "expected": F.lit(0.0)})
-        for level in self.effects:
-            rows = self._add_effect(rows, level)
-        return rows.select(*orders.columns, F.expr("greatest(expm1(expected), 0D) AS predicted_days"))
+        rows = reduce(self._add_effect, self.effects, self._start(orders))
+        return rows.selectExpr(*orders.columns, "greatest(expm1(expected), 0) AS predicted_days")
+
+    def _start(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("expected", F.lit(self.overall.read().first().effect))
 
     def _add_effect(self, rows: DataFrame, level: str) -> DataFrame:
         joined = rows.join(self.effects[level].read(), level, "left")
-        return joined.withColumn("expected", F.expr("expected + coalesce(effect, 0D)")).drop("effect")
+        return joined.withColumn("expected", F.expr("expected + zeroifnull(effect)")).drop("effect")
 
 
 def completion_days_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

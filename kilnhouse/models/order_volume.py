@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.models.linear import LinearModel
 from kilnhouse.plans.star import read_product_orders
 from kilnhouse.session import materialize, session_folder
@@ -45,14 +44,14 @@ def write_forecast(orders: DataFrame, first_day: date, output_dir: str, horizon:
     model.fit(totals, "orders", family="poisson", penalty=1e-3)
 
     weights = history.groupBy("product_type").agg(F.sum(F.col("count") * _recency_weight()).alias("weight"))
-    predicted = F.exp(model.score()) * or_zero(F.try_divide("weight", weights.select(F.sum("weight")).scalar()))
+    predicted = F.exp(model.score()) * F.zeroifnull(F.try_divide("weight", weights.select(F.sum("weight")).scalar()))
     forecast = (
         weights.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .join(daily, ["product_type", "day"], "left")
         .select(
             "product_type",
             F.date_add(F.lit(first_day), "day").alias("forecast_date"),
-            or_zero("count").alias("actual_orders"),
+            F.zeroifnull("count").alias("actual_orders"),
             predicted.alias("predicted_orders"),
         )
     )

@@ -48,7 +48,7 @@ class SegmentModel:
         centres = []
         if count:
             points = customers.select(array_to_vector(F.array(*(F.expr(_scaled(row)) for row in scaling))).alias("features"))
-            starts = (partial(KMeans(k=SEGMENTS, seed=seed, tol=0.01).fit, points) for seed in range(STARTS))
+            starts = (partial(KMeans(k=SEGMENTS, seed=seed, tol=0.02, solver="row").fit, points) for seed in range(STARTS))
             best = min(run_together(self.spark, *starts), key=lambda model: model.summary.trainingCost)
             centres = sorted(centre.tolist() for centre in best.clusterCenters())
         self.scaling.write(literal_table(self.spark, SCALING, scaling))

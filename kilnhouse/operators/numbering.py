@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.session import materialize
 
 # More partitions than a Spark stage can practically have.
@@ -16,7 +15,7 @@ _POSITION_BITS = 33
 
 def highest_id(rows: DataFrame, id_column: str) -> Column:
     """The greatest id in `rows` as a scalar subquery; 0 if there are no rows."""
-    return rows.select(or_zero(F.max(id_column))).scalar()
+    return rows.select(F.zeroifnull(F.max(id_column))).scalar()
 
 
 def with_new_ids(rows: DataFrame, id_column: str, key: Sequence[str], after: Column) -> DataFrame:
@@ -56,5 +55,5 @@ def with_running_totals(
         .where(F.col("_earlier_pieces") > 0)
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = ((F.sum(name).over(so_far) + or_zero(f"_before_{name}")).alias(name) for name in totals)
+    running = ((F.sum(name).over(so_far) + F.zeroifnull(f"_before_{name}")).alias(name) for name in totals)
     return ranged.join(F.broadcast(offsets), piece, "left").select(*rows.columns, *running)

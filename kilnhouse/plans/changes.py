@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from kilnhouse import schemas
 from kilnhouse.entities import CRAFTSMAN, CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
 from kilnhouse.functions.dates import completion_days, month_start, period, wall_time
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.operators.relations import lookup, named
 from kilnhouse.plans.star import Star, load_time
 
@@ -105,7 +104,7 @@ def affected_customers(star: Star, watermark: date) -> DataFrame:
 
 def delta_size() -> Column:
     """Aggregate over `affected_customers`: the number of changed orders."""
-    return or_zero(F.sum("delta_orders"))
+    return F.zeroifnull(F.sum("delta_orders"))
 
 
 def date_to_log(run_date: date) -> Column:

@@ -53,13 +53,8 @@ class Mart:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.rows = Table(
-            spark,
-            f"{root}/customer_report",
-            schemas.MART,
-            partition_by={"report_period": F.col("report_period")},
-            audit=schemas.declare(action=schemas.TEXT),
-        )
+        audit = schemas.declare(action=schemas.TEXT)
+        self.rows = Table(spark, f"{root}/customer_report", schemas.MART, "report_period", audit=audit)
         self.rejected = Table(spark, f"{root}/customer_report_rejected", REJECTED_ROWS)
         self.log = LoadLog(spark, root)
 

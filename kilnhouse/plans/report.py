@@ -12,7 +12,6 @@ from kilnhouse import schemas
 from kilnhouse.entities import CRAFTSMAN, PRODUCT
 from kilnhouse.functions.dates import completion_days, month_start, period
 from kilnhouse.functions.money import mean_amount, platform_share
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.functions.status import status_counts
 from kilnhouse.operators.percentiles import MEDIAN, percentile, with_cumulative_counts
 from kilnhouse.operators.ranking import leading_value
@@ -51,7 +50,7 @@ def order_lines(star: Star) -> DataFrame:
 
 def median_days() -> Column:
     """Aggregate over a prepared histogram of `days`: the median as the reports state it, 0 if nothing was completed."""
-    return or_zero(percentile("days", MEDIAN)).cast(schemas.DAYS)
+    return F.zeroifnull(percentile("days", MEDIAN)).cast(schemas.DAYS)
 
 
 def monthly_figures(lines: DataFrame) -> DataFrame:

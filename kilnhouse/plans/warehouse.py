@@ -34,16 +34,13 @@ class Warehouse:
         self.spark = spark
         self.seed_dir = seed_dir
         self.tables = {
-            entity: Table(
-                spark,
-                f"{root}/{entity.table}",
-                entity.schema,
-                partition_by={"order_month": period()} if entity == ORDER else None,
-                audit=audit_schema(entity),
-            )
-            for entity in ENTITIES
+            dimension: Table(spark, f"{root}/{dimension.table}", dimension.schema, audit=audit_schema(dimension))
+            for dimension in DIMENSIONS
         }
-        self.quarantine = Table(spark, f"{root}/quarantined_orders", QUARANTINED_ORDERS, {"run_id": F.col("run_id")})
+        self.tables[ORDER] = Table(
+            spark, f"{root}/{ORDER.table}", ORDER.schema, "order_month", period(), audit_schema(ORDER)
+        )
+        self.quarantine = Table(spark, f"{root}/quarantined_orders", QUARANTINED_ORDERS, "run_id")
 
     def create(self) -> None:
         """Create, empty, those of the four tables that do not exist yet."""
@@ -88,7 +85,7 @@ class Warehouse:
 
     def set_aside(self, staged: DataFrame, run_id: str, dimensions: Iterable[Dimension] = DIMENSIONS) -> None:
         """Quarantine the rows with an incomplete key. A repeated run replaces its own entries."""
-        self.quarantine.write(incomplete_orders(staged, dimensions).withColumn("run_id", F.lit(run_id)), [run_id])
+        self.quarantine.write_partition(incomplete_orders(staged, dimensions), run_id)
 
     def merge_dimension(
         self,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kilnhouse import schemas
 from kilnhouse.entities import DIMENSIONS, Dimension
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.operators.relations import lookup, union_all
 from kilnhouse.plans.keys import ids_by_key
 from kilnhouse.plans.star import Star
@@ -27,7 +26,7 @@ def row_accounting(extracts: Extracts) -> DataFrame:
     return (
         joined.unionByName(staged, allowMissingColumns=True)
         .groupBy("source")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnhouse.entities import ORDER, ORDER_NATURAL_KEY, Dimension
-from kilnhouse.functions.nulls import or_zero
 from kilnhouse.functions.status import stage_of
 from kilnhouse.operators.relations import lookup
 from kilnhouse.operators.upsert import winning_states
@@ -28,7 +27,7 @@ def member_conflicts(staged: DataFrame, star: Star) -> DataFrame:
     stored = stored_members(star).groupBy(*MEMBER_KEY).count()
     # Only products have a price in their key; for people it is null on both sides.
     same_key = [conflicts[name].eqNullSafe(stored[name]) for name in MEMBER_KEY]
-    return conflicts.join(stored, same_key, "left").select(conflicts["*"], or_zero("count").alias("stored_rows"))
+    return conflicts.join(stored, same_key, "left").select(conflicts["*"], F.zeroifnull("count").alias("stored_rows"))
 
 
 def order_collisions(staged: DataFrame) -> DataFrame:

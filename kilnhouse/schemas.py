@@ -1,5 +1,7 @@
 """Declared schemas of the source extracts, the star schema and the report mart."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -24,7 +26,7 @@ MONEY_TOTAL = DecimalType(25, 2)
 DAYS = DecimalType(10, 1)
 
 
-def declare(*groups: StructType, **columns: DataType) -> StructType:
+def declare(*groups: Iterable[StructField], **columns: DataType) -> StructType:
     """Build a schema from groups of columns followed by single ones."""
     grouped = [field for group in groups for field in group]
     return StructType(grouped + [StructField(name, kind) for name, kind in columns.items()])

@@ -4,7 +4,7 @@ Spark cannot overwrite a folder that it is reading, and a failed overwrite leave
 So every write goes to a folder of its own and becomes visible only when a small version file
 lists it:
 
-    <table>/write=<token>/<partition>=<value>/part-*.parquet
+    <table>/write=<token>/<partition column>=<value>/part-*.parquet
     <table>/_versions/0000000007.json
 
 A version may list partitions of earlier writes, so a job rewrites only the partitions it
@@ -15,7 +15,7 @@ Spark recomputes it after losing an executor. A table has one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,24 +28,31 @@ from kilnhouse.sources.parquet import check_schema, empty_table
 
 logger = logging.getLogger(__name__)
 
-WRITE_COLUMN = "write"
-
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folders that hold its rows and the write that produced it."""
+    """One state of a table: the write that produced it and the folders that hold its rows."""
 
     number: int = 0
     write: str = ""
     folders: tuple[str, ...] = ()
 
+    def followed_by(self, write: str, written: list[str], replaced: Collection[str] | None) -> "Version":
+        """The next version, in which the `written` folders replace some partitions or all of them."""
+        if replaced is None:
+            return Version(self.number + 1, write, tuple(written))
+        if strays := set(map(_partition_of, written)).difference(replaced):
+            raise ValueError(f"rows fall outside the partitions to replace: {sorted(strays)}")
+        carried = (folder for folder in self.folders if _partition_of(folder) not in replaced)
+        return Version(self.number + 1, write, (*carried, *written))
+
 
 class Table:
     """A stored table with a declared schema.
 
-    `partition_by` maps folder levels to the expressions that fill them; the first level is the
-    unit in which the table is read and replaced. `audit` declares extra columns that record
-    what a write did to each row.
+    `partition_by` names a text column by which the table is read and replaced in parts; if the
+    rows lack it, `partition_value` computes it. `audit` declares extra columns that record what
+    a write did to each row.
     """
 
     def __init__(
@@ -53,13 +60,15 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: Mapping[str, Column] | None = None,
+        partition_by: str | None = None,
+        partition_value: Column | None = None,
         audit: StructType | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = dict(partition_by or {})
+        self.partition_by = partition_by
+        self.partition_value = partition_value
         self.audit = audit or StructType()
         self._versions = Folder(spark, f"{path}/_versions")
         self._newest = Version()
@@ -69,8 +78,8 @@ class Table:
         """The newest published version; number 0 if there is none."""
         number = self._newest.number
         if not number:
-            published = (name for name in self._versions.names() if name.endswith(".json"))
-            number = max((int(name.removesuffix(".json")) for name in published), default=0)
+            published = (name.removesuffix(".json") for name in self._versions.names() if name.endswith(".json"))
+            number = max(map(int, published), default=0)
         while self._versions.holds(_version_file(number + 1)):
             number += 1
         if number > self._newest.number:
@@ -83,7 +92,7 @@ class Table:
         return self.version().number > 0
 
     def partitions(self) -> list[str]:
-        """The values of the first partition level that hold rows."""
+        """The partitions that hold rows."""
         return sorted(map(_partition_of, self.version().folders))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -95,9 +104,8 @@ class Table:
     def read_audited(self) -> DataFrame:
         """All rows with the audit columns of the newest write; null in partitions it left alone."""
         version = self.version()
-        rewritten = F.col(WRITE_COLUMN) == version.write
-        audit = (F.when(rewritten, F.col(name)).alias(name) for name in self.audit.names)
-        return self._scan(version.folders).select(*self.schema.names, *audit)
+        audit = (f"if(write = '{version.write}', {name}, NULL) AS {name}" for name in self.audit.names)
+        return self._scan(version.folders).selectExpr(*self.schema.names, *audit)
 
     def create(self) -> None:
         """Start over with no rows."""
@@ -105,14 +113,27 @@ class Table:
 
     def write(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the table with `rows`, or only the named partitions, emptying those that get no rows."""
+        base, token, column = self.version(), uuid.uuid4().hex, self.partition_by
+        rows, folder = self._stored_columns(rows), f"write={token}"
+        if column is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+            written = [folder]
+        else:
+            if self.partition_value is not None:
+                rows = rows.withColumn(column, self.partition_value)
+            # Rebalancing gives each partition few, evenly sized files and splits a large one over many tasks.
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
+            names = Folder(self.spark, f"{self.path}/{folder}").names()
+            written = [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
+        self.publish(base.followed_by(token, written, partitions))
+
+    def write_partition(self, rows: DataFrame, partition: str, absorbing: Collection[str] = ()) -> None:
+        """Make `rows` the content of one partition, without a shuffle. The partitions it is `absorbing` go."""
         base, token = self.version(), uuid.uuid4().hex
-        written = self._write_files(rows, f"{WRITE_COLUMN}={token}")
-        carried = []
-        if partitions is not None:
-            if strays := set(map(_partition_of, written)).difference(partitions):
-                raise ValueError(f"{self.path}: rows fall outside the partitions to replace: {sorted(strays)}")
-            carried = [folder for folder in base.folders if _partition_of(folder) not in partitions]
-        self.publish(Version(base.number + 1, token, (*carried, *written)))
+        folder = f"write={token}/{self.partition_by}={partition}"
+        rows = self._stored_columns(rows.withColumn(self.partition_by, F.lit(partition)))
+        rows.drop(self.partition_by).write.parquet(f"{self.path}/{folder}")
+        self.publish(base.followed_by(token, [folder], [partition, *absorbing]))
 
     def publish(self, version: Version) -> None:
         """Make a version visible. Fails if another writer has taken its number."""
@@ -123,26 +144,18 @@ class Table:
     def unused_writes(self) -> list[str]:
         """Paths of superseded and unfinished writes, for the site's retention job to expire."""
         used = {folder.partition("/")[0] for folder in self.version().folders}
-        writes = (name for name in Folder(self.spark, self.path).names() if name.startswith(f"{WRITE_COLUMN}="))
+        writes = (name for name in Folder(self.spark, self.path).names() if name.startswith("write="))
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
-    def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
-        levels = list(self.partition_by)
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
         stored = schemas.declare(self.schema, self.audit)
         check_schema(rows.schema, stored, self.path)
-        rows = rows.withColumns(self.partition_by).select(*dict.fromkeys(stored.names + levels))
-        if not levels:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return [folder]
-        # Rebalancing gives each partition few, evenly sized files and splits a large one over many tasks.
-        rows.hint("rebalance", *levels).write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{levels[0]}=")]
+        return rows.select(*stored.names)
 
     def _scan(self, folders: tuple[str, ...]) -> DataFrame:
         """Written folders never change, so a job that reads the same ones again need not list them again."""
         if folders not in self._last_scan:
-            levels = [name for name in (WRITE_COLUMN, *self.partition_by) if name not in self.schema.names]
+            levels = [name for name in ("write", self.partition_by) if name and name not in self.schema.names]
             stored = schemas.declare(self.schema, self.audit, **dict.fromkeys(levels, schemas.TEXT))
             reader = self.spark.read.schema(stored).option("basePath", self.path)
             paths = [f"{self.path}/{folder}" for folder in folders]
@@ -150,9 +163,9 @@ class Table:
         return self._last_scan[folders]
 
 
-def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` with `rows` and return them as stored."""
-    table = Table(rows.sparkSession, path, rows.schema, {name: F.col(name) for name in partition_by})
+    table = Table(rows.sparkSession, path, rows.schema, partition_by)
     table.write(rows)
     return table.read()
 

@@ -15,12 +15,12 @@ class BatchTable:
     """An append-only table with a folder per batch, so a repeated batch replaces its own rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.table = Table(spark, path, schema, {"batch_id": F.col("batch_id")})
+        self.table = Table(spark, path, schema, "batch_id")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         self._merge_earlier(batch_id)
-        self.table.write(rows.withColumn("batch_id", F.lit(str(batch_id))), [str(batch_id)])
+        self.table.write_partition(rows, str(batch_id))
         return self.table.read([str(batch_id)])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -34,8 +34,7 @@ class BatchTable:
             span *= FOLDERS_PER_MERGE
         if span > 1:
             names = {name for name in self.table.partitions() if batch_id - span <= int(name) < batch_id}
-            last = str(batch_id - 1)
-            self.table.write(self.table.read(names).withColumn("batch_id", F.lit(last)), names | {last})
+            self.table.write_partition(self.table.read(names).hint("rebalance"), str(batch_id - 1), absorbing=names)
 
 
 class DistinctTable:
