@@ -1,17 +1,17 @@
 """Estimates for dashboards. Tasks exchange summaries of fixed size instead of keys."""
 
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse.entities import CUSTOMER, DIMENSIONS, ORDER
 from kilnhouse.functions.dates import completion_days, month_number, month_start, period
-from kilnhouse.operators.relations import union_all
 from kilnhouse.plans.star import read_product_orders
 from kilnhouse.session import session_folder
-from kilnhouse.sources.extracts import SOURCES
-from kilnhouse.sources.parquet import read_table, read_tables
+from kilnhouse.sources.extracts import SOURCES, read_members
+from kilnhouse.sources.parquet import read_table
 from kilnhouse.sources.table import save
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -119,19 +119,17 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of customers that each pair of sources has alone, together and in common."""
-    tables = {source.name: source.table_of(CUSTOMER) for source in sorted(SOURCES, key=lambda source: source.name)}
-    extracts = read_tables(spark, data_dir, tables.values())
-    customers = union_all(
-        extracts[table].where(CUSTOMER.has_key()).select(F.lit(name).alias("source"), F.xxhash64(*CUSTOMER.key).alias("key"))
-        for name, table in tables.items()
-    )
+    names = sorted(source.name for source in SOURCES)
+    customers = read_members(spark, data_dir, CUSTOMER).where(CUSTOMER.has_key())
+    per_source = (f"hll_sketch_agg(key, {HLL_BITS}) FILTER (WHERE source = '{name}') AS {name}" for name in names)
     sketches = (
-        customers.groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(*(F.expr(f"hll_sketch_agg(key, {HLL_BITS}) FILTER (WHERE source = '{name}') AS {name}") for name in tables))
-        .select(*(F.hll_union_agg(name).alias(name) for name in tables))
+        customers.withColumn("key", F.xxhash64(*CUSTOMER.key))
+        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(*map(F.expr, per_source))
+        .select(*(F.hll_union_agg(name).alias(name) for name in names))
     )
-    pairs = ", ".join(f"struct('{a}' AS source_a, '{b}' AS source_b, {a} AS a, {b} AS b)" for a, b in combinations(tables, 2))
-    return sketches.selectExpr(f"inline(array({pairs}))").selectExpr(
+    pairs = ", ".join(f"'{a}', '{b}', {a}, {b}" for a, b in combinations(names, 2))
+    return sketches.selectExpr(f"stack({comb(len(names), 2)}, {pairs}) AS (source_a, source_b, a, b)").selectExpr(
         "source_a",
         "source_b",
         "hll_sketch_estimate(a) AS customers_a",

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
+from kilnhouse.entities import ORDER, PRODUCT
 from kilnhouse.functions.dates import completion_days
-from kilnhouse.plans.star import read_product_orders
+from kilnhouse.plans.star import Star
 from kilnhouse.session import cached, session_folder
 from kilnhouse.sources.table import Table
 
@@ -35,13 +36,14 @@ class CompletionModel:
             for level in PRIOR_ORDERS
         }
 
-    def train(self, orders: DataFrame, cutoff: date) -> None:
-        """Learn from the orders completed before `cutoff`, in one pass over them."""
+    def train(self, star: Star, cutoff: date) -> None:
+        """Learn from the orders completed before `cutoff`. They are read once and summed before any join."""
         days = completion_days()
         totals = (
-            orders.where((days >= 0) & (F.col("order_completion_date") < cutoff))
-            .groupBy(*self.effects)
+            star.facts.where((days >= 0) & (F.col("order_completion_date") < cutoff))
+            .groupBy("craftsman_id", "product_id")
             .agg(F.count("*").alias("orders"), F.sum(F.log1p(days)).alias("log_days"))
+            .join(star[PRODUCT].select("product_id", "product_type"), "product_id")
         )
         with cached(totals):
             self.overall.write(totals.selectExpr("zeroifnull(sum(log_days) / sum(orders)) AS effect"))
@@ -66,9 +68,9 @@ class CompletionModel:
 
 def completion_days_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Train on the orders completed before the cutoff; predicted and actual days for those created since."""
-    orders = read_product_orders(spark, data_dir)
+    star = Star.read(spark, data_dir, (ORDER, PRODUCT))
     model = CompletionModel(spark, session_folder(spark, "completion-model"))
-    model.train(orders, cutoff)
+    model.train(star, cutoff)
     days = completion_days()
-    scored = model.score(orders.where(F.col("order_created_date") >= cutoff))
+    scored = model.score(star.joined(PRODUCT).where(F.col("order_created_date") >= cutoff))
     return scored.select("order_id", F.when(days >= 0, days).alias("actual_days"), "predicted_days")

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from kilnhouse import schemas
 from kilnhouse.entities import CUSTOMER
 from kilnhouse.functions.people import cleaned, folded, real_birthday
-from kilnhouse.operators.relations import lookup, union_all
+from kilnhouse.operators.relations import lookup
 from kilnhouse.session import materialize, session_folder
-from kilnhouse.sources.extracts import SOURCES, Extracts
-from kilnhouse.sources.parquet import literal_table, read_tables
+from kilnhouse.sources.extracts import SOURCES, read_members
+from kilnhouse.sources.parquet import literal_table
 from kilnhouse.sources.table import Table
 
 # The name counts as two details, since a typing error rarely spoils both.
@@ -33,12 +33,8 @@ MIN_PROBABILITY = 0.05
 MATCH_PROBABILITIES = schemas.declare(pattern=schemas.INT, pairs=schemas.DOUBLE, probability=schemas.DOUBLE)
 
 
-def customer_records(extracts: Extracts) -> DataFrame:
+def customer_records(described: DataFrame) -> DataFrame:
     """Every distinct way in which a source describes one of its customer ids, in comparable form."""
-    described = union_all(
-        extracts[source.table_of(CUSTOMER)].select(F.lit(source.name).alias("source"), *schemas.CUSTOMER_COLUMNS.names)
-        for source in SOURCES
-    )
     name = F.split(folded("customer_name"), r"\s+", 2)
     return described.distinct().select(
         "source",
@@ -58,10 +54,11 @@ class MatchModel:
         self.table = Table(spark, path, MATCH_PROBABILITIES)
 
     def train(self, records: DataFrame) -> None:
+        """Count the cross-source pairs of every pattern, and store the probabilities that explain the counts."""
         sizes = {source.name: f"double(count_if(source = '{source.name}'))" for source in SOURCES}
         pairs = " + ".join(f"{sizes[a]} * {sizes[b]}" for a in sizes for b in sizes if a < b)
-        groups = _by_pattern(records, PATTERNS).groupBy("pattern", F.xxhash64("shared")).agg(F.expr(pairs).alias("pairs"))
-        at_least = dict(groups.groupBy("pattern").sum("pairs").collect())
+        groups = _by_pattern(records, PATTERNS).groupBy("pattern", F.xxhash64("shared"))
+        at_least = dict(groups.agg(F.expr(pairs).alias("pairs")).groupBy("pattern").sum("pairs").collect())
         counts = exact_pattern_counts([at_least.get(pattern, 0.0) for pattern in PATTERNS])
         rows = zip(PATTERNS, counts.tolist(), match_probabilities(counts).tolist(), strict=True)
         self.table.write(literal_table(self.table.spark, MATCH_PROBABILITIES, rows))
@@ -71,13 +68,14 @@ class MatchModel:
 
         `agreeing` names the details they share. `ambiguous` says that another id agrees in the same way.
         """
-        likely = dict(self.table.read().where(F.col("probability") >= min_probability).select("pattern", "probability").collect())
+        likely = {row.pattern: row.probability for row in self.table.read().collect()}
+        likely = {pattern: chance for pattern, chance in likely.items() if chance >= min_probability}
         members = _by_pattern(records, likely)
         partners = members.groupBy("pattern", "shared", F.col("source").alias("other_source")).agg(
             F.min("customer_id").alias("other_id"), F.expr("min(customer_id) < max(customer_id) AS ambiguous")
         )
         probability = F.get(F.lit([likely.get(pattern, 0.0) for pattern in PATTERNS]), "pattern")
-        agreeing = F.concat_ws(",", *(F.expr(f"if(bit_get(pattern, {bit}) = 1, '{name}', NULL)") for bit, name in enumerate(DETAILS)))
+        names = ", ".join(f"if(bit_get(pattern, {bit}) = 1, '{name}', NULL)" for bit, name in enumerate(DETAILS))
         return (
             lookup(members, partners, ["pattern", "shared"])
             .where("source != other_source")
@@ -85,7 +83,8 @@ class MatchModel:
             .groupBy("source", "customer_id", "other_source")
             .agg(F.max(F.struct("probability", "pattern", "other_id", "ambiguous")).alias("best"))
             .select("source", "customer_id", "other_source", "best.*")
-            .select("source", "customer_id", "other_source", "other_id", agreeing.alias("agreeing"), "ambiguous", "probability")
+            .withColumn("agreeing", F.expr(f"concat_ws(',', {names})"))
+            .select("source", "customer_id", "other_source", "other_id", "agreeing", "ambiguous", "probability")
         )
 
 
@@ -115,7 +114,7 @@ def match_probabilities(counts: np.ndarray, iterations: int = 200) -> np.ndarray
 
 def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source customer's most likely counterpart in every other source, with the probability."""
-    records = materialize(customer_records(read_tables(spark, data_dir, (source.table_of(CUSTOMER) for source in SOURCES))))
+    records = materialize(customer_records(read_members(spark, data_dir, CUSTOMER)))
     model = MatchModel(spark, session_folder(spark, "match-model"))
     model.train(records)
     return model.score(records)

@@ -22,7 +22,7 @@ from kilnhouse.plans.changes import affected_customers, date_to_log, delta_size
 from kilnhouse.plans.load_log import LoadLog
 from kilnhouse.plans.report import UNCHECKED_REPORT, order_lines, report_rows
 from kilnhouse.plans.star import Star
-from kilnhouse.session import cached, run_together
+from kilnhouse.session import cached, run_together, written
 from kilnhouse.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -92,8 +92,9 @@ class Mart:
         """Recompute, from all their orders, the customers with an order that changed since the watermark."""
         watermark = self.log.watermark()
         known = self.read().select("customer_id").distinct().withColumn("known", F.lit(True))
-        affected = affected_customers(star, watermark).select("customer_id", "delta_orders", "members_loaded")
-        with cached(affected):
+        changes = affected_customers(star, watermark).select("customer_id", "delta_orders", "members_loaded")
+        # Written down, a short list shows its size, and Spark can pick those customers' facts without a shuffle.
+        with written(changes, "changes") as affected:
             summary = affected.join(known, "customer_id", "left").select(
                 delta_size(), F.count("known"), F.count_if(F.isnull("known")), date_to_log(run_date)
             )

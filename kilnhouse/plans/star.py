@@ -64,8 +64,12 @@ class Star:
         return rows
 
     def orders(self, how: str = "inner") -> DataFrame:
-        """The facts with all three dimensions. The widest joins last, so no shuffle carries it per order."""
-        return self.joined(CRAFTSMAN, CUSTOMER, PRODUCT, how=how)
+        """The facts with all three dimensions.
+
+        Customers, the most skewed, join while the rows are still narrow. Craftsmen, the fewest and
+        so the likeliest to need no shuffle, join when the rows are widest.
+        """
+        return self.joined(CUSTOMER, PRODUCT, CRAFTSMAN, how=how)
 
     def only_known(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
         """The rows whose member the dimension holds."""

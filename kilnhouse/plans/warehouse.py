@@ -16,7 +16,7 @@ from kilnhouse.operators.upsert import INSERTED, UPDATED, OnMatch, audit_schema,
 from kilnhouse.plans.keys import staged_facts
 from kilnhouse.plans.star import Star
 from kilnhouse.plans.validation import incomplete_orders
-from kilnhouse.session import materialize, run_together, scratch_folder
+from kilnhouse.session import run_together, written
 from kilnhouse.sources.parquet import read_table
 from kilnhouse.sources.table import Table
 
@@ -74,8 +74,7 @@ class Warehouse:
         Each merge is idempotent and each write is all or nothing, so a load that stopped
         anywhere is finished by running it again.
         """
-        with scratch_folder(self.spark, "staging") as scratch:
-            staged = materialize(incoming, scratch)
+        with written(incoming, "staging") as staged:
             run_together(
                 self.spark,
                 partial(self.set_aside, staged, run_id or run_id_of(run_time)),

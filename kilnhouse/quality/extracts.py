@@ -8,13 +8,14 @@ from kilnhouse.entities import DIMENSIONS, Dimension
 from kilnhouse.operators.relations import lookup, union_all
 from kilnhouse.plans.keys import ids_by_key
 from kilnhouse.plans.star import Star
-from kilnhouse.sources.extracts import SOURCES, Extracts, Source
+from kilnhouse.sources.extracts import SOURCES, Extracts, Source, described_members
 
 
 def row_accounting(extracts: Extracts) -> DataFrame:
     """Per source: its order rows, those lost in joins, the rows after joining, the distinct and the shared ones."""
-    tagged = union_all(source.join(extracts).withColumn("sender", F.lit(1 << bit)) for bit, source in enumerate(SOURCES))
-    by_senders = tagged.groupBy(*schemas.STAGED.names).agg(F.bit_or("sender").alias("senders")).groupBy("senders").count()
+    parts = (source.join(extracts).withColumn("sender", F.lit(1 << bit)) for bit, source in enumerate(SOURCES))
+    distinct = union_all(parts).groupBy(*schemas.STAGED.names).agg(F.bit_or("sender").alias("senders"))
+    by_senders = distinct.groupBy("senders").count()
     names = F.lit([source.name for source in SOURCES])
     staged = (
         by_senders.select("*", F.posexplode(names).alias("bit", "source"))
@@ -102,13 +103,8 @@ def id_crosswalk(extracts: Extracts, star: Star) -> DataFrame:
 
 
 def _identified_members(extracts: Extracts, star: Star, dimension: Dimension) -> DataFrame:
-    described = union_all(
-        extracts[source.table_of(dimension)].selectExpr(
-            f"'{source.name}' AS source", f"{dimension.id} AS source_id", *dimension.key
-        )
-        for source in SOURCES
-    )
-    counted = described.groupBy(*described.columns).count()
+    described = described_members(extracts, dimension).withColumnRenamed(dimension.id, "source_id")
+    counted = described.groupBy("source", "source_id", *dimension.key).count()
     return lookup(counted, ids_by_key(star, dimension), dimension.key, "left").selectExpr(
         "source", f"'{dimension.name}' AS entity", "source_id", f"{dimension.id} AS warehouse_id", "count"
     )

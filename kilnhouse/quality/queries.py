@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilnhouse.entities import DIMENSIONS
+from kilnhouse.plans import jobs
+from kilnhouse.plans.load_queries import RUN_TIME
 from kilnhouse.plans.star import Star
-from kilnhouse.quality import extracts, integrity, merges, migration, reconciliation
+from kilnhouse.quality import drift, extracts, integrity, merges, migration, reconciliation, recovery
+from kilnhouse.session import session_folder
 from kilnhouse.sources.extracts import SOURCES, incoming_orders, read_extracts, staged_orders
 
 
@@ -30,7 +33,8 @@ def source_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members on whose attributes the sources disagree."""
-    return merges.member_conflicts(staged_orders(read_extracts(spark, data_dir)), Star.read(spark, data_dir, DIMENSIONS))
+    staged = staged_orders(read_extracts(spark, data_dir))
+    return merges.member_conflicts(staged, Star.read(spark, data_dir, DIMENSIONS))
 
 
 def order_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +66,14 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_insert_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, and their numbers of copies, that a first report run with fanning joins stores."""
     return migration.multiplied_inserts(Star.read(spark, data_dir))
+
+
+def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the customer report and account for every order and cent of the fact table, month by month."""
+    mart = jobs.build_report(spark, data_dir, session_folder(spark, "report"), RUN_TIME)
+    return drift.control_totals(mart, Star.read(spark, data_dir))
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders with an incomplete key that their own source can complete beyond doubt."""
+    return recovery.recoverable_orders(read_extracts(spark, data_dir))

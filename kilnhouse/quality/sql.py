@@ -13,10 +13,16 @@ from kilnhouse.plans.load_sql import (
     STORED_MEMBERS,
     complete,
 )
-from kilnhouse.plans.report_sql import ORDERS
+from kilnhouse.plans.report_sql import CUSTOMER_REPORT, ORDERS
 from kilnhouse.sources.sql import JOINED_ORDERS, STAGED_ORDERS
 
 _MEMBER_KEYS = {"craftsman": CRAFTSMAN_KEY, "product": PRODUCT_KEY, "customer": CUSTOMER_KEY}
+_MEMBER_TABLES = {
+    "src1": ["src1_wide", "src1_wide", "src1_wide"],
+    "src2": ["src2_masters_products", "src2_masters_products", "src2_orders_customers"],
+    "src3": ["src3_craftsmen", "src3_orders", "src3_customers"],
+    "ext": ["ext_products_orders", "ext_products_orders", "ext_customers"],
+}
 
 ROW_ACCOUNTING = f"""
 WITH joined AS ({JOINED_ORDERS}),
@@ -78,12 +84,7 @@ ID_CROSSWALK = " UNION ALL ".join(
     FROM {table} LEFT JOIN (SELECT {key}, min({entity}_id) AS warehouse_id FROM d_{entity} GROUP BY ALL) USING ({key})
     GROUP BY ALL
     """
-    for source, tables in {
-        "src1": ["src1_wide", "src1_wide", "src1_wide"],
-        "src2": ["src2_masters_products", "src2_masters_products", "src2_orders_customers"],
-        "src3": ["src3_craftsmen", "src3_orders", "src3_customers"],
-        "ext": ["ext_products_orders", "ext_products_orders", "ext_customers"],
-    }.items()
+    for source, tables in _MEMBER_TABLES.items()
     for table, (entity, key) in zip(tables, _MEMBER_KEYS.items(), strict=True)
 )
 
@@ -176,3 +177,44 @@ breadth AS (SELECT customer_id, count(DISTINCT craftsman_id) AS copies FROM orde
 SELECT customer_id, report_period, product_type AS top_product_category, count_order, customer_money, copies
 FROM ({MONTHLY_CUSTOMER_TOTALS}) JOIN leaders USING (customer_id) JOIN breadth USING (customer_id)
 """
+
+_ACCOUNTS = ", ".join(
+    f"""count(*) FILTER ({condition}) AS {account}_orders,
+        coalesce(sum(product_price) FILTER ({condition}), 0)::DECIMAL(25, 2) AS {account}_money"""
+    for account, condition in [
+        ("fact", "true"),
+        ("orphan", "NOT whole"),
+        ("reported", "whole AND in_mart"),
+        ("rejected", "whole AND NOT in_mart"),
+    ]
+)
+CONTROL_TOTALS = f"""
+WITH facts AS (SELECT *, strftime(order_created_date, '%Y-%m') AS report_period FROM f_order)
+SELECT report_period, {_ACCOUNTS}, true AS balanced
+FROM (
+    SELECT report_period, product_price, order_id IN (SELECT order_id FROM ({ORDERS})) AS whole,
+           count_order IS NOT NULL AS in_mart
+    FROM facts LEFT JOIN d_product USING (product_id) LEFT JOIN ({CUSTOMER_REPORT}) USING (customer_id, report_period)
+)
+GROUP BY report_period
+"""
+
+
+def _completed(orders: str, position: int) -> str:
+    entity, key = list(_MEMBER_KEYS.items())[position]
+    names = key.split(", ")
+    described = " UNION ".join(
+        f"SELECT '{source}' AS source, {entity}_id AS id, {key} FROM {tables[position]} WHERE {complete(key)}"
+        for source, tables in _MEMBER_TABLES.items()
+    )
+    return f"""
+    SELECT o.* REPLACE ({", ".join(f"coalesce(o.{name}, k.{name}) AS {name}" for name in names)})
+    FROM ({orders}) o LEFT JOIN (FROM ({described}) QUALIFY count(*) OVER (PARTITION BY source, id) = 1) k
+    ON k.source = o.source AND k.id = o.{entity}_id
+    AND {" AND ".join(f"(o.{name} IS NULL OR o.{name} = k.{name})" for name in names)}
+    """
+
+
+_REASONS = ", ".join(f"CASE WHEN NOT ({complete(key)}) THEN 'null_{name}_key' END" for name, key in _MEMBER_KEYS.items())
+_QUARANTINED = f"SELECT DISTINCT *, concat_ws(',', {_REASONS}) AS reasons FROM ({JOINED_ORDERS}) WHERE reasons <> ''"
+RECOVERABLE_ORDERS = f"FROM ({_completed(_completed(_completed(_QUARANTINED, 0), 1), 2)}) WHERE {complete(ORDER_KEY)}"

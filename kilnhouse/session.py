@@ -86,6 +86,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def written(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of the block."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield materialize(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Lost blocks are recomputed from the lineage."""

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilnhouse import schemas
 from kilnhouse.entities import Dimension
@@ -55,6 +56,25 @@ def read_extracts(spark: SparkSession, data_dir: str, sources: Iterable[Source]
     return read_tables(spark, data_dir, [table for source in sources for table in source.tables])
 
 
+def read_members(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """`described_members`, read from only the tables that hold them."""
+    tables = [source.table_of(dimension) for source in SOURCES]
+    return described_members(read_tables(spark, data_dir, tables), dimension)
+
+
+def described_members(extracts: Extracts, dimension: Dimension) -> DataFrame:
+    """Every row in which a `source` describes a member, under the source's own id, with or without orders."""
+    return union_all(
+        extracts[source.table_of(dimension)].selectExpr(f"'{source.name}' AS source", dimension.id, *dimension.values)
+        for source in SOURCES
+    )
+
+
+def orders_by_source(extracts: Extracts) -> DataFrame:
+    """All sources' orders in the staging columns with the name of their `source`, repeats included."""
+    return union_all(source.join(extracts).withColumn("source", F.lit(source.name)) for source in SOURCES)
+
+
 def incoming_orders(extracts: Extracts) -> DataFrame:
     """All sources' orders in the staging columns, repeats included.
 

@@ -14,7 +14,7 @@ from kilnhouse.plans.mart import MART_KEY, Increment, Mart, accepted_report
 from kilnhouse.plans.report import order_lines, report_rows
 from kilnhouse.plans.report_sql import CUSTOMER_REPORT
 from kilnhouse.plans.star import Star
-from kilnhouse.quality.drift import mart_drift
+from kilnhouse.quality.drift import control_totals, mart_drift
 from kilnhouse.quality.migration import multiplied_delta, multiplied_inserts, multiplied_updates
 from tests.builders import NIGHT_TWO, fact, person, product, star_of
 from tests.support import assert_matches_sql, values
@@ -182,6 +182,14 @@ def test_drift_names_missing_stale_and_surplus_rows(spark):
     }
 
 
+def test_control_totals_show_the_month_that_the_mart_lags_in(spark, mart):
+    totals = control_totals(mart, marketplace(spark, BOB_RETURNS, fact(9, customer=99)))
+    assert set(values(totals, "report_period", "fact_orders", "orphan_orders", "reported_orders", "balanced")) == {
+        ("2022-03", 6, 1, 5, True),
+        ("2022-04", 2, 0, 1, False),
+    }
+
+
 def test_the_delta_holds_each_changed_order_once_and_flags_known_customers(spark):
     later = marketplace(spark, ANN_IS_SERVED, fact(8, CY, loaded=NIGHT_TWO), fact(9, 99, loaded=NIGHT_TWO))
     stored = accepted_report(marketplace(spark))
