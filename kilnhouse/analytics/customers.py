@@ -22,7 +22,10 @@ def top_categories_tied(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.read(spark, data_dir)
     leaders = tied_leaders(order_counts(order_lines(star), "product_type"), ["customer_id"], "count")
     counted = leaders.selectExpr(
-        "customer_id", "product_type", "count AS count_product", "count(*) OVER (PARTITION BY customer_id) AS tied_categories"
+        "customer_id",
+        "product_type",
+        "count AS count_product",
+        "count(*) OVER (PARTITION BY customer_id) AS tied_categories",
     )
     return star.only_known(counted, CUSTOMER)
 
@@ -81,7 +84,10 @@ def customer_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         period("month").alias("report_period"),
         "customer_money",
-        *(F.zeroifnull(F.sum("customer_money").over(span)).cast(schemas.MONEY_TOTAL).alias(name) for name, span in spans.items()),
+        *(
+            F.zeroifnull(F.sum("customer_money").over(span)).cast(schemas.MONEY_TOTAL).alias(name)
+            for name, span in spans.items()
+        ),
         (F.col("month_no") - F.lag("month_no").over(calendar)).alias("months_since_previous"),
     )
     return star.only_known(trend, CUSTOMER)

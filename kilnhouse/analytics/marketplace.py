@@ -63,8 +63,9 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("orders"), total().alias("money"))
     )
     last_day = spans.select(F.max("opened")).scalar()
+    moves = "stack(2, opened, orders, money, closed, -orders, -money) AS (day, orders, money)"
     changes = (
-        spans.selectExpr("product_type", "stack(2, opened, orders, money, closed, -orders, -money) AS (day, orders, money)")
+        spans.selectExpr("product_type", moves)
         .groupBy("product_type", "day")
         .agg(F.sum("orders").alias("orders"), F.sum("money").alias("money"))
         .where(F.isnotnull("day"))
@@ -80,7 +81,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         levels.withColumn("until", F.least("until", last_day))
         .where("open_orders > 0 AND day <= until")
-        .select(F.explode(F.sequence("day", "until")).alias("backlog_date"), "product_type", "open_orders", "open_money")
+        .selectExpr("explode(sequence(day, until)) AS backlog_date", "product_type", "open_orders", "open_money")
     )
 
 

@@ -36,12 +36,18 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = ["product_name", "product_description"]
     day = [*listing, "first_order_date"]
     ordered = star.facts.groupBy("product_id").agg(
-        F.min("order_created_date").alias("first"), F.max("order_created_date").alias("last"), F.count("*").alias("count")
+        F.min("order_created_date").alias("first"),
+        F.max("order_created_date").alias("last"),
+        F.count("*").alias("count"),
     )
     prices = shared(
         ordered.join(star[PRODUCT].where(PRODUCT.has_key()), "product_id")
         .groupBy(*PRODUCT.key)
-        .agg(F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"), F.sum("count").alias("count_order"))
+        .agg(
+            F.min("first").alias("first_order_date"),
+            F.max("last").alias("last_order_date"),
+            F.sum("count").alias("count_order"),
+        )
     )
     by_day = Window.partitionBy(*listing).orderBy("first_order_date")
     days = (

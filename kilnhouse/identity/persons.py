@@ -17,12 +17,12 @@ def near_matches(customers: DataFrame) -> DataFrame:
 
     Rows that share name and birthday are compared once, and become pairs of ids only in the result.
     """
-    people = customers.select(
-        "customer_id", "customer_email", real_birthday("customer_birthday").alias("birthday"), cleaned("customer_name").alias("name")
-    ).dropna(subset=["birthday", "name"])
+    people = _comparable(customers).dropna(subset=["birthday", "name"])
     names = people.groupBy("birthday", "name").count()
     namesakes = names.where("count > 1").selectExpr("birthday", "name", "name AS other_text", "0 AS distance")
-    others = people.selectExpr("customer_id AS other_id", "customer_email AS other_email", "birthday", "name AS other_text")
+    others = people.selectExpr(
+        "customer_id AS other_id", "customer_email AS other_email", "birthday", "name AS other_text"
+    )
     return (
         near_pairs(names, "birthday", "name")
         .unionByName(namesakes)
@@ -44,14 +44,9 @@ def persons(customers: DataFrame) -> DataFrame:
     Rows that share a detail are linked to the smallest id among them, one link per row however
     many share it.
     """
-    details = customers.select(
-        "customer_id",
-        cleaned("customer_email").alias("email"),
-        cleaned("customer_name").alias("name"),
-        real_birthday("customer_birthday").alias("birthday"),
-    )
     # A date is followed by a space and holds none, so two different details never give the same text.
-    marks = details.selectExpr("customer_id", "posexplode(array(email, concat(birthday, ' ', name))) AS (kind, mark)").dropna()
+    details = "posexplode(array(email, concat(birthday, ' ', name))) AS (kind, mark)"
+    marks = _comparable(customers).selectExpr("customer_id", details).dropna()
     shared = (
         marks.groupBy("kind", "mark")
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("count"))
@@ -77,3 +72,13 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("person_rows"), F.zeroifnull(F.sum("count")).alias("person_orders"))
     )
     return lookup(members, totals, ["person_id"]).select("customer_id", "person_id", "person_rows", "person_orders")
+
+
+def _comparable(customers: DataFrame) -> DataFrame:
+    return customers.select(
+        "customer_id",
+        "customer_email",
+        cleaned("customer_email").alias("email"),
+        cleaned("customer_name").alias("name"),
+        real_birthday("customer_birthday").alias("birthday"),
+    )

@@ -36,7 +36,8 @@ class LinearModel:
         with cached(vectors.select("label", "features")) as training:
             if not training.isEmpty():
                 model = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(training)
-                weights = {INTERCEPT: model.intercept, **dict(zip(self.features, model.coefficients.tolist(), strict=True))}
+                weights = dict(zip(self.features, model.coefficients.tolist(), strict=True))
+                weights[INTERCEPT] = model.intercept
         self.table.write(literal_table(self.table.spark, WEIGHTS, weights.items()))
 
     def score(self) -> Column:

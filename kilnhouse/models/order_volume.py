@@ -39,7 +39,7 @@ def write_forecast(orders: DataFrame, first_day: date, output_dir: str, horizon:
     history = daily.where("day < 0")
 
     model = LinearModel(orders.sparkSession, f"{output_dir}/order_volume_model", FEATURES)
-    quiet_days = history.select(F.min("day").alias("first")).selectExpr("explode(sequence(first, -1)) AS day", "0L AS count")
+    quiet_days = history.selectExpr("explode(sequence(min(day), -1)) AS day").withColumn("count", F.lit(0))
     totals = history.select("day", "count").union(quiet_days).groupBy("day").agg(F.sum("count").alias("orders"))
     model.fit(totals, "orders", family="poisson", penalty=1e-3)
 

@@ -52,6 +52,6 @@ def product_type_model(spark: SparkSession, data_dir: str, cutoff: datetime = CU
 
 
 def _with_words(products: DataFrame) -> DataFrame:
-    """Runs of letters only, since article numbers teach nothing. The empty word keeps the vocabulary from being empty."""
+    """Runs of letters, since article numbers teach nothing, and an empty word so that there is a vocabulary."""
     text = F.lower(F.concat_ws(" ", *["product_name"] * NAME_WEIGHT, "product_description"))
     return products.withColumn("words", F.array_append(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0), ""))

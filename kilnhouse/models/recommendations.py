@@ -23,6 +23,8 @@ CUTOFF = date(2024, 7, 1)
 PLACES = 5
 # The size of the model: how many related craftsmen it remembers for each.
 NEIGHBOURS = 10
+# Damps the scores of a craftsman whose relations rest on few customers.
+PRIOR_WEIGHT = 5
 # A customer with more craftsmen than this is handled in pieces of about this size.
 PIECE = 1000
 
@@ -67,7 +69,8 @@ def _neighbours(tried: DataFrame, breadth: DataFrame) -> DataFrame:
         .agg(F.expr("sum(1 / sqrt(craftsmen)) AS weight"))
     )
     nearest = top_places(pairs, ["craftsman_id"], [F.desc("weight"), F.asc("neighbour")], NEIGHBOURS)
-    return nearest.selectExpr("craftsman_id", "neighbour", "weight / (5 + sum(weight) OVER (PARTITION BY craftsman_id)) AS score")
+    score = f"weight / ({PRIOR_WEIGHT} + sum(weight) OVER (PARTITION BY craftsman_id)) AS score"
+    return nearest.selectExpr("craftsman_id", "neighbour", score)
 
 
 def _by_popularity(tried: DataFrame, breadth: DataFrame, places: int) -> DataFrame:

@@ -27,7 +27,9 @@ def customer_measures(orders: DataFrame) -> DataFrame:
     """Per customer: the days between their last order and the last of all, their orders and their spend."""
     customers = materialize(
         orders.groupBy("customer_id").agg(
-            F.max("order_created_date").alias("last_order"), F.count("*").alias("count_order"), total().alias("customer_money")
+            F.max("order_created_date").alias("last_order"),
+            F.count("*").alias("count_order"),
+            total().alias("customer_money"),
         )
     )
     recency = F.datediff(customers.select(F.max("last_order")).scalar(), "last_order")
@@ -43,16 +45,20 @@ class SegmentModel:
         self.centres = Table(spark, f"{path}/centres", CENTRES)
 
     def train(self, customers: DataFrame) -> None:
+        """Standardise the logarithms of the measures, cluster the customers and store both results."""
         moments = (f"struct('{name}', avg({_logarithm(name)}), stddev_pop({_logarithm(name)}))" for name in MEASURES)
         count, *scaling = customers.selectExpr("count(*)", *moments).first()
         centres = []
         if count:
-            points = customers.select(array_to_vector(F.array(*(F.expr(_scaled(row)) for row in scaling))).alias("features"))
-            starts = (partial(KMeans(k=SEGMENTS, seed=seed, tol=0.02, solver="row").fit, points) for seed in range(STARTS))
+            point = F.array(*(F.expr(_scaled(row)) for row in scaling))
+            points = customers.select(array_to_vector(point).alias("features"))
+            trainers = (KMeans(k=SEGMENTS, seed=seed, tol=0.02, solver="row") for seed in range(STARTS))
+            starts = (partial(trainer.fit, points) for trainer in trainers)
             best = min(run_together(self.spark, *starts), key=lambda model: model.summary.trainingCost)
             centres = sorted(centre.tolist() for centre in best.clusterCenters())
         self.scaling.write(literal_table(self.spark, SCALING, scaling))
-        self.centres.write(literal_table(self.spark, CENTRES, ((number, *centre) for number, centre in enumerate(centres))))
+        numbered = ((segment, *centre) for segment, centre in enumerate(centres))
+        self.centres.write(literal_table(self.spark, CENTRES, numbered))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add the `segment` with the nearest centre. Segment 0 has ordered most recently."""

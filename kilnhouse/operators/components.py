@@ -42,4 +42,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """True once every node with a lesser neighbour has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, has_lesser)")
-    return ends.groupBy("node").agg(F.expr("bool_or(has_lesser) AND count(*) > 1").alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_lesser) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

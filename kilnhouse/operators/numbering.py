@@ -41,7 +41,8 @@ def with_running_totals(
     once and both passes see the same one. Only a group that crosses a bound needs an offset,
     so there are fewer offsets to broadcast than shuffle partitions.
     """
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumns({"_range": F.spark_partition_id(), **totals}))
+    ranges = rows.repartitionByRange(*group, *order)
+    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), **totals}))
     piece = ["_range", *group]
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -31,7 +31,8 @@ class OnMatch(Enum):
 
 def audit_schema(entity: Entity) -> StructType:
     """The columns that `upsert` adds: its action, and the former attributes of a row whose values changed."""
-    return schemas.declare(action=schemas.TEXT, previous=StructType([entity.schema[name] for name in entity.attributes]))
+    attributes = StructType([entity.schema[name] for name in entity.attributes])
+    return schemas.declare(action=schemas.TEXT, previous=attributes)
 
 
 def last_action() -> Column:

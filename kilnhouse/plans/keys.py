@@ -72,6 +72,6 @@ def dense_ids(incoming: DataFrame, star: Star) -> DataFrame:
     entity, *order = MEMBER_KEY
     numbered = with_running_totals(new, [F.col(name) for name in order], {"position": F.lit(1)}, group=[entity])
     last_id = F.coalesce(
-        *(F.when(F.col(entity) == dimension.name, highest_id(star[dimension], dimension.id)) for dimension in DIMENSIONS)
+        *(F.when(F.col(entity) == each.name, highest_id(star[each], each.id)) for each in DIMENSIONS)
     )
     return numbered.select(*MEMBER_KEY, (last_id + F.col("position")).alias("new_id"))

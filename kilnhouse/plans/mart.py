@@ -71,7 +71,7 @@ class Mart:
         return self.rows.read_audited().withColumn("action", last_action())
 
     def with_log_state(self) -> DataFrame:
-        """The mart with the number of logged runs and the date of the newest entry, which tell a reader how fresh it is."""
+        """The mart with the number of logged runs and the newest entry's date, which say how fresh it is."""
         entries = self.log.table.read()
         state = {"log_rows": F.count("*"), "logged_date": F.max_by("load_dttm", "id")}
         return self.read().withColumns({name: entries.select(figure).scalar() for name, figure in state.items()})
@@ -156,7 +156,9 @@ class Mart:
         rows = restated.drop("new_id").unionByName(untouched(stored).withColumn("action", F.lit(KEPT)))
         rejected = untouched(self.rejected.read()).unionByName(rejected_rows(report))
         run_together(
-            self.spark, partial(self.rows.write, rows, periods), partial(self.rejected.write, rejected.hint("rebalance"))
+            self.spark,
+            partial(self.rows.write, rows, periods),
+            partial(self.rejected.write, rejected.hint("rebalance")),
         )
 
 

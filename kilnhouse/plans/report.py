@@ -34,7 +34,7 @@ AMOUNTS = ("customer_money", "platform_money", "avg_price_order")
 
 # The report before the mart's limits apply: its amounts have room for any total.
 UNCHECKED_REPORT = schemas.declare(
-    **{field.name: schemas.MONEY_TOTAL if field.name in AMOUNTS else field.dataType for field in schemas.CUSTOMER_REPORT}
+    **{each.name: schemas.MONEY_TOTAL if each.name in AMOUNTS else each.dataType for each in schemas.CUSTOMER_REPORT}
 )
 
 

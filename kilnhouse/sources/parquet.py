@@ -52,8 +52,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A handful of rows, such as a model's weights, as part of the plan: reading them starts no Python worker."""
-    structs = [
-        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for field, value in zip(schema, row, strict=True)))
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))) if structs else empty_table(spark, schema)
+    structs = [F.struct(*map(F.lit, row)).cast(schema) for row in rows]
+    if not structs:
+        return empty_table(spark, schema)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

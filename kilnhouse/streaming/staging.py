@@ -66,7 +66,8 @@ class AwaitCustomersJob(FeedJob):
 
     def waiting(self) -> DataFrame:
         """The orders whose customer has not arrived yet."""
-        return lookup(self.orders.read(), self.customers.read().select("customer_id").distinct(), ["customer_id"], "left_anti")
+        known = self.customers.read().select("customer_id").distinct()
+        return lookup(self.orders.read(), known, ["customer_id"], "left_anti")
 
     def result(self) -> DataFrame:
         matched = self.matched.read().withColumn("waiting", F.lit(False))

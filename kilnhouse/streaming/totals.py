@@ -90,7 +90,8 @@ class OrderProgressJob(FeedJob):
 
     def prepare(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         stage = stage_of()
-        rows = feeds[WIDE.orders].withColumns({"stage": stage, "other_status": F.when(stage == 0, F.col("order_status"))})
+        other_status = F.when(stage == 0, F.col("order_status"))
+        rows = feeds[WIDE.orders].withColumns({"stage": stage, "other_status": other_status})
         return _furthest(rows, F.count("*"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

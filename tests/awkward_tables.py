@@ -18,7 +18,8 @@ BIRTHDAYS = [date(1900, 1, 1), date(1980, 2, 29), date(1980, 2, 29), date(1991,
 PRODUCT_NAMES = ["Bowl", "bowl", "Scarf", "Scarf", "Ring", None]
 DESCRIPTIONS = ["", "Blue, glazed", "Blue, glazed", "long " * 3000, None]
 TYPES = ["ceramics", "textile", "textile ", "Jewelry", "", None]
-PRICES = [*map(Decimal, "0.00 0.05 -0.05 10.01 10.01 50.50 50.50 -38.45 100.00 999999999.99 9999999999999.99".split()), None]
+USUAL_PRICES = ["0.00", "0.05", "-0.05", "10.01", "10.01", "50.50", "50.50", "-38.45", "100.00"]
+PRICES = [*map(Decimal, [*USUAL_PRICES, "999999999.99", "9999999999999.99"]), None]
 STATUSES = ["created", "in progress", "delivery", "done", "done", "Done", "done ", "cancelled", "", None]
 DAYS = [date(2022, 12, 31), date(2023, 1, 1), *(date(2024, month, 28) for month in (2, 6, 8, 9, 10, 11, 12))]
 LOAD_TIMES = [
@@ -51,10 +52,13 @@ def write_awkward_tables(folder, seed=7):
     makers = {"craftsman": person, "product": product, "customer": person}
     sizes = {"craftsman": 14, "product": 40, "customer": 90}
     members = {
-        role: {number: makers[role](role) for number in [*range(-1, size), 5_000_000_000]} for role, size in sizes.items()
+        role: {number: makers[role](role) for number in [*range(-1, size), 5_000_000_000]}
+        for role, size in sizes.items()
     }
     tables = {
-        f"d_{role}": [{f"{role}_id": number, **row, "load_dttm": pick(LOAD_TIMES)} for number, row in rows.items() if number != 3]
+        f"d_{role}": [
+            {f"{role}_id": number, **row, "load_dttm": pick(LOAD_TIMES)} for number, row in rows.items() if number != 3
+        ]
         for role, rows in members.items()
     }
     facts = []

@@ -27,7 +27,8 @@ def test_a_first_load_a_report_and_a_night(spark, tmp_path):
     assert set(values(mart.log.table.read())) == {(1, date(2022, 5, 1)), (2, date(2022, 5, 2))}
     stamps = values(Warehouse(spark, output).read(ORDER), "load_dttm")
     assert stamps == {(datetime(2022, 5, 1, 3),): 1, (datetime(2022, 5, 2, 3),): 2}
-    assert [folder.name for folder in (tmp_path / "out/flat_orders").glob("*/report_period=*")] == ["report_period=2022-03"]
+    months = (tmp_path / "out/flat_orders").glob("*/report_period=*")
+    assert [folder.name for folder in months] == ["report_period=2022-03"]
 
 
 def test_a_named_query_is_saved(spark, tmp_path):

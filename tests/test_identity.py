@@ -29,7 +29,8 @@ def people(data_dir):
     def cleaned(text):
         return (text or "").strip(" ").lower()
 
-    rows = run_sql(data_dir, "SELECT customer_id, customer_name, customer_birthday, customer_email FROM d_customer ORDER BY 1")
+    columns = "customer_id, customer_name, customer_birthday, customer_email"
+    rows = run_sql(data_dir, f"SELECT {columns} FROM d_customer ORDER BY customer_id")
     return [
         (number, cleaned(name), None if birthday == date(1900, 1, 1) else birthday, cleaned(email), email)
         for number, name, birthday, email in zip(*rows.to_pydict().values(), strict=True)
@@ -37,9 +38,10 @@ def people(data_dir):
 
 
 def test_near_matches_are_all_pairs_with_one_birthday_and_close_names(spark, data_dir):
+    pairs = combinations(people(data_dir), 2)
     expected = Counter(
         (a, b, distance, email is not None and email == other_email)
-        for (a, name, birthday, _, email), (b, other_name, other_birthday, _, other_email) in combinations(people(data_dir), 2)
+        for (a, name, birthday, _, email), (b, other_name, other_birthday, _, other_email) in pairs
         if birthday and birthday == other_birthday and name and other_name
         if (distance := brute_force.edit_distance(name, other_name)) <= 2
     )

@@ -103,7 +103,8 @@ def test_a_new_address_restates_that_customer_and_leaves_other_periods_files_alo
 def test_a_row_moves_to_quarantine_and_back(spark, mart):
     mart.increment(marketplace(spark, fact(4, ANN, 1, 4, "2022-04-02", loaded=NIGHT_TWO)), RUN_DATE)
     assert set(figures(mart.read())) == {(ANN, "2022-03"), (BOB, "2022-03")}
-    assert values(mart.rejected.read(), *MART_KEY, "column_name", "problem") == {(ANN, "2022-04", "avg_price_order", "overflow"): 1}
+    rejected = values(mart.rejected.read(), *MART_KEY, "column_name", "problem")
+    assert rejected == {(ANN, "2022-04", "avg_price_order", "overflow"): 1}
     mart.increment(marketplace(spark, ANN_IS_SERVED), RUN_DATE)
     assert (ANN, "2022-04") in figures(mart.read())
     assert mart.rejected.read().isEmpty()

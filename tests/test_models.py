@@ -32,7 +32,8 @@ def craftsmen_by_customer(data_dir, condition):
 
 def test_completion_days_beat_the_median(spark, medium_dir):
     scored = completion_days_model(spark, medium_dir).toPandas()
-    median = table(medium_dir, f"FROM ({PRODUCT_ORDERS}) WHERE days >= 0 AND order_completion_date < '2024-07-01'").days.median()
+    finished = table(medium_dir, f"FROM ({PRODUCT_ORDERS}) WHERE days >= 0 AND order_completion_date < '2024-07-01'")
+    median = finished.days.median()
     assert len(scored) == len(table(medium_dir, f"FROM ({PRODUCT_ORDERS}) WHERE order_created_date >= '2024-07-01'"))
     assert (scored.actual_days - scored.predicted_days).abs().mean() <= 0.8 * (scored.actual_days - median).abs().mean()
 
@@ -46,7 +47,8 @@ def test_repeat_purchases_are_ranked_well(spark, medium_dir):
            FROM f_order GROUP BY 1 HAVING past_orders > 0 ORDER BY 1""",
     )
     assert scored[outcomes.columns].equals(outcomes)
-    returned, stayed_away = (scored.probability[scored.ordered_again == outcome].to_numpy() for outcome in (True, False))
+    returned = scored.probability[scored.ordered_again].to_numpy()
+    stayed_away = scored.probability[~scored.ordered_again].to_numpy()
     assert np.greater.outer(returned, stayed_away).mean() >= 0.8
 
 
@@ -70,7 +72,8 @@ def test_the_forecast_beats_the_recent_daily_mean(spark, large_dir):
     recent = table(large_dir, f"FROM ({PRODUCT_ORDERS}) WHERE order_created_date BETWEEN '2024-08-06' AND '2024-09-30'")
     naive = forecast.product_type.map(recent.product_type.value_counts() / 56).fillna(0)
     assert set(forecast.groupby("product_type").forecast_date.nunique()) == {56}
-    assert (forecast.actual_orders - forecast.predicted_orders).abs().sum() <= 0.9 * (forecast.actual_orders - naive).abs().sum()
+    actual = forecast.actual_orders
+    assert (actual - forecast.predicted_orders).abs().sum() <= 0.9 * (actual - naive).abs().sum()
 
 
 def test_recommendations_beat_the_most_popular_craftsmen(spark, medium_dir):
@@ -80,7 +83,7 @@ def test_recommendations_beat_the_most_popular_craftsmen(spark, medium_dir):
         medium_dir,
         "SELECT craftsman_id FROM f_order WHERE order_created_date < '2024-07-01' GROUP BY 1 ORDER BY count(*) DESC, 1",
     ).craftsman_id
-    baseline = {customer: set(islice((each for each in popular if each not in own), 5)) for customer, own in tried.items()}
+    baseline = {buyer: set(islice((each for each in popular if each not in own), 5)) for buyer, own in tried.items()}
     learned = craftsman_recommendations(spark, medium_dir).toPandas().groupby("customer_id").craftsman_id.agg(set)
 
     def hits(advice):
@@ -92,7 +95,7 @@ def test_recommendations_beat_the_most_popular_craftsmen(spark, medium_dir):
 def test_everyone_gets_five_untried_craftsmen_or_all_that_are_left(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(recommendations, "PIECE", 4)
     tried = {1: range(20), 2: range(18), 3: range(10), 4: [19], 5: [0, 0, 0]}
-    facts = [fact(100 * customer + turn, customer, each) for customer in tried for turn, each in enumerate(tried[customer])]
+    facts = [fact(100 * buyer + turn, buyer, each) for buyer in tried for turn, each in enumerate(tried[buyer])]
     advice = craftsman_recommendations(spark, write_tables(tmp_path, f_order=facts)).collect()
     for customer, own in tried.items():
         untried, rows = set(range(20)).difference(own), [row for row in advice if row.customer_id == customer]
@@ -113,10 +116,12 @@ def test_predictions_do_not_change_with_the_future(spark, small_dir, tmp_path, q
     facts = run_sql(small_dir, "FROM f_order").to_pylist()
     other_outcome = {"order_completion_date": date(2025, 6, 1), "order_status": "returned"}
     changed = [row | other_outcome if row["order_created_date"] >= cutoff else row for row in facts]
-    changed += [row | other_outcome | {"order_id": -row["order_id"], "order_created_date": cutoff} for row in facts[:300]]
+    placed_later = other_outcome | {"order_created_date": cutoff}
+    changed += [row | placed_later | {"order_id": -row["order_id"]} for row in facts[:300]]
     other_dir = write_tables(tmp_path, f_order=changed, d_product=run_sql(small_dir, "FROM d_product").to_pylist())
     original, other = (
-        {row[:-1]: row[-1] for row in query(spark, folder).select(*key, prediction).collect()} for folder in (small_dir, other_dir)
+        {row[:-1]: row[-1] for row in query(spark, folder).select(*key, prediction).collect()}
+        for folder in (small_dir, other_dir)
     )
     assert original == pytest.approx({name: other[name] for name in original})
 
@@ -126,7 +131,8 @@ def odd_dir(request, tmp_path):
     if request.param == "awkward":
         return request.getfixturevalue("awkward_dir")
     facts = [fact(1, 1, 1, 1, "2024-03-01"), fact(2, 2, 2, 2, "2024-09-30")]
-    return write_tables(tmp_path, f_order=facts, d_product=[product(None, None, 1), product("glass", None, 2)], src1_wide=[sent()])
+    products = [product(None, None, 1), product("glass", None, 2)]
+    return write_tables(tmp_path, f_order=facts, d_product=products, src1_wide=[sent()])
 
 
 @pytest.mark.parametrize(
@@ -147,7 +153,10 @@ def test_odd_rows_still_get_sensible_predictions(spark, odd_dir, query, predicti
 
 def test_a_type_is_predicted_for_any_text_unless_nothing_could_be_learned(spark, tmp_path):
     new = {"load_dttm": datetime(2024, 1, 1)}
-    untitled = [product(None, None, 1, name=None, description=None), product("glass", None, 2, name="", description="") | new]
+    untitled = [
+        product(None, None, 1, name=None, description=None),
+        product("glass", None, 2, name="", description="") | new,
+    ]
     unlearned = product_type_model(spark, write_tables(tmp_path / "none", d_product=untitled))
     assert set(values(unlearned)) == {(1, None, None), (2, "glass", None)}
     wordless = product("toys", None, 3, name="42", description=None)
@@ -189,7 +198,8 @@ def test_records_of_one_person_are_matched_despite_damaged_details(spark, tmp_pa
         tmp_path,
         src3_customers=[person("customer", number=number, **people[number]) for number in range(400)],
         ext_customers=[
-            person("customer", number=-number, **people[number] | dice.choice(damage)(people[number])) for number in range(200, 600)
+            person("customer", number=-number, **people[number] | dice.choice(damage)(people[number]))
+            for number in range(200, 600)
         ],
     )
     matches = customer_match_model(spark, data_dir).where("source = 'src3' AND probability > 0.5")
@@ -212,6 +222,7 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         sent(order_id=5, price=None, product_type=None),
     )
     scored = {row.order_id: row for row in anomaly_scores(orders, star).collect()}
-    assert {number: row.main_reason for number, row in scored.items() if row.needs_review} == {2: "price", 3: "duration"}
+    flagged = {number: row.main_reason for number, row in scored.items() if row.needs_review}
+    assert flagged == {2: "price", 3: "duration"}
     assert scored[4].buyer_score > scored[1].buyer_score
     assert scored[5].anomaly_score == 0

@@ -36,7 +36,9 @@ def skewed_dir(spark, tmp_path_factory):
     customers = [person("customer", f"c{number}", number) for number in numbers]
     craftsmen = [person("craftsman", f"m{number}", number) for number in numbers]
     products = [product("glass", f"{number}.00", number) for number in numbers]
-    picks = [[0 if order % 3 == role else order * (role + 7) // 5 % 300 for role in range(3)] for order in range(30_000)]
+    picks = [
+        [0 if order % 3 == role else order * (role + 7) // 5 % 300 for role in range(3)] for order in range(30_000)
+    ]
     orders = [sent(order_id=order) | customers[c] | craftsmen[m] | products[p] for order, (c, m, p) in enumerate(picks)]
     tables = {
         "d_customer": customers,

@@ -41,7 +41,7 @@ def test_trailing_customers(spark, data_dir):
         return close_to(len(set().union(*(ids for month, ids in buyers.items() if 0 <= last - month < months))))
 
     assert {row[0]: row[1:] for row in sketches.approx_trailing_customers(spark, data_dir).collect()} == {
-        f"{month // 12}-{month % 12 + 1:02d}": (len(ids), distinct(month, 1), distinct(month, 12), distinct(month, month))
+        f"{month // 12}-{month % 12 + 1:02d}": (len(ids), *(distinct(month, span) for span in (1, 12, month)))
         for month, ids in buyers.items()
     }
 
@@ -50,13 +50,15 @@ def test_order_quantiles(spark, data_dir):
     exact = run_sql(
         data_dir,
         f"""SELECT product_type, measure, list(value ORDER BY value)
-            FROM (UNPIVOT (SELECT product_type, product_price::DOUBLE AS price, days::DOUBLE AS days FROM ({PRODUCT_ORDERS}))
+            FROM (UNPIVOT (SELECT product_type, product_price::DOUBLE AS price, days::DOUBLE AS days
+                           FROM ({PRODUCT_ORDERS}))
                   ON price, days INTO NAME measure VALUE value)
             GROUP BY ALL""",
     )
     groups = {(kind, measure): found for kind, measure, found in zip(*exact.to_pydict().values(), strict=True)}
     estimates = sketches.approx_order_quantiles(spark, data_dir).collect()
-    assert Counter(row[:3] for row in estimates) == Counter((*group, pct) for group in groups for pct in (25, 50, 75, 90, 99))
+    expected_keys = Counter((*group, pct) for group in groups for pct in (25, 50, 75, 90, 99))
+    assert Counter(row[:3] for row in estimates) == expected_keys
     for kind, measure, pct, count, estimate in estimates:
         found = groups[kind, measure]
         first, last, slack = bisect_left(found, estimate) + 1, bisect_right(found, estimate), count / 100 + 1
@@ -67,7 +69,8 @@ def test_order_quantiles(spark, data_dir):
 
 def test_hot_keys(spark, data_dir):
     facts = run_sql(data_dir, "FROM f_order")
-    exact = Counter((entity, key) for entity in ("customer", "craftsman", "product") for key in facts[f"{entity}_id"].to_pylist())
+    entities = ("customer", "craftsman", "product")
+    exact = Counter((entity, key) for entity in entities for key in facts[f"{entity}_id"].to_pylist())
     found = sketches.approx_hot_keys(spark, data_dir).collect()
     assert {key for key, count in exact.items() if count >= facts.num_rows / 100} <= {row[:2] for row in found}
     for entity, key, estimate, total in found:

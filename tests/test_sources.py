@@ -23,7 +23,8 @@ def test_a_missing_column_fails_the_job(spark, tmp_path):
 
 def test_a_mistyped_column_fails_the_job(spark, tmp_path):
     data_dir = write_tables(tmp_path)
-    rows = arrow_table("src3_orders", [sent()]).drop_columns("product_price").append_column("product_price", pa.array([1.5]))
+    unpriced = arrow_table("src3_orders", [sent()]).drop_columns("product_price")
+    rows = unpriced.append_column("product_price", pa.array([1.5]))
     pq.write_table(rows, f"{data_dir}/src3_orders.parquet")
     with pytest.raises(SchemaMismatch, match="product_price .* but is double"):
         stage_sources(spark, data_dir)

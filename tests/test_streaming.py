@@ -98,7 +98,8 @@ def test_matched_orders_equal_the_batch_join(spark, awkward_dir, tmp_path):
 def test_an_earlier_state_that_arrives_late_does_not_move_an_order_back(spark, tmp_path):
     job = OrderProgressJob(spark, str(tmp_path), f"{tmp_path}/out")
     deliver(tmp_path, "src1_wide", [sent(order_status="done", order_completion_date=date(2022, 3, 9))])
-    deliver(tmp_path, "src1_wide", [sent(order_status="created"), sent(order_status="Done"), sent(order_id=2, order_status=None)])
+    late = [sent(order_status="created"), sent(order_status="Done"), sent(order_id=2, order_status=None)]
+    deliver(tmp_path, "src1_wide", late)
     job.start(batch_bytes=1).awaitTermination()
     assert job.changes.table.partitions() == ["0", "1"]
     assert set(values(job.result())) == {
@@ -114,7 +115,8 @@ def test_ids_stay_the_same_while_a_stream_improves_their_rows(spark, tmp_path):
     ids = values(job.result(), ORDER.id, CUSTOMER.id)
     deliver(tmp_path, "src1_wide", [sent(order_status="done", customer_address="9 Row"), sent("Abe")])
     job.start().awaitTermination()
-    assert values(job.result().where("order_status = 'done' AND customer_address = '9 Row'"), ORDER.id, CUSTOMER.id) == ids
+    improved = job.result().where("order_status = 'done' AND customer_address = '9 Row'")
+    assert values(improved, ORDER.id, CUSTOMER.id) == ids
 
 
 def test_a_waiting_order_is_released_by_each_version_of_its_customer(spark, tmp_path):

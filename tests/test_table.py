@@ -55,7 +55,8 @@ def test_rows_outside_the_named_partitions_are_refused(spark, table):
 
 def test_a_failed_write_is_never_read(spark, table):
     table.write(rows(spark, (1, "2024-01")))
-    failing = spark.range(8, numPartitions=8).selectExpr("if(id = 7, raise_error('lost'), id) AS number", "'2024-01' AS month")
+    number = "if(id = 7, raise_error('lost'), id) AS number"
+    failing = spark.range(8, numPartitions=8).selectExpr(number, "'2024-01' AS month")
     with pytest.raises(Exception, match="lost"):
         table.write(failing)
     assert list(values(table.read())) == [(1, "2024-01")]

@@ -54,7 +54,8 @@ def test_an_incomplete_key_is_quarantined_once_and_the_other_members_still_load(
 def test_a_new_price_is_a_new_product_and_a_new_type_is_not(spark, warehouse):
     warehouse.merge_dimension(PRODUCT, staged(spark, sent()), NIGHT_ONE)
     warehouse.merge_dimension(PRODUCT, staged(spark, sent(product_type="glass"), sent(price="101.00")), NIGHT_TWO)
-    assert set(values(warehouse.last_merge(PRODUCT), "product_type", "action")) == {("glass", "updated"), ("jewelry", "inserted")}
+    merged = values(warehouse.last_merge(PRODUCT), "product_type", "action")
+    assert merged == {("glass", "updated"): 1, ("jewelry", "inserted"): 1}
 
 
 @pytest.mark.parametrize(
@@ -147,4 +148,5 @@ def test_key_resolution_takes_the_smallest_id_and_sets_unknown_members_aside(spa
     facts = stage_facts(staged(spark, sent("Ann"), sent("ann")), star, str(tmp_path))
     assert values(facts, "product_id", "craftsman_id", "customer_id") == {(6, 5, 4): 1}
     unresolved = spark.read.parquet(f"{tmp_path}/unresolved_orders")
-    assert values(unresolved, "customer_name", "source_customer_id", "customer_id", "product_id") == {("ann", 1, None, 6): 1}
+    ids = values(unresolved, "customer_name", "source_customer_id", "customer_id", "product_id")
+    assert ids == {("ann", 1, None, 6): 1}
