@@ -16,6 +16,8 @@ from kilnhouse.sources.table import save
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 HLL_BITS = 14
+# An overlap is a difference of three estimates, so each is made twice as precise.
+OVERLAP_BITS = 16
 QUANTILE_PERCENTS = [25, 50, 75, 90, 99]
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -50,11 +52,14 @@ def monthly_buyer_sketches(facts: DataFrame) -> DataFrame:
 
 
 def trailing_buyers(sketches: DataFrame) -> DataFrame:
-    """Estimated buyers per month, trailing year and to date, from the monthly sketches alone."""
+    """Estimated buyers per month, trailing year and to date, from the monthly sketches alone.
+
+    Each sketch is sent to its own and the later months, so the work depends on the calendar, not on the orders.
+    """
     months = sketches.withColumn("month_no", month_number("month"))
-    last = months.select(F.max("month_no")).scalar()
-    reach = months.withColumn("last", last).selectExpr("*", "posexplode(sequence(month_no, last)) AS (age, as_of)")
-    age = F.col("age")
+    calendar = months.select(F.collect_set("month_no")).scalar()
+    age = F.col("as_of") - F.col("month_no")
+    reach = months.withColumn("calendar", calendar).withColumn("as_of", F.explode("calendar")).where(age >= 0)
     spans = {"month_customers": age == 0, "trailing_customers": age < 12, "lifetime_customers": F.lit(True)}
     return (
         reach.groupBy("as_of")
@@ -121,7 +126,7 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of customers that each pair of sources has alone, together and in common."""
     names = sorted(source.name for source in SOURCES)
     customers = read_members(spark, data_dir, CUSTOMER).where(CUSTOMER.has_key())
-    per_source = (f"hll_sketch_agg(key, {HLL_BITS}) FILTER (WHERE source = '{name}') AS {name}" for name in names)
+    per_source = (f"hll_sketch_agg(key, {OVERLAP_BITS}) FILTER (WHERE source = '{name}') AS {name}" for name in names)
     sketches = (
         customers.withColumn("key", F.xxhash64(*CUSTOMER.key))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)

@@ -22,7 +22,8 @@ FROM (
 MONTHLY_TOP_CATEGORIES = f"""
 SELECT customer_id, report_period, first(product_type ORDER BY typed DESC, product_type) AS top_product_category,
        max(typed) AS count_product, count(*) AS count_order
-FROM (SELECT *, count(product_type) OVER (PARTITION BY customer_id, report_period, product_type) AS typed FROM ({ORDERS}))
+FROM (SELECT *, count(product_type) OVER (PARTITION BY customer_id, report_period, product_type) AS typed
+      FROM ({ORDERS}))
 GROUP BY ALL
 """
 
@@ -46,14 +47,16 @@ WITH months AS (
 )
 SELECT customer_id, report_period, money AS customer_money,
        coalesce(sum(earlier) FILTER (age = 1), 0)::DECIMAL(25, 2) AS previous_money,
-       (sum(earlier) FILTER (age < 3))::DECIMAL(25, 2) AS trailing_money, sum(earlier)::DECIMAL(25, 2) AS lifetime_money,
+       (sum(earlier) FILTER (age < 3))::DECIMAL(25, 2) AS trailing_money,
+       sum(earlier)::DECIMAL(25, 2) AS lifetime_money,
        (min(age) FILTER (age > 0))::INT AS months_since_previous
 FROM pairs GROUP BY ALL
 """
 
 COHORT_RETENTION = """
 WITH cohorts AS (
-    SELECT customer_id, date_trunc('month', min(order_created_date)) AS start, count(*) OVER (PARTITION BY start) AS cohort_size
+    SELECT customer_id, date_trunc('month', min(order_created_date)) AS start,
+           count(*) OVER (PARTITION BY start) AS cohort_size
     FROM f_order GROUP BY customer_id
 )
 SELECT strftime(start, '%Y-%m') AS cohort_period, date_diff('month', start, order_created_date)::INT AS months_after,
@@ -69,7 +72,8 @@ SELECT craftsman_id, report_period, craftsman_name, {MONEY} AS order_money, {PLA
        first(product_type ORDER BY typed DESC, product_type) AS top_product_category,
        count(*) FILTER (order_status = 'done') AS count_order_done,
        count(*) FILTER (order_status <> 'done') AS count_order_not_done
-FROM (SELECT *, count(product_type) OVER (PARTITION BY craftsman_id, report_period, product_type) AS typed FROM ({ORDERS}))
+FROM (SELECT *, count(product_type) OVER (PARTITION BY craftsman_id, report_period, product_type) AS typed
+      FROM ({ORDERS}))
 GROUP BY ALL
 """
 
@@ -100,8 +104,9 @@ QUALIFY count(*) OVER (PARTITION BY product_name, product_description) > 1
 
 REVENUE_CUBE = " UNION ALL ".join(
     f"""
-    SELECT '{level}' AS level, {month}::VARCHAR AS report_period, {category}::VARCHAR AS product_type, count(*) AS count_order,
-           count(DISTINCT customer_id) AS count_customer, {MONEY} AS customer_money, {PLATFORM_MONEY} AS platform_money
+    SELECT '{level}' AS level, {month}::VARCHAR AS report_period, {category}::VARCHAR AS product_type,
+           count(*) AS count_order, count(DISTINCT customer_id) AS count_customer,
+           {MONEY} AS customer_money, {PLATFORM_MONEY} AS platform_money
     FROM ({ORDERS}) GROUP BY 2, 3
     """
     for level, month, category in [
@@ -115,7 +120,8 @@ REVENUE_CUBE = " UNION ALL ".join(
 DAILY_BACKLOG = f"""
 WITH orders AS ({PRODUCT_ORDERS}),
 calendar AS (
-    SELECT unnest(generate_series(min(order_created_date), max(order_created_date), INTERVAL 1 DAY))::DATE AS backlog_date
+    SELECT unnest(generate_series(min(order_created_date), max(order_created_date), INTERVAL 1 DAY))::DATE
+           AS backlog_date
     FROM orders
 )
 SELECT backlog_date, product_type, count(*) AS open_orders, {MONEY} AS open_money

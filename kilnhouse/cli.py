@@ -10,12 +10,10 @@ from pyspark.sql import SparkSession
 
 from kilnhouse.catalog import named_queries
 from kilnhouse.functions.dates import utc_now
-from kilnhouse.identity.repair import collapse_duplicates
+from kilnhouse.identity.repair import repair_warehouse
 from kilnhouse.operators.upsert import OnMatch
 from kilnhouse.plans import jobs
-from kilnhouse.plans.warehouse import Warehouse
 from kilnhouse.session import build_session
-from kilnhouse.sources.json_lines import ingest
 from kilnhouse.streaming.staging import AwaitCustomersJob, StagingJob
 from kilnhouse.streaming.totals import DailyRevenueJob, OrderProgressJob
 from kilnhouse.streaming.warehouse import CustomerReportJob, WarehouseJob
@@ -26,16 +24,6 @@ STREAMS = {
 }
 
 
-def stage_files(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Stage extracts that were delivered as JSON lines, setting unreadable records aside."""
-    ingest(spark, input_dir, output_dir)
-
-
-def repair_duplicates(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> None:
-    """Collapse repeated dimension rows and repoint their facts."""
-    collapse_duplicates(Warehouse(spark, output_dir, seed_dir=input_dir), run_time)
-
-
 def run_stream(spark: SparkSession, job: str, input_dir: str, output_dir: str, interval: str | None) -> None:
     """Run a streaming job on the feeds in the input folder, carrying on from its checkpoint."""
     STREAMS[job](spark, input_dir, output_dir).start(interval=interval).awaitTermination()
@@ -61,12 +49,12 @@ COMMANDS = {
     "nightly": jobs.nightly_run,
     "first-load": jobs.first_load,
     "load": jobs.load_warehouse,
+    "load-files": jobs.load_text_files,
     "build-report": jobs.build_report,
     "update-report": jobs.update_report,
     "backfill": jobs.backfill_report,
     "export": jobs.export_orders,
-    "stage-files": stage_files,
-    "repair": repair_duplicates,
+    "repair": repair_warehouse,
     "stream": run_stream,
     "query": run_query,
     "queries": list_queries,

@@ -10,7 +10,9 @@ from kilnhouse.entities import DIMENSIONS, ORDER, Dimension, Entity
 from kilnhouse.functions.dates import wall_time
 from kilnhouse.operators.relations import lookup
 from kilnhouse.operators.upsert import KEPT, UPDATED
+from kilnhouse.plans.jobs import build_report
 from kilnhouse.plans.load_queries import RUN_TIME
+from kilnhouse.plans.mart import Mart
 from kilnhouse.plans.star import Star
 from kilnhouse.plans.warehouse import Warehouse
 from kilnhouse.session import materialize, run_together, scratch_folder, session_folder
@@ -32,8 +34,7 @@ def collapse_duplicates(warehouse: Warehouse, run_time: datetime) -> None:
     """Point facts at the smallest id of each repeated key, then drop the other dimension rows.
 
     The facts are written first: if the job stops in between, no fact names a dropped row, and
-    the duplicates are still there for the next attempt to find. Rebuild the mart afterwards,
-    since it still has rows for the dropped customer ids.
+    the duplicates are still there for the next attempt to find.
     """
     spark, star = warehouse.spark, warehouse.star()
     with scratch_folder(spark, "repair") as scratch:
@@ -56,6 +57,24 @@ def collapse_duplicates(warehouse: Warehouse, run_time: datetime) -> None:
         run_together(spark, *(partial(_rewrite, warehouse, dimension, rows) for dimension, rows in survivors.items()))
 
 
+def repair_warehouse(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Mart:
+    """Collapse repeated dimension rows, and bring an existing customer report in line."""
+    warehouse, mart = Warehouse(spark, output_dir, seed_dir=input_dir), Mart(spark, output_dir)
+    collapse_duplicates(warehouse, run_time)
+    if mart.rows.exists():
+        star = warehouse.star()
+        mart.drop_unknown_customers(star)
+        mart.increment(star, run_time.date())
+    return mart
+
+
+def report_after_duplicates_repair(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The customer report after a repair has united repeated customers, updated without a rebuild."""
+    output_dir = session_folder(spark, "repair")
+    build_report(spark, data_dir, output_dir, run_time)
+    return repair_warehouse(spark, data_dir, output_dir, run_time).read()
+
+
 def dimension_duplicates_repair(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The facts after collapsing repeated dimension rows; `repointed` marks those that changed."""
     warehouse = Warehouse(spark, session_folder(spark, "repair"), seed_dir=data_dir)

@@ -1,6 +1,7 @@
 """The duplicate repair stated in plain SQL (DuckDB), which the tests compare with the Spark result."""
 
 from kilnhouse.plans.load_sql import CRAFTSMAN_KEY, CUSTOMER_KEY, PRODUCT_KEY, RUN_TIME, complete
+from kilnhouse.plans.report_sql import mart_of, orders_of
 
 
 def _survivors(entity: str, key: str) -> str:
@@ -11,7 +12,8 @@ REPOINTED_FACTS = f"""
 SELECT * REPLACE (CASE WHEN repointed THEN {RUN_TIME} ELSE load_dttm END AS load_dttm)
 FROM (
     SELECT order_id, coalesce(p.id, f.product_id) AS product_id, coalesce(m.id, f.craftsman_id) AS craftsman_id,
-           coalesce(c.id, f.customer_id) AS customer_id, order_created_date, order_completion_date, order_status, load_dttm,
+           coalesce(c.id, f.customer_id) AS customer_id,
+           order_created_date, order_completion_date, order_status, load_dttm,
            (p.id <> f.product_id OR m.id <> f.craftsman_id OR c.id <> f.customer_id) IS TRUE AS repointed
     FROM f_order f
     LEFT JOIN ({_survivors("product", PRODUCT_KEY)}) p USING (product_id)
@@ -19,3 +21,5 @@ FROM (
     LEFT JOIN ({_survivors("customer", CUSTOMER_KEY)}) c USING (customer_id)
 )
 """
+
+REPORT_AFTER_REPAIR = mart_of(orders_of(f"({REPOINTED_FACTS})", "d_craftsman", "d_product", "d_customer"))

@@ -7,7 +7,7 @@ of the total.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse.models.linear import LinearModel
@@ -21,14 +21,12 @@ SEASON_WAVES = 5
 SHARE_HALF_LIFE_DAYS = 120
 
 # `day` counts from the first forecast day, so it is negative in the history.
-FEATURES = {
-    "trend": "day / 365.25",
-    **{f"weekday_{number}": f"pmod(day, 7) = {number}" for number in range(1, 7)},
-    **{
-        f"season_{wave}_{number}": f"{wave}({number} * 2 * pi() * day / 365.25)"
-        for number in range(1, SEASON_WAVES + 1)
-        for wave in ("sin", "cos")
-    },
+WEEKLY_FEATURES = {f"weekday_{number}": f"pmod(day, 7) = {number}" for number in range(1, 7)}
+# Trend and season cannot be told apart in less than a year, and would run wild beyond the history.
+YEARLY_FEATURES = {"trend": "day / 365.25"} | {
+    f"season_{wave}_{number}": f"{wave}({number} * 2 * pi() * day / 365.25)"
+    for number in range(1, SEASON_WAVES + 1)
+    for wave in ("sin", "cos")
 }
 
 
@@ -37,16 +35,19 @@ def write_forecast(orders: DataFrame, first_day: date, output_dir: str, horizon:
     day = F.datediff("order_created_date", F.lit(first_day)).alias("day")
     daily = materialize(orders.where(F.isnotnull("product_type")).groupBy("product_type", day).count())
     history = daily.where("day < 0")
+    recent_orders = F.expr(f"sum(count * pow(2, day / {SHARE_HALF_LIFE_DAYS}))")
+    start, all_recent_orders = history.select(F.zeroifnull(F.min("day")), recent_orders).first()
 
-    model = LinearModel(orders.sparkSession, f"{output_dir}/order_volume_model", FEATURES)
-    quiet_days = history.selectExpr("explode(sequence(min(day), -1)) AS day").withColumn("count", F.lit(0))
+    spark, features = orders.sparkSession, WEEKLY_FEATURES | (YEARLY_FEATURES if start < -365 else {})
+    model = LinearModel(spark, f"{output_dir}/order_volume_model", features)
+    quiet_days = spark.range(start, 0, numPartitions=1).selectExpr("id AS day", "0 AS count")
     totals = history.select("day", "count").union(quiet_days).groupBy("day").agg(F.sum("count").alias("orders"))
     model.fit(totals, "orders", family="poisson", penalty=1e-3)
 
-    weights = history.groupBy("product_type").agg(F.sum(F.col("count") * _recency_weight()).alias("weight"))
-    predicted = F.exp(model.score()) * F.zeroifnull(F.try_divide("weight", weights.select(F.sum("weight")).scalar()))
+    shares = history.groupBy("product_type").agg(F.try_divide(recent_orders, F.lit(all_recent_orders)).alias("share"))
+    predicted = F.exp(model.score()) * F.zeroifnull("share")
     forecast = (
-        weights.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        shares.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .join(daily, ["product_type", "day"], "left")
         .select(
             "product_type",
@@ -61,7 +62,3 @@ def write_forecast(orders: DataFrame, first_day: date, output_dir: str, horizon:
 def order_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY) -> DataFrame:
     """Predicted and actual orders per category and day for eight weeks."""
     return write_forecast(read_product_orders(spark, data_dir), first_day, session_folder(spark, "forecast"))
-
-
-def _recency_weight() -> Column:
-    return F.pow(F.lit(2.0), F.col("day") / SHARE_HALF_LIFE_DAYS)

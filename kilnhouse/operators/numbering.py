@@ -39,7 +39,7 @@ def with_running_totals(
     The rows are cut into ranges of the order, each range is summed on its own, and the totals
     of the ranges before it are added. Range bounds are sampled, so the cut is written down
     once and both passes see the same one. Only a group that crosses a bound needs an offset,
-    so there are fewer offsets to broadcast than shuffle partitions.
+    so there are fewer offsets to broadcast than shuffle partitions. Groups must not be null.
     """
     ranges = rows.repartitionByRange(*group, *order)
     ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), **totals}))

@@ -12,6 +12,7 @@ from kilnhouse.operators.upsert import OnMatch
 from kilnhouse.plans.mart import Mart
 from kilnhouse.plans.warehouse import Warehouse
 from kilnhouse.sources.extracts import incoming_orders, read_extracts
+from kilnhouse.sources.json_lines import open_extracts
 from kilnhouse.sources.table import save
 
 
@@ -35,6 +36,16 @@ def load_warehouse(
     return warehouse
 
 
+def load_text_files(
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, on_match: OnMatch = OnMatch.OVERWRITE
+) -> Warehouse:
+    """Merge extracts delivered as folders of JSON lines, setting unreadable records aside."""
+    warehouse = Warehouse(spark, output_dir, seed_dir=input_dir)
+    with open_extracts(spark, input_dir, output_dir) as extracts:
+        warehouse.load(incoming_orders(extracts), run_time, on_match)
+    return warehouse
+
+
 def build_report(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Mart:
     """Recreate the customer report and its log from the whole warehouse."""
     mart = Mart(spark, output_dir)

@@ -11,7 +11,9 @@ PRODUCT_KEY = "product_name, product_description, product_price"
 CUSTOMER_KEY = "customer_name, customer_email"
 FACT_KEY = "product_id, craftsman_id, customer_id, order_created_date"
 ORDER_KEY = f"{CRAFTSMAN_KEY}, {PRODUCT_KEY}, {CUSTOMER_KEY}, order_created_date"
-BEST_STATE_FIRST = "(order_status = 'done') IS TRUE DESC, order_completion_date DESC NULLS LAST, order_status DESC NULLS LAST"
+BEST_STATE_FIRST = (
+    "(order_status = 'done') IS TRUE DESC, order_completion_date DESC NULLS LAST, order_status DESC NULLS LAST"
+)
 
 
 def complete(key: str) -> str:
@@ -53,9 +55,13 @@ def _merged_facts(resolved: str) -> str:
     return _merged("f_order", "order_id", FACT_KEY, "order_completion_date, order_status", resolved, BEST_STATE_FIRST)
 
 
-MERGED_CRAFTSMEN = _merged("d_craftsman", "craftsman_id", CRAFTSMAN_KEY, "craftsman_address, craftsman_birthday", STAGED_ORDERS)
+MERGED_CRAFTSMEN = _merged(
+    "d_craftsman", "craftsman_id", CRAFTSMAN_KEY, "craftsman_address, craftsman_birthday", STAGED_ORDERS
+)
 MERGED_PRODUCTS = _merged("d_product", "product_id", PRODUCT_KEY, "product_type", STAGED_ORDERS)
-MERGED_CUSTOMERS = _merged("d_customer", "customer_id", CUSTOMER_KEY, "customer_address, customer_birthday", STAGED_ORDERS)
+MERGED_CUSTOMERS = _merged(
+    "d_customer", "customer_id", CUSTOMER_KEY, "customer_address, customer_birthday", STAGED_ORDERS
+)
 RESOLVED_ORDERS = _resolved("d_craftsman", "d_product", "d_customer")
 MERGED_ORDERS = _merged_facts(RESOLVED_ORDERS)
 
@@ -164,7 +170,8 @@ SELECT *,
            CASE WHEN NOT ({complete(CRAFTSMAN_KEY)}) THEN 'null_craftsman_key' END,
            CASE WHEN NOT ({complete(PRODUCT_KEY)}) THEN 'null_product_key' END,
            CASE WHEN NOT ({complete(CUSTOMER_KEY)}) THEN 'null_customer_key' END,
-           CASE WHEN (order_status IN ('created', 'in progress', 'delivery', 'done')) IS NOT TRUE THEN 'unknown_status' END,
+           CASE WHEN (order_status IN ('created', 'in progress', 'delivery', 'done')) IS NOT TRUE
+                THEN 'unknown_status' END,
            CASE WHEN order_status = 'done' AND order_completion_date IS NULL THEN 'done_without_date' END,
            CASE WHEN order_completion_date < order_created_date THEN 'completed_before_created' END,
            CASE WHEN product_price <= 0 THEN 'price_not_positive' END) AS reasons,

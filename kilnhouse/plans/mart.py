@@ -101,6 +101,8 @@ class Mart:
             run = Increment(run_date, watermark, *summary.first())
             if run.delta_orders:
                 self.restate_customers(affected, order_lines(star.of_customers(affected)), star[CUSTOMER])
+            else:
+                self.rows.confirm()
         self.log.append(run.logged_date)
         logger.info("finished %s", run)
         return run
@@ -117,6 +119,12 @@ class Mart:
             periods = [name for (name,) in touched.collect()]
             self._replace(report, periods, lambda stored: stored.join(ids, "customer_id", "left_anti"))
 
+    def drop_unknown_customers(self, star: Star) -> None:
+        """Remove the rows of customer ids that have left the dimension, which no increment would notice."""
+        held = self.read().select("customer_id").union(self.rejected.read().select("customer_id")).distinct()
+        with written(held.join(star[CUSTOMER], "customer_id", "left_anti"), "changes") as gone:
+            self.restate_customers(gone, order_lines(star).limit(0), star[CUSTOMER])
+
     def backfill(self, star: Star, first_period: str, last_period: str) -> None:
         """Rebuild a range of periods, both ends included. Other periods and the log stay as they are."""
         periods = periods_between(first_period, last_period)

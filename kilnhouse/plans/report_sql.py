@@ -9,7 +9,7 @@ from kilnhouse.plans.load_sql import LOADED_TABLES
 WATERMARK = "TIMESTAMP '2024-12-01'"
 
 
-def orders_of(facts: str, craftsmen: str = "d_craftsman", products: str = "d_product", customers: str = "d_customer") -> str:
+def orders_of(facts: str, craftsmen: str, products: str, customers: str) -> str:
     """The facts found in all three dimensions, with the values derived from them."""
     return f"""
     SELECT {", ".join(schemas.STAGED.names)},
@@ -56,23 +56,28 @@ def report_of(orders: str) -> str:
 def mart_of(orders: str) -> str:
     """The report rows of some orders that the mart accepts."""
     return f"""
-    SELECT * REPLACE (customer_money::DECIMAL(15, 2) AS customer_money, platform_money::DECIMAL(15, 2) AS platform_money,
+    SELECT * REPLACE (customer_money::DECIMAL(15, 2) AS customer_money,
+                      platform_money::DECIMAL(15, 2) AS platform_money,
                       avg_price_order::DECIMAL(10, 2) AS avg_price_order)
     FROM ({report_of(orders)}) r
     WHERE COLUMNS(r.*) IS NOT NULL AND abs(r.customer_money) < 10000000000000 AND abs(r.avg_price_order) < 100000000
     """
 
 
-ORDERS = orders_of("f_order")
+ORDERS = orders_of("f_order", "d_craftsman", "d_product", "d_customer")
 CUSTOMER_REPORT = mart_of(ORDERS)
 CUSTOMER_MONTH_FIGURES = f"SELECT * EXCLUDE (top_product_category, top_craftsman_id) FROM ({report_of(ORDERS)})"
-FLAT_ORDERS = f"SELECT {', '.join(schemas.STAGED.names)}, report_period, diff_order_date, last_load_dttm FROM ({ORDERS})"
+FLAT_ORDERS = f"""
+SELECT {', '.join(schemas.STAGED.names)}, report_period, diff_order_date, last_load_dttm FROM ({ORDERS})
+"""
 ORDERS_PER_CATEGORY = f"SELECT customer_id, product_type, count(*) AS count_order FROM ({ORDERS}) GROUP BY ALL"
 ORDERS_PER_CRAFTSMAN = f"SELECT customer_id, craftsman_id, count(*) AS count_order FROM ({ORDERS}) GROUP BY ALL"
 
 _LOADED_ORDERS = orders_of("facts", "craftsmen", "products", "customers")
 
-REPORT_AFTER_LOAD = f"WITH {LOADED_TABLES} SELECT * EXCLUDE (customer_id, top_craftsman_id) FROM ({mart_of(_LOADED_ORDERS)})"
+REPORT_AFTER_LOAD = f"""
+WITH {LOADED_TABLES} SELECT * EXCLUDE (customer_id, top_craftsman_id) FROM ({mart_of(_LOADED_ORDERS)})
+"""
 
 REPORT_AFTER_NIGHTLY_RUN = f"""
 WITH {LOADED_TABLES}, loaded AS ({_LOADED_ORDERS}),
@@ -100,8 +105,10 @@ SELECT customer_id, report_period, 'avg_price_order', 'overflow' FROM report WHE
 
 CHANGED_CUSTOMERS = f"""
 SELECT customer_id, count(*) FILTER (last_load_dttm > {WATERMARK}) AS delta_orders,
-       count(*) FILTER (fact_time > {WATERMARK}) AS by_fact, count(*) FILTER (craftsman_time > {WATERMARK}) AS by_craftsman,
-       count(*) FILTER (product_time > {WATERMARK}) AS by_product, count(*) FILTER (customer_time > {WATERMARK}) AS by_customer,
+       count(*) FILTER (fact_time > {WATERMARK}) AS by_fact,
+       count(*) FILTER (craftsman_time > {WATERMARK}) AS by_craftsman,
+       count(*) FILTER (product_time > {WATERMARK}) AS by_product,
+       count(*) FILTER (customer_time > {WATERMARK}) AS by_customer,
        count(*) AS history_orders, count(DISTINCT report_period) AS history_months
 FROM ({ORDERS}) GROUP BY customer_id HAVING delta_orders > 0
 """

@@ -39,7 +39,9 @@ sent AS (
     FROM ext_products_orders SEMI JOIN ext_customers USING (customer_id)
 ),
 copies AS (SELECT *, count(*) AS copies FROM joined GROUP BY ALL),
-senders AS (SELECT source, copies, count(*) OVER (PARTITION BY {", ".join(schemas.STAGED.names)}) AS senders FROM copies)
+senders AS (
+    SELECT source, copies, count(*) OVER (PARTITION BY {", ".join(schemas.STAGED.names)}) AS senders FROM copies
+)
 SELECT source, order_rows, order_rows - matched AS unmatched_rows, coalesce(sum(copies), 0)::BIGINT AS joined_rows,
        count(copies) AS distinct_rows, count(*) FILTER (senders > 1) AS shared_rows
 FROM sent LEFT JOIN senders USING (source) GROUP BY ALL
@@ -215,6 +217,8 @@ def _completed(orders: str, position: int) -> str:
     """
 
 
-_REASONS = ", ".join(f"CASE WHEN NOT ({complete(key)}) THEN 'null_{name}_key' END" for name, key in _MEMBER_KEYS.items())
+_REASONS = ", ".join(
+    f"CASE WHEN NOT ({complete(key)}) THEN 'null_{name}_key' END" for name, key in _MEMBER_KEYS.items()
+)
 _QUARANTINED = f"SELECT DISTINCT *, concat_ws(',', {_REASONS}) AS reasons FROM ({JOINED_ORDERS}) WHERE reasons <> ''"
 RECOVERABLE_ORDERS = f"FROM ({_completed(_completed(_completed(_QUARANTINED, 0), 1), 2)}) WHERE {complete(ORDER_KEY)}"

@@ -9,7 +9,8 @@ SELECT 'src1' AS source, {_COLUMNS} FROM src1_wide
 UNION ALL
 SELECT 'src2', {_COLUMNS} FROM src2_orders_customers JOIN src2_masters_products USING (product_id, craftsman_id)
 UNION ALL
-SELECT 'src3', {_COLUMNS} FROM src3_orders JOIN src3_craftsmen USING (craftsman_id) JOIN src3_customers USING (customer_id)
+SELECT 'src3', {_COLUMNS}
+FROM src3_orders JOIN src3_craftsmen USING (craftsman_id) JOIN src3_customers USING (customer_id)
 UNION ALL
 SELECT 'ext', {_COLUMNS} FROM ext_products_orders JOIN ext_customers USING (customer_id)
 """

@@ -99,7 +99,7 @@ class Table:
         """The rows of the newest version, or of some of its partitions."""
         folders = self.version().folders
         wanted = tuple(folder for folder in folders if partitions is None or _partition_of(folder) in partitions)
-        return self._scan(wanted).select(*self.schema.names)
+        return self._scan(wanted).selectExpr(*self.schema.names)
 
     def read_audited(self) -> DataFrame:
         """All rows with the audit columns of the newest write; null in partitions it left alone."""
@@ -111,6 +111,10 @@ class Table:
         """Start over with no rows."""
         self.publish(Version(self.version().number + 1))
 
+    def confirm(self) -> None:
+        """Record a run that changed nothing, so that the audit columns of the run before it no longer show."""
+        self.publish(self.version().followed_by("", [], replaced=[]))
+
     def write(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the table with `rows`, or only the named partitions, emptying those that get no rows."""
         base, token, column = self.version(), uuid.uuid4().hex, self.partition_by
@@ -150,7 +154,7 @@ class Table:
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
         stored = schemas.declare(self.schema, self.audit)
         check_schema(rows.schema, stored, self.path)
-        return rows.select(*stored.names)
+        return rows.selectExpr(*stored.names)
 
     def _scan(self, folders: tuple[str, ...]) -> DataFrame:
         """Written folders never change, so a job that reads the same ones again need not list them again."""

@@ -1,5 +1,6 @@
 """Staging orders as they arrive."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kilnhouse import schemas
 from kilnhouse.operators.relations import lookup
-from kilnhouse.session import cached, run_together
+from kilnhouse.session import run_together
 from kilnhouse.sources.extracts import EXTERNAL, SOURCES, incoming_orders
 from kilnhouse.sources.parquet import read_tables
 from kilnhouse.streaming.batch_table import BatchTable, DistinctTable
@@ -17,7 +18,7 @@ from kilnhouse.streaming.feeds import FeedJob, rows_of
 class StagingJob(FeedJob):
     """Joins the four order feeds to their lookup tables at rest and appends the rows not seen before.
 
-    The joins run inside each batch, where adaptive execution can split a hot key.
+    The stream itself keeps no state, which lets adaptive execution split a hot key in its joins.
     """
 
     name = "staging"
@@ -28,10 +29,11 @@ class StagingJob(FeedJob):
         self.lookups = read_tables(spark, input_dir, (table for source in SOURCES for table in source.lookups))
         self.staged = DistinctTable(spark, f"{output_dir}/streamed_orders", schemas.STAGED)
 
+    def prepare(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
+        return incoming_orders({**self.lookups, **feeds})
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            orders = {table: rows_of(batch, table) for table in self.feeds}
-            self.staged.append_unseen(incoming_orders(self.lookups | orders), batch_id)
+        self.staged.append_unseen(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.staged.read()

@@ -1,5 +1,6 @@
 """Writing small tables and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -25,6 +26,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def deliver(feed_dir, table, rows):
+    """Add a file of rows to a table's feed."""
+    folder = Path(feed_dir, table)
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+
+
 def run_sql(data_dir, statement):
     """The result of a statement over a folder's tables, computed by DuckDB."""
     with duckdb.connect() as connection:

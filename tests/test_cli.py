@@ -8,8 +8,11 @@ from kilnhouse.cli import COMMANDS, build_parser, main
 from kilnhouse.entities import ORDER
 from kilnhouse.plans.mart import Mart
 from kilnhouse.plans.warehouse import Warehouse
+from kilnhouse.sources.extracts import read_extracts
+from kilnhouse.sources.json_lines import export_extracts
+from kilnhouse.streaming.totals import OrderProgressJob
 from tests.builders import sent
-from tests.support import values, write_tables
+from tests.support import deliver, values, write_tables
 
 
 def test_a_first_load_a_report_and_a_night(spark, tmp_path):
@@ -31,6 +34,26 @@ def test_a_first_load_a_report_and_a_night(spark, tmp_path):
     assert [folder.name for folder in months] == ["report_period=2022-03"]
 
 
+def test_text_files_are_loaded(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", src1_wide=[sent("Ann"), sent("Bob")])
+    export_extracts(spark, read_extracts(spark, tables), tables)
+    main(["load-files", "--input", tables, "--output", f"{tmp_path}/out"])
+    assert Warehouse(spark, f"{tmp_path}/out").read(ORDER).count() == 2
+
+
+def test_the_whole_job_runs_on_empty_tables(spark, tmp_path):
+    main(["full", "--input", write_tables(tmp_path), "--output", f"{tmp_path}/out", "--run-time", "2022-05-01"])
+    mart = Mart(spark, f"{tmp_path}/out")
+    assert mart.read().isEmpty()
+    assert mart.log.watermark() == date(2022, 5, 1)
+
+
+def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
+    deliver(tmp_path, "src1_wide", [sent(), sent()])
+    main(["stream", "--job", "order-progress", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert values(OrderProgressJob(spark, str(tmp_path), f"{tmp_path}/out").result(), "row_count") == {(2,): 1}
+
+
 def test_a_named_query_is_saved(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", src1_wide=[sent(), sent()])
     main(["query", "--name", "stage_sources", "--input", tables, "--save-to", f"{tmp_path}/result"])

@@ -111,9 +111,10 @@ def test_a_row_moves_to_quarantine_and_back(spark, mart):
 
 
 def test_a_write_exactly_at_the_watermark_is_no_change_and_the_run_logs_its_own_date(spark, mart):
-    version = mart.rows.version()
+    folders = mart.rows.version().folders
     run = mart.increment(marketplace(spark, fact(9, CY, loaded=datetime(2022, 5, 1))), RUN_DATE)
-    assert (run.delta_orders, mart.rows.version()) == (0, version)
+    assert (run.delta_orders, mart.rows.version().folders) == (0, folders)
+    assert values(mart.last_refresh(), "action") == {("kept",): 3}
     assert set(values(mart.log.table.read())) == {(1, WATERMARK), (2, RUN_DATE)}
 
 

@@ -1,21 +1,23 @@
 """The physical plans that the jobs rely on when tables are too large to broadcast and one key is hot."""
 
 import re
+import shutil
 
 import pytest
 
+from kilnhouse import schemas
 from kilnhouse.analytics.products import top_products_by_month
 from kilnhouse.entities import CUSTOMER, DIMENSIONS, ORDER
 from kilnhouse.operators.upsert import upsert, winning_states
 from kilnhouse.plans.keys import staged_facts
 from kilnhouse.plans.report import order_lines, report_rows
 from kilnhouse.plans.star import Star
+from kilnhouse.session import written
 from kilnhouse.sources.extracts import THREE_TABLE, read_extracts
 from kilnhouse.sources.parquet import read_table
 from kilnhouse.streaming.staging import StagingJob
 from tests.builders import NIGHT_ONE, fact, person, product, sent
 from tests.support import settings, write_tables
-from tests.test_streaming import deliver
 
 # Thresholds scaled down to the test's size. Splitting must work without being forced.
 LARGE_CLUSTER = {
@@ -51,7 +53,7 @@ def skewed_dir(spark, tmp_path_factory):
         "src3_craftsmen": craftsmen,
     }
     single_files, folder = write_tables(tmp_path_factory.mktemp("single"), **tables), tmp_path_factory.mktemp("skewed")
-    for name in tables:
+    for name in schemas.INPUT_TABLES:
         read_table(spark, single_files, name).repartition(8).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -104,14 +106,17 @@ def test_best_sellers_are_cut_to_ten_before_the_shuffle(spark, skewed_dir, capsy
     assert re.search(r"WindowGroupLimit.* 10, Partial", final_plan(top_products_by_month(spark, skewed_dir), capsys))
 
 
-def test_streamed_batches_run_with_adaptive_execution(spark, awkward_dir, tmp_path):
-    adaptive = []
+def test_streamed_source_joins_split_hot_keys(spark, skewed_dir, tmp_path, capsys):
+    for table in StagingJob.feeds:
+        shutil.copytree(f"{skewed_dir}/{table}.parquet", tmp_path / table)
+    query = StagingJob(spark, skewed_dir, f"{tmp_path}/out").start(str(tmp_path))
+    query.awaitTermination()
+    query.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin(skew=true)") == 2
 
-    class Probe(StagingJob):
-        def process(self, batch, batch_id):
-            adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    for table in Probe.feeds:
-        deliver(tmp_path, table, [sent()])
-    Probe(spark, awkward_dir, f"{tmp_path}/out").start(str(tmp_path)).awaitTermination()
-    assert adaptive == ["true"]
+def test_restating_some_customers_still_scans_the_facts_once(spark, skewed_dir, capsys):
+    star = Star.read(spark, skewed_dir)
+    with written(star[CUSTOMER].where("customer_id < 200"), "test") as affected:
+        plan = final_plan(report_rows(order_lines(star.of_customers(affected)), star[CUSTOMER]), capsys)
+    assert plan.count("FileScan") == 5

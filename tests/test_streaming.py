@@ -1,11 +1,8 @@
 """The streaming jobs end where the batch jobs do, also when they are stopped in the middle of a batch."""
 
 import random
-import uuid
 from datetime import date
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,13 +18,7 @@ from kilnhouse.streaming.staging import AwaitCustomersJob, StagingJob
 from kilnhouse.streaming.totals import DailyRevenueJob, OrderProgressJob
 from kilnhouse.streaming.warehouse import CustomerReportJob, WarehouseJob
 from tests.builders import person, sent
-from tests.support import arrow_table, assert_matches_sql, assert_unique, run_sql, values
-
-
-def deliver(feed_dir, table, rows):
-    folder = Path(feed_dir, table)
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+from tests.support import assert_matches_sql, assert_unique, deliver, run_sql, values
 
 
 def run_with_a_stop(spark, kind, data_dir, tmp_path):
