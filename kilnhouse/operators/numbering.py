@@ -42,7 +42,8 @@ def with_running_totals(
     so there are fewer offsets to broadcast than shuffle partitions. Groups must not be null.
     """
     ranges = rows.repartitionByRange(*group, *order)
-    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), **totals}))
+    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_whole": F.lit(0), **totals}))
+    group = group or ["_whole"]
     piece = ["_range", *group]
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -1,5 +1,6 @@
 """Merging incoming rows into a stored table by natural key."""
 
+from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 
@@ -29,6 +30,15 @@ class OnMatch(Enum):
     """Touch the row only if the incoming state beats the stored one, so arrival order does not matter."""
 
 
+@dataclass(frozen=True)
+class MergeRules:
+    """How one run merges. With `strict`, a key that arrives in two different states fails the job."""
+
+    run_time: datetime
+    on_match: OnMatch = OnMatch.OVERWRITE
+    strict: bool = False
+
+
 def audit_schema(entity: Entity) -> StructType:
     """The columns that `upsert` adds: its action, and the former attributes of a row whose values changed."""
     attributes = StructType([entity.schema[name] for name in entity.attributes])
@@ -64,35 +74,28 @@ def unknown_keys(winners: DataFrame, stored: DataFrame, entity: Entity) -> DataF
 
 
 def upsert(
-    stored: DataFrame,
-    winners: DataFrame,
-    entity: Entity,
-    run_time: datetime,
-    on_match: OnMatch = OnMatch.OVERWRITE,
-    last_id: Column | None = None,
+    stored: DataFrame, rows: DataFrame, entity: Entity, rules: MergeRules, last_id: Column | int | None = None
 ) -> DataFrame:
-    """The stored rows after merging in the result of `winning_states`, with the columns of `audit_schema`.
+    """The stored rows after merging in `rows`, with the columns of `audit_schema`.
 
-    Every stored row of a matched key is updated, an unknown key is inserted under a new id,
-    and nothing is deleted. Pass `last_id` when `stored` is only a part of its table.
+    Every stored row of a matched key is updated, an unknown key is inserted, and nothing is
+    deleted. New ids lie above `last_id`, by default the highest in `stored`.
     """
-    stamp = wall_time(run_time)
+    winners = winning_states(rows, entity, rules.strict)
     incoming, current = F.col("incoming"), entity.state()
-    touched = {
-        OnMatch.OVERWRITE: incoming.isNotNull(),
-        OnMatch.IF_CHANGED: incoming != current,
-        OnMatch.IF_GREATER: incoming > current,
-    }[on_match]
-    new_values = {name: incoming[name] for name in entity.attributes} | {"load_dttm": stamp}
-
-    existing = (
-        lookup(stored, winners, entity.key, "left")
-        .withColumns({"_touched": touched, "_changed": touched & (incoming != current)})
-        .withColumn("previous", F.when(F.col("_changed"), F.struct(*entity.attributes)))
-        .withColumns({name: F.when(F.col("_touched"), new).otherwise(F.col(name)) for name, new in new_values.items()})
-        .withColumn("action", F.when(incoming.isNull(), KEPT).otherwise(UPDATED))
+    matched, differs = incoming.isNotNull(), incoming != current
+    conditions = {OnMatch.OVERWRITE: matched, OnMatch.IF_CHANGED: differs, OnMatch.IF_GREATER: incoming > current}
+    touched = conditions[rules.on_match]
+    new_values = {name: incoming[name] for name in entity.attributes} | {"load_dttm": wall_time(rules.run_time)}
+
+    existing = lookup(stored, winners, entity.key, "left").withColumns(
+        {
+            **{name: F.when(touched, new).otherwise(F.col(name)) for name, new in new_values.items()},
+            "previous": F.when(touched & differs, F.struct(*entity.attributes)),
+            "action": F.when(matched, UPDATED).otherwise(KEPT),
+        }
     )
-    after = highest_id(stored, entity.id) if last_id is None else last_id
+    after = highest_id(stored, entity.id) if last_id is None else F.lit(last_id)
     inserted = with_new_ids(unknown_keys(winners, stored, entity), entity.id, entity.key, after).withColumns(
         new_values | {"action": F.lit(INSERTED)}
     )

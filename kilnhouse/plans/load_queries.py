@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kilnhouse import schemas
 from kilnhouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Dimension
 from kilnhouse.operators.relations import union_all
-from kilnhouse.operators.upsert import OnMatch
+from kilnhouse.operators.upsert import MergeRules, OnMatch
 from kilnhouse.plans import jobs
 from kilnhouse.plans.history import History
 from kilnhouse.plans.keys import dense_ids
@@ -76,7 +76,7 @@ def merge_products(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 def merge_orders(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The fact table after merging the orders whose members are already stored."""
     warehouse = Warehouse(spark, session_folder(spark, "load"), seed_dir=data_dir)
-    warehouse.merge_facts(incoming_orders(read_extracts(spark, data_dir)), run_time)
+    warehouse.merge_facts(incoming_orders(read_extracts(spark, data_dir)), MergeRules(run_time))
     return warehouse.last_merge(ORDER)
 
 
@@ -110,6 +110,6 @@ def _merge_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, r
     run_together(
         spark,
         partial(warehouse.set_aside, incoming, run_id_of(run_time), [dimension]),
-        partial(warehouse.merge_dimension, dimension, incoming, run_time),
+        partial(warehouse.merge_dimension, dimension, incoming, MergeRules(run_time)),
     )
     return warehouse.last_merge(dimension)

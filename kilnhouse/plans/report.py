@@ -1,8 +1,7 @@
 """The customer report: spend, order counts and favourites per customer and month.
 
-Every step is an aggregate that starts on the map side. A customer with a third of all orders
-is down to one row per month and duration, per category and per craftsman before anything is
-sorted or joined by customer.
+A customer with a third of all orders is reduced on the map side, to one row per month and
+duration, per category and per craftsman, before anything is sorted or joined by customer.
 """
 
 from pyspark.sql import Column, DataFrame

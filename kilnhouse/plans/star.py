@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
-from kilnhouse.entities import CRAFTSMAN, CUSTOMER, ENTITIES, ORDER, PRODUCT, Dimension, Entity
+from kilnhouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ENTITIES, ORDER, PRODUCT, Dimension, Entity
 from kilnhouse.functions.dates import completion_days, period, wall_time
-from kilnhouse.operators.relations import lookup
+from kilnhouse.operators.relations import lookup, union_all
 from kilnhouse.sources.parquet import read_tables
 
 
@@ -48,6 +48,16 @@ class Star:
         """Only the facts of the given `customer_id` values."""
         return self.with_facts(lookup(self.facts, customers.select(CUSTOMER.id), [CUSTOMER.id], "left_semi"))
 
+    def highest_ids(self) -> dict[Entity, int]:
+        """Per entity, the greatest id in use, 0 if none.
+
+        Ids that only facts name count too: a new member must not take over the orders of a lost one.
+        """
+        ids = [entity.id for entity in ENTITIES]
+        members = (self[dimension].select(dimension.id) for dimension in DIMENSIONS)
+        used = union_all([self.facts.select(*ids), *members], allow_missing=True)
+        return dict(zip(ENTITIES, used.selectExpr(*(f"zeroifnull(max({name}))" for name in ids)).first(), strict=True))
+
     def joinable(self, entity: Entity) -> DataFrame:
         """An entity's rows with `load_dttm` named after the entity."""
         return self[entity].withColumnRenamed("load_dttm", load_time(entity))

@@ -1,6 +1,6 @@
 """Checks on staged orders before they are merged."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from kilnhouse.functions.nulls import all_present
 from kilnhouse.functions.status import is_done, stage_of
 
 
-def key_rules(dimensions: Iterable[Dimension] = DIMENSIONS) -> dict[str, Column]:
+def key_rules(dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[str, Column]:
     """Faults that keep a row out of a merge: a null key matches nothing, so every load would insert it again."""
     return {f"null_{dimension.name}_key": ~dimension.has_key() for dimension in dimensions}
 
@@ -26,12 +26,12 @@ def warning_rules() -> dict[str, Column]:
     }
 
 
-def has_keys(dimensions: Iterable[Dimension] = DIMENSIONS) -> Column:
+def has_keys(dimensions: Sequence[Dimension] = DIMENSIONS) -> Column:
     """True where the natural keys of all the dimensions are complete."""
     return all_present(name for dimension in dimensions for name in dimension.key)
 
 
-def incomplete_orders(incoming: DataFrame, dimensions: Iterable[Dimension] = DIMENSIONS) -> DataFrame:
+def incomplete_orders(incoming: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The distinct rows with a null in one of the dimensions' keys, with their `reasons`."""
     return incoming.where(~has_keys(dimensions)).distinct().withColumn("reasons", _reasons(key_rules(dimensions)))
 

@@ -1,8 +1,8 @@
 """The stored star schema and the load that merges orders into it."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from kilnhouse.entities import DIMENSIONS, ENTITIES, ORDER, Dimension, Entity
 from kilnhouse.functions.dates import period, periods_in
 from kilnhouse.operators.numbering import highest_id
 from kilnhouse.operators.relations import union_all
-from kilnhouse.operators.upsert import INSERTED, UPDATED, OnMatch, audit_schema, last_action, upsert, winning_states
+from kilnhouse.operators.upsert import INSERTED, UPDATED, MergeRules, OnMatch, audit_schema, last_action, upsert
 from kilnhouse.plans.keys import staged_facts
 from kilnhouse.plans.star import Star
 from kilnhouse.plans.validation import incomplete_orders
-from kilnhouse.session import run_together, written
+from kilnhouse.session import materialize, run_together, scratch_folder
 from kilnhouse.sources.parquet import read_table
 from kilnhouse.sources.table import Table
 
@@ -33,6 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.seed_dir = seed_dir
+        self._read_seed = cache(partial(read_table, spark, seed_dir))
         self.tables = {
             dimension: Table(spark, f"{root}/{dimension.table}", dimension.schema, audit=audit_schema(dimension))
             for dimension in DIMENSIONS
@@ -54,9 +55,9 @@ class Warehouse:
             return table.read()
         if self.seed_dir is None:
             raise FileNotFoundError(f"{table.path} does not exist: create the warehouse or name a seed")
-        return read_table(self.spark, self.seed_dir, entity.table)
+        return self._read_seed(entity.table)
 
-    def star(self, entities: Iterable[Entity] = ENTITIES) -> Star:
+    def star(self, entities: Sequence[Entity] = ENTITIES) -> Star:
         """The tables as they are now. Later writes do not show in it."""
         tables = run_together(self.spark, *(partial(self.read, entity) for entity in entities))
         return Star({entity.table: rows for entity, rows in zip(entities, tables, strict=True)})
@@ -74,33 +75,29 @@ class Warehouse:
         Each merge is idempotent and each write is all or nothing, so a load that stopped
         anywhere is finished by running it again.
         """
-        with written(incoming, "staging") as staged:
+        rules = MergeRules(run_time, on_match, strict)
+        with scratch_folder(self.spark, "staging") as scratch:
+            staged, last_ids = run_together(
+                self.spark, partial(materialize, incoming, scratch), lambda: self.star().highest_ids()
+            )
             run_together(
                 self.spark,
                 partial(self.set_aside, staged, run_id or run_id_of(run_time)),
-                *(partial(self.merge_dimension, each, staged, run_time, on_match, strict) for each in DIMENSIONS),
+                *(partial(self.merge_dimension, each, staged, rules, last_ids[each]) for each in DIMENSIONS),
             )
-            self.merge_facts(staged, run_time, on_match, strict)
+            self.merge_facts(staged, rules, last_ids[ORDER])
 
-    def set_aside(self, staged: DataFrame, run_id: str, dimensions: Iterable[Dimension] = DIMENSIONS) -> None:
+    def set_aside(self, staged: DataFrame, run_id: str, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
         """Quarantine the rows with an incomplete key. A repeated run replaces its own entries."""
         self.quarantine.write_partition(incomplete_orders(staged, dimensions), run_id)
 
     def merge_dimension(
-        self,
-        dimension: Dimension,
-        staged: DataFrame,
-        run_time: datetime,
-        on_match: OnMatch = OnMatch.OVERWRITE,
-        strict: bool = False,
+        self, dimension: Dimension, staged: DataFrame, rules: MergeRules, last_id: int | None = None
     ) -> None:
         """Upsert the members that the staged rows name. A row counts here even if another of its keys is incomplete."""
-        winners = winning_states(staged, dimension, strict)
-        self.tables[dimension].write(upsert(self.read(dimension), winners, dimension, run_time, on_match))
+        self.tables[dimension].write(upsert(self.read(dimension), staged, dimension, rules, last_id))
 
-    def merge_facts(
-        self, staged: DataFrame, run_time: datetime, on_match: OnMatch = OnMatch.OVERWRITE, strict: bool = False
-    ) -> None:
+    def merge_facts(self, staged: DataFrame, rules: MergeRules, last_id: int | None = None) -> None:
         """Upsert the staged orders whose members the stored dimensions hold.
 
         The creation date is part of the key, so only the months that the staged rows fall in
@@ -109,8 +106,8 @@ class Warehouse:
         table, all_facts = self.tables[ORDER], self.read(ORDER)
         months = periods_in(staged) if table.partitions() else None
         stored = all_facts if months is None else table.read(months)
-        winners = winning_states(staged_facts(staged, self.star(DIMENSIONS)), ORDER, strict)
-        table.write(upsert(stored, winners, ORDER, run_time, on_match, highest_id(all_facts, ORDER.id)), months)
+        after = highest_id(all_facts, ORDER.id) if last_id is None else last_id
+        table.write(upsert(stored, staged_facts(staged, self.star(DIMENSIONS)), ORDER, rules, after), months)
 
     def last_merge(self, entity: Entity) -> DataFrame:
         """A table as stored, with each row's `action` in the newest merge and its `prior_id`, null if inserted."""

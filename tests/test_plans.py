@@ -8,7 +8,7 @@ import pytest
 from kilnhouse import schemas
 from kilnhouse.analytics.products import top_products_by_month
 from kilnhouse.entities import CUSTOMER, DIMENSIONS, ORDER
-from kilnhouse.operators.upsert import upsert, winning_states
+from kilnhouse.operators.upsert import MergeRules, upsert, winning_states
 from kilnhouse.plans.keys import staged_facts
 from kilnhouse.plans.report import order_lines, report_rows
 from kilnhouse.plans.star import Star
@@ -97,8 +97,8 @@ def test_the_report_scans_each_table_once_reads_no_product_text_and_splits_hot_k
 
 
 def test_a_merge_reduces_its_input_once_and_before_the_shuffle(spark, skewed_dir, capsys):
-    winners = winning_states(read_table(spark, skewed_dir, "src1_wide"), CUSTOMER)
-    plan = final_plan(upsert(read_table(spark, skewed_dir, "d_customer"), winners, CUSTOMER, NIGHT_ONE), capsys)
+    stored, incoming = (read_table(spark, skewed_dir, name) for name in ("d_customer", "src1_wide"))
+    plan = final_plan(upsert(stored, incoming, CUSTOMER, MergeRules(NIGHT_ONE)), capsys)
     assert len(re.findall(r"partial_max\(struct", plan)) == 1
 
 

@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from kilnhouse.entities import CRAFTSMAN, CUSTOMER, ENTITIES, ORDER, PRODUCT
-from kilnhouse.operators.upsert import OnMatch
+from kilnhouse.operators.upsert import MergeRules, OnMatch
 from kilnhouse.plans import jobs
 from kilnhouse.plans.history import History
 from kilnhouse.plans.staging import stage_facts, stage_valid_orders
@@ -14,8 +14,8 @@ from kilnhouse.plans.star import Star
 from kilnhouse.plans.warehouse import Warehouse
 from kilnhouse.quality.integrity import load_census
 from kilnhouse.sources.extracts import incoming_orders, read_extracts
-from tests.builders import EARLY, NIGHT_ONE, NIGHT_TWO, frame, person, product, sent, staged, star_of
-from tests.support import settings, values
+from tests.builders import EARLY, NIGHT_ONE, NIGHT_TWO, fact, frame, person, product, sent, staged, star_of
+from tests.support import settings, values, write_tables
 
 
 @pytest.fixture
@@ -52,8 +52,9 @@ def test_an_incomplete_key_is_quarantined_once_and_the_other_members_still_load(
 
 
 def test_a_new_price_is_a_new_product_and_a_new_type_is_not(spark, warehouse):
-    warehouse.merge_dimension(PRODUCT, staged(spark, sent()), NIGHT_ONE)
-    warehouse.merge_dimension(PRODUCT, staged(spark, sent(product_type="glass"), sent(price="101.00")), NIGHT_TWO)
+    warehouse.merge_dimension(PRODUCT, staged(spark, sent()), MergeRules(NIGHT_ONE))
+    relisted = staged(spark, sent(product_type="glass"), sent(price="101.00"))
+    warehouse.merge_dimension(PRODUCT, relisted, MergeRules(NIGHT_TWO))
     merged = values(warehouse.last_merge(PRODUCT), "product_type", "action")
     assert merged == {("glass", "updated"): 1, ("jewelry", "inserted"): 1}
 
@@ -70,8 +71,8 @@ def test_what_a_match_does_to_the_stored_row(spark, warehouse, on_match, expecte
     first = staged(spark, *(sent(name, customer_address="5 Row") for name in ("Same", "Up", "Down", "Absent")))
     moves = {"Same": "5 Row", "Up": "9 Row", "Down": None}
     second = staged(spark, *(sent(name, customer_address=address) for name, address in moves.items()))
-    warehouse.merge_dimension(CUSTOMER, first, NIGHT_ONE)
-    warehouse.merge_dimension(CUSTOMER, second, NIGHT_TWO, on_match)
+    warehouse.merge_dimension(CUSTOMER, first, MergeRules(NIGHT_ONE))
+    warehouse.merge_dimension(CUSTOMER, second, MergeRules(NIGHT_TWO, on_match))
     stored = values(warehouse.read(CUSTOMER), "customer_name", "customer_address", "load_dttm")
     assert set(stored) == expected | {("Absent", "5 Row", NIGHT_ONE)}
 
@@ -86,10 +87,18 @@ def test_a_load_rewrites_only_the_months_it_touches_and_reuses_no_id(spark, ware
     assert values(warehouse.last_merge(ORDER), "action") == {("kept",): 2, ("inserted",): 2}
 
 
+def test_a_new_member_does_not_take_over_the_orders_of_a_lost_one(spark, tmp_path):
+    orphans = [fact(number, customer=number) for number in range(2, 50)]
+    seed_dir = write_tables(tmp_path, d_customer=[person("customer", "Ann", 1)], f_order=orphans)
+    warehouse = Warehouse(spark, f"{tmp_path}/out", seed_dir)
+    warehouse.load(staged(spark, sent("Bob")), NIGHT_ONE)
+    assert values(warehouse.star().joined(CUSTOMER), "customer_name") == {("Bob",): 1}
+
+
 def test_the_run_time_is_stored_as_given_in_any_session_zone(spark, warehouse):
     skipped_by_summer_time = datetime(2023, 3, 26, 2, 30, 0, 1)
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
-        warehouse.merge_dimension(CUSTOMER, staged(spark, sent()), skipped_by_summer_time)
+        warehouse.merge_dimension(CUSTOMER, staged(spark, sent()), MergeRules(skipped_by_summer_time))
     assert values(warehouse.read(CUSTOMER), "load_dttm") == {(skipped_by_summer_time,): 1}
 
 
