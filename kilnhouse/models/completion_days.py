@@ -16,7 +16,7 @@ from kilnhouse import schemas
 from kilnhouse.entities import ORDER, PRODUCT
 from kilnhouse.functions.dates import completion_days
 from kilnhouse.plans.star import Star
-from kilnhouse.session import cached, session_folder
+from kilnhouse.session import session_folder, written
 from kilnhouse.sources.table import Table
 
 CUTOFF = date(2024, 7, 1)
@@ -39,13 +39,13 @@ class CompletionModel:
     def train(self, star: Star, cutoff: date) -> None:
         """Learn from the orders completed before `cutoff`. They are read once and summed before any join."""
         days = completion_days()
-        totals = (
+        sums = (
             star.facts.where((days >= 0) & (F.col("order_completion_date") < cutoff))
             .groupBy("craftsman_id", "product_id")
             .agg(F.count("*").alias("orders"), F.sum(F.log1p(days)).alias("log_days"))
             .join(star[PRODUCT].select("product_id", "product_type"), "product_id")
         )
-        with cached(totals):
+        with written(sums, "training") as totals:
             self.overall.write(totals.selectExpr("zeroifnull(sum(log_days) / sum(orders)) AS effect"))
             cells = self._start(totals)
             for level, table in self.effects.items():

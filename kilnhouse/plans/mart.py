@@ -22,7 +22,7 @@ from kilnhouse.plans.changes import affected_customers, date_to_log, delta_size
 from kilnhouse.plans.load_log import LoadLog
 from kilnhouse.plans.report import UNCHECKED_REPORT, order_lines, report_rows
 from kilnhouse.plans.star import Star
-from kilnhouse.session import cached, run_together, written
+from kilnhouse.session import run_together, written
 from kilnhouse.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ class Mart:
 
     def fill(self, star: Star, run_date: date) -> date:
         """Replace all rows by a report on every order, and return the date to log for it."""
-        with cached(report_rows(order_lines(star), star[CUSTOMER])) as report:
+        with written(report_rows(order_lines(star), star[CUSTOMER]), "report") as report:
             logged_date = report.select(date_to_log(run_date)).first()[0]
             self._replace(report, None, lambda stored: stored.limit(0))
         return logged_date
@@ -113,7 +113,7 @@ class Mart:
         Only the periods in which those customers had or now have a row are rewritten.
         """
         ids = affected.select("customer_id")
-        with cached(report_rows(lines, customers)) as report:
+        with written(report_rows(lines, customers), "report") as report:
             former = self.read().join(ids, "customer_id", "left_semi")
             touched = report.select("report_period").union(former.select("report_period")).distinct()
             periods = [name for (name,) in touched.collect()]
@@ -129,7 +129,7 @@ class Mart:
         """Rebuild a range of periods, both ends included. Other periods and the log stay as they are."""
         periods = periods_between(first_period, last_period)
         months = F.col("month").between(F.to_date(F.lit(first_period)), F.to_date(F.lit(last_period)))
-        with cached(report_rows(order_lines(star), star[CUSTOMER], months)) as report:
+        with written(report_rows(order_lines(star), star[CUSTOMER], months), "report") as report:
             self._replace(report, periods, lambda stored: stored.where(~F.col("report_period").isin(periods)))
 
     def catch_up(self, star: Star, run_dates: Iterable[date]) -> DataFrame:

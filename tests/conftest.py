@@ -12,8 +12,7 @@ from tests.awkward_tables import write_awkward_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Short queries on tiny tables finish sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
