@@ -76,8 +76,9 @@ class MatchModel:
         )
         probability = F.get(F.lit([likely.get(pattern, 0.0) for pattern in PATTERNS]), "pattern")
         names = ", ".join(f"if(bit_get(pattern, {bit}) = 1, '{name}', NULL)" for bit, name in enumerate(DETAILS))
+        # Spark sizes the records before they are exploded, so it is kept from broadcasting them.
         return (
-            lookup(members, partners, ["pattern", "shared"])
+            lookup(members, partners.hint("merge"), ["pattern", "shared"])
             .where("source != other_source")
             .withColumn("probability", probability)
             .groupBy("source", "customer_id", "other_source")

@@ -71,6 +71,8 @@ def monthly_figures(lines: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in sums),
             median_days().alias("median_time_order_completed"),
             members_loaded,
+            # Taken from an aggregate, so that a filter on it cannot sink into this branch of the shared lines alone.
+            period(F.max("month")).alias("report_period"),
         )
     )
     return months.withColumns(
@@ -78,7 +80,6 @@ def monthly_figures(lines: DataFrame) -> DataFrame:
             "customer_money": F.col("customer_money").cast(schemas.MONEY_TOTAL),
             "platform_money": platform_share("customer_money"),
             "avg_price_order": mean_amount("customer_money", "priced_orders"),
-            "report_period": period("month"),
         }
     )
 

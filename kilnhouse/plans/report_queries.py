@@ -10,7 +10,7 @@ from kilnhouse.plans import jobs
 from kilnhouse.plans.changes import affected_customers, order_details
 from kilnhouse.plans.load_queries import RUN_TIME
 from kilnhouse.plans.mart import MART_KEY, Mart, rejected_rows
-from kilnhouse.plans.report import UNCHECKED_REPORT, order_counts, order_lines, report_rows
+from kilnhouse.plans.report import UNCHECKED_REPORT, monthly_figures, order_counts, order_lines, report_rows
 from kilnhouse.plans.star import Star
 from kilnhouse.session import session_folder
 
@@ -53,7 +53,7 @@ def customer_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's monthly figures before the mart's limits apply, so totals match the fact table."""
     star = Star.read(spark, data_dir)
     figures = [name for name in UNCHECKED_REPORT.names if not name.startswith("top_")]
-    return report_rows(order_lines(star), star[CUSTOMER]).select(*figures)
+    return monthly_figures(order_lines(star)).join(star[CUSTOMER], "customer_id").select(*figures)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ from kilnhouse.sources.parquet import check_schema, empty_table
 
 logger = logging.getLogger(__name__)
 
+# Enough that two months rarely share one. Adaptive execution then splits or merges them by size.
+WRITE_BUCKETS = 1000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -126,7 +129,7 @@ class Table:
             if self.partition_value is not None:
                 rows = rows.withColumn(column, self.partition_value)
             # Rebalancing gives each partition few, evenly sized files and splits a large one over many tasks.
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
+            rows.hint("rebalance", WRITE_BUCKETS, column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
             names = Folder(self.spark, f"{self.path}/{folder}").names()
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
         self.publish(base.followed_by(token, written, partitions))

@@ -10,6 +10,7 @@ from kilnhouse.analytics.products import top_products_by_month
 from kilnhouse.entities import CUSTOMER, DIMENSIONS, ORDER
 from kilnhouse.operators.upsert import MergeRules, upsert, winning_states
 from kilnhouse.plans.keys import staged_facts
+from kilnhouse.plans.mart import accepted_report
 from kilnhouse.plans.report import order_lines, report_rows
 from kilnhouse.plans.star import Star
 from kilnhouse.session import written
@@ -96,6 +97,10 @@ def test_the_report_scans_each_table_once_reads_no_product_text_and_splits_hot_k
     assert plan.count("SortMergeJoin(skew=true)") == 2
 
 
+def test_checking_the_marts_limits_adds_no_scan(spark, skewed_dir, capsys):
+    assert final_plan(accepted_report(Star.read(spark, skewed_dir)), capsys).count("FileScan") == 4
+
+
 def test_a_merge_reduces_its_input_once_and_before_the_shuffle(spark, skewed_dir, capsys):
     stored, incoming = (read_table(spark, skewed_dir, name) for name in ("d_customer", "src1_wide"))
     plan = final_plan(upsert(stored, incoming, CUSTOMER, MergeRules(NIGHT_ONE)), capsys)
