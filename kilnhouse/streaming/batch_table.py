@@ -11,6 +11,12 @@ from kilnhouse.sources.table import Table
 FOLDERS_PER_MERGE = 32
 
 
+def check_sequence(batch_id: int, last_stored: int) -> None:
+    """Fail if a stream has lost its checkpoint and is counting batches anew against its old tables."""
+    if batch_id < last_stored:
+        raise RuntimeError(f"batch {batch_id} comes after batch {last_stored}: checkpoint and tables do not match")
+
+
 class BatchTable:
     """An append-only table with a folder per batch, so a repeated batch replaces its own rows."""
 
@@ -19,6 +25,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
+        check_sequence(batch_id, max(map(int, self.table.partitions()), default=-1))
         self._merge_earlier(batch_id)
         self.table.write_partition(rows, str(batch_id))
         return self.table.read([str(batch_id)])

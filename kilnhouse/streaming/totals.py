@@ -12,7 +12,7 @@ from kilnhouse.functions.status import is_done, stage_of, status_at
 from kilnhouse.sources.extracts import WIDE
 from kilnhouse.sources.parquet import read_table
 from kilnhouse.sources.table import Table
-from kilnhouse.streaming.batch_table import BatchTable
+from kilnhouse.streaming.batch_table import BatchTable, check_sequence
 from kilnhouse.streaming.feeds import FeedJob, rows_of
 
 DAILY_REVENUE = schemas.declare(
@@ -52,7 +52,9 @@ class DailyRevenueJob(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.totals.read()
-        if not stored.where(F.col("last_batch_id") >= batch_id).isEmpty():
+        last_stored = stored.selectExpr("coalesce(max(last_batch_id), -1)").first()[0]
+        check_sequence(batch_id, last_stored)
+        if batch_id == last_stored:
             return
         sales = (
             rows_of(batch, ORDER.table)

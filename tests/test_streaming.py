@@ -131,3 +131,10 @@ def test_old_batches_are_merged_into_few_folders_without_losing_or_doubling_rows
     assert table.table.partitions() == ["3", "5", "6"]
     assert values(table.read()) == {(number,): 1 for number in range(7)}
     assert table.read(before=6).count() == 6
+
+
+def test_a_stream_that_lost_its_checkpoint_does_not_overwrite_its_tables(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), schemas.declare(id=schemas.BIGINT))
+    table.append(spark.range(1), 1)
+    with pytest.raises(RuntimeError, match="do not match"):
+        table.append(spark.range(1), 0)
