@@ -31,8 +31,8 @@ DIGESTS_PER_SHARD = 1 << 18
 INDEX_SCHEMA = "shard long, shards long, level_sizes array<long>, bits binary, digests binary, winners array<long>"
 
 
-class DigestCollision(RuntimeError):
-    """Two different texts have one digest, so dropping either would lose a document."""
+class FalseRepeat(RuntimeError):
+    """Dropping a row would lose its text: the index does not describe the history, or two digests collide."""
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def find_duplicates(
     Null and empty texts form one group. Other columns are ignored; no rows give no rows.
 
     With `compare_texts`, the whole text of every repeat is also compared byte for byte with that of
-    its winner, and a difference raises `DigestCollision`. That is the only step that moves texts.
+    its winner, and a difference raises `FalseRepeat`. That is the only step that moves texts.
     """
     rows = _digests(documents)
     index = history.index if history else _build_index(_upper_half(rows), digests_per_shard)
@@ -159,11 +159,15 @@ def _look_up(groups: DataFrame, index: DataFrame, least_parts: float) -> DataFra
 
 
 def _compare_texts(texts: DataFrame, decisions: DataFrame) -> None:
-    """Fetch repeats and winners by their ids, and fail unless all texts of a digest are the same bytes."""
-    involved = decisions.where("NOT kept").select(F.explode(F.array("doc_id", "keep_id")).alias("id")).distinct()
-    with written(involved, "repeats") as ids:
-        fetched = texts.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-        variants = fetched.select(ascii_lower(F.col("text")).alias("text")).distinct()
-        collision = variants.groupBy(F.sha2("text", 256)).count().where("count > 1").first()
-    if collision:
-        raise DigestCollision(f"different texts have the SHA-256 digest {collision[0]}")
+    """Fetch repeats and winners by their ids, and fail unless each repeat's text is byte for byte a winner's."""
+    roles = decisions.where("NOT kept").selectExpr("stack(2, doc_id, false, keep_id, true) AS (id, wins)", "text_sha256")
+    with written(roles.distinct(), "repeats") as wanted:
+        fetched = (
+            texts.join(wanted.select("id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+            .withColumn("text", ascii_lower(F.col("text")))
+            .withColumn("digest", F.sha2("text", 256))
+            .join(wanted, F.expr("doc_id <=> id AND digest <=> text_sha256"))
+        )
+        unmatched = fetched.groupBy("digest", "text").agg(F.max("wins").alias("wins")).where("NOT wins")
+        if repeat := unmatched.select("digest").first():
+            raise FalseRepeat(f"the copy that stays for the digest {repeat.digest} is missing or has another text")
