@@ -5,14 +5,35 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnhouse.llm import exact_dedup, packing, pii, quality, simhash
+from kilnhouse.llm import (
+    exact_dedup,
+    language_model,
+    licences,
+    packing,
+    pii,
+    quality,
+    sentence_pieces,
+    simhash,
+    url_filter,
+)
 from kilnhouse.llm.corpus import read_corpus_table
+from kilnhouse.llm.piece_transducer import read_piece_model
 from kilnhouse.llm.token_shards import TokenShards
 from kilnhouse.llm.tokens import DocumentTokenizer, vocabulary_file
+from kilnhouse.llm.url_filter import ALLOW, BLOCK, SiteRule
 from kilnhouse.session import session_folder
 
-BYTE_BPE_FILE = "byte_bpe_50k.json"
+BYTE_BPE_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PACKING_END_ID, SHARD_END_ID = 2, 0
+FOLDS, HELD_OUT_FOLD = 7, 2
+
+SITE_RULES = (
+    SiteRule(ALLOW, "com", "/"),
+    SiteRule(BLOCK, "example.com", "/en/"),
+    SiteRule(ALLOW, "www.example.com", "/en/"),
+    SiteRule(BLOCK, "net", "/es/"),
+    SiteRule(BLOCK, "net", "/fr/"),
+)
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.kilnhouse.pseudonym.secret"
@@ -31,6 +52,29 @@ def byte_bpe(end_id: int, tokenizer_dir: str | None = None) -> DocumentTokenizer
     return DocumentTokenizer.from_file(vocabulary_file(BYTE_BPE_FILE, tokenizer_dir), end_id)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a model that learned from six of seven folds; the last is `held_out`."""
+    documents = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = language_model.train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
+    scores = language_model.score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by the site rules, or else by rules mined from the labels.
+
+    Labels belong to documents, and a page's path names its document by the last number in it.
+    A page is unwanted if that document is labelled poor or toxic.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    numbers = F.regexp_extract_all(url_filter.path_of(F.col("url")), F.lit("[0-9]+"), 0)
+    shown = pages.select("url", F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id"))
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS unwanted")
+    return url_filter.judge_urls(pages, SITE_RULES, url_filter.mine_url_rules(shown.join(labels, "doc_id")))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict. `base_failed` says that it broke a rule that holds in any language."""
     judged = quality.judge_documents(read_corpus_table(spark, data_dir))
@@ -51,12 +95,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences and licence notices in every document."""
+    return licences.scan_licences(read_corpus_table(spark, data_dir))
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal data, where they stand, and how many there are."""
     rewritten = pii.pseudonymize(read_corpus_table(spark, data_dir), pseudonym_key(spark))
     return rewritten.withColumn("n_pseudonyms", F.size("spans").cast("long"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, their number, and the text that they decode to."""
+    model = read_piece_model(vocabulary_file(PIECE_MODEL_FILE, tokenizer_dir))
+    encoded = sentence_pieces.encode_documents(read_corpus_table(spark, data_dir), model, decode=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded", "round_trip")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read_corpus_table(spark, data_dir), byte_bpe(PACKING_END_ID, tokenizer_dir))
