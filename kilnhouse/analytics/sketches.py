@@ -76,10 +76,10 @@ def trailing_buyers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_trailing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trailing_customers(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Store a sketch of each month's buyers and estimate trailing and lifetime buyers from them."""
     sketches = monthly_buyer_sketches(read_table(spark, data_dir, ORDER.table))
-    return trailing_buyers(save(sketches, f"{session_folder(spark, 'sketches')}/monthly_buyers"))
+    return trailing_buyers(save(sketches, f"{keep_in or session_folder(spark, 'sketches')}/monthly_buyers"))
 
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from kilnhouse.models import (
     anomalies,
     completion_days,
     customer_match,
+    nightly,
     order_volume,
     product_type,
     recommendations,
@@ -27,7 +28,7 @@ QUERY_MODULES = (
     *(source_queries, load_queries, report_queries, audits),
     *(customers, craftsmen, products, marketplace, sketches, persons, repair),
     *(completion_days, repeat_purchase, product_type, recommendations, segments, order_volume),
-    *(customer_match, anomalies),
+    *(customer_match, anomalies, nightly),
 )
 
 

@@ -4,16 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kilnhouse.catalog import named_queries
 from kilnhouse.functions.dates import utc_now
 from kilnhouse.identity.repair import repair_warehouse
+from kilnhouse.models.nightly import score_new_orders, train_models
 from kilnhouse.operators.upsert import OnMatch
 from kilnhouse.plans import jobs
-from kilnhouse.session import build_session
+from kilnhouse.plans.load_log import LoadLog
+from kilnhouse.plans.summary import Increment
+from kilnhouse.plans.warehouse import Warehouse
+from kilnhouse.quality.stored import StoredAudits
+from kilnhouse.session import build_session, scratch_root
+from kilnhouse.sources.extracts import SOURCES, Source
 from kilnhouse.streaming.staging import AwaitCustomersJob, StagingJob
 from kilnhouse.streaming.totals import DailyRevenueJob, OrderProgressJob
 from kilnhouse.streaming.warehouse import CustomerReportJob, WarehouseJob
@@ -29,13 +35,27 @@ def run_stream(spark: SparkSession, job: str, input_dir: str, output_dir: str, i
     STREAMS[job](spark, input_dir, output_dir).start(interval=interval).awaitTermination()
 
 
-def run_query(spark: SparkSession, query: str, input_dir: str, save_to: str | None) -> None:
-    """Run a named query and show its first rows or save all of them."""
-    result = named_queries()[query](spark, input_dir)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(truncate=40)
+def run_query(
+    spark: SparkSession, query: str, input_dir: str, stored_dir: str | None, settings: list[str], save_to: str | None
+) -> None:
+    """Run a named query, on the input's warehouse or on a stored one, and show its first rows or save all of them."""
+    function = named_queries()[query]
+    defaults = {name: each.default for name, each in list(inspect.signature(function).parameters.items())[2:]}
+    options = {}
+    if stored_dir:
+        input_dir = Warehouse(spark, stored_dir, seed_dir=input_dir).as_input()
+        if "watermark" in defaults:
+            options["watermark"] = LoadLog(spark, stored_dir).watermark()
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise SystemExit(f"{query} has no setting {name}; it has: {', '.join(defaults) or 'none'}")
+        options[name] = _parse_like(defaults[name], text)
+    _show_or_save(function(spark, input_dir, **options), save_to)
+
+
+def run_audit(spark: SparkSession, audit: str, input_dir: str, output_dir: str, save_to: str | None) -> None:
+    """Audit the stored warehouse, customer report and log without changing them."""
+    _show_or_save(getattr(StoredAudits(spark, input_dir, output_dir), audit)(), save_to)
 
 
 def list_queries() -> None:
@@ -55,6 +75,10 @@ COMMANDS = {
     "backfill": jobs.backfill_report,
     "export": jobs.export_orders,
     "repair": repair_warehouse,
+    "history": jobs.extend_customer_history,
+    "train": train_models,
+    "score": score_new_orders,
+    "audit": run_audit,
     "stream": run_stream,
     "query": run_query,
     "queries": list_queries,
@@ -66,6 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
     arguments = {
         "input_dir": ("--input", {"required": True, "help": "folder of the input tables"}),
         "output_dir": ("--output", {"required": True, "help": "folder in which the jobs keep their tables"}),
+        "stored_dir": ("--output", {"help": "folder whose stored warehouse and watermark replace the input's"}),
+        "model_dir": ("--models", {"required": True, "help": "folder in which the models are kept"}),
+        "sources": ("--sources", {"type": _sources, "default": SOURCES, "help": "such as src1,ext; default: all"}),
         "run_time": ("--run-time", {"type": _run_time, "default": utc_now(), "help": "ISO time in UTC; default: now"}),
         "on_match": (
             "--changed-only",
@@ -82,6 +109,11 @@ def build_parser() -> argparse.ArgumentParser:
         "job": ("--job", {"required": True, "choices": STREAMS}),
         "interval": ("--interval", {"help": "such as '5 minutes'; default: stop when caught up"}),
         "query": ("--name", {"required": True, "choices": named_queries(), "metavar": "NAME"}),
+        "audit": ("--name", {"choices": StoredAudits.NAMES, "default": "summary"}),
+        "settings": (
+            "--set",
+            {"nargs": "+", "default": [], "help": "such as cutoff=2024-07-01, or keep_in=FOLDER to keep a model"},
+        ),
         "save_to": ("--save-to", {"help": "new folder for the result as Parquet"}),
     }
     parser = argparse.ArgumentParser(prog="kilnhouse", description="Order warehouse and customer report jobs.")
@@ -103,7 +135,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("kilnhouse").setLevel(logging.INFO)
     if "spark" in inspect.signature(function).parameters:
         options["spark"] = build_session()
-    function(**options)
+        logging.getLogger(__name__).info("scratch space: %s", scratch_root(options["spark"]))
+    if isinstance(outcome := function(**options), Increment):
+        outcome.by_sink(options["spark"]).show()
+
+
+def _show_or_save(result: DataFrame, save_to: str | None) -> None:
+    if save_to:
+        result.write.parquet(save_to)
+    else:
+        result.show(50, truncate=40)
+
+
+def _parse_like(default: object, text: str) -> object:
+    """A setting's value from its text, in the type of its default."""
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], part) for part in text.split(","))
+    return {datetime: _run_time, date: date.fromisoformat, int: int, float: float}.get(type(default), str)(text)
+
+
+def _sources(text: str) -> list[Source]:
+    by_name = {source.name: source for source in SOURCES}
+    if unknown := set(text.split(",")).difference(by_name):
+        raise argparse.ArgumentTypeError(f"{', '.join(sorted(unknown))} is not among {', '.join(by_name)}")
+    return [by_name[name] for name in text.split(",")]
 
 
 def _summary(function: Callable) -> str:

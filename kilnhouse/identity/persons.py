@@ -7,7 +7,7 @@ from kilnhouse.entities import CUSTOMER, ORDER
 from kilnhouse.functions.people import cleaned, real_birthday
 from kilnhouse.operators.components import component_roots
 from kilnhouse.operators.edit_distance import near_pairs
-from kilnhouse.operators.relations import lookup
+from kilnhouse.operators.relations import join_in_blocks, lookup
 from kilnhouse.plans.star import Star
 from kilnhouse.sources.parquet import read_table
 
@@ -23,11 +23,9 @@ def near_matches(customers: DataFrame) -> DataFrame:
     others = people.selectExpr(
         "customer_id AS other_id", "customer_email AS other_email", "birthday", "name AS other_text"
     )
+    alike = near_pairs(names, "birthday", "name").unionByName(namesakes)
     return (
-        near_pairs(names, "birthday", "name")
-        .unionByName(namesakes)
-        .join(people, ["birthday", "name"])
-        .join(others, ["birthday", "other_text"])
+        join_in_blocks(alike.join(people, ["birthday", "name"]), others, ["birthday", "other_text"])
         .where("distance > 0 OR customer_id < other_id")
         .selectExpr(
             "least(customer_id, other_id) AS customer_id",

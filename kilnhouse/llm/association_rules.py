@@ -12,7 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnhouse.session import materialize, scratch_folder
+from kilnhouse.session import materialize, scratch_folder, shuffle_partitions
 
 MIN_SUPPORT, MIN_EXAMPLES, MIN_CONFIDENCE, RULE_TOKENS = 0.001, 10, 0.9, 3
 _BLOCK_TOKENS = 4
@@ -38,7 +38,7 @@ def mine_rules(
         needed = max(min_support * total, min_examples, 1)
         candidates = materialize(_frequent_combinations(examples, needed, rule_tokens, folder), folder)
         hits = matching_rules(examples, candidates).groupBy("antecedent", "label").count()
-        best = hits.groupBy("antecedent").agg(F.max(F.struct("count", "label")).alias("best"), F.sum("count").alias("fits"))
+        best = hits.groupBy("antecedent").agg(F.expr("max(struct(count, label)) AS best"), F.sum("count").alias("fits"))
         rules = best.where(F.col("best.count") >= needed).select(
             "antecedent",
             "best.label",
@@ -66,7 +66,7 @@ def _frequent_combinations(examples: DataFrame, needed: float, rule_tokens: int,
     baskets = tokens.join(items, "token").groupBy("row").agg(F.sort_array(F.collect_list("item")).alias("items"))
     baskets = materialize(_narrow_baskets(baskets.select("items"), rule_tokens), folder)
     if count := baskets.count():
-        partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(examples.sparkSession)
         baskets = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=partitions).fit(baskets).freqItemsets
     short = baskets.where(F.size("items") <= rule_tokens)
     return short.selectExpr("transform(sort_array(items), item -> substring(item, 20)) AS antecedent")

@@ -160,8 +160,8 @@ def _look_up(groups: DataFrame, index: DataFrame, least_parts: float) -> DataFra
 
 def _compare_texts(texts: DataFrame, decisions: DataFrame) -> None:
     """Fetch repeats and winners by their ids, and fail unless each repeat's text is byte for byte a winner's."""
-    roles = decisions.where("NOT kept").selectExpr("stack(2, doc_id, false, keep_id, true) AS (id, wins)", "text_sha256")
-    with written(roles.distinct(), "repeats") as wanted:
+    roles = "stack(2, doc_id, false, keep_id, true) AS (id, wins)"
+    with written(decisions.where("NOT kept").selectExpr(roles, "text_sha256").distinct(), "repeats") as wanted:
         fetched = (
             texts.join(wanted.select("id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
             .withColumn("text", ascii_lower(F.col("text")))

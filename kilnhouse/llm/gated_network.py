@@ -43,8 +43,8 @@ class Shape:
         }
         bounds = offsets_of([math.prod(shape) for shape in shapes.values()])
         flat = np.zeros(bounds[-1], np.float32) if flat is None else flat
-        views = (flat[start:end].reshape(shape) for shape, (start, end) in zip(shapes.values(), pairwise(bounds), strict=True))
-        return SimpleNamespace(flat=flat, **dict(zip(shapes, views, strict=True)))
+        parts = dict(zip(shapes, np.split(flat, bounds[1:-1]), strict=True))
+        return SimpleNamespace(flat=flat, **{name: part.reshape(shapes[name]) for name, part in parts.items()})
 
 
 def initial_weights(shape: Shape, masses: np.ndarray, seed: int) -> np.ndarray:
@@ -154,7 +154,7 @@ class _Prediction:
         self._features = np.ones((len(states), states.shape[1] + 1), states.dtype)
         self._features[:, :-1] = states.take(self.order, axis=0)
         bounds = offsets_of(np.bincount(classes)).tolist()
-        self._runs = [(number, slice(start, end)) for number, (start, end) in enumerate(pairwise(bounds)) if end > start]
+        self._runs = [(number, slice(*run)) for number, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
 
         member_scores = np.empty((weights.members.shape[1], len(states)), states.dtype)
         for number, run in self._runs:
@@ -193,7 +193,7 @@ class Learner:
         self._squares = np.ones_like(network.weights.flat)
 
     def learn(self, symbols: np.ndarray) -> None:
-        """Cut a run of texts into lanes of equal length, the last filled up from the start, and read them in windows."""
+        """Cut a run of texts into equal lanes, the last filled up from the start, and read them in windows."""
         lanes = min(self._lanes, math.ceil(len(symbols) / self._window))
         steps = np.resize(symbols, (lanes, math.ceil(len(symbols) / lanes))).T
         state = self.network.zero_state(lanes)

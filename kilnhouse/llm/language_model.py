@@ -87,10 +87,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     too. Other columns are ignored; no rows give no rows.
     """
     reading = materialize(_read_texts(documents, model))
+    count_log = F.rint(F.log10(F.col("count") + 1) / _LOG_UNIT).cast("long")
     unlisted = (
         reading.select("word", "rows")
         .join(model.counts, "word")
-        .select(F.round(F.log10(F.col("count") + 1) / _LOG_UNIT).cast("long").alias("log"), F.explode("rows").alias("row"))
+        .select(count_log.alias("log"), "rows")
+        .select("log", F.explode("rows").alias("row"))
         .groupBy("row")
         .agg(F.count("*").alias("n_unlisted"), (F.sum("log") * _LOG_UNIT).alias("unlisted_logs"))
     )
@@ -109,7 +111,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _train_round(texts: DataFrame, lexicon: Lexicon, weights: np.ndarray, training: Training, rate: float) -> np.ndarray:
+def _train_round(
+    texts: DataFrame, lexicon: Lexicon, weights: np.ndarray, training: Training, rate: float
+) -> np.ndarray:
     """The mean of the tasks' networks, weighted by their updates. Spark sums them; the driver gets one network."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -129,5 +129,8 @@ TEMPLATES = (
     Template("BSD-3-Clause", PERMISSIVE, _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     Template("Apache-2.0", PERMISSIVE, _APACHE_HEADER),
     Template("MPL-2.0", COPYLEFT, _MOZILLA_HEADER),
-    *(Template(licence, COPYLEFT, _GNU_HEADER.format(title=title, version=version)) for licence, title, version in _GNU),
+    *(
+        Template(licence, COPYLEFT, _GNU_HEADER.format(title=title, version=version))
+        for licence, title, version in _GNU
+    ),
 )

@@ -33,7 +33,9 @@ _RESULT = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(pa.struct(_MATCH)
 Bigram = tuple[str, str]
 
 
-def scan_licences(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
+def scan_licences(
+    documents: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE
+) -> DataFrame:
     """Each row's `doc_id`, the `licence`, `category` and `dice` of its strongest match, and all its `matches`.
 
     A match has those three and its `start` and `end` in code points. Of overlapping matches the strongest
@@ -83,7 +85,8 @@ class LicenceMatcher:
 
     def matches(self, text: str) -> list[tuple[str, str, float, int, int]]:
         words = normalised_words(text)
-        shared = Counter(holder for bigram in self._known.intersection(pairwise(words)) for holder in self._holders[bigram])
+        known = self._known.intersection(pairwise(words))
+        shared = Counter(holder for bigram in known for holder in self._holders[bigram])
         candidates = [template for template, count in shared.items() if count >= self._least[template]]
         if not candidates:
             return []
@@ -92,7 +95,8 @@ class LicenceMatcher:
         for passage in sorted(passage for template in candidates for passage in self._passages(bigrams, template)):
             if claimed.isdisjoint(covered := range(passage.first, passage.last + 1)):
                 claimed.update(covered)
-                template, start, end = self._templates[passage.template], spans[passage.first][0], spans[passage.last + 1][1]
+                template = self._templates[passage.template]
+                start, end = spans[passage.first][0], spans[passage.last + 1][1]
                 found.append((template.licence, template.category, passage.dice, start, end))
         return found
 

@@ -49,11 +49,11 @@ def pack_documents(
         .join(F.broadcast(_places(documents.sparkSession, patterns)), "length")
         .where("before + rank_in_task >= first_rank AND before + rank_in_task < end_rank")
         .withColumn("nth", F.expr("before + rank_in_task - first_rank"))
-        .selectExpr(*_PIECE, "first_sequence + nth DIV each AS sequence_id", "first_offset + nth % each * length AS offset")
+        .withColumn("sequence_id", F.expr("first_sequence + nth DIV each"))
+        .selectExpr(*_PIECE, "sequence_id", "first_offset + nth % each * length AS offset")
     )
-    planned = sum(pattern.sequences for pattern in patterns)
-    full = pieces.where(F.col("length") == capacity).selectExpr(*_PIECE, f"{planned} + row AS sequence_id", "0L AS offset")
-    return placed.unionByName(full)
+    full, planned = pieces.where(F.col("length") == capacity), sum(pattern.sequences for pattern in patterns)
+    return placed.unionByName(full.selectExpr(*_PIECE, f"{planned} + row AS sequence_id", "0L AS offset"))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -89,8 +89,8 @@ def _cut(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> D
             yield pa.record_batch([*columns, binary_values(ids, bounds), ranks], [*_PIECE, "rank_in_task"])
 
     schema = "doc_id long, piece long, start long, length long, ids binary, rank_in_task long"
-    numbers = {"piece": F.col("piece").cast("int"), "task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
-    return ids_and_texts(documents).mapInArrow(cut, schema).withColumns(numbers)
+    pieces = ids_and_texts(documents).mapInArrow(cut, schema).withColumn("piece", F.col("piece").cast("int"))
+    return pieces.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
 
 
 def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:

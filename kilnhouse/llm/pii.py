@@ -25,7 +25,9 @@ _TELLTALE = "[0-9@]"
 _SUSPECT_LINE = re.compile(f"^[^\n0-9@]*+{_TELLTALE}.*", re.MULTILINE)
 
 
-def pseudonymize(documents: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS, undo: bool = False) -> DataFrame:
+def pseudonymize(
+    documents: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS, undo: bool = False
+) -> DataFrame:
     """Each row's `doc_id`, new `text`, and the `spans` (kind, start, end) of the pseudonyms in it, in code points.
 
     Values that fail validation stay, and a text without personal data, null included, is returned as it

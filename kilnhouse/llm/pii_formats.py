@@ -137,7 +137,8 @@ def _date_format(layout: str, least_day: int = 1) -> Format:
         while True:
             day = date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
             if day.day >= least_day:
-                return layout.format(yyyy=day.year, mm=f"{day:%m}", month=MONTHS[day.month - 1], dd=f"{day:%d}", d=day.day)
+                break
+        return layout.format(yyyy=day.year, mm=f"{day:%m}", month=MONTHS[day.month - 1], dd=f"{day:%d}", d=day.day)
 
     return Format("date", _standing_alone(layout.replace(".", r"\.").format(**fields), r"T\d"), rewrite)
 

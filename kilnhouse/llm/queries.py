@@ -58,8 +58,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
     model = language_model.train_language_model(documents.where(~held_out))
     train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
-    scores = language_model.score_documents(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = language_model.score_documents(documents, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

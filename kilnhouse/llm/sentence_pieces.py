@@ -19,7 +19,7 @@ from kilnhouse.llm.tokens import SegmentEncoder
 
 
 def encode_documents(documents: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:
-    """Each row's `doc_id` and piece `ids`; with `decode`, also the `decoded` text and whether the `round_trip` is exact.
+    """Each row's `doc_id` and piece `ids`; with `decode`, also the `decoded` text and if the `round_trip` is exact.
 
     A null or empty text has no ids. Of equally light paths, the one with the longer last piece wins. A
     literal U+2581 comes back as a space, as SentencePiece has it. Rows are encoded one by one, repeated
@@ -55,7 +55,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": _decoded(inverse, batch["ids"])})
 
     ids = F.array_compact(F.coalesce("ids", F.array())).cast("array<int>")
-    return encoded.select(document_id().alias("doc_id"), ids.alias("ids")).mapInArrow(decode, "doc_id long, text string")
+    rows = encoded.select(document_id().alias("doc_id"), ids.alias("ids"))
+    return rows.mapInArrow(decode, "doc_id long, text string")
 
 
 def _decoded(inverse: DecodingTransducer, ids: pa.ListArray) -> pa.Array:

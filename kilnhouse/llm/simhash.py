@@ -23,7 +23,7 @@ from kilnhouse.llm.batches import as_bytes, text_chunks
 from kilnhouse.llm.corpus import row_key, rows_with_keys, whole_text
 from kilnhouse.operators.components import component_roots
 from kilnhouse.operators.relations import lookup
-from kilnhouse.session import materialize
+from kilnhouse.session import materialize, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -112,7 +112,7 @@ def _with_roots(rows: DataFrame, max_distance: int) -> DataFrame:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Deal rows that are about to multiply over all partitions; by their present size Spark would use too few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "fingerprint")
 
 
 def _signed(bits: int) -> int:

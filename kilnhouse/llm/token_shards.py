@@ -31,7 +31,7 @@ from kilnhouse.llm.corpus import ids_and_texts
 from kilnhouse.llm.tokens import ID_TYPE, DocumentTokenizer
 from kilnhouse.llm.wavelet_matrix import WaveletMatrix
 from kilnhouse.operators.numbering import with_running_totals
-from kilnhouse.session import written
+from kilnhouse.session import shuffle_partitions, written
 from kilnhouse.sources.folder import Folder
 
 SHARD_TOKENS = 1 << 21
@@ -166,7 +166,7 @@ class TokenShards:
                 with filesystem.open_input_file(f"{folder}/{listed['file']}") as file:
                     yield pa.record_batch(question(Shard.from_bytes(file.read()), listed["start"]))
 
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.spark)
         return files.select("file", "start").repartition(tasks, "start").mapInArrow(answer, schema)
 
 

@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
-from kilnhouse.entities import CUSTOMER, ORDER, PRODUCT
+from kilnhouse.entities import CRAFTSMAN, CUSTOMER, PRODUCT, Dimension
 from kilnhouse.functions.dates import completion_days
 from kilnhouse.operators.relations import lookup
 from kilnhouse.plans.star import Star
 from kilnhouse.session import materialize
 from kilnhouse.sources.extracts import read_extracts, staged_orders
 
-NORMS = ("price_centre", "price_spread", "duration_centre", "duration_spread")
-# A category with fewer orders is judged against the whole marketplace.
-MIN_CATEGORY_ORDERS = 30
+MEASURES = ("price", "duration")
+# A category's norms count as if it also had this many orders like those of the whole marketplace.
+PRIOR_CATEGORY_ORDERS = 30
 MIN_SPREAD = 0.1
-# A buyer's usual price level counts as if they had also placed this many average orders.
+# A buyer's price level and a craftsman's pace count as if they also had this many average orders.
 PRIOR_ORDERS = 5
 # Added to the buyer score of someone the warehouse has no order from.
 NEW_BUYER_SCORE = 1
@@ -30,31 +30,37 @@ REVIEW_SCORE = 6
 def anomaly_scores(staged: DataFrame, star: Star) -> DataFrame:
     """Each staged order with three scores, their length as `anomaly_score`, and the greatest as `main_reason`.
 
-    Price and duration are set against the order's category. The buyer score asks whether the
-    purchase is out of character; it takes the price only as far as it is plausible for the
-    category, so that a wrong price does not count twice. A missing value scores 0.
+    The price is set against the order's category, and the duration against its craftsman's pace. The buyer
+    score asks whether the purchase is out of character; it takes the price only as far as it is
+    plausible for the category, so that a wrong price does not count twice. A missing value scores 0.
     """
     history = _measured(star.joined(PRODUCT))
     norms = materialize(_norms(history))
     overall = norms.where("is_overall").first()
-    usual = {name: F.lit(overall and overall[name]).cast("double") for name in NORMS}
-    categories = norms.where(f"NOT is_overall AND orders >= {MIN_CATEGORY_ORDERS}").select("product_type", *NORMS)
-    orders = _measured(staged).join(categories, "product_type", "left")
+    weights = {f"{measure}_{norm}": F.col(f"{measure}_orders") for measure in MEASURES for norm in ("centre", "spread")}
+    usual = {name: F.lit(overall and overall[name]).cast("double") for name in weights}
+    shrunk = {
+        name: usual[name] + F.zeroifnull((F.col(name) - usual[name]) * orders / (orders + PRIOR_CATEGORY_ORDERS))
+        for name, orders in weights.items()
+    }
+    orders = _measured(staged).join(norms.where("NOT is_overall"), "product_type", "left")
+    orders = lookup(orders, _habits(history, star, CRAFTSMAN, "duration"), CRAFTSMAN.key, "left")
     return (
-        lookup(orders, _buyers(history, star), CUSTOMER.key, "left")
-        .withColumns({name: F.coalesce(name, usual[name]) for name in NORMS})
+        lookup(orders, _habits(history, star, CUSTOMER, "price"), CUSTOMER.key, "left")
+        .withColumns(shrunk)
         .withColumns({"market_centre": usual["price_centre"], "market_spread": usual["price_spread"]})
         .selectExpr(
             "*",
             "price - sign(price - price_centre) * greatest(abs(price - price_centre) - 3 * price_spread, 0) AS level",
-            f"(buyer_prices + {PRIOR_ORDERS} * market_centre) / (buyer_orders + {PRIOR_ORDERS}) AS usual_level",
+            f"(customer_sum + {PRIOR_ORDERS} * market_centre) / (customer_orders + {PRIOR_ORDERS}) AS usual_level",
+            f"(craftsman_sum + {PRIOR_ORDERS} * duration_centre) / (craftsman_orders + {PRIOR_ORDERS}) AS pace",
         )
         .selectExpr(
             *schemas.STAGED.names,
             "zeroifnull(abs(price - price_centre) / price_spread) AS price_score",
-            "zeroifnull(abs(duration - duration_centre) / duration_spread) AS duration_score",
+            "zeroifnull(abs(duration - coalesce(pace, duration_centre)) / duration_spread) AS duration_score",
             f"""zeroifnull(abs(level - coalesce(usual_level, market_centre)) / market_spread)
-                + if(buyer_orders IS NULL, {NEW_BUYER_SCORE}, 0) AS buyer_score""",
+                + if(customer_orders IS NULL, {NEW_BUYER_SCORE}, 0) AS buyer_score""",
             "hypot(hypot(price_score, duration_score), buyer_score) AS anomaly_score",
             """CASE greatest(price_score, duration_score, buyer_score)
                WHEN price_score THEN 'price' WHEN duration_score THEN 'duration' ELSE 'buyer' END AS main_reason""",
@@ -65,8 +71,7 @@ def anomaly_scores(staged: DataFrame, star: Star) -> DataFrame:
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged order scored against the stored warehouse."""
-    star = Star.read(spark, data_dir, (ORDER, PRODUCT, CUSTOMER))
-    return anomaly_scores(staged_orders(read_extracts(spark, data_dir)), star)
+    return anomaly_scores(staged_orders(read_extracts(spark, data_dir)), Star.read(spark, data_dir))
 
 
 def _measured(orders: DataFrame) -> DataFrame:
@@ -80,20 +85,21 @@ def _scaled(value: Column) -> Column:
 
 def _norms(history: DataFrame) -> DataFrame:
     """Centre and spread per category and overall, from quantiles so that stored outliers do not widen them."""
-    figures = ["grouping_id() = 1 AS is_overall", "count(*) AS orders"]
-    for measure in ("price", "duration"):
+    figures = ["grouping_id() = 1 AS is_overall"]
+    for measure in MEASURES:
+        figures.append(f"count({measure}) AS {measure}_orders")
         quantiles = f"approx_percentile({measure}, array(0.16, 0.5, 0.84), 1000)"
         figures.append(f"{quantiles}[1] AS {measure}_centre")
         figures.append(f"greatest(({quantiles}[2] - {quantiles}[0]) / 2, {MIN_SPREAD}) AS {measure}_spread")
     return history.rollup("product_type").agg(*map(F.expr, figures))
 
 
-def _buyers(history: DataFrame, star: Star) -> DataFrame:
-    """The number and sum of the scaled prices paid under each customer key."""
+def _habits(history: DataFrame, star: Star, dimension: Dimension, measure: str) -> DataFrame:
+    """The number and sum of a scaled measure's values under each natural key of a dimension."""
     return (
-        history.groupBy("customer_id")
-        .agg(F.count("price").alias("orders"), F.sum("price").alias("prices"))
-        .join(star[CUSTOMER], "customer_id")
-        .groupBy(*CUSTOMER.key)
-        .agg(F.sum("orders").alias("buyer_orders"), F.sum("prices").alias("buyer_prices"))
+        history.groupBy(dimension.id)
+        .agg(F.count(measure).alias("orders"), F.sum(measure).alias("sum"))
+        .join(star[dimension], dimension.id)
+        .groupBy(*dimension.key)
+        .agg(F.sum("orders").alias(f"{dimension.name}_orders"), F.sum("sum").alias(f"{dimension.name}_sum"))
     )

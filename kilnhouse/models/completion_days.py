@@ -55,6 +55,8 @@ class CompletionModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_days`, which rests only on the order's category, craftsman and product."""
+        if not self.overall.exists():
+            raise FileNotFoundError(f"no model has been trained at {self.overall.path}")
         rows = reduce(self._add_effect, self.effects, self._start(orders))
         return rows.selectExpr(*orders.columns, "greatest(expm1(expected), 0) AS predicted_days")
 
@@ -66,10 +68,12 @@ class CompletionModel:
         return joined.withColumn("expected", F.expr("expected + zeroifnull(effect)")).drop("effect")
 
 
-def completion_days_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def completion_days_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, keep_in: str | None = None
+) -> DataFrame:
     """Train on the orders completed before the cutoff; predicted and actual days for those created since."""
     star = Star.read(spark, data_dir, (ORDER, PRODUCT))
-    model = CompletionModel(spark, session_folder(spark, "completion-model"))
+    model = CompletionModel(spark, keep_in or session_folder(spark, "completion-model"))
     model.train(star, cutoff)
     days = completion_days()
     scored = model.score(star.joined(PRODUCT).where(F.col("order_created_date") >= cutoff))

@@ -28,7 +28,6 @@ from kilnhouse.sources.table import Table
 # The name counts as two details, since a typing error rarely spoils both.
 DETAILS = ("given_name", "family_name", "email", "address", "birthday")
 PATTERNS = range(1 << len(DETAILS))
-MIN_PROBABILITY = 0.05
 
 MATCH_PROBABILITIES = schemas.declare(pattern=schemas.INT, pairs=schemas.DOUBLE, probability=schemas.DOUBLE)
 
@@ -57,24 +56,23 @@ class MatchModel:
         """Count the cross-source pairs of every pattern, and store the probabilities that explain the counts."""
         sizes = {source.name: f"double(count_if(source = '{source.name}'))" for source in SOURCES}
         pairs = " + ".join(f"{sizes[a]} * {sizes[b]}" for a in sizes for b in sizes if a < b)
-        groups = _by_pattern(records, PATTERNS).groupBy("pattern", F.xxhash64("shared"))
+        groups = _by_pattern(records).groupBy("pattern", F.xxhash64("shared"))
         at_least = dict(groups.agg(F.expr(pairs).alias("pairs")).groupBy("pattern").sum("pairs").collect())
         counts = exact_pattern_counts([at_least.get(pattern, 0.0) for pattern in PATTERNS])
         rows = zip(PATTERNS, counts.tolist(), match_probabilities(counts).tolist(), strict=True)
         self.table.write(literal_table(self.table.spark, MATCH_PROBABILITIES, rows))
 
-    def score(self, records: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-        """For each customer id and each other source, the most likely partner there, if it is likely enough.
+    def score(self, records: DataFrame) -> DataFrame:
+        """For each customer id and each other source, the most likely partner there, however unlikely.
 
         `agreeing` names the details they share. `ambiguous` says that another id agrees in the same way.
         """
         likely = {row.pattern: row.probability for row in self.table.read().collect()}
-        likely = {pattern: chance for pattern, chance in likely.items() if chance >= min_probability}
-        members = _by_pattern(records, likely)
+        members = _by_pattern(records)
         partners = members.groupBy("pattern", "shared", F.col("source").alias("other_source")).agg(
             F.min("customer_id").alias("other_id"), F.expr("min(customer_id) < max(customer_id) AS ambiguous")
         )
-        probability = F.get(F.lit([likely.get(pattern, 0.0) for pattern in PATTERNS]), "pattern")
+        probability = F.get(F.lit([likely[pattern] for pattern in PATTERNS]), "pattern")
         names = ", ".join(f"if(bit_get(pattern, {bit}) = 1, '{name}', NULL)" for bit, name in enumerate(DETAILS))
         # Spark sizes the records before they are exploded, so it is kept from broadcasting them.
         return (
@@ -113,20 +111,20 @@ def match_probabilities(counts: np.ndarray, iterations: int = 200) -> np.ndarray
     return same
 
 
-def customer_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_match_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each source customer's most likely counterpart in every other source, with the probability."""
     records = materialize(customer_records(read_members(spark, data_dir, CUSTOMER)))
-    model = MatchModel(spark, session_folder(spark, "match-model"))
+    model = MatchModel(spark, keep_in or session_folder(spark, "match-model"))
     model.train(records)
     return model.score(records)
 
 
-def _by_pattern(records: DataFrame, patterns: Iterable[int]) -> DataFrame:
+def _by_pattern(records: DataFrame) -> DataFrame:
     """Each record once per pattern whose details it has, with their values as `shared`. A null agrees with nothing."""
     known = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(DETAILS))
     shared = ", ".join(f"if(bit_get(pattern, {bit}) = 1, {name}, '')" for bit, name in enumerate(DETAILS))
     return (
-        records.selectExpr("*", f"explode(CAST(array({', '.join(map(str, patterns))}) AS array<int>)) AS pattern")
+        records.selectExpr("*", f"explode(sequence(0, {PATTERNS[-1]})) AS pattern")
         .where(f"pattern & ({known}) = pattern")
         .selectExpr("source", "customer_id", "pattern", f"concat_ws(chr(31), {shared}) AS shared")
     )

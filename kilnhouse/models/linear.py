@@ -26,16 +26,17 @@ class LinearModel:
         self.features = features
         self.table = Table(spark, path, WEIGHTS)
 
-    def fit(self, examples: DataFrame, label: str, family: str, penalty: float) -> None:
+    def fit(self, examples: DataFrame, label: str, family: str, penalty: float, weight: str = "1") -> None:
         """Learn and store the weights. Without examples there are none, and every score is 0."""
         terms = [f"double({expression}) AS {name}" for name, expression in self.features.items()]
         vectors = VectorAssembler(inputCols=list(self.features), outputCol="features").transform(
-            examples.selectExpr(f"double({label}) AS label", *terms)
+            examples.selectExpr(f"double({label}) AS label", f"double({weight}) AS weight", *terms)
         )
         weights = {}
-        with cached(vectors.select("label", "features")) as training:
+        with cached(vectors.select("label", "weight", "features")) as training:
             if not training.isEmpty():
-                model = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(training)
+                regression = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3, weightCol="weight")
+                model = regression.fit(training)
                 weights = dict(zip(self.features, model.coefficients.tolist(), strict=True))
                 weights[INTERCEPT] = model.intercept
         self.table.write(literal_table(self.table.spark, WEIGHTS, weights.items()))

@@ -19,14 +19,19 @@ FIRST_DAY = date(2024, 10, 1)
 HORIZON_DAYS = 56
 SEASON_WAVES = 5
 SHARE_HALF_LIFE_DAYS = 120
+# Less than a year cannot tell trend from season, and both would run wild beyond it. So the model also
+# sees two years of perfectly average days, each of slight weight, which a long history outweighs.
+PRIOR_DAYS, PRIOR_DAY_WEIGHT = 730, 0.01
 
 # `day` counts from the first forecast day, so it is negative in the history.
-WEEKLY_FEATURES = {f"weekday_{number}": f"pmod(day, 7) = {number}" for number in range(1, 7)}
-# Trend and season cannot be told apart in less than a year, and would run wild beyond the history.
-YEARLY_FEATURES = {"trend": "day / 365.25"} | {
-    f"season_{wave}_{number}": f"{wave}({number} * 2 * pi() * day / 365.25)"
-    for number in range(1, SEASON_WAVES + 1)
-    for wave in ("sin", "cos")
+FEATURES = {
+    "trend": "day / 365.25",
+    **{f"weekday_{number}": f"pmod(day, 7) = {number}" for number in range(1, 7)},
+    **{
+        f"season_{wave}_{number}": f"{wave}({number} * 2 * pi() * day / 365.25)"
+        for number in range(1, SEASON_WAVES + 1)
+        for wave in ("sin", "cos")
+    },
 }
 
 
@@ -36,13 +41,16 @@ def write_forecast(orders: DataFrame, first_day: date, output_dir: str, horizon:
     daily = materialize(orders.where(F.isnotnull("product_type")).groupBy("product_type", day).count())
     history = daily.where("day < 0")
     recent_orders = F.expr(f"sum(count * pow(2, day / {SHARE_HALF_LIFE_DAYS}))")
-    start, all_recent_orders = history.select(F.zeroifnull(F.min("day")), recent_orders).first()
+    start, daily_mean, all_recent_orders = history.select(
+        F.zeroifnull(F.min("day")), F.expr("coalesce(sum(count) / -min(day), 1D)"), recent_orders
+    ).first()
 
-    spark, features = orders.sparkSession, WEEKLY_FEATURES | (YEARLY_FEATURES if start < -365 else {})
-    model = LinearModel(spark, f"{output_dir}/order_volume_model", features)
+    spark = orders.sparkSession
+    model = LinearModel(spark, f"{output_dir}/order_volume_model", FEATURES)
     quiet_days = spark.range(start, 0, numPartitions=1).selectExpr("id AS day", "0 AS count")
     totals = history.select("day", "count").union(quiet_days).groupBy("day").agg(F.sum("count").alias("orders"))
-    model.fit(totals, "orders", family="poisson", penalty=1e-3)
+    prior = spark.range(-PRIOR_DAYS, 0, numPartitions=1).select("id", F.lit(daily_mean), F.lit(PRIOR_DAY_WEIGHT))
+    model.fit(totals.withColumn("weight", F.lit(1)).union(prior), "orders", "poisson", penalty=1e-3, weight="weight")
 
     shares = history.groupBy("product_type").agg(F.try_divide(recent_orders, F.lit(all_recent_orders)).alias("share"))
     predicted = F.exp(model.score()) * F.zeroifnull("share")
@@ -59,6 +67,8 @@ def write_forecast(orders: DataFrame, first_day: date, output_dir: str, horizon:
     return save(forecast, f"{output_dir}/order_volume_forecast")
 
 
-def order_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY) -> DataFrame:
+def order_volume_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, keep_in: str | None = None
+) -> DataFrame:
     """Predicted and actual orders per category and day for eight weeks."""
-    return write_forecast(read_product_orders(spark, data_dir), first_day, session_folder(spark, "forecast"))
+    return write_forecast(read_product_orders(spark, data_dir), first_day, keep_in or session_folder(spark, "forecast"))

@@ -1,57 +1,86 @@
-"""A product's category from the words of its name and description, by naive Bayes."""
+"""A product's category from the words of its name and description, by naive Bayes.
+
+The model is a table of counts and scoring is a join, so it knows every word it has ever seen.
+"""
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilnhouse import schemas
 from kilnhouse.entities import PRODUCT
 from kilnhouse.functions.dates import wall_time
+from kilnhouse.operators.relations import lookup
 from kilnhouse.session import session_folder
 from kilnhouse.sources.parquet import read_table
+from kilnhouse.sources.table import Table
 
 CUTOFF = datetime(2024, 1, 1)
-# The model has a weight per category for at most this many words, the most frequent.
-VOCABULARY_SIZE = 1 << 16
 # A name says what the thing is, while descriptions are mostly stock phrases.
 NAME_WEIGHT = 4
 
+# Every word also has a row with a null type, which counts it in all types together.
+WORD_COUNTS = schemas.declare(word=schemas.TEXT, product_type=schemas.TEXT, count=schemas.BIGINT)
+TYPE_COUNTS = schemas.declare(product_type=schemas.TEXT, products=schemas.BIGINT, smoothed_words=schemas.BIGINT)
+
+
+class TypeModel:
+    """How often each word occurs in each type, and how large each type is."""
 
-def train(products: DataFrame, path: str) -> None:
-    """Learn from the products that have a type and store the model in a new folder. It has no stages if none has."""
-    examples = _with_words(products.where(F.isnotnull("product_type")))
-    labels = StringIndexer(inputCol="product_type", outputCol="label").fit(examples)
-    stages = []
-    if labels.labels:
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(rawPredictionCol="", probabilityCol=""),
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
-        ]
-    Pipeline(stages=stages).fit(labels.transform(examples)).save(path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.words = Table(spark, f"{path}/words", WORD_COUNTS)
+        self.types = Table(spark, f"{path}/types", TYPE_COUNTS)
 
+    def train(self, products: DataFrame) -> None:
+        """Learn from the products that have a type."""
+        examples = _with_words(products.where(F.isnotnull("product_type")))
+        occurrences = examples.select(F.explode("words").alias("word"), "product_type")
+        self.words.write(occurrences.rollup("word", "product_type").count().where(F.isnotnull("word")))
+        vocabulary = self.words.read().where(F.isnull("product_type")).count()
+        sizes = F.count("*").alias("products"), (F.sum(F.size("words")) + vocabulary + 1).alias("smoothed_words")
+        self.types.write(examples.groupBy("product_type").agg(*sizes))
 
-def score(products: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_type` by the stored model; null if it had nothing to learn from."""
-    model = PipelineModel.load(path)
-    if not model.stages:
-        return products.withColumn("predicted_type", F.lit(None).cast("string"))
-    return model.transform(_with_words(products)).select(*products.columns, "predicted_type")
+    def score(self, products: DataFrame) -> DataFrame:
+        """Add `predicted_type` to rows with distinct product ids; null if there was nothing to learn from."""
+        if not self.types.exists():
+            raise FileNotFoundError(f"no model has been trained at {self.types.path}")
+        words = _with_words(products).select("product_id", F.explode("words").alias("word"))
+        # Decimals add up alike in any order, so equal texts get equal scores.
+        evidence = (
+            lookup(words, self.words.read(), ["word"])
+            .groupBy("product_id", "product_type")
+            .agg(F.count("*").alias("known"), F.expr("sum(CAST(log1p(count) AS decimal(8, 6))) AS weight"))
+            .groupBy("product_id")
+            .agg(
+                F.max("known").alias("known"),
+                F.expr("collect_list(struct(product_type, weight)) FILTER (WHERE product_type IS NOT NULL) AS weights"),
+            )
+        )
+        surprise = """zeroifnull(known) * ln(each.smoothed_words) - ln(each.products)
+                      - zeroifnull(map_from_entries(weights)[each.product_type])"""
+        return (
+            products.join(evidence, "product_id", "left")
+            .withColumn("types", self.types.read().select(F.collect_list(F.struct("*"))).scalar())
+            .selectExpr(
+                *products.columns,
+                f"array_min(transform(types, each -> ({surprise}, each.product_type))).product_type AS predicted_type",
+            )
+        )
 
 
-def product_type_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def product_type_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, keep_in: str | None = None
+) -> DataFrame:
     """Train on the typed products written before the cutoff; stored and predicted types of all others."""
     products = read_table(spark, data_dir, PRODUCT.table)
     trusted = F.isnotnull("product_type") & (F.col("load_dttm") < wall_time(cutoff))
-    path = f"{session_folder(spark, 'product-type')}/model"
-    train(products.where(trusted), path)
-    return score(products.where(~trusted), path).select("product_id", "product_type", "predicted_type")
+    model = TypeModel(spark, keep_in or session_folder(spark, "product-type"))
+    model.train(products.where(trusted))
+    return model.score(products.where(~trusted)).select("product_id", "product_type", "predicted_type")
 
 
 def _with_words(products: DataFrame) -> DataFrame:
-    """Runs of letters, since article numbers teach nothing, and an empty word so that there is a vocabulary."""
+    """Runs of letters, since article numbers teach nothing."""
     text = F.lower(F.concat_ws(" ", *["product_name"] * NAME_WEIGHT, "product_description"))
-    return products.withColumn("words", F.array_append(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0), ""))
+    return products.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))

@@ -2,31 +2,34 @@
 
 Two craftsmen are related when customers try one right after the other. That gives one pair per
 craftsman a customer has tried, where comparing all of a customer's craftsmen with each other
-would be quadratic for a wholesale buyer. A candidate scores by how related it is to the
-customer's own craftsmen; all remaining candidates follow in order of popularity.
+would be quadratic for a wholesale buyer. Every craftsman joins the circle of their closest
+relation. A candidate scores by how many of its circle the customer has tried, times its share of
+that circle's buyers; all remaining candidates follow in order of popularity.
+
+Within a circle all customers rank the candidates alike. So a customer's best ones lie among the
+first few beyond those tried, and the result is exact although most candidates are never scored.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse.entities import ORDER
+from kilnhouse.operators.components import component_roots
 from kilnhouse.operators.numbering import with_running_totals
-from kilnhouse.operators.ranking import top_places
-from kilnhouse.operators.relations import lookup, union_all
+from kilnhouse.operators.ranking import leading_value, top_places
+from kilnhouse.operators.relations import lookup
 from kilnhouse.session import materialize, scratch_folder, session_folder
 from kilnhouse.sources.parquet import read_table
 from kilnhouse.sources.table import save
 
 CUTOFF = date(2024, 7, 1)
 PLACES = 5
-# The size of the model: how many related craftsmen it remembers for each.
-NEIGHBOURS = 10
-# Damps the scores of a craftsman whose relations rest on few customers.
-PRIOR_WEIGHT = 5
-# A customer with more craftsmen than this is handled in pieces of about this size.
-PIECE = 1000
+# Damps the shares in a circle that has few buyers.
+PRIOR_BUYERS = 5
+# The circle to which all craftsmen also belong. Its scores are too faint to do more than break ties.
+EVERYONE, EVERYONE_WEIGHT = "everyone", 1e-18
 
 
 def write_recommendations(facts: DataFrame, path: str, places: int = PLACES) -> DataFrame:
@@ -34,52 +37,63 @@ def write_recommendations(facts: DataFrame, path: str, places: int = PLACES) ->
     ties = facts.groupBy("customer_id", "craftsman_id").agg(F.min("order_created_date").alias("first_order"))
     with scratch_folder(facts.sparkSession, "recommendations") as scratch:
         tried = materialize(ties, scratch)
-        breadth = tried.groupBy("customer_id").agg(F.count("*").alias("craftsmen"))
-        by_relation = tried.join(materialize(_neighbours(tried, breadth), scratch), "craftsman_id").selectExpr(
-            "customer_id", "neighbour AS craftsman_id", "score"
+        members = materialize(circle_members(tried), scratch)
+        # Counting in steps keeps the ranks of a customer who has tried millions from filling one row.
+        wanted = (
+            tried.join(members, "craftsman_id")
+            .groupBy("customer_id", "circle")
+            .agg(F.count("*").alias("visits"), (F.count("*") + places).alias("depth"))
+            .selectExpr("*", "explode(sequence(1L, depth, 1000L)) AS step")
+            .selectExpr("*", "explode(sequence(step, least(step + 999, depth))) AS rank")
         )
+        scored = wanted.join(members, ["circle", "rank"]).selectExpr("customer_id", "craftsman_id", "visits * share")
         ruled_out = tried.select("customer_id", "craftsman_id", F.lit(float("-inf")).alias("score"))
-        candidates = (
-            union_all([by_relation, _by_popularity(tried, breadth, places), ruled_out])
-            .groupBy("customer_id", "craftsman_id")
-            .agg(F.sum("score").alias("score"))
-            .where("score > 0")
-        )
-        best = top_places(candidates, ["customer_id"], [F.desc("score"), F.asc("craftsman_id")], places)
+        candidates = ruled_out.union(scored).groupBy("customer_id", "craftsman_id").agg(F.sum("score").alias("score"))
+        order = [F.desc("score"), F.asc("craftsman_id")]
+        best = top_places(candidates.where("score > 0"), ["customer_id"], order, places)
         return save(best.select("customer_id", "place", "craftsman_id"), path)
 
 
-def craftsman_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def craftsman_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, keep_in: str | None = None
+) -> DataFrame:
     """Five craftsmen for each customer, learned from the orders created before the cutoff."""
     history = read_table(spark, data_dir, ORDER.table).where(F.col("order_created_date") < cutoff)
-    return write_recommendations(history, f"{session_folder(spark, 'recommendations')}/craftsman_recommendations")
-
-
-def _neighbours(tried: DataFrame, breadth: DataFrame) -> DataFrame:
-    """Each craftsman's most related ones. A customer who tries everybody says little about any pair."""
-    piece = F.expr(f"pmod(xxhash64(craftsman_id), 1 + craftsmen DIV {PIECE})")
-    in_turn = Window.partitionBy("customer_id", "piece").orderBy("first_order", "craftsman_id")
-    pairs = (
-        lookup(tried, breadth, ["customer_id"])
-        .withColumn("piece", piece)
-        .withColumn("before", F.lag("craftsman_id").over(in_turn))
-        .where(F.isnotnull("before"))
-        .selectExpr("stack(2, craftsman_id, before, before, craftsman_id) AS (craftsman_id, neighbour)", "craftsmen")
-        .groupBy("craftsman_id", "neighbour")
-        .agg(F.expr("sum(1 / sqrt(craftsmen)) AS weight"))
+    folder = keep_in or session_folder(spark, "recommendations")
+    return write_recommendations(history, f"{folder}/craftsman_recommendations")
+
+
+def consecutive_pairs(tried: DataFrame) -> DataFrame:
+    """Each of a customer's craftsmen but the first, with the one tried `before`, however many there are."""
+    order = [F.col("first_order"), F.col("craftsman_id")]
+    turns = with_running_totals(tried, order, {"turn": F.lit(1)}, group=["customer_id"])
+    earlier = turns.selectExpr("customer_id", "turn + 1 AS turn", "craftsman_id AS before")
+    return turns.join(earlier, ["customer_id", "turn"]).select("customer_id", "before", "craftsman_id")
+
+
+def circle_members(tried: DataFrame) -> DataFrame:
+    """Each craftsman's `rank` and `share` of buyers, in their own `circle` and among everyone."""
+    roots = component_roots(_closest_relations(tried)).withColumnRenamed("node", "craftsman_id")
+    members = (
+        tried.groupBy("craftsman_id")
+        .agg(F.count("*").alias("buyers"))
+        .join(roots, "craftsman_id", "left")
+        .selectExpr("*", f"explode(array(string(coalesce(root, craftsman_id)), '{EVERYONE}')) AS circle")
     )
-    nearest = top_places(pairs, ["craftsman_id"], [F.desc("weight"), F.asc("neighbour")], NEIGHBOURS)
-    score = f"weight / ({PRIOR_WEIGHT} + sum(weight) OVER (PARTITION BY craftsman_id)) AS score"
-    return nearest.selectExpr("craftsman_id", "neighbour", score)
-
-
-def _by_popularity(tried: DataFrame, breadth: DataFrame, places: int) -> DataFrame:
-    """Faint scores for the most popular craftsmen: enough of them that `places` are left after those tried."""
-    buyers = tried.groupBy("craftsman_id").count()
-    ranking = with_running_totals(buyers, [F.desc("count"), F.asc("craftsman_id")], {"rank": F.lit(1)})
-    wanted = (
-        breadth.selectExpr("customer_id", f"craftsmen + {places} AS depth")
-        .selectExpr("*", f"explode(sequence(1L, depth, {PIECE}L)) AS start")
-        .selectExpr("customer_id", f"explode(sequence(start, least(start + {PIECE - 1}, depth))) AS rank")
+    ranked = with_running_totals(members, [F.desc("buyers"), F.asc("craftsman_id")], {"rank": F.lit(1)}, ["circle"])
+    sizes = members.groupBy("circle").agg(F.sum("buyers").alias("all_buyers"))
+    share = f"if(circle = '{EVERYONE}', {EVERYONE_WEIGHT}D, 1D) * buyers / (all_buyers + {PRIOR_BUYERS}) AS share"
+    return lookup(ranked, sizes, ["circle"]).selectExpr("circle", "craftsman_id", "rank", share)
+
+
+def _closest_relations(tried: DataFrame) -> DataFrame:
+    """A customer who tries everybody says little about any pair, and so does a craftsman whom everybody tries."""
+    relations = materialize(
+        lookup(consecutive_pairs(tried), tried.groupBy("customer_id").count(), ["customer_id"])
+        .selectExpr("stack(2, craftsman_id, before, before, craftsman_id) AS (craftsman_id, other)", "count")
+        .groupBy("craftsman_id", "other")
+        .agg(F.expr("sum(CAST(1 / sqrt(count) AS decimal(8, 7))) AS weight"))
     )
-    return wanted.join(ranking, "rank").selectExpr("customer_id", "craftsman_id", "1e-9D / rank AS score")
+    totals = relations.groupBy("other").agg(F.sum("weight").alias("total"))
+    weighed = lookup(relations, totals, ["other"]).withColumn("closeness", F.expr("weight / sqrt(1 + total)"))
+    return weighed.groupBy("craftsman_id").agg(leading_value("other", "closeness").alias("closest"))

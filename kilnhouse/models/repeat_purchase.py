@@ -47,10 +47,12 @@ class RepeatPurchaseModel:
         return _histories(orders, [cutoff]).select("customer_id", "past_orders", "ordered_again", probability)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, keep_in: str | None = None
+) -> DataFrame:
     """Each customer's predicted and actual return in the quarter that starts at the cutoff."""
     orders = read_product_orders(spark, data_dir, "left")
-    model = RepeatPurchaseModel(spark, session_folder(spark, "repeat-model"))
+    model = RepeatPurchaseModel(spark, keep_in or session_folder(spark, "repeat-model"))
     model.train(orders, cutoff)
     return model.score(orders, cutoff)
 

@@ -72,10 +72,10 @@ class SegmentModel:
         )
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Every customer with their recency, orders, spend and segment."""
     customers = customer_measures(read_product_orders(spark, data_dir))
-    model = SegmentModel(spark, session_folder(spark, "segments"))
+    model = SegmentModel(spark, keep_in or session_folder(spark, "segments"))
     model.train(customers)
     return model.score(customers)
 

@@ -1,45 +1,48 @@
 """An exact self-join on edit distance that compares only texts with a part in common.
 
-Cut a text into three segments. Two edits can spoil at most two of them, so the third occurs
-intact in any text within two edits, moved by no more than the edits before it allow (Li et al.,
+Cut a text into five segments. Two edits can spoil at most two of them, so the other three occur
+intact in any text within two edits, moved by no more than the edits before them allow (Li et al.,
 "Pass-Join", VLDB 2011). Each text is therefore filed under what remains when any two segments
 are left out, and looks for partners of its own length or shorter under the same choices at
 every possible shift. No pair is missed.
 
-In a crowded block too many texts share a third of their characters. There they are cut into
-five segments, of which three must agree: more signatures, but far smaller buckets.
+Three segments would do, but in a large block too many texts share a third of their characters.
 """
 
-from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnhouse.operators.relations import lookup, shared
+from kilnhouse.operators.relations import join_in_blocks, shared
 
 MAX_EDITS = 2
-USUAL_SEGMENTS, CROWDED_SEGMENTS = 3, 5
-CROWDED_FROM = 5000
+SEGMENTS = 5
 
-# A way to read a text: the partner's number of segments, how much shorter it is, which two of its
-# segments to leave out, and how far the segments between those two have moved.
-Reading = tuple[int, int, int, int, int]
+# A way to read a text: how much shorter the partner is, which two of its segments to leave out,
+# and how far the segments between those two have moved.
+Reading = tuple[int, int, int, int]
 
+_FILING: list[Reading] = [(0, first, second, 0) for first, second in combinations(range(SEGMENTS), MAX_EDITS)]
+_SEEKING: list[Reading] = [
+    (shorter, first, second, shift)
+    for shorter in range(MAX_EDITS + 1)
+    for first, second in combinations(range(SEGMENTS), MAX_EDITS)
+    for shift in (range(-MAX_EDITS, MAX_EDITS + 1) if second > first + 1 else [0])
+    if abs(shift) + abs(shorter - shift) <= MAX_EDITS
+]
 
-def near_pairs(texts: DataFrame, block: str, text: str, crowded_from: int = CROWDED_FROM) -> DataFrame:
+
+def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     """Pairs of different texts in the same block that are at most two edits apart.
 
     `texts` holds distinct, non-null `block` and `text` values. Each pair comes once, as `text`
     and `other_text` with their `distance` in code points.
     """
-    sizes = texts.groupBy(block).agg((F.count(text) >= crowded_from).alias("crowded"))
-    texts = shared(lookup(texts.select(block, text), sizes, [block]))
-    sought = _signatures(texts, block, text, _seeking)
-    # Spark sizes a side before it is exploded, and would broadcast many times what it had measured.
-    filed = _signatures(texts, block, text, _filing).withColumnRenamed(text, "other_text").hint("merge")
+    texts = shared(texts.select(block, text))
+    filed = _signatures(texts, block, text, _FILING).withColumnRenamed(text, "other_text")
     return (
-        sought.join(filed, ["signature", block])
+        join_in_blocks(_signatures(texts, block, text, _SEEKING), filed, ["signature", block])
         .where(f"length({text}) > length(other_text) OR {text} > other_text")
         .select(block, text, "other_text", F.levenshtein(text, "other_text", MAX_EDITS).alias("distance"))
         .where("distance > 0")
@@ -47,26 +50,9 @@ def near_pairs(texts: DataFrame, block: str, text: str, crowded_from: int = CROW
     )
 
 
-def _filing(segments: int) -> list[Reading]:
-    return [(segments, 0, first, second, 0) for first, second in combinations(range(segments), MAX_EDITS)]
-
-
-def _seeking(segments: int) -> list[Reading]:
-    return [
-        (segments, shorter, first, second, shift)
-        for shorter in range(MAX_EDITS + 1)
-        for first, second in combinations(range(segments), MAX_EDITS)
-        for shift in (range(-MAX_EDITS, MAX_EDITS + 1) if second > first + 1 else [0])
-        if abs(shift) + abs(shorter - shift) <= MAX_EDITS
-    ]
-
-
-def _signatures(texts: DataFrame, block: str, text: str, readings: Callable[[int], list[Reading]]) -> DataFrame:
+def _signatures(texts: DataFrame, block: str, text: str, readings: list[Reading]) -> DataFrame:
     """Each text once per reading, with a hash of what that reading keeps of it."""
-    crowded, usual = (
-        f"array({', '.join(f'struct{reading}' for reading in readings(segments))})"
-        for segments in (CROWDED_SEGMENTS, USUAL_SEGMENTS)
-    )
+    listed = ", ".join(f"struct{reading}" for reading in readings)
     bounds = {"head_end": "first", "middle": "first + 1", "middle_end": "second", "tail": "second + 1"}
     kept = (
         f"substring({text}, 1, head_end)",
@@ -74,9 +60,9 @@ def _signatures(texts: DataFrame, block: str, text: str, readings: Callable[[int
         f"substring({text}, 1 + tail + shorter)",
     )
     return (
-        texts.selectExpr("*", f"inline(if(crowded, {crowded}, {usual})) AS (segments, shorter, first, second, shift)")
+        texts.selectExpr("*", f"inline(array({listed})) AS (shorter, first, second, shift)")
         .selectExpr("*", f"length({text}) - shorter AS size")
         .where("size >= 0")
-        .selectExpr("*", *(f"int(size * ({segment}) DIV segments) AS {name}" for name, segment in bounds.items()))
+        .selectExpr("*", *(f"int(size * ({segment}) DIV {SEGMENTS}) AS {name}" for name, segment in bounds.items()))
         .selectExpr(block, text, f"xxhash64({block}, size, first, second, {', '.join(kept)}) AS signature")
     )

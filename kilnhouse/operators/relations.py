@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilnhouse.session import shuffle_partitions
+
+BLOCK_ROWS = 1000
 _KEY_HASH = "_key_hash"
 
 
@@ -37,7 +40,32 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     which silently turns the splitting off. Joining on the key's hash as well gives the table
     a shuffle of its own, and lets the sort compare numbers instead of long texts. Spark still
     broadcasts the table when it measures it as small.
+
+    Equal values of different types hash differently and would never meet, so such keys are refused.
     """
+    found, wanted = ([side.schema[name].dataType.simpleString() for name in key] for side in (rows, table))
+    if found != wanted:
+        raise TypeError(f"the key {list(key)} has the types {found} on one side and {wanted} on the other")
     key_hash = F.xxhash64(*key)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *key], how)
     return joined.drop(_KEY_HASH)
+
+
+def join_in_blocks(rows: DataFrame, partners: DataFrame, key: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join in which one key may be very frequent on both sides.
+
+    Adaptive execution splits a task by what it reads, not by the pairs it will make. So each key's
+    partners are dealt into blocks of about `block_rows`, and the rows are copied to every block.
+    """
+    sizes = partners.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).where("_blocks > 1")
+    blocks, place = F.coalesce("_blocks", F.lit(1)), [*key, "_block"]
+    copied, dealt = (
+        lookup(side, sizes, key, "left")
+        .select(*side.columns, block.alias("_block"))
+        .repartition(shuffle_partitions(rows.sparkSession), *place)
+        for side, block in (
+            (rows, F.explode(F.sequence(F.lit(0), blocks - 1))),
+            (partners, F.pmod(F.xxhash64(*partners.columns), blocks)),
+        )
+    )
+    return copied.join(dealt.hint("merge"), place).drop("_block")

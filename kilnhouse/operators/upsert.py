@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilnhouse import schemas
-from kilnhouse.entities import Entity
+from kilnhouse.entities import Entity, Fact
 from kilnhouse.functions.dates import wall_time
 from kilnhouse.operators.numbering import highest_id, with_new_ids
 from kilnhouse.operators.relations import lookup
@@ -82,21 +82,26 @@ def upsert(
     deleted. New ids lie above `last_id`, by default the highest in `stored`.
     """
     winners = winning_states(rows, entity, rules.strict)
-    incoming, current = F.col("incoming"), entity.state()
+    after = highest_id(stored, entity.id) if last_id is None else F.lit(last_id)
+    if isinstance(entity, Fact):
+        # The fact key is nearly unique, so one outer join serves and the stored rows are shuffled once.
+        paired = with_new_ids(stored.join(winners, list(entity.key), "full"), "new_id", [entity.id, *entity.key], after)
+    else:
+        # Any number of members may share a key or lack one, and Spark cannot split a hot key in an outer join.
+        unknown = with_new_ids(unknown_keys(winners, stored, entity), "new_id", entity.key, after)
+        paired = lookup(stored, winners, entity.key, "left").unionByName(unknown, allowMissingColumns=True)
+
+    incoming, current, is_new = F.col("incoming"), entity.state(), F.isnull(entity.id)
     matched, differs = incoming.isNotNull(), incoming != current
     conditions = {OnMatch.OVERWRITE: matched, OnMatch.IF_CHANGED: differs, OnMatch.IF_GREATER: incoming > current}
-    touched = conditions[rules.on_match]
+    touched = is_new | conditions[rules.on_match]
     new_values = {name: incoming[name] for name in entity.attributes} | {"load_dttm": wall_time(rules.run_time)}
-
-    existing = lookup(stored, winners, entity.key, "left").withColumns(
+    merged = paired.withColumns(
         {
+            entity.id: F.coalesce(entity.id, "new_id"),
             **{name: F.when(touched, new).otherwise(F.col(name)) for name, new in new_values.items()},
-            "previous": F.when(touched & differs, F.struct(*entity.attributes)),
-            "action": F.when(matched, UPDATED).otherwise(KEPT),
+            "previous": F.when(~is_new & touched & differs, F.struct(*entity.attributes)),
+            "action": F.when(is_new, INSERTED).when(touched, UPDATED).otherwise(KEPT),
         }
     )
-    after = highest_id(stored, entity.id) if last_id is None else F.lit(last_id)
-    inserted = with_new_ids(unknown_keys(winners, stored, entity), entity.id, entity.key, after).withColumns(
-        new_values | {"action": F.lit(INSERTED)}
-    )
-    return existing.unionByName(inserted, allowMissingColumns=True).select(*entity.schema.names, "action", "previous")
+    return merged.select(*entity.schema.names, "action", "previous")

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
-from kilnhouse.entities import CRAFTSMAN, CUSTOMER, ENTITIES, ORDER, PRODUCT, Entity
+from kilnhouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ENTITIES, ORDER, PRODUCT, Entity
 from kilnhouse.functions.dates import completion_days, month_start, period, wall_time
-from kilnhouse.operators.relations import lookup, named
+from kilnhouse.operators.relations import lookup, union_all
 from kilnhouse.plans.star import Star, load_time
+from kilnhouse.session import materialize
 
 
 def is_fresh(watermark: date, *entities: Entity) -> Column:
@@ -21,9 +22,42 @@ def is_fresh(watermark: date, *entities: Entity) -> Column:
     return F.greatest(F.lit(None), *map(load_time, entities)) > wall_time(watermark)
 
 
+def _written_after(watermark: date) -> Column:
+    return F.col("load_dttm") > wall_time(watermark)
+
+
+def fresh_members(star: Star, watermark: date) -> DataFrame:
+    """One row per fresh dimension row, with its id in its dimension's column."""
+    ids = (star[dimension].where(_written_after(watermark)).select(dimension.id) for dimension in DIMENSIONS)
+    return union_all(ids, allow_missing=True)
+
+
 def changed_orders(star: Star, watermark: date) -> DataFrame:
-    """The changed orders with all their dimension columns."""
-    return star.orders().where(is_fresh(watermark, *ENTITIES))
+    """The changed orders with all their dimension columns.
+
+    Every scan filters on its own `load_dttm`, and only the changed facts are joined to the star. The
+    fresh members' ids are written down first: a short list then shows its size, and Spark picks
+    their older facts without a shuffle. If no member is fresh, the older facts are not read at all.
+    """
+    fresh, members = _written_after(watermark), materialize(fresh_members(star, watermark))
+    facts = star.facts.where(fresh)
+    if not members.isEmpty():
+        older = star.facts.where(~fresh)
+        for name in members.columns:
+            older = older.join(members.selectExpr(name, f"true AS fresh_{name}").dropna(), name, "left")
+        of_fresh_member = F.coalesce(*(f"fresh_{name}" for name in members.columns))
+        facts = facts.unionByName(older.where(of_fresh_member).select(*facts.columns))
+    return star.with_facts(facts).orders()
+
+
+def delta_times(star: Star, watermark: date) -> DataFrame:
+    """Each changed order's customer and latest write times, in the form that `delta_size` and `date_to_log` sum up."""
+    return changed_orders(star, watermark).select(
+        "customer_id",
+        F.lit(1).alias("delta_orders"),
+        F.greatest(*map(load_time, DIMENSIONS)).alias("members_loaded"),
+        F.greatest(*map(load_time, ENTITIES)).alias("latest_load_dttm"),
+    )
 
 
 def order_details() -> list[Column | str]:
@@ -55,55 +89,42 @@ def order_delta(star: Star, mart_rows: DataFrame, watermark: date) -> DataFrame:
 
 
 def affected_customers(star: Star, watermark: date) -> DataFrame:
-    """One row per customer with a changed order: the causes, the size of the history and the latest write times.
+    """One row per customer with a changed order: the causes, and the size of the whole history.
 
     Orders are reduced per customer before the customer dimension is joined. A fresh customer
-    row makes all of the customer's orders count, so each figure is kept for both cases.
+    row makes all of the customer's orders count.
     """
-    others = (ORDER, CRAFTSMAN, PRODUCT)
-    changed = is_fresh(watermark, *others)
-    times = {
-        "members_loaded": F.greatest(load_time(CRAFTSMAN), load_time(PRODUCT)),
-        "latest_load_dttm": F.greatest(*map(load_time, others)),
-    }
     per_customer = (
         star.joined(CRAFTSMAN, PRODUCT)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("history_orders"),
             F.count_distinct(month_start()).alias("history_months"),
-            F.count_if(changed).alias("changed_orders"),
+            F.count_if(is_fresh(watermark, ORDER, CRAFTSMAN, PRODUCT)).alias("changed_orders"),
             F.count_if(is_fresh(watermark, ORDER)).alias("by_fact"),
             F.count_if(is_fresh(watermark, CRAFTSMAN)).alias("by_craftsman"),
             F.count_if(is_fresh(watermark, PRODUCT)).alias("by_product"),
-            *named({f"history_{name}": F.max(time) for name, time in times.items()}),
-            *named({f"changed_{name}": F.max(F.when(changed, time)) for name, time in times.items()}),
         )
     )
     moved = is_fresh(watermark, CUSTOMER)
-
-    def of_delta(figure: str) -> Column:
-        return F.when(moved, F.col(f"history_{figure}")).otherwise(F.col(f"changed_{figure}"))
-
     return (
         per_customer.join(star.joinable(CUSTOMER), "customer_id")
         .select(
             "customer_id",
-            of_delta("orders").alias("delta_orders"),
+            F.when(moved, F.col("history_orders")).otherwise(F.col("changed_orders")).alias("delta_orders"),
             "by_fact",
             "by_craftsman",
             "by_product",
             F.when(moved, F.col("history_orders")).otherwise(0).alias("by_customer"),
             "history_orders",
             "history_months",
-            *(F.greatest(of_delta(name), load_time(CUSTOMER)).alias(name) for name in times),
         )
         .where(F.col("delta_orders") > 0)
     )
 
 
 def delta_size() -> Column:
-    """Aggregate over `affected_customers`: the number of changed orders."""
+    """Aggregate: the number of changed orders."""
     return F.zeroifnull(F.sum("delta_orders"))
 
 

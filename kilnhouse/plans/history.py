@@ -17,7 +17,7 @@ class History:
         self.dimension = dimension
         self.table = Table(spark, f"{root}/{dimension.name}_history", history_schema(dimension))
 
-    def merge(self, incoming: DataFrame, stored: DataFrame, run_time: datetime) -> None:
-        """Add the versions that the incoming orders bring. The first merge starts from the `stored` dimension."""
+    def merge(self, incoming: DataFrame, stored: DataFrame | None, run_time: datetime) -> None:
+        """Add the versions that the incoming orders bring. Only the first merge needs the `stored` dimension."""
         versions = self.table.read() if self.table.exists() else first_versions(stored, self.dimension)
         self.table.write(add_versions(versions, winning_states(incoming, self.dimension), self.dimension, run_time))

@@ -4,21 +4,32 @@
 `<table>.parquet`. `output_dir` holds everything the jobs write and is where later runs carry on.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilnhouse.entities import CUSTOMER, ENTITIES
 from kilnhouse.operators.upsert import OnMatch
+from kilnhouse.plans.history import History
 from kilnhouse.plans.mart import Mart
-from kilnhouse.plans.warehouse import Warehouse
-from kilnhouse.sources.extracts import incoming_orders, read_extracts
+from kilnhouse.plans.summary import Increment
+from kilnhouse.plans.warehouse import Warehouse, run_id_of
+from kilnhouse.sources.extracts import SOURCES, Source, incoming_orders, read_extracts
 from kilnhouse.sources.json_lines import open_extracts
 from kilnhouse.sources.table import save
 
 
 def first_load(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Warehouse:
-    """Build a new warehouse from the source extracts alone."""
-    Warehouse(spark, output_dir).create()
+    """Build a new warehouse from the source extracts alone.
+
+    A warehouse that already holds rows is refused. If a first load stops halfway, `load_warehouse` finishes it.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    if not all(warehouse.tables[entity].read().isEmpty() for entity in ENTITIES):
+        raise FileExistsError(f"{output_dir} already holds a warehouse")
+    warehouse.create()
     return load_warehouse(spark, input_dir, output_dir, run_time)
 
 
@@ -29,10 +40,11 @@ def load_warehouse(
     run_time: datetime,
     on_match: OnMatch = OnMatch.OVERWRITE,
     strict: bool = False,
+    sources: Sequence[Source] = SOURCES,
 ) -> Warehouse:
     """Merge the source extracts into the warehouse."""
     warehouse = Warehouse(spark, output_dir, seed_dir=input_dir)
-    warehouse.load(incoming_orders(read_extracts(spark, input_dir)), run_time, on_match, strict)
+    warehouse.load(incoming_orders(read_extracts(spark, input_dir, sources)), run_time, on_match, strict)
     return warehouse
 
 
@@ -53,11 +65,9 @@ def build_report(spark: SparkSession, input_dir: str, output_dir: str, run_time:
     return mart
 
 
-def update_report(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Mart:
-    """Bring the customer report up to date from its watermark."""
-    mart = Mart(spark, output_dir)
-    mart.increment(Warehouse(spark, output_dir, seed_dir=input_dir).star(), run_time.date())
-    return mart
+def update_report(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Increment:
+    """Bring the customer report up to date from its watermark, and count what that did to mart and log."""
+    return Mart(spark, output_dir).increment(Warehouse(spark, output_dir, seed_dir=input_dir).star(), run_time.date())
 
 
 def backfill_report(spark: SparkSession, input_dir: str, output_dir: str, first_period: str, last_period: str) -> Mart:
@@ -80,8 +90,24 @@ def full_run(spark: SparkSession, input_dir: str, output_dir: str, run_time: dat
 
 
 def nightly_run(
-    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, on_match: OnMatch = OnMatch.OVERWRITE
-) -> Mart:
-    """Load the warehouse, then update the existing customer report."""
-    load_warehouse(spark, input_dir, output_dir, run_time, on_match)
-    return update_report(spark, input_dir, output_dir, run_time)
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_time: datetime,
+    on_match: OnMatch = OnMatch.OVERWRITE,
+    sources: Sequence[Source] = SOURCES,
+) -> Increment:
+    """Load the warehouse, update the existing customer report, and count what that did to every table."""
+    warehouse = load_warehouse(spark, input_dir, output_dir, run_time, on_match, sources=sources)
+    run = update_report(spark, input_dir, output_dir, run_time)
+    return replace(run, sinks=warehouse.last_load_counts(run_id_of(run_time)) + run.sinks)
+
+
+def extend_customer_history(
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, sources: Sequence[Source] = SOURCES
+) -> DataFrame:
+    """Add the extracts' new addresses and birthdays to the stored customer history, as dated versions."""
+    history = History(spark, output_dir, CUSTOMER)
+    stored = None if history.table.exists() else Warehouse(spark, output_dir, seed_dir=input_dir).read(CUSTOMER)
+    history.merge(incoming_orders(read_extracts(spark, input_dir, sources)), stored, run_time)
+    return history.table.read()

@@ -15,14 +15,12 @@ from kilnhouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT,
 from kilnhouse.operators.relations import union_all
 from kilnhouse.operators.upsert import MergeRules, OnMatch
 from kilnhouse.plans import jobs
-from kilnhouse.plans.history import History
 from kilnhouse.plans.keys import dense_ids
 from kilnhouse.plans.staging import stage_facts, stage_valid_orders
 from kilnhouse.plans.star import Star, load_time
 from kilnhouse.plans.warehouse import Warehouse, run_id_of
 from kilnhouse.session import run_together, session_folder
-from kilnhouse.sources.extracts import incoming_orders, read_extracts, staged_orders
-from kilnhouse.sources.parquet import read_table
+from kilnhouse.sources.extracts import SOURCES, incoming_orders, read_extracts, staged_orders
 
 # Named queries stamp a fixed time unless given one, so that their results can be repeated.
 RUN_TIME = datetime(2025, 1, 1, 3)
@@ -98,10 +96,15 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history_merge(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The customers' addresses and birthdays as dated versions after merging the sources."""
-    history = History(spark, session_folder(spark, "history"), CUSTOMER)
-    incoming = incoming_orders(read_extracts(spark, data_dir))
-    history.merge(incoming, read_table(spark, data_dir, CUSTOMER.table), run_time)
-    return history.table.read()
+    return jobs.extend_customer_history(spark, data_dir, session_folder(spark, "history"), run_time)
+
+
+def customer_history_upkeep(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The customer history after four nights, on each of which one source delivers."""
+    output_dir = session_folder(spark, "history")
+    for night, source in enumerate(SOURCES):
+        history = jobs.extend_customer_history(spark, data_dir, output_dir, run_time + timedelta(days=night), [source])
+    return history
 
 
 def _merge_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, run_time: datetime) -> DataFrame:

@@ -3,7 +3,13 @@
 The ids of new rows are the load's own choice. Here they are numbered consecutively, and are not compared.
 """
 
-from kilnhouse.sources.sql import STAGED_ORDERS
+from kilnhouse.sources.sql import (
+    EXTERNAL_SOURCE_ORDERS,
+    STAGED_ORDERS,
+    THREE_TABLE_SOURCE_ORDERS,
+    TWO_TABLE_SOURCE_ORDERS,
+    WIDE_SOURCE_ORDERS,
+)
 
 RUN_TIME = "TIMESTAMP '2025-01-01 03:00:00'"
 CRAFTSMAN_KEY = "craftsman_name, craftsman_email"
@@ -195,3 +201,32 @@ UNION ALL
 SELECT NULL, customer_name, customer_address, customer_birthday, customer_email, 1, {RUN_TIME}, NULL
 FROM merged WHERE action = 'inserted'
 """
+
+_ONE_SOURCE_A_NIGHT = " UNION ALL ".join(
+    f"SELECT {CUSTOMER_KEY}, customer_address, customer_birthday, {night} AS night FROM ({orders})"
+    for night, orders in enumerate(
+        [WIDE_SOURCE_ORDERS, TWO_TABLE_SOURCE_ORDERS, THREE_TABLE_SOURCE_ORDERS, EXTERNAL_SOURCE_ORDERS]
+    )
+)
+CUSTOMER_VERSIONS_BY_NIGHT = f"""
+WITH sent AS (
+    SELECT *, {RUN_TIME} + to_days(night) AS valid_from FROM ({_ONE_SOURCE_A_NIGHT}) WHERE {complete(CUSTOMER_KEY)}
+    QUALIFY row_number() OVER (
+        PARTITION BY night, {CUSTOMER_KEY} ORDER BY customer_address DESC NULLS LAST, customer_birthday DESC NULLS LAST
+    ) = 1
+), states AS (
+    SELECT customer_id AS prior_id, sent.* FROM sent LEFT JOIN d_customer USING ({CUSTOMER_KEY})
+    UNION ALL
+    SELECT customer_id, {CUSTOMER_KEY}, customer_address, customer_birthday, -1, load_dttm FROM d_customer
+), changes AS (
+    FROM states
+    WINDOW member AS (PARTITION BY prior_id, {CUSTOMER_KEY} ORDER BY night)
+    QUALIFY row_number() OVER member = 1
+         OR customer_address IS DISTINCT FROM lag(customer_address) OVER member
+         OR customer_birthday IS DISTINCT FROM lag(customer_birthday) OVER member
+)
+SELECT prior_id, customer_name, customer_address, customer_birthday, customer_email,
+       (row_number() OVER member)::INTEGER AS version, valid_from, lead(valid_from) OVER member AS valid_to
+FROM changes
+WINDOW member AS (PARTITION BY prior_id, {CUSTOMER_KEY} ORDER BY night)
+"""

@@ -1,8 +1,7 @@
 """The stored customer report: full build, increment and backfill."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -18,10 +17,11 @@ from kilnhouse.operators.constraints import conforming_rows, violations
 from kilnhouse.operators.numbering import highest_id, with_new_ids
 from kilnhouse.operators.relations import union_all
 from kilnhouse.operators.upsert import INSERTED, KEPT, UPDATED, last_action
-from kilnhouse.plans.changes import affected_customers, date_to_log, delta_size
+from kilnhouse.plans.changes import date_to_log, delta_size, delta_times
 from kilnhouse.plans.load_log import LoadLog
 from kilnhouse.plans.report import UNCHECKED_REPORT, order_lines, report_rows
 from kilnhouse.plans.star import Star
+from kilnhouse.plans.summary import Increment, SinkCounts
 from kilnhouse.session import run_together, written
 from kilnhouse.sources.table import Table
 
@@ -30,17 +30,8 @@ logger = logging.getLogger(__name__)
 MART_KEY = ["customer_id", "report_period"]
 REJECTED_ROWS = schemas.declare(UNCHECKED_REPORT, column_name=schemas.TEXT, problem=schemas.TEXT)
 
-
-@dataclass(frozen=True)
-class Increment:
-    """What one increment found and logged."""
-
-    run_date: date
-    watermark: date
-    delta_orders: int
-    known_customers: int
-    new_customers: int
-    logged_date: date
+# Picks the stored rows that a new report covers (True) or those that it does not (False).
+Scope = Callable[[DataFrame, bool], DataFrame]
 
 
 class Mart:
@@ -48,7 +39,7 @@ class Mart:
 
     Every customer and month with orders is either in `rows` or in `rejected`. The log is
     written last, so it never claims more than the mart holds, and a run that stopped anywhere
-    is finished by running it again.
+    is finished by running it again. `restated` lists the customers that the newest run recomputed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -56,19 +47,23 @@ class Mart:
         audit = schemas.declare(action=schemas.TEXT)
         self.rows = Table(spark, f"{root}/customer_report", schemas.MART, "report_period", audit=audit)
         self.rejected = Table(spark, f"{root}/customer_report_rejected", REJECTED_ROWS)
+        self.restated = Table(spark, f"{root}/customer_report_restated", schemas.declare(customer_id=schemas.BIGINT))
         self.log = LoadLog(spark, root)
 
     def reset(self) -> None:
         """Recreate the log and the mart empty."""
-        for table in (self.log.table, self.rows, self.rejected):
+        for table in (self.log.table, self.rows, self.rejected, self.restated):
             table.create()
 
     def read(self) -> DataFrame:
         return self.rows.read()
 
     def last_refresh(self) -> DataFrame:
-        """The mart with each row's `action` in the newest write: kept, updated or inserted."""
-        return self.rows.read_audited().withColumn("action", last_action())
+        """The mart with each row's `action` in the newest run: kept, inserted, or updated, changed or not."""
+        restated = self.restated.read().withColumn("restated", F.lit(True))
+        action = F.when(F.col("restated") & (last_action() == KEPT), UPDATED).otherwise(last_action())
+        rows = self.rows.read_audited().join(restated, "customer_id", "left")
+        return rows.select(*schemas.MART.names, action.alias("action"))
 
     def with_log_state(self) -> DataFrame:
         """The mart with the number of logged runs and the newest entry's date, which say how fresh it is."""
@@ -78,46 +73,53 @@ class Mart:
 
     def build(self, star: Star, run_date: date) -> None:
         """Recreate mart and log, report on every order and log the run."""
-        self.reset()
         self.log.append(self.fill(star, run_date))
 
     def fill(self, star: Star, run_date: date) -> date:
-        """Replace all rows by a report on every order, and return the date to log for it."""
+        """Replace all rows by a report on every order, empty the log, and return the date to log for it.
+
+        Nothing is touched until the report is computed, and the old rows stay until the new ones are written.
+        """
         with written(report_rows(order_lines(star), star[CUSTOMER]), "report") as report:
-            logged_date = report.select(date_to_log(run_date)).first()[0]
-            self._replace(report, None, lambda stored: stored.limit(0))
+            for table in (self.log.table, self.restated, *(() if self.rows.exists() else (self.rows,))):
+                table.create()
+            rows = with_new_ids(conforming_rows(report, schemas.CUSTOMER_REPORT), "id", MART_KEY, F.lit(0))
+            (logged_date,), *_ = run_together(
+                self.spark,
+                report.select(date_to_log(run_date)).first,
+                partial(self.rows.write, rows.withColumn("action", F.lit(INSERTED))),
+                partial(self.rejected.write, rejected_rows(report).hint("rebalance")),
+            )
         return logged_date
 
     def increment(self, star: Star, run_date: date) -> Increment:
         """Recompute, from all their orders, the customers with an order that changed since the watermark."""
-        watermark = self.log.watermark()
+        watermark, logged_runs = run_together(self.spark, self.log.watermark, self.log.table.read().count)
         known = self.read().select("customer_id").distinct().withColumn("known", F.lit(True))
-        changes = affected_customers(star, watermark).select("customer_id", "delta_orders", "members_loaded")
+        changes = delta_times(star, watermark).groupBy("customer_id")
+        changes = changes.agg(delta_size().alias("delta_orders"), F.max("members_loaded").alias("members_loaded"))
         # Written down, a short list shows its size, and Spark can pick those customers' facts without a shuffle.
         with written(changes, "changes") as affected:
             summary = affected.join(known, "customer_id", "left").select(
                 delta_size(), F.count("known"), F.count_if(F.isnull("known")), date_to_log(run_date)
             )
-            run = Increment(run_date, watermark, *summary.first())
-            if run.delta_orders:
-                self.restate_customers(affected, order_lines(star.of_customers(affected)), star[CUSTOMER])
-            else:
-                self.rows.confirm()
+            lines = order_lines(star.of_customers(affected))
+            found, counts = run_together(
+                self.spark, summary.first, partial(self.restate_customers, affected, lines, star[CUSTOMER])
+            )
+        run = Increment(run_date, watermark, *found, (counts, SinkCounts("log", logged_runs, inserted=1)))
         self.log.append(run.logged_date)
         logger.info("finished %s", run)
         return run
 
-    def restate_customers(self, affected: DataFrame, lines: DataFrame, customers: DataFrame) -> None:
-        """Replace the rows of the `affected` customer ids by a report on `lines`, their whole history.
-
-        Only the periods in which those customers had or now have a row are rewritten.
-        """
+    def restate_customers(self, affected: DataFrame, lines: DataFrame, customers: DataFrame) -> SinkCounts:
+        """Replace the rows of the distinct `affected` customer ids by a report on `lines`, their whole history."""
         ids = affected.select("customer_id")
-        with written(report_rows(lines, customers), "report") as report:
-            former = self.read().join(ids, "customer_id", "left_semi")
-            touched = report.select("report_period").union(former.select("report_period")).distinct()
-            periods = [name for (name,) in touched.collect()]
-            self._replace(report, periods, lambda stored: stored.join(ids, "customer_id", "left_anti"))
+
+        def of_affected(stored: DataFrame, inside: bool) -> DataFrame:
+            return stored.join(ids, "customer_id", "left_semi" if inside else "left_anti")
+
+        return self._replace(report_rows(lines, customers), of_affected, partial(self.restated.write, ids))
 
     def drop_unknown_customers(self, star: Star) -> None:
         """Remove the rows of customer ids that have left the dimension, which no increment would notice."""
@@ -129,8 +131,11 @@ class Mart:
         """Rebuild a range of periods, both ends included. Other periods and the log stay as they are."""
         periods = periods_between(first_period, last_period)
         months = F.col("month").between(F.to_date(F.lit(first_period)), F.to_date(F.lit(last_period)))
-        with written(report_rows(order_lines(star), star[CUSTOMER], months), "report") as report:
-            self._replace(report, periods, lambda stored: stored.where(~F.col("report_period").isin(periods)))
+
+        def of_periods(stored: DataFrame, inside: bool) -> DataFrame:
+            return stored.where(F.col("report_period").isin(periods) == inside)
+
+        self._replace(report_rows(order_lines(star), star[CUSTOMER], months), of_periods, self.restated.create)
 
     def catch_up(self, star: Star, run_dates: Iterable[date]) -> DataFrame:
         """Run the increments of missed dates in turn, each on the rows written by its midnight; one row per run."""
@@ -151,23 +156,49 @@ class Mart:
             )
         return union_all(runs)
 
-    def _replace(
-        self, report: DataFrame, periods: Collection[str] | None, untouched: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert `report` into some periods. `untouched` picks the stored rows that the report does not cover."""
+    def _replace(self, report: DataFrame, scope: Scope, record_customers: Callable[[], None]) -> SinkCounts:
+        """Put `report` in place of the stored rows inside `scope`. Only periods that change are written."""
+        with written(report, "report") as report:
+            accepted = conforming_rows(report, schemas.CUSTOMER_REPORT)
+            rejected = scope(self.rejected.read(), False).unionByName(rejected_rows(report))
+            by_period, rows_before, reported, *_ = run_together(
+                self.spark,
+                _differences(scope(self.read(), True), accepted).collect,
+                self.read().count,
+                report.count,
+                partial(self.rejected.write, rejected.hint("rebalance")),
+                record_customers,
+            )
+            self._write_periods(accepted, scope, [row.report_period for row in by_period if row.changed])
+        inserted, updated, removed = (sum(row[name] for row in by_period) for name in (INSERTED, UPDATED, "removed"))
+        return SinkCounts("mart", rows_before, inserted, updated, removed, reported - inserted - updated)
+
+    def _write_periods(self, accepted: DataFrame, scope: Scope, periods: list[str]) -> None:
+        if not periods:
+            self.rows.confirm()
+            return
         stored = self.rows.read(periods)
-        accepted = conforming_rows(report, schemas.CUSTOMER_REPORT)
+        accepted = accepted.where(F.col("report_period").isin(periods))
         matched = accepted.join(stored.select("id", *MART_KEY), MART_KEY, "left")
-        restated = with_new_ids(matched, "new_id", MART_KEY, highest_id(self.read(), "id")).withColumns(
+        restated = with_new_ids(matched, "new_id", ["id", *MART_KEY], highest_id(self.read(), "id")).withColumns(
             {"id": F.coalesce("id", "new_id"), "action": F.nvl2("id", F.lit(UPDATED), F.lit(INSERTED))}
         )
-        rows = restated.drop("new_id").unionByName(untouched(stored).withColumn("action", F.lit(KEPT)))
-        rejected = untouched(self.rejected.read()).unionByName(rejected_rows(report))
-        run_together(
-            self.spark,
-            partial(self.rows.write, rows, periods),
-            partial(self.rejected.write, rejected.hint("rebalance")),
-        )
+        kept = scope(stored, False).withColumn("action", F.lit(KEPT))
+        self.rows.write(restated.drop("new_id").unionByName(kept), periods)
+
+
+def _differences(former: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Per period, how many rows are inserted, updated and removed, and how many of them `changed` in any way."""
+    values = F.xxhash64(*schemas.CUSTOMER_REPORT.names)
+    pairs = former.select(*MART_KEY, values.alias("old")).join(
+        recomputed.select(*MART_KEY, values.alias("new")), MART_KEY, "full"
+    )
+    return pairs.groupBy("report_period").agg(
+        F.expr("count_if(old IS NULL)").alias(INSERTED),
+        F.expr("count(old, new)").alias(UPDATED),
+        F.expr("count_if(new IS NULL) AS removed"),
+        F.expr("count_if(old IS DISTINCT FROM new) AS changed"),
+    )
 
 
 def accepted_report(star: Star) -> DataFrame:

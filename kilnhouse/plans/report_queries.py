@@ -1,18 +1,21 @@
 """Named queries over the customer report and its steps. They write only to scratch space."""
 
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilnhouse.entities import CUSTOMER
+from kilnhouse.operators.relations import union_all
 from kilnhouse.plans import jobs
-from kilnhouse.plans.changes import affected_customers, order_details
+from kilnhouse.plans.changes import affected_customers, changed_orders, order_details
 from kilnhouse.plans.load_queries import RUN_TIME
 from kilnhouse.plans.mart import MART_KEY, Mart, rejected_rows
 from kilnhouse.plans.report import UNCHECKED_REPORT, monthly_figures, order_counts, order_lines, report_rows
 from kilnhouse.plans.star import Star
 from kilnhouse.session import session_folder
+from kilnhouse.sources.extracts import EXTERNAL, THREE_TABLE, TWO_TABLE, WIDE
 
 WATERMARK = date(2024, 12, 1)
 CATCH_UP_DATES = (date(2023, 1, 1), date(2024, 1, 1), date(2024, 12, 1), date(2025, 1, 1))
@@ -27,7 +30,19 @@ def nightly_load_and_increment(spark: SparkSession, data_dir: str, run_time: dat
     """Report on the stored warehouse, run one nightly cycle, and show what it did to each report row."""
     output_dir = session_folder(spark, "report")
     jobs.build_report(spark, data_dir, output_dir, run_time)
-    return jobs.nightly_run(spark, data_dir, output_dir, run_time).last_refresh()
+    jobs.nightly_run(spark, data_dir, output_dir, run_time)
+    return Mart(spark, output_dir).last_refresh()
+
+
+def nightly_run_summary(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """What two nights do to every table: the first brings the three own sources, the second the external one."""
+    output_dir = session_folder(spark, "report")
+    jobs.build_report(spark, data_dir, output_dir, run_time)
+    nights = []
+    for night, sources in enumerate([(WIDE, TWO_TABLE, THREE_TABLE), (EXTERNAL,)]):
+        run = jobs.nightly_run(spark, data_dir, output_dir, run_time + timedelta(days=night), sources=sources)
+        nights.append(run.by_sink(spark).select(F.lit(night + 1).alias("night_no"), "*"))
+    return union_all(nights)
 
 
 def report_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -68,13 +83,14 @@ def craftsman_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_customers(spark: SparkSession, data_dir: str, watermark: date = WATERMARK) -> DataFrame:
     """The customers an increment would recompute, why, and how much history it would read."""
-    return affected_customers(Star.read(spark, data_dir), watermark).drop("members_loaded", "latest_load_dttm")
+    return affected_customers(Star.read(spark, data_dir), watermark)
 
 
 def update_history(spark: SparkSession, data_dir: str, watermark: date = WATERMARK) -> DataFrame:
     """All orders that an increment would read again: the whole history of the changed customers."""
     star = Star.read(spark, data_dir)
-    return star.of_customers(affected_customers(star, watermark)).orders().select(*order_details())
+    changed = changed_orders(star, watermark).select("customer_id").distinct()
+    return star.of_customers(changed).orders().select(*order_details())
 
 
 def order_star_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,13 +76,13 @@ ORDERS_PER_CRAFTSMAN = f"SELECT customer_id, craftsman_id, count(*) AS count_ord
 _LOADED_ORDERS = orders_of("facts", "craftsmen", "products", "customers")
 
 REPORT_AFTER_LOAD = f"""
-WITH {LOADED_TABLES} SELECT * EXCLUDE (customer_id, top_craftsman_id) FROM ({mart_of(_LOADED_ORDERS)})
+WITH {LOADED_TABLES} SELECT * FROM ({mart_of(_LOADED_ORDERS)})
 """
 
 REPORT_AFTER_NIGHTLY_RUN = f"""
 WITH {LOADED_TABLES}, loaded AS ({_LOADED_ORDERS}),
 affected AS (SELECT customer_id FROM loaded WHERE last_load_dttm > (SELECT max(member_time)::DATE FROM ({ORDERS})))
-SELECT now.* EXCLUDE (customer_id, top_craftsman_id),
+SELECT now.*,
        CASE WHEN now.customer_id NOT IN (FROM affected) THEN 'kept'
             WHEN was.count_order IS NULL THEN 'inserted' ELSE 'updated' END AS action
 FROM ({mart_of("FROM loaded")}) now LEFT JOIN ({CUSTOMER_REPORT}) was USING (customer_id, report_period)

@@ -12,12 +12,13 @@ from kilnhouse.entities import DIMENSIONS, ENTITIES, ORDER, Dimension, Entity
 from kilnhouse.functions.dates import period, periods_in
 from kilnhouse.operators.numbering import highest_id
 from kilnhouse.operators.relations import union_all
-from kilnhouse.operators.upsert import INSERTED, UPDATED, MergeRules, OnMatch, audit_schema, last_action, upsert
+from kilnhouse.operators.upsert import INSERTED, KEPT, UPDATED, MergeRules, OnMatch, audit_schema, last_action, upsert
 from kilnhouse.plans.keys import staged_facts
 from kilnhouse.plans.star import Star
+from kilnhouse.plans.summary import SinkCounts
 from kilnhouse.plans.validation import incomplete_orders
-from kilnhouse.session import materialize, run_together, scratch_folder
-from kilnhouse.sources.parquet import read_table
+from kilnhouse.session import cached, materialize, run_together, scratch_folder
+from kilnhouse.sources.parquet import Overlay, read_table
 from kilnhouse.sources.table import Table
 
 QUARANTINED_ORDERS = schemas.declare(schemas.STAGED, reasons=schemas.TEXT, run_id=schemas.TEXT)
@@ -62,6 +63,10 @@ class Warehouse:
         tables = run_together(self.spark, *(partial(self.read, entity) for entity in entities))
         return Star({entity.table: rows for entity, rows in zip(entities, tables, strict=True)})
 
+    def as_input(self) -> str:
+        """The seed folder with these tables in place of its own, for named queries to run on."""
+        return Overlay(self.seed_dir, self.star().tables)
+
     def load(
         self,
         incoming: DataFrame,
@@ -95,19 +100,35 @@ class Warehouse:
         self, dimension: Dimension, staged: DataFrame, rules: MergeRules, last_id: int | None = None
     ) -> None:
         """Upsert the members that the staged rows name. A row counts here even if another of its keys is incomplete."""
-        self.tables[dimension].write(upsert(self.read(dimension), staged, dimension, rules, last_id))
+        self._store(dimension, upsert(self.read(dimension), staged, dimension, rules, last_id), rules)
 
     def merge_facts(self, staged: DataFrame, rules: MergeRules, last_id: int | None = None) -> None:
         """Upsert the staged orders whose members the stored dimensions hold.
 
-        The creation date is part of the key, so only the months that the staged rows fall in
-        are joined and rewritten.
+        The creation date is part of the key, so only the months that the staged rows fall in are joined.
         """
         table, all_facts = self.tables[ORDER], self.read(ORDER)
         months = periods_in(staged) if table.partitions() else None
         stored = all_facts if months is None else table.read(months)
         after = highest_id(all_facts, ORDER.id) if last_id is None else last_id
-        table.write(upsert(stored, staged_facts(staged, self.star(DIMENSIONS)), ORDER, rules, after), months)
+        merged = upsert(stored, staged_facts(staged, self.star(DIMENSIONS)), ORDER, rules, after)
+        self._store(ORDER, merged, rules, months)
+
+    def _store(self, entity: Entity, merged: DataFrame, rules: MergeRules, months: list[str] | None = None) -> None:
+        """Write what a merge changed. If only real changes are stamped, unchanged tables and months are skipped."""
+        table = self.tables[entity]
+        if rules.on_match is OnMatch.OVERWRITE or not table.partitions():
+            table.write(merged, months)
+            return
+        with cached(merged):
+            changed = merged.where(F.col("action") != KEPT)
+            if changed.isEmpty():
+                table.confirm()
+            elif table.partition_by:
+                months = periods_in(changed)
+                table.write(merged.where(period().isin(months)), months)
+            else:
+                table.write(merged)
 
     def last_merge(self, entity: Entity) -> DataFrame:
         """A table as stored, with each row's `action` in the newest merge and its `prior_id`, null if inserted."""
@@ -130,6 +151,16 @@ class Warehouse:
             for entity, table in self.tables.items()
         )
 
+    def last_load_counts(self, run_id: str) -> tuple[SinkCounts, ...]:
+        """The newest load's counts per table, with the staged rows that it quarantined for that table's sake."""
+        faults = [*(F.count_if(~dimension.has_key()) for dimension in DIMENSIONS), F.count("*")]
+        rejected = self.quarantine.read([run_id]).select(*faults).toDF(*(entity.table for entity in ENTITIES)).first()
+        loaded = {row.table_name: row for row in self.last_load_summary().collect()}
+        return tuple(
+            SinkCounts(name, loaded[name].rows_before, loaded[name].inserted, loaded[name].matched, rejected=count)
+            for name, count in rejected.asDict().items()
+        )
+
     def last_load_changes(self) -> DataFrame:
         """Every stored value that the newest load overwrote, old and new as text."""
         return union_all(_overwritten_values(table.read_audited(), entity) for entity, table in self.tables.items())

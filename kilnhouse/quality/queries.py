@@ -1,13 +1,18 @@
 """Named audits over a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilnhouse.entities import DIMENSIONS
+from kilnhouse.operators.relations import union_all
 from kilnhouse.plans import jobs
 from kilnhouse.plans.load_queries import RUN_TIME
 from kilnhouse.plans.star import Star
 from kilnhouse.quality import drift, extracts, integrity, merges, migration, reconciliation, recovery
-from kilnhouse.session import session_folder
+from kilnhouse.quality.stored import StoredAudits
+from kilnhouse.session import materialize, session_folder
 from kilnhouse.sources.extracts import SOURCES, incoming_orders, read_extracts, staged_orders
 
 
@@ -77,3 +82,15 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with an incomplete key that their own source can complete beyond doubt."""
     return recovery.recoverable_orders(read_extracts(spark, data_dir))
+
+
+def nightly_cycle_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The audits' findings on the stored tables before a night's load, after it, and after the report's increment."""
+    output_dir = session_folder(spark, "report")
+    steps = {"count_before": jobs.build_report, "count_loaded": jobs.load_warehouse, "count_after": jobs.update_report}
+    moments = []
+    for moment, step in steps.items():
+        step(spark, data_dir, output_dir, run_time)
+        summary = materialize(StoredAudits(spark, data_dir, output_dir).summary())
+        moments.append(summary.withColumn("moment", F.lit(moment)))
+    return union_all(moments).groupBy("audit", "finding").pivot("moment", list(steps)).sum("count").fillna(0)

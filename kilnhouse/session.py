@@ -41,6 +41,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """For steps whose work is far larger than their input, which adaptive execution would give too few tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder all executors share. Only a single-machine session may do without naming one."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

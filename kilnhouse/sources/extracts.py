@@ -76,12 +76,12 @@ def orders_by_source(extracts: Extracts) -> DataFrame:
 
 
 def incoming_orders(extracts: Extracts) -> DataFrame:
-    """All sources' orders in the staging columns, repeats included.
+    """The orders of all sources that the extracts hold, in the staging columns, repeats included.
 
     The merges reduce their input to one row per key anyway, so they take these rows and save
     the widest shuffle of the job.
     """
-    return union_all(source.join(extracts) for source in SOURCES)
+    return union_all(source.join(extracts) for source in SOURCES if source.orders in extracts)
 
 
 def staged_orders(extracts: Extracts) -> DataFrame:

@@ -1,15 +1,34 @@
 """Parquet inputs, read under their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from kilnhouse import schemas
 from kilnhouse.session import run_together
 
+# Values that no real row has. Spark's reader fills a column that a file lacks with them instead of with nulls.
+GAP_MARKS = {
+    schemas.BIGINT: "-9123456789012345678L",
+    schemas.TEXT: "'\U0010ffff no such column'",
+    schemas.MONEY: "-9876543210987.65BD",
+    schemas.DATE: "DATE '9876-05-04'",
+    schemas.TIME: "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+}
+
+
+class Overlay(str):
+    """The path of an input folder, with `tables` that readers get in place of those in the folder."""
+
+    def __new__(cls, data_dir: str, tables: Mapping[str, DataFrame]):
+        overlay = super().__new__(cls, data_dir)
+        overlay.tables = tables
+        return overlay
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it under another type."""
@@ -27,14 +46,45 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
         raise SchemaMismatch(f"{where}: {'; '.join(problems)}")
 
 
+def marking_gaps(declared: StructType) -> StructType:
+    """The schema under which a reader puts `GAP_MARKS` into the columns that a file lacks."""
+    return StructType(
+        [StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": GAP_MARKS[each.dataType]}) for each in declared]
+    )
+
+
+def has_gap(declared: StructType) -> Column:
+    """True for rows read under `marking_gaps` from an incomplete file. Statistics let Spark skip all other files."""
+    return F.expr(" OR ".join(f"{field.name} = {GAP_MARKS[field.dataType]}" for field in declared))
+
+
+def gap_message(declared: StructType) -> Column:
+    """For a row that `has_gap`, which columns are missing."""
+    names = (F.expr(f"if({field.name} = {GAP_MARKS[field.dataType]}, '{field.name}', NULL)") for field in declared)
+    return F.concat(F.lit("a file is missing "), F.concat_ws(", ", *names))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` under its declared schema.
 
-    Spark fills a column that the files lack with nulls, and a merge would then overwrite good
-    values with them. So the declaration is first checked against a file footer.
+    Spark fills a column that a file lacks with nulls, and a merge would then overwrite good
+    values with them. So the executors first check the footer of every file: the union of their
+    schemas shows wrong types, and a search for gaps shows what that union hides.
     """
+    if isinstance(data_dir, Overlay) and name in data_dir.tables:
+        return data_dir.tables[name]
     path, declared = f"{data_dir}/{name}.parquet", schemas.INPUT_TABLES[name]
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    try:
+        united = spark.read.parquet(path, mergeSchema=True)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{path}: its files hold a column under different types") from error
+        raise
+    check_schema(united.schema, declared, path)
+    if len(united._jdf.inputFiles()) > 1:
+        gaps = spark.read.schema(marking_gaps(declared)).parquet(path).where(has_gap(declared))
+        if message := gaps.select(F.max(gap_message(declared))).first()[0]:
+            raise SchemaMismatch(f"{path}: {message}")
     return spark.read.schema(declared).parquet(path)
 
 

@@ -15,7 +15,7 @@ Spark recomputes it after losing an executor. A table has one writer at a time.
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,12 +134,17 @@ class Table:
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
         self.publish(base.followed_by(token, written, partitions))
 
-    def write_partition(self, rows: DataFrame, partition: str, absorbing: Collection[str] = ()) -> None:
-        """Make `rows` the content of one partition, without a shuffle. The partitions it is `absorbing` go."""
+    def write_partition(
+        self, rows: DataFrame, partition: str, absorbing: Collection[str] = (), split_by: Sequence[str] = ()
+    ) -> None:
+        """Make `rows` the content of one partition, without a shuffle. The partitions it is `absorbing` go.
+
+        The values of the columns `split_by` get folders of their own within it, which a filter on them skips.
+        """
         base, token = self.version(), uuid.uuid4().hex
         folder = f"write={token}/{self.partition_by}={partition}"
         rows = self._stored_columns(rows.withColumn(self.partition_by, F.lit(partition)))
-        rows.drop(self.partition_by).write.parquet(f"{self.path}/{folder}")
+        rows.drop(self.partition_by).write.partitionBy(*split_by).parquet(f"{self.path}/{folder}")
         self.publish(base.followed_by(token, [folder], [partition, *absorbing]))
 
     def publish(self, version: Version) -> None:

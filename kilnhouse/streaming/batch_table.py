@@ -1,14 +1,24 @@
 """Tables that grow batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from kilnhouse import schemas
+from kilnhouse.session import cached
 from kilnhouse.sources.table import Table
 
 # This many folders of one size are merged into one, so a long-running stream keeps few folders.
 FOLDERS_PER_MERGE = 32
+# Part of the stored layout: tables written with one number cannot be continued with another.
+CUSTOMER_PARTS = 32
+
+
+def customer_part() -> Column:
+    """The part of a table that holds all rows of a customer."""
+    return F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_PARTS)).cast("string")
 
 
 def check_sequence(batch_id: int, last_stored: int) -> None:
@@ -18,21 +28,32 @@ def check_sequence(batch_id: int, last_stored: int) -> None:
 
 
 class BatchTable:
-    """An append-only table with a folder per batch, so a repeated batch replaces its own rows."""
+    """An append-only table with a folder per batch, so a repeated batch replaces its own rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.table = Table(spark, path, schema, "batch_id")
+    `part` is a text with few values, such as a month. It splits each batch's folder, so that a
+    later batch opens only the parts that its own rows fall in.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None):
+        self.table = Table(spark, path, schemas.declare(schema, part=schemas.TEXT), "batch_id")
+        self.part = F.lit("all") if part is None else part
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         check_sequence(batch_id, max(map(int, self.table.partitions()), default=-1))
         self._merge_earlier(batch_id)
-        self.table.write_partition(rows, str(batch_id))
-        return self.table.read([str(batch_id)])
+        self._write(rows.withColumn("part", self.part), batch_id)
+        return self.table.read([str(batch_id)]).drop("part")
+
+    def read(self, before: int | None = None, parts_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of the batches `before` one, or of the parts that some other rows fall in."""
+        rows = self.table.read([name for name in self.table.partitions() if before is None or int(name) < before])
+        if parts_of is not None:
+            rows = rows.where(F.col("part").isin([part for (part,) in parts_of.select(self.part).distinct().collect()]))
+        return rows.drop("part")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before one."""
-        return self.table.read([name for name in self.table.partitions() if before is None or int(name) < before])
+    def _write(self, rows: DataFrame, batch_id: int, absorbing: Collection[str] = ()) -> None:
+        self.table.write_partition(rows.hint("rebalance", "part"), str(batch_id), absorbing, split_by=["part"])
 
     def _merge_earlier(self, batch_id: int) -> None:
         """Batches before the current one are never repeated, so they can share the folder of the last of them."""
@@ -41,26 +62,26 @@ class BatchTable:
             span *= FOLDERS_PER_MERGE
         if span > 1:
             names = {name for name in self.table.partitions() if batch_id - span <= int(name) < batch_id}
-            self.table.write_partition(self.table.read(names).hint("rebalance"), str(batch_id - 1), absorbing=names)
+            self._write(self.table.read(names), batch_id - 1, absorbing=names)
 
 
 class DistinctTable:
     """A batch table that takes each distinct row once, however far apart its repeats arrive.
 
     Without a watermark a state store would have to hold every row for ever. Here the table is
-    its own state: each row carries a SHA-256 digest, and a batch reads only that column.
+    its own state: each row carries a SHA-256 digest, and a batch reads only that column of its own parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column):
         self.columns = schema.names
-        self.batches = BatchTable(spark, path, schemas.declare(schema, digest=BinaryType()))
+        self.batches = BatchTable(spark, path, schemas.declare(schema, digest=BinaryType()), part)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the rows that no earlier batch brought."""
         digest = F.unhex(F.sha2(F.to_json(F.struct(*self.columns)), 256))
-        seen = self.batches.read(before=batch_id).select("digest")
-        distinct = rows.groupBy(*self.columns).agg(digest.alias("digest"))
-        return self.batches.append(distinct.join(seen, "digest", "left_anti"), batch_id).drop("digest")
+        with cached(rows.groupBy(*self.columns).agg(digest.alias("digest"))) as distinct:
+            seen = self.batches.read(before=batch_id, parts_of=distinct).select("digest")
+            return self.batches.append(distinct.join(seen, "digest", "left_anti"), batch_id).drop("digest")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.batches.read(before).drop("digest")
+    def read(self, before: int | None = None, parts_of: DataFrame | None = None) -> DataFrame:
+        return self.batches.read(before, parts_of).drop("digest")

@@ -1,5 +1,6 @@
 """Reading feeds and running a job over them batch by batch."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -9,14 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kilnhouse import schemas
 from kilnhouse.operators.relations import union_all
+from kilnhouse.sources.folder import Folder
+from kilnhouse.sources.parquet import gap_message, has_gap, marking_gaps
 
 BATCH_BYTES = 64 << 30
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere under `<feed_dir>/<table>`, with the table's declared schema."""
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{feed_dir}/{table}", recursiveFileLookup=True)
+    """Stream the Parquet files that arrive anywhere under `<feed_dir>/<table>`, with the table's declared schema.
+
+    A file that lacks a declared column, or holds it under a type that cannot be read as declared, fails its batch.
+    """
+    declared = schemas.INPUT_TABLES[table]
+    reader = spark.readStream.schema(marking_gaps(declared)).option("maxBytesPerTrigger", batch_bytes)
+    rows = reader.parquet(f"{feed_dir}/{table}", recursiveFileLookup=True)
+    failure = F.raise_error(F.concat(F.lit(f"{table}: "), gap_message(declared)))
+    checked = rows.where(F.when(has_gap(declared), failure).otherwise(True))
+    return checked.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
 
 
 class FeedJob(ABC):
@@ -34,6 +44,7 @@ class FeedJob(ABC):
         self.spark = spark
         self.input_dir = input_dir
         self.checkpoint_dir = f"{output_dir}/_checkpoints/{self.name}"
+        self._owners = Folder(spark, f"{output_dir}/_streams")
 
     def start(
         self, feed_dir: str | None = None, interval: str | None = None, batch_bytes: int = BATCH_BYTES
@@ -47,7 +58,7 @@ class FeedJob(ABC):
             self.prepare(feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint_dir)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_own)
         )
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
@@ -64,6 +75,15 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def _process_own(self, batch: DataFrame, batch_id: int) -> None:
+        """The tables belong to the stream that first wrote them. One with a new checkpoint would count batches anew."""
+        stream_id = json.loads(Folder(self.spark, self.checkpoint_dir).read_text("metadata"))["id"]
+        if not self._owners.holds(self.name):
+            self._owners.add_text(self.name, stream_id)
+        if self._owners.read_text(self.name) != stream_id:
+            raise RuntimeError(f"{self.checkpoint_dir} is another stream's: checkpoint and tables do not match")
+        self.process(batch, batch_id)
+
 
 def rows_of(batch: DataFrame, table: str) -> DataFrame:
     """One feed's rows in a batch, in that table's columns."""

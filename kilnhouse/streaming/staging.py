@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
+from kilnhouse.functions.dates import period
 from kilnhouse.operators.relations import lookup
 from kilnhouse.session import run_together
 from kilnhouse.sources.extracts import EXTERNAL, SOURCES, incoming_orders
 from kilnhouse.sources.parquet import read_tables
-from kilnhouse.streaming.batch_table import BatchTable, DistinctTable
+from kilnhouse.streaming.batch_table import BatchTable, DistinctTable, customer_part
 from kilnhouse.streaming.feeds import FeedJob, rows_of
 
 
@@ -27,7 +28,7 @@ class StagingJob(FeedJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         self.lookups = read_tables(spark, input_dir, (table for source in SOURCES for table in source.lookups))
-        self.staged = DistinctTable(spark, f"{output_dir}/streamed_orders", schemas.STAGED)
+        self.staged = DistinctTable(spark, f"{output_dir}/streamed_orders", schemas.STAGED, period())
 
     def prepare(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         return incoming_orders({**self.lookups, **feeds})
@@ -53,7 +54,8 @@ class AwaitCustomersJob(FeedJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         self.orders, self.customers = (
-            DistinctTable(spark, f"{output_dir}/arrived_{table}", schemas.SOURCE_TABLES[table]) for table in self.feeds
+            DistinctTable(spark, f"{output_dir}/arrived_{table}", schemas.SOURCE_TABLES[table], customer_part())
+            for table in self.feeds
         )
         self.matched = BatchTable(spark, f"{output_dir}/matched_orders", schemas.STAGED)
 
@@ -62,8 +64,8 @@ class AwaitCustomersJob(FeedJob):
         new_orders, new_customers = run_together(
             self.spark, *(partial(side.append_unseen, rows_of(batch, table), batch_id) for side, table in sides)
         )
-        arrived = new_orders.join(self.customers.read(), "customer_id")
-        released = self.orders.read(before=batch_id).join(new_customers, "customer_id")
+        arrived = new_orders.join(self.customers.read(parts_of=new_orders), "customer_id")
+        released = self.orders.read(before=batch_id, parts_of=new_customers).join(new_customers, "customer_id")
         self.matched.append(arrived.unionByName(released), batch_id)
 
     def waiting(self) -> DataFrame:

@@ -12,7 +12,7 @@ from kilnhouse.plans.report import ORDER_LINES, order_lines
 from kilnhouse.plans.star import Star
 from kilnhouse.plans.warehouse import Warehouse
 from kilnhouse.sources.extracts import WIDE
-from kilnhouse.streaming.batch_table import BatchTable
+from kilnhouse.streaming.batch_table import BatchTable, customer_part
 from kilnhouse.streaming.feeds import FeedJob, rows_of
 
 
@@ -51,13 +51,13 @@ class CustomerReportJob(FeedJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         self.dimensions = Star.read(spark, input_dir, DIMENSIONS)
-        self.lines = BatchTable(spark, f"{output_dir}/order_lines", ORDER_LINES)
+        self.lines = BatchTable(spark, f"{output_dir}/order_lines", ORDER_LINES, customer_part())
         self.mart = Mart(spark, output_dir)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.lines.append(order_lines(self.dimensions.with_facts(rows_of(batch, ORDER.table))), batch_id)
         affected = arrived.select("customer_id").distinct()
-        history = lookup(self.lines.read(), affected, ["customer_id"], "left_semi")
+        history = lookup(self.lines.read(parts_of=arrived), affected, ["customer_id"], "left_semi")
         self.mart.restate_customers(affected, history, self.dimensions[CUSTOMER])
 
     def result(self) -> DataFrame:

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
+
 from kilnhouse import schemas
 from kilnhouse.plans.star import Star
 from tests.support import arrow_table
@@ -49,6 +51,18 @@ def fact(number, customer=1, craftsman=1, product=1, *state, loaded=EARLY):
     return ids | order_state(*state) | {"load_dttm": loaded}
 
 
+def without_birthday(orders):
+    return orders.drop_columns("customer_birthday")
+
+
+def with_status_as_number(orders):
+    return orders.drop_columns("order_status").append_column("order_status", pa.array([1.5] * len(orders)))
+
+
+# Deliberate damage to a file of wide orders.
+SPOILED = [without_birthday, with_status_as_number]
+
+
 def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), schemas.INPUT_TABLES[table])
 

@@ -18,19 +18,24 @@ def arrow_table(table, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schemas.INPUT_TABLES[table]))
 
 
-def write_tables(folder, **tables):
-    """Write all twelve input tables into a folder; those not given are empty."""
+def write_tables(folder, files=(), **tables):
+    """Write all twelve input tables into a folder; those not given are empty. `files` gives some as Arrow parts."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in schemas.INPUT_TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
+        if name in files:
+            Path(folder, f"{name}.parquet").mkdir()
+            for number, part in enumerate(files[name]):
+                pq.write_table(part, f"{folder}/{name}.parquet/{number}.parquet")
+        else:
+            pq.write_table(arrow_table(name, tables.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
 
-def deliver(feed_dir, table, rows):
+def deliver(feed_dir, table, rows, spoil=lambda file: file):
     """Add a file of rows to a table's feed."""
     folder = Path(feed_dir, table)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(spoil(arrow_table(table, rows)), folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def run_sql(data_dir, statement):

@@ -1,11 +1,13 @@
 """The jobs as an operator runs them."""
 
+import uuid
 from datetime import date, datetime
 
 import pytest
 
 from kilnhouse.cli import COMMANDS, build_parser, main
-from kilnhouse.entities import ORDER
+from kilnhouse.entities import CUSTOMER, ORDER
+from kilnhouse.plans.history import History
 from kilnhouse.plans.mart import Mart
 from kilnhouse.plans.warehouse import Warehouse
 from kilnhouse.sources.extracts import read_extracts
@@ -34,6 +36,35 @@ def test_a_first_load_a_report_and_a_night(spark, tmp_path):
     assert [folder.name for folder in months] == ["report_period=2022-03"]
 
 
+def test_queries_audits_models_and_history_follow_the_stored_tables_over_two_nights(spark, tmp_path, capsys):
+    first = write_tables(tmp_path / "first", src1_wide=[sent("Ann", order_completion_date=date(2022, 3, 5))])
+    second = write_tables(tmp_path / "second", src1_wide=[sent("Ann", customer_address="New Row"), sent("Bob")])
+    output, models = ["--output", f"{tmp_path}/out"], ["--models", f"{tmp_path}/models"]
+    night_one, night_two = ["--run-time", "2022-05-01"], ["--run-time", "2022-05-02T03:00"]
+
+    def result(*command):
+        folder = f"{tmp_path}/results/{uuid.uuid4().hex}"
+        main([*command, "--input", second, *output, "--save-to", folder])
+        return spark.read.parquet(folder)
+
+    for command in (["full"], ["history"], ["train", *models]):
+        main([*command, "--input", first, *output, *night_one])
+    for command in ("load", "history"):
+        main([command, "--input", second, *output, *night_two, "--sources", "src1"])
+    main(["score", *output, *models, *night_two])
+
+    assert result("query", "--name", "changed_customers").count() == 2
+    assert result("query", "--name", "changed_customers", "--set", "watermark=2022-05-03").isEmpty()
+    assert values(result("audit", "--name", "drift"), "finding") == {("stale",): 1, ("missing",): 1}
+    main(["update-report", "--input", second, *output, *night_two])
+    assert "|mart|1|1|1|0|0|2|2022-05-01|2022-05-02|" in capsys.readouterr().out.replace(" ", "")
+    assert values(result("audit", "--name", "control_totals"), "reported_orders", "balanced") == {(2, True): 1}
+    history = History(spark, f"{tmp_path}/out", CUSTOMER).table.read()
+    assert set(values(history, "customer_name", "version")) == {("Ann", 1), ("Ann", 2), ("Bob", 1)}
+    [score] = spark.read.parquet(f"{tmp_path}/out/order_scores").collect()
+    assert (score.customer_name, score.predicted_type, round(score.predicted_days)) == ("Bob", "jewelry", 4)
+
+
 def test_text_files_are_loaded(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", src1_wide=[sent("Ann"), sent("Bob")])
     export_extracts(spark, read_extracts(spark, tables), tables)

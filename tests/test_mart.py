@@ -10,10 +10,11 @@ from kilnhouse import schemas
 from kilnhouse.entities import CUSTOMER
 from kilnhouse.plans.changes import order_delta
 from kilnhouse.plans.load_log import FIRST_WATERMARK, advance_watermark
-from kilnhouse.plans.mart import MART_KEY, Increment, Mart, accepted_report
+from kilnhouse.plans.mart import MART_KEY, Mart, accepted_report
 from kilnhouse.plans.report import order_lines, report_rows
 from kilnhouse.plans.report_sql import CUSTOMER_REPORT
 from kilnhouse.plans.star import Star
+from kilnhouse.plans.summary import Increment, SinkCounts
 from kilnhouse.quality.drift import control_totals, mart_drift
 from kilnhouse.quality.migration import multiplied_delta, multiplied_inserts, multiplied_updates
 from tests.builders import NIGHT_TWO, fact, person, product, star_of
@@ -74,7 +75,8 @@ def test_figures_of_the_first_run(mart):
 def test_an_increment_updates_old_months_inserts_new_ones_and_keeps_ids(spark, mart):
     ids = values(mart.read(), "id", *MART_KEY)
     run = mart.increment(marketplace(spark, ANN_IS_SERVED, BOB_RETURNS, fact(8, CY, loaded=NIGHT_TWO)), RUN_DATE)
-    assert run == Increment(RUN_DATE, WATERMARK, 3, 2, 1, date(2022, 1, 1))
+    sinks = (SinkCounts("mart", 3, inserted=2, updated=3), SinkCounts("log", 1, inserted=1))
+    assert run == Increment(RUN_DATE, WATERMARK, 3, 2, 1, date(2022, 1, 1), sinks)
     assert figures(mart.read()) == {
         (ANN, "2022-03"): "250.50 25.05 3 83.50 3.5 jewelry 1 0 1 0 2 1",
         (ANN, "2022-04"): "100.00 10.00 1 100.00 4.0 jewelry 1 0 0 0 1 0",
@@ -100,8 +102,27 @@ def test_a_new_address_restates_that_customer_and_leaves_other_periods_files_alo
     assert mart.log.watermark() == NIGHT_TWO.date()
 
 
+def test_a_new_order_of_a_customer_active_in_all_months_rewrites_only_its_own_month(spark, mart):
+    march_files = set(mart.rows.read(["2022-03"]).inputFiles())
+    mart.increment(marketplace(spark, fact(7, ANN, 1, 1, "2022-04-09", loaded=NIGHT_TWO)), RUN_DATE)
+    assert march_files < set(mart.read().inputFiles())
+    assert set(values(mart.last_refresh(), *MART_KEY, "count_order", "action")) == {
+        (ANN, "2022-03", 3, "updated"),
+        (ANN, "2022-04", 2, "updated"),
+        (BOB, "2022-03", 2, "kept"),
+    }
+
+
+def test_a_build_that_fails_while_computing_leaves_mart_and_log_as_they_were(spark, mart):
+    star, before = marketplace(spark), values(mart.read())
+    with pytest.raises(Exception, match="unreadable"):
+        mart.build(star.with_facts(star.facts.where("if(order_id = 3, raise_error('unreadable'), true)")), RUN_DATE)
+    assert (values(mart.read()), mart.log.watermark()) == (before, WATERMARK)
+
+
 def test_a_row_moves_to_quarantine_and_back(spark, mart):
-    mart.increment(marketplace(spark, fact(4, ANN, 1, 4, "2022-04-02", loaded=NIGHT_TWO)), RUN_DATE)
+    run = mart.increment(marketplace(spark, fact(4, ANN, 1, 4, "2022-04-02", loaded=NIGHT_TWO)), RUN_DATE)
+    assert run.sinks[0] == SinkCounts("mart", 3, updated=1, removed=1, rejected=1)
     assert set(figures(mart.read())) == {(ANN, "2022-03"), (BOB, "2022-03")}
     rejected = values(mart.rejected.read(), *MART_KEY, "column_name", "problem")
     assert rejected == {(ANN, "2022-04", "avg_price_order", "overflow"): 1}

@@ -2,22 +2,24 @@
 
 import math
 import random
+import string
 from datetime import date, datetime, timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 
 from kilnhouse.analytics.sql import PRODUCT_ORDERS
-from kilnhouse.models import recommendations
 from kilnhouse.models.anomalies import anomaly_scores, order_anomaly_scores
 from kilnhouse.models.completion_days import completion_days_model
 from kilnhouse.models.customer_match import PATTERNS, customer_match_model, exact_pattern_counts
+from kilnhouse.models.nightly import nightly_load_and_score
 from kilnhouse.models.order_volume import order_volume_forecast
 from kilnhouse.models.product_type import product_type_model
-from kilnhouse.models.recommendations import craftsman_recommendations
+from kilnhouse.models.recommendations import circle_members, consecutive_pairs, craftsman_recommendations
 from kilnhouse.models.repeat_purchase import repeat_purchase_model
 from kilnhouse.models.segments import customer_segments
+from kilnhouse.plans.load_sql import LOADED_ORDERS
 from tests.builders import fact, person, product, sent, staged, star_of
 from tests.support import run_sql, values, write_tables
 
@@ -92,8 +94,7 @@ def test_recommendations_beat_the_most_popular_craftsmen(spark, medium_dir):
     assert hits(learned) >= 1.2 * hits(baseline)
 
 
-def test_everyone_gets_five_untried_craftsmen_or_all_that_are_left(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(recommendations, "PIECE", 4)
+def test_everyone_gets_five_untried_craftsmen_or_all_that_are_left(spark, tmp_path):
     tried = {1: range(20), 2: range(18), 3: range(10), 4: [19], 5: [0, 0, 0]}
     facts = [fact(100 * buyer + turn, buyer, each) for buyer in tried for turn, each in enumerate(tried[buyer])]
     advice = craftsman_recommendations(spark, write_tables(tmp_path, f_order=facts)).collect()
@@ -202,8 +203,10 @@ def test_records_of_one_person_are_matched_despite_damaged_details(spark, tmp_pa
             for number in range(200, 600)
         ],
     )
-    matches = customer_match_model(spark, data_dir).where("source = 'src3' AND probability > 0.5")
-    assert set(values(matches, "customer_id", "other_id")) == {(number, -number) for number in range(200, 400)}
+    partners = customer_match_model(spark, data_dir).where("source = 'src3'").collect()
+    assert sorted(row.customer_id for row in partners) == list(range(400))
+    matches = {(row.customer_id, row.other_id) for row in partners if row.probability > 0.5}
+    assert matches == {(number, -number) for number in range(200, 400)}
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
@@ -226,3 +229,72 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     assert flagged == {2: "price", 3: "duration"}
     assert scored[4].buyer_score > scored[1].buyer_score
     assert scored[5].anomaly_score == 0
+
+
+def test_a_small_categorys_norms_and_a_craftsmans_pace_count_by_their_orders(spark):
+    usual = [fact(number, 1, 1, 1, "2022-03-01", "2022-03-04") for number in range(200)]
+    star = star_of(
+        spark,
+        d_craftsman=[person("craftsman", "Max", 1), person("craftsman", "Slow", 2)],
+        d_product=[product("jewelry", "10.00", 1), product("organs", "9000.00", 2)],
+        f_order=usual + [fact(-number, 1, 2, 2, "2022-03-01", "2022-06-01") for number in range(1, 20)],
+    )
+    late = {"order_completion_date": date(2022, 6, 1)}
+    orders = staged(
+        spark,
+        sent(order_id=1, kind="organs", price="9000.00"),
+        sent(order_id=2, kind="unheard of", price="9000.00"),
+        sent(order_id=3, craftsman="Slow", **late),
+        sent(order_id=4, **late),
+    )
+    organ, unknown, slow, quick = anomaly_scores(orders, star).orderBy("order_id").collect()
+    assert 0 < organ.price_score < unknown.price_score
+    assert 0 < slow.duration_score < quick.duration_score
+
+
+def test_a_customer_with_thousands_of_craftsmen_gives_the_true_consecutive_pairs(spark):
+    craftsmen = random.Random(7).sample(range(10**6), 2500)
+    rows = [(1, craftsman, turn) for turn, craftsman in enumerate(craftsmen)] + [(2, 5, 0)]
+    tried = spark.createDataFrame(rows, "customer_id long, craftsman_id long, first_order long")
+    assert set(values(consecutive_pairs(tried), "before", "craftsman_id")) == set(zip(craftsmen, craftsmen[1:]))
+
+
+def test_recommendations_equal_those_of_scoring_every_candidate(spark, small_dir):
+    facts = spark.read.parquet(f"{small_dir}/f_order.parquet").where("order_created_date < '2024-07-01'")
+    tried = facts.groupBy("customer_id", "craftsman_id").agg({"order_created_date": "min"})
+    members = circle_members(tried.toDF("customer_id", "craftsman_id", "first_order")).toPandas()
+    tried = tried.toPandas()
+    visits = tried.merge(members).groupby(["customer_id", "circle"], as_index=False).size().merge(members)
+    scores = (visits["size"] * visits.share).groupby([visits.customer_id, visits.craftsman_id]).sum()
+    untried = scores.drop(list(zip(tried.customer_id, tried.craftsman_id, strict=True)))
+    best = untried.sort_values(ascending=False, kind="stable").groupby("customer_id").head(5)
+    assert set(values(craftsman_recommendations(spark, small_dir), "customer_id", "craftsman_id")) == set(best.index)
+
+
+def test_the_rarest_of_very_many_words_still_decides_a_type(spark, tmp_path):
+    # Seventy thousand made-up words that both types share.
+    common = " ".join(map("".join, islice(permutations(string.ascii_lowercase, 4), 70_000)))
+    products = [
+        product("glass", None, 1, name="decanter", description=common),
+        product("toys", None, 2, name="", description=f"{common} whirligig"),
+        product(None, None, 3, name="whirligig", description=None),
+    ]
+    assert values(product_type_model(spark, write_tables(tmp_path, d_product=products))) == {(3, None, "toys"): 1}
+
+
+def test_a_short_history_keeps_its_weekdays_and_does_not_run_wild(spark, tmp_path):
+    days = [date(2024, 10, 1) - timedelta(ago) for ago in range(1, 29)]
+    created = [day for day in days for _ in range(day.day // 4 + (30 if day.weekday() == 5 else 10))]
+    facts = [fact(number, 1, 1, 1, day.isoformat()) for number, day in enumerate(created)]
+    forecast = order_volume_forecast(spark, write_tables(tmp_path, f_order=facts, d_product=[product("glass", "1.00")]))
+    for row in forecast.collect():
+        assert 0.5 < row.predicted_orders / (34 if row.forecast_date.weekday() == 5 else 14) < 2
+
+
+def test_stored_models_score_the_orders_of_a_later_load(spark, medium_dir):
+    scored = nightly_load_and_score(spark, medium_dir).toPandas()
+    assert len(scored) == len(table(medium_dir, f"FROM ({LOADED_ORDERS}) WHERE prior_id IS NULL"))
+    assert (scored.predicted_days >= 0).all() and scored.predicted_type.notna().all()
+    median, actual = table(medium_dir, f"FROM ({PRODUCT_ORDERS}) WHERE days >= 0").days.median(), scored.actual_days
+    assert (actual - scored.predicted_days).abs().mean() <= 0.85 * (actual - median).abs().mean()
+    assert (scored.product_type == scored.predicted_type)[scored.product_type.notna()].mean() >= 0.7

@@ -2,13 +2,17 @@
 
 import re
 import shutil
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from kilnhouse import schemas
 from kilnhouse.analytics.products import top_products_by_month
 from kilnhouse.entities import CUSTOMER, DIMENSIONS, ORDER
+from kilnhouse.identity.persons import near_matches
 from kilnhouse.operators.upsert import MergeRules, upsert, winning_states
+from kilnhouse.plans.changes import changed_orders, fresh_members
 from kilnhouse.plans.keys import staged_facts
 from kilnhouse.plans.mart import accepted_report
 from kilnhouse.plans.report import order_lines, report_rows
@@ -17,7 +21,7 @@ from kilnhouse.session import written
 from kilnhouse.sources.extracts import THREE_TABLE, read_extracts
 from kilnhouse.sources.parquet import read_table
 from kilnhouse.streaming.staging import StagingJob
-from tests.builders import NIGHT_ONE, fact, person, product, sent
+from tests.builders import NIGHT_ONE, fact, frame, person, product, sent
 from tests.support import settings, write_tables
 
 # Thresholds scaled down to the test's size. Splitting must work without being forced.
@@ -125,3 +129,32 @@ def test_restating_some_customers_still_scans_the_facts_once(spark, skewed_dir,
     with written(star[CUSTOMER].where("customer_id < 200"), "test") as affected:
         plan = final_plan(report_rows(order_lines(star.of_customers(affected)), star[CUSTOMER]), capsys)
     assert plan.count("FileScan") == 5
+
+
+def test_the_delta_pushes_the_watermark_into_every_scan(spark, skewed_dir, capsys):
+    star, pushed = Star.read(spark, skewed_dir), "GreaterThan(load_dttm"
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        fresh_members(star, NIGHT_ONE.date()).explain()
+        assert capsys.readouterr().out.count(pushed) == len(DIMENSIONS)
+        changed_orders(star, NIGHT_ONE.date()).explain()
+        [fact_scan] = re.findall("FileScan.*f_order.*", capsys.readouterr().out)
+    assert pushed in fact_scan
+
+
+def test_the_search_for_the_facts_of_fresh_members_splits_hot_keys(spark, skewed_dir, capsys):
+    star = Star.read(spark, skewed_dir)
+    older = star.with_facts(star.facts.withColumn("load_dttm", F.expr("load_dttm - INTERVAL 2 YEARS")))
+    assert final_plan(changed_orders(older, date(2021, 1, 1)), capsys).count("SortMergeJoin(skew=true)") == 6
+
+
+def test_the_fact_merge_reads_and_shuffles_the_stored_facts_once(spark, skewed_dir, capsys):
+    stored, incoming = (read_table(spark, skewed_dir, name) for name in ("f_order", "src1_wide"))
+    plan = final_plan(upsert(stored, incoming, ORDER, MergeRules(NIGHT_ONE), last_id=30_000), capsys)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_the_pairs_of_many_namesakes_are_made_by_several_tasks(spark):
+    namesakes = frame(spark, "d_customer", [person("customer", "Ann", number) for number in range(3500)])
+    by_task = [count for _, count in near_matches(namesakes).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3500 * 3499 // 2
+    assert max(by_task) < 0.6 * sum(by_task)

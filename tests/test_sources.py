@@ -6,11 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from kilnhouse.plans import jobs
 from kilnhouse.sources.extracts import THREE_TABLE, read_extracts, staged_orders
 from kilnhouse.sources.json_lines import export_extracts, ingest, unreadable_records
-from kilnhouse.sources.parquet import SchemaMismatch
+from kilnhouse.sources.parquet import SchemaMismatch, read_table
 from kilnhouse.sources.queries import stage_sources
-from tests.builders import person, sent
+from tests.builders import NIGHT_ONE, SPOILED, person, sent
 from tests.support import arrow_table, values, write_tables
 
 
@@ -30,6 +31,24 @@ def test_a_mistyped_column_fails_the_job(spark, tmp_path):
         stage_sources(spark, data_dir)
 
 
+@pytest.mark.parametrize("spoil", SPOILED)
+def test_one_bad_file_among_several_fails_the_load_before_anything_is_published(spark, tmp_path, spoil):
+    whole = arrow_table("src1_wide", [sent()])
+    data_dir = write_tables(tmp_path, files={"src1_wide": [whole, spoil(whole), whole]})
+    with pytest.raises(SchemaMismatch):
+        jobs.load_warehouse(spark, data_dir, f"{tmp_path}/out", NIGHT_ONE)
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("column", ["product_id", "product_type", "product_price", "load_dttm"])
+def test_a_gap_of_any_type_is_named_but_nulls_are_no_gap(spark, tmp_path, column):
+    nulls = arrow_table("d_product", [{}])
+    whole_dir = write_tables(tmp_path / "whole", files={"d_product": [nulls, nulls]})
+    assert read_table(spark, whole_dir, "d_product").count() == 2
+    with pytest.raises(SchemaMismatch, match=f"missing {column}$"):
+        read_table(spark, write_tables(tmp_path, files={"d_product": [nulls, nulls.drop_columns(column)]}), "d_product")
+
+
 def test_copies_in_lookup_tables_do_not_multiply_orders(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from kilnhouse import schemas
 from kilnhouse.analytics.sql import MONEY, PLATFORM_MONEY, PRODUCT_ORDERS
+from kilnhouse.cli import STREAMS
 from kilnhouse.entities import CUSTOMER, ENTITIES, ORDER
 from kilnhouse.plans.load_sql import orders_of_new_warehouse
 from kilnhouse.plans.report_sql import CUSTOMER_REPORT, REPORT_VIOLATIONS
@@ -17,8 +18,8 @@ from kilnhouse.streaming.batch_table import BatchTable
 from kilnhouse.streaming.staging import AwaitCustomersJob, StagingJob
 from kilnhouse.streaming.totals import DailyRevenueJob, OrderProgressJob
 from kilnhouse.streaming.warehouse import CustomerReportJob, WarehouseJob
-from tests.builders import person, sent
-from tests.support import assert_matches_sql, assert_unique, deliver, run_sql, values
+from tests.builders import SPOILED, fact, person, product, sent
+from tests.support import assert_matches_sql, assert_unique, deliver, run_sql, values, write_tables
 
 
 def run_with_a_stop(spark, kind, data_dir, tmp_path):
@@ -138,3 +139,55 @@ def test_a_stream_that_lost_its_checkpoint_does_not_overwrite_its_tables(spark,
     table.append(spark.range(1), 1)
     with pytest.raises(RuntimeError, match="do not match"):
         table.append(spark.range(1), 0)
+
+
+@pytest.fixture
+def members_dir(tmp_path):
+    return write_tables(
+        tmp_path,
+        d_customer=[person("customer", "Ann", 1), person("customer", "Bob", 2)],
+        d_craftsman=[person("craftsman", "Max")],
+        d_product=[product("glass", "5.00")],
+    )
+
+
+def run_batch(job, feed_dir, **changes):
+    for table in job.feeds:
+        deliver(feed_dir, table, [sent() | fact(1) | changes])
+    job.start().awaitTermination()
+
+
+@pytest.mark.parametrize("kind", STREAMS.values())
+def test_a_new_checkpoint_after_exactly_one_batch_is_refused(spark, members_dir, kind):
+    job = kind(spark, members_dir, f"{members_dir}/out")
+    run_batch(job, members_dir)
+    job.checkpoint_dir += "-new"
+    with pytest.raises(StreamingQueryException, match="do not match"):
+        run_batch(job, members_dir, order_id=2)
+
+
+@pytest.mark.parametrize("spoil", SPOILED)
+def test_a_feed_file_with_a_missing_or_mistyped_column_fails_its_batch(spark, tmp_path, spoil):
+    job = OrderProgressJob(spark, str(tmp_path), f"{tmp_path}/out")
+    deliver(tmp_path, "src1_wide", [sent()])
+    deliver(tmp_path, "src1_wide", [sent()], spoil)
+    with pytest.raises(StreamingQueryException, match="missing customer_birthday|TYPE_MISMATCH"):
+        job.start().awaitTermination()
+    assert not job.changes.table.exists()
+
+
+@pytest.mark.parametrize(
+    ("kind", "tables"),
+    [(StagingJob, "streamed_orders"), (AwaitCustomersJob, "arrived_*"), (CustomerReportJob, "order_lines")],
+)
+def test_a_batch_opens_only_the_parts_of_its_own_months_and_customers(spark, members_dir, tmp_path, kind, tables):
+    job = kind(spark, members_dir, f"{members_dir}/out")
+    run_batch(job, members_dir)
+    # The first batch's files are made unreadable for the test, so that opening one would fail the second.
+    contents = {path: path.read_bytes() for path in tmp_path.glob(f"out/{tables}/**/*.parquet")}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    run_batch(job, members_dir, order_id=2, customer_id=2, order_created_date=date(2020, 1, 1))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert contents and values(job.result(), "customer_id") == {(1,): 1, (2,): 1}

@@ -87,6 +87,28 @@ def test_a_load_rewrites_only_the_months_it_touches_and_reuses_no_id(spark, ware
     assert values(warehouse.last_merge(ORDER), "action") == {("kept",): 2, ("inserted",): 2}
 
 
+def test_a_changed_only_load_keeps_the_files_of_all_that_did_not_change(spark, warehouse):
+    march, april = sent("Ann"), sent("Bob", order_created_date=date(2022, 4, 1))
+    warehouse.load(staged(spark, march, april), NIGHT_ONE)
+
+    def files():
+        return {file for entity in ENTITIES for file in warehouse.read(entity).inputFiles()}
+
+    before = files()
+    warehouse.load(staged(spark, march, april), NIGHT_TWO, OnMatch.IF_CHANGED)
+    assert files() == before
+    warehouse.load(staged(spark, march, april | {"order_status": "done"}), NIGHT_TWO, OnMatch.IF_CHANGED)
+    assert ["order_month=2022-04" in file for file in files() ^ before] == [True, True]
+    stamps = values(warehouse.read(ORDER), "order_status", "load_dttm")
+    assert stamps == {("created", NIGHT_ONE): 1, ("done", NIGHT_TWO): 1}
+
+
+def test_a_first_load_refuses_a_filled_warehouse(spark, warehouse, tmp_path):
+    warehouse.merge_dimension(CUSTOMER, staged(spark, sent()), MergeRules(NIGHT_ONE))
+    with pytest.raises(FileExistsError):
+        jobs.first_load(spark, write_tables(tmp_path / "input"), str(tmp_path), NIGHT_TWO)
+
+
 def test_a_new_member_does_not_take_over_the_orders_of_a_lost_one(spark, tmp_path):
     orphans = [fact(number, customer=number) for number in range(2, 50)]
     seed_dir = write_tables(tmp_path, d_customer=[person("customer", "Ann", 1)], f_order=orphans)
