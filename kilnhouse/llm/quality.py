@@ -15,7 +15,7 @@ from kilnhouse.operators.relations import named
 
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦]\s"
-ELLIPSIS_LINE = r"(\.\.\.|…)\s*$"
+WHITE_SPACE = " \t\n\v\f\r"
 
 # The most frequent function words of each language that the default rules are meant for.
 FUNCTION_WORDS = {
@@ -96,7 +96,7 @@ def verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) ->
         return F.struct(*named(fields | {"broken_rules": broken, "kept": F.size(broken) == 0}))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(*named({"text": text, "words": F.regexp_extract_all(text, F.lit(WORD), 0), "lines": lines}))
+    parts = F.struct(*named({"text": text, "words": _words(text), "lines": lines}))
     return _once(_once(parts, lambda bound: _counts(bound, stop_words)), judge)
 
 
@@ -109,6 +109,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _words(text: Column) -> Column:
+    """The matches of `WORD`. Splitting at one plain character costs far less than a match per word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def _counts(parts: Column, stop_words: Collection[str]) -> Column:
     text, words, lines = parts["text"], parts["words"], parts["lines"]
     counts = {
@@ -121,23 +126,44 @@ def _counts(parts: Column, stop_words: Collection[str]) -> Column:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
+        "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
     }
     return F.struct(*named(counts))
 
 
+def _ends_in_ellipsis(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(WHITE_SPACE))
+    return (line.contains("...") & trimmed.endswith("...")) | (line.contains("…") & trimmed.endswith("…"))
+
+
 def _words_in_repeated_triples(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice or more. Sorting makes equal windows neighbours."""
+    """How many words lie in a three-word window that occurs twice or more.
+
+    Sorting makes equal windows neighbours. Numbers sort far faster than texts, so each window is first
+    a hash with its position in the low half, and only windows that share a hash are compared as text.
+    """
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32).bitwiseOR(at.cast("long"))
 
-    def window(at: Column) -> Column:
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(0x7FFFFFFF).cast("int")
         return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("triple"), at.alias("at"))
 
-    def covered(windows: Column) -> Column:
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["triple"])
+    places = F.transform(repeated, lambda window: F.array(window["at"], window["at"] + 1, window["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their `key` with another. The key must be what the elements sort by first."""
+
+    def neighbours(ordered: Column) -> Column:
         def has_twin(this: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (this["triple"] == before["triple"]) | (this["triple"] == after["triple"])
+            return (key(this) == key(F.get(ordered, place - 1))) | (key(this) == key(F.get(ordered, place + 1)))
 
-        places = F.transform(F.filter(windows, has_twin), lambda this: F.sequence(this["at"], this["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    return _once(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), covered)
+    return _once(F.sort_array(values), neighbours)

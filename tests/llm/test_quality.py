@@ -71,3 +71,8 @@ def test_filtering_keeps_all_columns_and_needs_no_shuffle_or_python(spark, tmp_p
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow", "Generate"))
     assert kept.columns == documents.columns
     assert bag(kept, "doc_id") == bag(judge_documents(documents).where("kept"), "doc_id")
+
+
+def test_only_dots_that_end_a_line_are_an_ellipsis(spark):
+    text = "one...\ntwo… \t\r\nthree... and more\nfour..\n...\n"
+    assert judge_documents(corpus(spark, [(1, text)])).first().n_ellipsis_lines == 3
