@@ -5,8 +5,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilnhouse.session import materialize
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# At under 100 bytes a key, a broadcast of this many stays below 200 MB.
+BROADCAST_KEYS = 2_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -36,10 +40,21 @@ def row_key() -> Column:
     return F.struct(document_id().alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def rows_with_keys(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count stored `keys` of fixed width, and if they are few, let a join send them to the texts instead."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def rows_with_keys(documents: DataFrame, keys: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `documents`, with all its columns, for each `row_key` in the column `key` of `chosen`.
 
-    Repeated rows are reduced before the shuffle, and the join uses that same shuffle.
+    `keys` has the key of every row. Most rows stay, so the corpus is joined only to the keys that
+    lose a row. While those are few no text is shuffled; beyond that, the join shuffles by key.
     """
-    rows = documents.select(row_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(chosen.select("key"), "key", "left_semi").select("row.*")
+    votes = keys.selectExpr("key", "1 AS copies", "false AS stays").union(chosen.selectExpr("key", "0", "true"))
+    votes = votes.groupBy("key").agg(F.sum("copies").alias("copies"), F.max("stays").alias("stays"))
+    losing = materialize(votes.where("copies > 1 OR NOT stays"))
+    rows = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    untouched = rows.join(broadcast_if_few(losing.select("key")), "key", "left_anti")
+    repeated = rows.join(broadcast_if_few(losing.where("stays").select("key")), "key", "left_semi")
+    return untouched.union(repeated.dropDuplicates(["key"])).select("row.*")

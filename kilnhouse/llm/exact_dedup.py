@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kilnhouse.llm.batches import as_bytes, flatten, text_chunks
 from kilnhouse.llm.bit_vector import BitVector
-from kilnhouse.llm.corpus import ascii_lower, ids_and_texts, row_key, rows_with_keys, whole_text
+from kilnhouse.llm.corpus import ascii_lower, broadcast_if_few, ids_and_texts, row_key, rows_with_keys, whole_text
 from kilnhouse.llm.perfect_hash import NO_SLOT, PerfectHash
 from kilnhouse.operators.relations import lookup
 from kilnhouse.session import materialize, written
@@ -84,7 +84,8 @@ def find_duplicates(
 
 def distinct_documents(documents: DataFrame, history: History | None = None, compare_texts: bool = True) -> DataFrame:
     """The rows that `find_duplicates` keeps, with all their columns."""
-    return rows_with_keys(documents, find_duplicates(documents, history, compare_texts).where("kept"))
+    decisions = materialize(find_duplicates(documents, history, compare_texts).select("key", "kept"))
+    return rows_with_keys(documents, decisions, decisions.where("kept"))
 
 
 def _digests(documents: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ def _compare_texts(texts: DataFrame, decisions: DataFrame) -> None:
     roles = "stack(2, doc_id, false, keep_id, true) AS (id, wins)"
     with written(decisions.where("NOT kept").selectExpr(roles, "text_sha256").distinct(), "repeats") as wanted:
         fetched = (
-            texts.join(wanted.select("id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+            texts.join(broadcast_if_few(wanted.select("id")), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
             .withColumn("text", ascii_lower(F.col("text")))
             .withColumn("digest", F.sha2("text", 256))
             .join(wanted, F.expr("doc_id <=> id AND digest <=> text_sha256"))

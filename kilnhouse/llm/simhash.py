@@ -66,9 +66,9 @@ def one_of_each_class(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_classes`, with all its columns: the smallest id, nulls last."""
-    members = _with_roots(_fingerprints(documents, shingle_words), max_distance)
-    firsts = members.groupBy("root").agg(F.min("first").alias("first"))
-    return rows_with_keys(documents, firsts.select(F.col("first").dropFields("nameless").alias("key")))
+    rows = _fingerprints(documents, shingle_words)
+    firsts = _with_roots(rows, max_distance).groupBy("root").agg(F.min("first").alias("first"))
+    return rows_with_keys(documents, rows, firsts.select(F.col("first").dropFields("nameless").alias("key")))
 
 
 def fingerprint_links(
