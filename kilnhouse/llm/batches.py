@@ -1,15 +1,34 @@
-"""Arrow batches inside a task: bounded chunks, and variable-length values as flat arrays."""
+"""Work inside a task: bounded chunks, variable-length values as flat arrays, and tools kept between tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
 
 CHUNK_BYTES = 2 << 20
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """`make` for tasks to call, run once in each Python worker. A new or restarted worker makes its own.
+
+    A worker keeps its copy of a broadcast from one task to the next, so an empty one serves as a shelf.
+    """
+    shelf = spark.sparkContext.broadcast([])
+
+    def fetch() -> T:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return fetch
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into chunks of about `chunk_bytes` of `text`, which bounds a task's working memory."""
     for batch in batches:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilnhouse.llm.batches import binary_values, offsets_of, places_in_runs, text_chunks
+from kilnhouse.llm.batches import binary_values, offsets_of, once_per_worker, places_in_runs, text_chunks
 from kilnhouse.llm.corpus import ids_and_texts
 from kilnhouse.llm.packing_plan import SIZE_GROUPS, Pattern, plan_sequences
 from kilnhouse.llm.tokens import DocumentTokenizer
@@ -73,9 +73,10 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def _cut(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> DataFrame:
     """The pieces, each with a unique `row`, its `task`, and its rank among that task's pieces of its length."""
+    encoder = once_per_worker(documents.sparkSession, tokenizer.start)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen = tokenizer.start(), np.zeros(capacity + 1, np.int64)
+        encode, seen = encoder(), np.zeros(capacity + 1, np.int64)
         for chunk in text_chunks(batches):
             ids, offsets = encode(chunk["text"])
             further, first_last = np.divmod(np.diff(offsets) - 1, capacity)

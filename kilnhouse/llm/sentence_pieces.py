@@ -1,6 +1,6 @@
 """Encoding a corpus with a SentencePiece model and decoding it again, in one pass without a shuffle.
 
-Each task compiles the model's transducer and searches a path once for each distinct word it meets.
+Each worker compiles the model's transducer and searches a path once for each distinct word it meets.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnhouse.llm.batches import text_chunks
+from kilnhouse.llm.batches import once_per_worker, text_chunks
 from kilnhouse.llm.corpus import document_id, ids_and_texts
 from kilnhouse.llm.piece_transducer import BEGIN, DecodingTransducer, EncodingTransducer, PieceModel
 from kilnhouse.llm.tokens import SegmentEncoder
@@ -26,9 +26,14 @@ def encode_documents(documents: DataFrame, model: PieceModel, decode: bool = Fal
     rows and null ids too. Other columns are ignored; no rows give no rows.
     """
 
+    def compile_machines() -> tuple[SegmentEncoder, DecodingTransducer]:
+        transducer = EncodingTransducer(model)
+        return SegmentEncoder(transducer.cuts, transducer.shortest_path), DecodingTransducer(model)
+
+    machines = once_per_worker(documents.sparkSession, compile_machines)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, inverse = EncodingTransducer(model), DecodingTransducer(model)
-        encoder = SegmentEncoder(transducer.cuts, transducer.shortest_path)
+        encoder, inverse = machines()
         for chunk in text_chunks(batches):
             texts = chunk["text"].cast(pa.binary())
             ids, offsets = encoder(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, BEGIN)))

@@ -25,10 +25,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnhouse.llm.batches import binary_values, flatten, offsets_of, text_chunks
+from kilnhouse.llm.batches import binary_values, flatten, offsets_of, once_per_worker, text_chunks
 from kilnhouse.llm.bit_vector import BitVector
 from kilnhouse.llm.corpus import ids_and_texts
-from kilnhouse.llm.tokens import ID_TYPE, DocumentTokenizer
+from kilnhouse.llm.tokens import ID_TYPE, DocumentTokenizer, Encoder
 from kilnhouse.llm.wavelet_matrix import WaveletMatrix
 from kilnhouse.operators.numbering import with_running_totals
 from kilnhouse.session import shuffle_partitions, written
@@ -90,11 +90,11 @@ class TokenShards:
         if self._folder.holds("manifest"):
             raise FileExistsError(self._manifest)
         self._folder.create()
-        uri = self._uri
+        uri, encoder = self._uri, once_per_worker(self.spark, tokenizer.start)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, folder = FileSystem.from_uri(uri)
-            for shard in _shards(text_chunks(batches), tokenizer, shard_tokens):
+            for shard in _shards(text_chunks(batches), encoder(), shard_tokens):
                 name = f"{uuid.uuid4().hex}.wm"
                 with filesystem.open_output_stream(f"{folder}/{name}") as file:
                     file.write(shard.to_bytes())
@@ -166,12 +166,12 @@ class TokenShards:
                 with filesystem.open_input_file(f"{folder}/{listed['file']}") as file:
                     yield pa.record_batch(question(Shard.from_bytes(file.read()), listed["start"]))
 
-        tasks = shuffle_partitions(self.spark)
-        return files.select("file", "start").repartition(tasks, "start").mapInArrow(answer, schema)
+        tasks = max(1, min(files.count(), shuffle_partitions(self.spark)))
+        return files.select("file", "start").repartitionByRange(tasks, "start").mapInArrow(answer, schema)
 
 
-def _shards(chunks: Iterable[pa.RecordBatch], tokenizer: DocumentTokenizer, shard_tokens: int) -> Iterator[Shard]:
-    encode, waiting, room = tokenizer.start(), [], shard_tokens
+def _shards(chunks: Iterable[pa.RecordBatch], encode: Encoder, shard_tokens: int) -> Iterator[Shard]:
+    waiting, room = [], shard_tokens
     for chunk in chunks:
         ids, offsets = encode(chunk["text"])
         encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": binary_values(ids, offsets)})

@@ -1,7 +1,7 @@
-"""Token ids for whole texts, at the cost of encoding each distinct word once per task.
+"""Token ids for whole texts, at the cost of encoding each distinct word once per worker.
 
 A tokenizer never joins characters across certain places, such as the space before a word. Texts
-are cut there, only segments that the task has not met yet go through the tokenizer, and the ids
+are cut there, only segments that the worker has not met yet go through the tokenizer, and the ids
 are gathered by array operations. The result is the same as encoding each text whole.
 """
 
@@ -23,7 +23,7 @@ from kilnhouse.llm.batches import as_bytes, binary_values, flatten
 
 # Token ids travel as binary values of little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
-# The memory a task may spend on remembered segments, and what each costs beside its characters and ids.
+# The memory a worker may spend on remembered segments, and what each costs beside its characters and ids.
 MEMO_BYTES, ENTRY_BYTES = 96 << 20, 120
 
 # Byte-level vocabularies spell a printable byte as itself, and the others with the characters from U+0100 on.
@@ -35,6 +35,8 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # An optional space and letters of Latin-1, in UTF-8.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7])++")
 
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A file in the folder of tokenizer vocabularies, which defaults to `$TOKENIZER_DIR`."""
@@ -83,8 +85,8 @@ class DocumentTokenizer:
     def from_file(cls, path: str | Path, end_id: int) -> "DocumentTokenizer":
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
-    def start(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """An encoder for one task: from texts to their ids, each text's closed by the end id, and offsets."""
+    def start(self) -> Encoder:
+        """An encoder for one worker: from texts to their ids, each text's closed by the end id, and offsets."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
