@@ -7,7 +7,7 @@ ones, with no table of values to build, shuffle or leak. Whoever holds the key c
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from kilnhouse.llm.corpus import document_id, whole_text
 from kilnhouse.llm.feistel import FeistelPermutation
-from kilnhouse.llm.pii_formats import FORMATS, Format
+from kilnhouse.llm.pii_formats import FORMATS, Format, Permute
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -56,23 +56,31 @@ def rewrite_text(text: str, key: bytes, formats: Sequence[Format] = FORMATS, und
     def permute(number: int, size: int, tweak: str) -> int:
         return FeistelPermutation(key, tweak, size).advance(number, -1 if undo else 1)
 
-    found, claimed = [], bytearray(len(text))
-    for line in _SUSPECT_LINE.finditer(text):
-        for candidate in formats:
-            for match in candidate.pattern.finditer(text, *line.span()):
-                start, end = match.span()
-                if not any(claimed[start:end]) and (pseudonym := candidate.rewrite(match, permute)):
-                    claimed[start:end] = b"\1" * (end - start)
-                    found.append((start, end, candidate.kind, pseudonym))
-
+    found = (value for line in _SUSPECT_LINE.finditer(text) for value in _values(text, *line.span(), formats, permute))
     parts, spans, read, drift = [], [], 0, 0
-    for start, end, kind, pseudonym in sorted(found):
+    for start, end, kind, pseudonym in found:
         parts += [text[read:start], pseudonym]
         spans.append((kind, start + drift, start + drift + len(pseudonym)))
         read, drift = end, drift + len(pseudonym) - (end - start)
     return "".join([*parts, text[read:]]), spans
 
 
+def _values(text: str, start: int, end: int, formats: Sequence[Format], permute: Permute) -> Iterator[tuple]:
+    """The (start, end, kind, pseudonym) of the valid values in a stretch of text, in order.
+
+    Later formats search only between the values of earlier ones, so a greedy pattern cannot run into a neighbour.
+    """
+    if not formats:
+        return
+    first, *later = formats
+    for match in first.pattern.finditer(text, start, end):
+        if pseudonym := first.rewrite(match, permute):
+            yield from _values(text, start, match.start(), later, permute)
+            yield *match.span(), first.kind, pseudonym
+            start = match.end()
+    yield from _values(text, start, end, later, permute)
+
+
 def _rewritten(key: bytes, formats: Sequence[Format], undo: bool) -> Column:
     """Only texts that may hold personal data travel to Python, and only changed ones travel back."""
     if not key:

@@ -83,13 +83,21 @@ def test_values_side_by_side_are_all_replaced():
             assert pseudonym(f"{first} {second}") == f"{pseudonym(first)} {pseudonym(second)}"
 
 
+def has_card_checksum(digits):
+    doubled = "".join(str(2 * int(digit)) for digit in digits[-2::-2])
+    return sum(map(int, doubled + digits[::-2])) % 10 == 0
+
+
 def test_the_corpus_round_trips_and_clean_texts_are_untouched(spark, small_dir):
     with settings(spark, {PSEUDONYM_KEY_SETTING: KEY.decode()}):
         rewritten = pseudonymized_documents(spark, small_dir)
     originals = dict(sample_rows(small_dir))
     personal = re.compile(r"\S+@\S+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
     for row in rewritten.collect():
-        values = personal.findall(originals[row.doc_id])
+        candidates = personal.findall(originals[row.doc_id])
+        lookalikes = [value for value in candidates if value.isdigit() and not has_card_checksum(value)]
+        values = [value for value in candidates if value not in lookalikes]
+        assert all(value in row.text for value in lookalikes)
         assert row.n_pseudonyms == len(values)
         assert not any(value in row.text for value in values) if values else row.text == originals[row.doc_id]
     assert dict(pseudonymize(rewritten, KEY, undo=True).select("doc_id", "text").collect()) == originals
