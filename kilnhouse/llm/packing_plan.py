@@ -39,7 +39,27 @@ class Pattern:
 def plan_sequences(
     histogram: Mapping[int, int], capacity: int, size_groups: int = SIZE_GROUPS, small_share: float = SMALL_SHARE
 ) -> list[Pattern]:
-    """Patterns with exactly one place for every piece that `histogram` counts by length."""
+    """Patterns with exactly one place for every piece that `histogram` counts by length.
+
+    Rounding can strand a piece, such as one just under half a sequence. So the pieces of the sequences
+    that are emptier than the mean are planned once more: they are fewer, which makes their groups finer.
+    """
+    patterns = _plan_by_groups(histogram, capacity, size_groups, small_share)
+    sequences, tokens = _sequences(patterns), sum(length * count for length, count in histogram.items())
+    tight, loose = [], Counter()
+    for pattern in patterns:
+        if pattern.tokens * sequences >= tokens:
+            tight.append(pattern)
+        else:
+            loose.update({length: each * pattern.sequences for length, each in pattern.pieces.items()})
+    return min(patterns, tight + _plan_by_groups(loose, capacity, size_groups, small_share), key=_sequences)
+
+
+def _sequences(patterns: list[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in patterns)
+
+
+def _plan_by_groups(histogram: Mapping[int, int], capacity: int, size_groups: int, small_share: float) -> list[Pattern]:
     large = {length: count for length, count in histogram.items() if length > small_share * capacity}
     groups = _equal_groups(large, size_groups)
     sizes = np.array([group[0][0] for group in groups], int)
