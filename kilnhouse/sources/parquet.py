@@ -53,7 +53,7 @@ def marking_gaps(declared: StructType) -> StructType:
     )
 
 
-def has_gap(declared: StructType) -> Column:
+def has_gap(declared: Iterable[StructField]) -> Column:
     """True for rows read under `marking_gaps` from an incomplete file. Statistics let Spark skip all other files."""
     return F.expr(" OR ".join(f"{field.name} = {GAP_MARKS[field.dataType]}" for field in declared))
 

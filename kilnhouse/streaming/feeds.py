@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kilnhouse import schemas
 from kilnhouse.operators.relations import union_all
 from kilnhouse.sources.folder import Folder
-from kilnhouse.sources.parquet import gap_message, has_gap, marking_gaps
+from kilnhouse.sources.parquet import has_gap, marking_gaps
 
 BATCH_BYTES = 64 << 30
 
@@ -24,9 +24,11 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, batch_bytes: int =
     declared = schemas.INPUT_TABLES[table]
     reader = spark.readStream.schema(marking_gaps(declared)).option("maxBytesPerTrigger", batch_bytes)
     rows = reader.parquet(f"{feed_dir}/{table}", recursiveFileLookup=True)
-    failure = F.raise_error(F.concat(F.lit(f"{table}: "), gap_message(declared)))
-    checked = rows.where(F.when(has_gap(declared), failure).otherwise(True))
-    return checked.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
+    # The optimizer restates a condition for every mix of its columns and their aliases, so each names only one.
+    for field in declared:
+        failure = F.raise_error(f"{table}: a file is missing {field.name}")
+        rows = rows.where(F.when(has_gap([field]), failure).otherwise(True))
+    return rows.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
 
 
 class FeedJob(ABC):
