@@ -66,3 +66,10 @@ def binary_values(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `flatten`: the bytes of `flat` between each offset and the next."""
     buffers = [None, pa.py_buffer((offsets * flat.itemsize).astype(np.int32)), pa.py_buffer(flat)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo a split: the values of `first` where the flag is set, and those of `second` elsewhere."""
+    firsts_so_far = np.cumsum(is_first)
+    places = np.where(is_first, firsts_so_far - 1, len(first) + np.arange(len(is_first)) - firsts_so_far)
+    return pa.concat_arrays([first, second]).take(places)

@@ -1,6 +1,6 @@
 """Encoding a corpus with a SentencePiece model and decoding it again, in one pass without a shuffle.
 
-Each worker compiles the model's transducer and searches a path once for each distinct word it meets.
+Each worker compiles the model's transducer and searches a path only for words that it does not remember.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kilnhouse.llm.batches import once_per_worker, text_chunks
 from kilnhouse.llm.corpus import document_id, ids_and_texts
 from kilnhouse.llm.piece_transducer import BEGIN, DecodingTransducer, EncodingTransducer, PieceModel
-from kilnhouse.llm.tokens import SegmentEncoder
+from kilnhouse.llm.tokens import SegmentEncoder, one_by_one
 
 
 def encode_documents(documents: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:
@@ -28,7 +28,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, decode: bool = Fal
 
     def compile_machines() -> tuple[SegmentEncoder, DecodingTransducer]:
         transducer = EncodingTransducer(model)
-        return SegmentEncoder(transducer.cuts, transducer.shortest_path), DecodingTransducer(model)
+        return SegmentEncoder(transducer.cuts, one_by_one(transducer.shortest_path)), DecodingTransducer(model)
 
     machines = once_per_worker(documents.sparkSession, compile_machines)
 

@@ -1,30 +1,35 @@
-"""Token ids for whole texts, at the cost of encoding each distinct word once per worker.
+"""Token ids for whole texts, at about the cost of encoding each distinct word once per worker.
 
 A tokenizer never joins characters across certain places, such as the space before a word. Texts
-are cut there, only segments that the worker has not met yet go through the tokenizer, and the ids
+are cut there, only segments that the worker does not remember go through the tokenizer, and the ids
 are gathered by array operations. The result is the same as encoding each text whole.
 """
 
 import codecs
 import json
 import os
-import re
 import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from kilnhouse.llm.batches import as_bytes, binary_values, flatten
+from kilnhouse.llm.batches import as_bytes, binary_values, flatten, interleave
+from kilnhouse.llm.segment_memo import EncodeSegments, SegmentMemo
 
 # Token ids travel as binary values of little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
-# The memory a worker may spend on remembered segments, and what each costs beside its characters and ids.
-MEMO_BYTES, ENTRY_BYTES = 96 << 20, 120
+# The memory a worker spends on remembered segments.
+MEMO_BYTES = 96 << 20
+# Enough to spread the cost of a call, and few enough to keep the tokenizer's queue of merges short.
+WORDS_PER_STRING = 16
 
 # Byte-level vocabularies spell a printable byte as itself, and the others with the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -32,8 +37,10 @@ _BYTE_LETTERS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINT
 # ASCII controls and space, and the first UTF-8 bytes of all other white space.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-# An optional space and letters of Latin-1, in UTF-8.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7])++")
+# An optional space, then either letters of Latin-1 in UTF-8, or ASCII digits, or ASCII punctuation.
+_PLAIN_WORD = r"^ ?(?:(?:[A-Za-z]|\xC3[^\x97\xB7])*|[0-9]+|[[:punct:]]+)$"
+# No UTF-8 text has this byte, so a vocabulary learned from text merges it with nothing.
+_SEPARATOR = 0xFF
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -44,12 +51,10 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class SegmentEncoder:
-    """`cuts` says for every byte but the first whether a segment may start there; `encode` gives a segment's ids."""
+    """`cuts` says for every byte but the first whether a segment may start there; `encode` gives segments' ids."""
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[bytes], list[int]]):
-        self._cuts, self._encode = cuts, encode
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: EncodeSegments):
+        self._cuts, self._encode = cuts, SegmentMemo(encode, MEMO_BYTES)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
@@ -59,19 +64,13 @@ class SegmentEncoder:
         is_bound[text_offsets] = True
         bounds = np.flatnonzero(is_bound)
         segments = binary_values(data, bounds).dictionary_encode()
-        ids, offsets = flatten(self._recall(as_bytes(segments.dictionary)).take(segments.indices), ID_TYPE)
+        ids, offsets = flatten(self._encode(segments.dictionary).take(segments.indices), ID_TYPE)
         return ids, offsets[np.searchsorted(bounds, text_offsets)]
 
-    def _recall(self, segments: list[bytes]) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        remembered = self._memo.get
-        return pa.array([remembered(segment) or self._learn(segment) for segment in segments], pa.binary())
 
-    def _learn(self, segment: bytes) -> bytes:
-        ids = self._memo[segment] = array("I", self._encode(segment)).tobytes()
-        self._memo_bytes += ENTRY_BYTES + len(segment) + len(ids)
-        return ids
+def one_by_one(encode: Callable[[bytes], list[int]]) -> EncodeSegments:
+    """Encode segments by a function that takes a single one."""
+    return lambda segments: pa.array([array("I", encode(each)).tobytes() for each in as_bytes(segments)], pa.binary())
 
 
 @dataclass(frozen=True)
@@ -90,21 +89,14 @@ class DocumentTokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        merge_word = tokenizer.model.tokenize
+        encode_any = one_by_one(lambda segment: tokenizer.encode(segment.decode(), add_special_tokens=False).ids)
 
-        def encode_any(segment: bytes) -> list[int]:
-            return tokenizer.encode(segment.decode(), add_special_tokens=False).ids
-
-        def encode_byte_level(segment: bytes) -> list[int]:
-            """A plain word needs no splitting, and skipping that step saves two thirds of the time."""
-            if _PLAIN_WORD.fullmatch(segment):
-                return [token.id for token in merge_word(codecs.charmap_decode(segment, None, _BYTE_LETTERS)[0])]
-            return encode_any(segment)
-
-        if _is_plain_byte_level(tokenizer):
-            encoder = SegmentEncoder(_byte_level_cuts, encode_byte_level)
-        else:
+        if not _is_plain_byte_level(tokenizer):
             encoder = SegmentEncoder(_no_cuts, encode_any)
+        elif _merges_joined_words(tokenizer):
+            encoder = SegmentEncoder(_byte_level_cuts, _plain_words_in_bulk(tokenizer.model, encode_any))
+        else:
+            encoder = SegmentEncoder(_byte_level_cuts, encode_any)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ids, offsets = encoder(texts)
@@ -126,6 +118,46 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _merges_joined_words(tokenizer: Tokenizer) -> bool:
+    """Whether plain words with the separator between them get the ids that each gets alone."""
+    model, separator = tokenizer.model, _BYTE_LETTERS[_SEPARATOR]
+    added = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.binary())
+    return (
+        isinstance(model, BPE)
+        and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and [token for token in tokenizer.get_vocab(with_added_tokens=False) if separator in token] == [separator]
+        and not _are_plain_words(added).any()
+    )
+
+
+def _are_plain_words(segments: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+
+def _plain_words_in_bulk(model: BPE, encode_any: EncodeSegments) -> EncodeSegments:
+    """A plain word needs no splitting, which costs more than its merges. So such words go straight to the model."""
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    merger, separator_id = Tokenizer(model), model.token_to_id(_BYTE_LETTERS[_SEPARATOR])
+
+    def merge(words: pa.Array) -> pa.Array:
+        data, offsets = flatten(words)
+        letters, _ = codecs.charmap_decode(np.insert(data, offsets[:-1], _SEPARATOR), None, _BYTE_LETTERS)
+        starts = (offsets[:-1] + np.arange(len(words)))[::WORDS_PER_STRING].tolist()
+        strings, merged = [letters[start:end] for start, end in pairwise([*starts, len(letters)])], array("I")
+        for encoding in merger.encode_batch_fast(strings, add_special_tokens=False):
+            merged.fromlist(encoding.ids)
+        ids = np.asarray(merged, ID_TYPE)
+        bounds = np.append(np.flatnonzero(ids == separator_id), len(ids))
+        return binary_values(ids.compress(ids != separator_id), bounds - np.arange(len(bounds)))
+
+    def encode(segments: pa.Array) -> pa.Array:
+        plain = _are_plain_words(segments)
+        return interleave(plain, merge(segments.filter(plain)), encode_any(segments.filter(~plain)))
+
+    return encode
+
+
 def _codes(characters: str) -> np.ndarray:
     return np.frombuffer(characters.encode(), np.uint8)
 
@@ -135,12 +167,16 @@ def _no_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
-    """Before the space and around the line break that ends a run of white space, and between a letter and . or ,"""
+    """Before the space and around the line break that ends a run of white space, and after the last letter of a word.
+
+    Only digits and common marks count as ending a word, which leaves the usual special tokens whole.
+    """
     cuts = _no_cuts(data)
     gaps = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n")))
     gaps = gaps[~_MAY_START_WHITE_SPACE[data[gaps + 2]]]
     cuts[gaps] = True
     cuts[gaps[data[gaps + 1] == ord("\n")] + 1] = True
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cuts[marks[_IS_LETTER[data[marks]]]] = True
+    marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord(";")) | (data[1:] == ord("?")))
+    accented = (data[marks - 1] == 0xC3) & (data[marks] != 0x97) & (data[marks] != 0xB7)
+    cuts[marks[_IS_LETTER[data[marks]] | accented]] = True
     return cuts

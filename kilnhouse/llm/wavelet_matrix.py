@@ -27,7 +27,7 @@ class WaveletMatrix:
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype(ids.dtype)
         symbol_of_id = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         symbol_of_id[alphabet] = np.arange(len(alphabet))
-        symbols, planes = symbol_of_id[ids], []
+        symbols, planes = symbol_of_id.take(ids), []
         for bit in reversed(range(cls.plane_count(len(alphabet)))):
             ones = symbols & (1 << bit) != 0
             planes.append(BitVector.of(ones))
@@ -66,7 +66,7 @@ class WaveletMatrix:
             unsorted[np.flatnonzero(~ones)] = symbols[:zeros]
             unsorted[np.flatnonzero(ones)] = symbols[zeros:] | (1 << bit)
             symbols = unsorted
-        return self.alphabet[symbols]
+        return self.alphabet.take(symbols)
 
     def _descend(self, plane: BitVector, bits: np.ndarray | int, positions: np.ndarray) -> np.ndarray:
         ones_before = plane.rank(positions)

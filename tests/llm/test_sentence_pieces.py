@@ -13,7 +13,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from kilnhouse.llm.piece_transducer import BEGIN, DecodingTransducer, EncodingTransducer, read_piece_model
 from kilnhouse.llm.queries import PIECE_MODEL_FILE, sentence_piece_ids
 from kilnhouse.llm.sentence_pieces import decode_documents
-from kilnhouse.llm.tokens import SegmentEncoder, vocabulary_file
+from kilnhouse.llm.tokens import SegmentEncoder, one_by_one, vocabulary_file
 from tests.llm.corpora import ODD_ROWS, sample_rows, write_corpus
 from tests.llm.test_tokens import FRAGMENTS
 
@@ -48,7 +48,7 @@ def test_the_shortest_path_is_the_librarys_encoding(tmp_path, change):
     texts = ["".join(chance.choices(choices[n % 3], k=chance.randint(1, 25))) for n in range(3000)]
     texts += [f"a{mark * length}b" for mark in " -" for length in range(70)]
     transducer = EncodingTransducer(model)
-    encoder = SegmentEncoder(transducer.cuts, transducer.shortest_path)
+    encoder = SegmentEncoder(transducer.cuts, one_by_one(transducer.shortest_path))
     ids, offsets = encoder(pa.array([BEGIN + text.encode() for text in texts]))
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == library.encode(texts)
 

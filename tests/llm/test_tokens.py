@@ -12,12 +12,13 @@ from tokenizers import Tokenizer
 from kilnhouse.llm import tokens
 from kilnhouse.llm.batches import text_chunks
 from kilnhouse.llm.queries import BYTE_BPE_FILE
-from kilnhouse.llm.tokens import DocumentTokenizer, vocabulary_file
+from kilnhouse.llm.segment_memo import SegmentMemo
+from kilnhouse.llm.tokens import DocumentTokenizer, one_by_one, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS
 
 # What decides where a text may be cut: white space of every kind, marks, contractions and special tokens.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000.,'-1sé×÷ß漢🙂▁",
+    *" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000.,;:!?'-*_|1sé×÷ßÿ漢🙂▁",
     *("  ", "'ll", "the", "In", "<|endoftext|>", "<s>"),
 ]
 TEXTS = st.lists(st.text(max_size=20) | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8)
@@ -55,6 +56,29 @@ def test_forgetting_segments_changes_no_id(monkeypatch):
     assert [segment_ids([text])[0] for text in ODD_TEXTS[1:]] == [whole_ids(text, 7) for text in ODD_TEXTS[1:]]
 
 
+@pytest.mark.parametrize("memory", [0, 256, 1 << 20])
+def test_the_memo_tells_apart_segments_that_share_a_slot_or_their_first_bytes(memory):
+    encode = one_by_one(lambda segment: [len(segment), *segment.lstrip(b"x")])
+    segments = pa.array([start * size + end for start in (b"x", b"y") for size in range(20) for end in (b"\0", b"z")])
+    memo = SegmentMemo(encode, memory)
+    assert [memo(segments[skipped:]) for skipped in (40, 0, 7, 80)] == [encode(segments[n:]) for n in (40, 0, 7, 80)]
+
+
+def test_a_remembered_segment_is_not_encoded_again():
+    asked = []
+    memo = SegmentMemo(one_by_one(lambda segment: asked.append(segment) or [1]), 1 << 20)
+    for segments in ([b" one", b" two"], [b" two", b" three", b" one"]):
+        memo(pa.array(segments))
+    assert asked == [b" one", b" two", b" three"]
+
+
+def test_an_added_token_of_letters_is_found_inside_a_word():
+    extended = Tokenizer.from_str(library().to_str())
+    extended.add_tokens(["kiln"])
+    ids, _ = DocumentTokenizer(extended.to_str(), end_id=7).start()(pa.array(["two kilns burn"]))
+    assert ids.tolist() == [*extended.encode("two kilns burn").ids, 7]
+
+
 def test_chunks_are_bounded_and_hold_every_row_whole():
     texts = ["", "x" * 500, *["y" * 30] * 20]
     chunks = [chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 100)]
