@@ -32,6 +32,17 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.repartition(*rows.columns)
 
 
+def shared_by(rows: DataFrame, key: str) -> DataFrame:
+    """`shared`, for branches that all aggregate by a key and something more.
+
+    A key's rows arrive in one task, so each branch finishes its groups before its own shuffle. Rebalancing
+    on the key's hash promises the branches nothing, which leaves Spark free to split a hot key over many tasks.
+    """
+    dealt = rows.withColumn(_KEY_HASH, F.xxhash64(key)).hint("rebalance", _KEY_HASH)
+    # Always true, but it names every column and cannot sink below the shuffle, which so stays the same in all branches.
+    return dealt.where((F.spark_partition_id() >= 0) | (F.xxhash64(*rows.columns) == 0)).drop(_KEY_HASH)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `table` that was grouped by that key.
 

@@ -1,7 +1,7 @@
 """The customer report: spend, order counts and favourites per customer and month.
 
-A customer with a third of all orders is reduced on the map side, to one row per month and
-duration, per category and per craftsman, before anything is sorted or joined by customer.
+A customer with a third of all orders is split over many tasks and reduced there, to one row per
+month, per category and per craftsman, before anything is sorted or joined by customer.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,9 @@ from kilnhouse.entities import CRAFTSMAN, PRODUCT
 from kilnhouse.functions.dates import completion_days, month_start, period
 from kilnhouse.functions.money import mean_amount, platform_share
 from kilnhouse.functions.status import status_counts
-from kilnhouse.operators.percentiles import MEDIAN, percentile, with_cumulative_counts
+from kilnhouse.operators.percentiles import MEDIAN, percentile
 from kilnhouse.operators.ranking import leading_value
-from kilnhouse.operators.relations import named, shared
+from kilnhouse.operators.relations import named, shared_by
 from kilnhouse.plans.star import Star, load_time
 
 ORDER_LINES = schemas.declare(
@@ -53,28 +53,21 @@ def median_days() -> Column:
 
 
 def monthly_figures(lines: DataFrame) -> DataFrame:
-    """Money, order counts and the exact median completion time per customer and month."""
-    group = ["customer_id", "month"]
-    sums = {
+    """Money, order counts and the exact median completion time per customer and month.
+
+    Spark's median merges counts per distinct number of days, so the calendar bounds a group's state.
+    """
+    figures = {
         "customer_money": F.sum("product_price"),
         "priced_orders": F.count("product_price"),
         "count_order": F.count("*"),
         **status_counts(),
+        "median_time_order_completed": F.zeroifnull(F.median("days")).cast(schemas.DAYS),
+        "members_loaded": F.max("members_loaded"),
+        # Taken from an aggregate, so that a filter on it cannot sink into this branch of the shared lines alone.
+        "report_period": period(F.max("month")),
     }
-    members_loaded = F.max("members_loaded").alias("members_loaded")
-    # One shuffle by customer serves the median's sort, the sums and the joins that follow.
-    histogram = lines.groupBy(*group, "days").agg(*named(sums), members_loaded).repartition("customer_id")
-    months = (
-        with_cumulative_counts(histogram, group, "days", "count_order")
-        .groupBy(*group)
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            median_days().alias("median_time_order_completed"),
-            members_loaded,
-            # Taken from an aggregate, so that a filter on it cannot sink into this branch of the shared lines alone.
-            period(F.max("month")).alias("report_period"),
-        )
-    )
+    months = lines.groupBy("customer_id", "month").agg(*named(figures))
     return months.withColumns(
         {
             "customer_money": F.col("customer_money").cast(schemas.MONEY_TOTAL),
@@ -95,7 +88,7 @@ def report_rows(lines: DataFrame, customers: DataFrame, months: Column | None =
     `months` is a condition on `month` that limits the rows. The favourite category and
     craftsman are judged over all of a customer's lines regardless.
     """
-    lines = shared(lines)
+    lines = shared_by(lines, "customer_id")
     rows = monthly_figures(lines if months is None else lines.where(months))
     for column, name in {"product_type": "top_product_category", "craftsman_id": "top_craftsman_id"}.items():
         favourites = order_counts(lines, column).groupBy("customer_id").agg(leading_value(column).alias(name))
