@@ -1,4 +1,4 @@
-"""Best sellers and price changes. Facts are counted per product before the dimension is joined."""
+"""Best sellers, price changes and cross-selling. Facts are counted per product before the dimension is joined."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from kilnhouse import schemas
 from kilnhouse.entities import ORDER, PRODUCT
 from kilnhouse.functions.dates import month_start, period
+from kilnhouse.operators.overlap import overlapping_sets
 from kilnhouse.operators.ranking import top_places
 from kilnhouse.operators.relations import shared
 from kilnhouse.plans.star import Star
+from kilnhouse.session import materialize
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -71,3 +73,27 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_order",
         (F.col("product_price") - price_before).alias("price_change"),
     )
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_buyers: int = 5) -> DataFrame:
+    """Every pair of products with enough buyers in common, and how strongly one goes with the other.
+
+    A confidence is the share of one product's buyers who also bought the other. The lift is how many
+    times more buyers the two share than chance would give. Orders count whatever their status or date.
+    """
+    purchases = materialize(Star.read(spark, data_dir, [ORDER]).facts.select("product_id", "customer_id").distinct())
+    buyers = materialize(purchases.groupBy("product_id").count())
+    customers = purchases.select(F.count_distinct("customer_id")).scalar()
+    common = F.col("common_buyers").cast("double")
+    return (
+        overlapping_sets(purchases, min_buyers)
+        .toDF("product_id", "other_id", "common_buyers")
+        .join(buyers.toDF("product_id", "buyers"), "product_id")
+        .join(buyers.toDF("other_id", "other_buyers"), "other_id")
+        .select(
+            *("product_id", "other_id", "buyers", "other_buyers", "common_buyers"),
+            (common / F.col("buyers")).alias("confidence"),
+            (common / F.col("other_buyers")).alias("other_confidence"),
+            (common * customers / F.col("buyers") / F.col("other_buyers")).alias("lift"),
+        )
+    )

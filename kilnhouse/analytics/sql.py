@@ -144,3 +144,17 @@ FROM (
     FROM ({PRODUCT_ORDERS}) WHERE days IS NOT NULL GROUP BY ALL
 )
 """
+
+PRODUCT_PAIRS = """
+WITH purchases AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
+    FROM (SELECT DISTINCT product_id, customer_id FROM f_order)
+), pairs AS (
+    SELECT a.product_id, b.product_id AS other_id, a.buyers, b.buyers AS other_buyers, count(*) AS common_buyers
+    FROM purchases a JOIN purchases b ON a.customer_id = b.customer_id AND a.product_id < b.product_id
+    GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT *, common_buyers / buyers AS confidence, common_buyers / other_buyers AS other_confidence,
+       common_buyers * (SELECT count(DISTINCT customer_id) FROM f_order) / buyers / other_buyers AS lift
+FROM pairs
+"""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kilnhouse.analytics import craftsmen, customers, marketplace, products, sketches
-from kilnhouse.identity import persons, repair
+from kilnhouse.identity import erasure, persons, repair
 from kilnhouse.models import (
     anomalies,
     completion_days,
@@ -26,7 +26,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERY_MODULES = (
     *(source_queries, load_queries, report_queries, audits),
-    *(customers, craftsmen, products, marketplace, sketches, persons, repair),
+    *(customers, craftsmen, products, marketplace, sketches, persons, repair, erasure),
     *(completion_days, repeat_purchase, product_type, recommendations, segments, order_volume),
     *(customer_match, anomalies, nightly),
 )

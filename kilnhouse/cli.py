@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilnhouse.catalog import named_queries
 from kilnhouse.functions.dates import utc_now
+from kilnhouse.identity.erasure import erase_inactive_customers
 from kilnhouse.identity.repair import repair_warehouse
 from kilnhouse.models.nightly import score_new_orders, train_models
 from kilnhouse.operators.upsert import OnMatch
@@ -75,6 +76,7 @@ COMMANDS = {
     "backfill": jobs.backfill_report,
     "export": jobs.export_orders,
     "repair": repair_warehouse,
+    "erase": erase_inactive_customers,
     "history": jobs.extend_customer_history,
     "train": train_models,
     "score": score_new_orders,
@@ -104,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
             },
         ),
         "strict": ("--strict", {"action": "store_true", "help": "fail if a key arrives with conflicting values"}),
+        "cutoff": ("--cutoff", {"required": True, "type": _run_time, "help": "ISO time, such as 2024-01-01"}),
         "first_period": ("--first", {"required": True, "help": "first month, such as 2024-09"}),
         "last_period": ("--last", {"required": True, "help": "last month, included"}),
         "job": ("--job", {"required": True, "choices": STREAMS}),

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilnhouse.entities import DIMENSIONS, ORDER, Dimension, Entity
+from kilnhouse.entities import DIMENSIONS, ORDER, Dimension
 from kilnhouse.functions.dates import wall_time
 from kilnhouse.operators.relations import lookup
 from kilnhouse.operators.upsert import KEPT, UPDATED
@@ -48,13 +48,13 @@ def collapse_duplicates(warehouse: Warehouse, run_time: datetime) -> None:
             facts = facts.join(ids, dimension.id, "left")
             facts = facts.withColumns({name: F.nvl2("survivor", new, name) for name, new in changes.items()})
             facts = facts.drop("survivor")
-        _rewrite(warehouse, ORDER, facts)
+        warehouse.rewrite(ORDER, facts)
 
         survivors = {
             dimension: star[dimension].join(ids, dimension.id, "left_anti").withColumn("action", F.lit(KEPT))
             for dimension, ids in duplicates.items()
         }
-        run_together(spark, *(partial(_rewrite, warehouse, dimension, rows) for dimension, rows in survivors.items()))
+        run_together(spark, *(partial(warehouse.rewrite, dimension, rows) for dimension, rows in survivors.items()))
 
 
 def repair_warehouse(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> Mart:
@@ -80,8 +80,3 @@ def dimension_duplicates_repair(spark: SparkSession, data_dir: str, run_time: da
     warehouse = Warehouse(spark, session_folder(spark, "repair"), seed_dir=data_dir)
     collapse_duplicates(warehouse, run_time)
     return warehouse.last_merge(ORDER).select(*ORDER.schema.names, (F.col("action") == UPDATED).alias("repointed"))
-
-
-def _rewrite(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
-    table = warehouse.tables[entity]
-    table.write(rows.withColumn("previous", F.lit(None).cast(table.audit["previous"].dataType)))

@@ -1,7 +1,8 @@
-"""The duplicate repair stated in plain SQL (DuckDB), which the tests compare with the Spark result."""
+"""The duplicate repair and the erasure stated in plain SQL (DuckDB), which the tests compare with the Spark results."""
 
 from kilnhouse.plans.load_sql import CRAFTSMAN_KEY, CUSTOMER_KEY, PRODUCT_KEY, RUN_TIME, complete
-from kilnhouse.plans.report_sql import mart_of, orders_of
+from kilnhouse.plans.report_sql import CUSTOMER_REPORT, mart_of, orders_of
+from kilnhouse.sources.sql import STAGED_ORDERS
 
 
 def _survivors(entity: str, key: str) -> str:
@@ -23,3 +24,23 @@ FROM (
 """
 
 REPORT_AFTER_REPAIR = mart_of(orders_of(f"({REPOINTED_FACTS})", "d_craftsman", "d_product", "d_customer"))
+
+
+def _erased(column: str, stand_in: str = "'erased-' || customer_id") -> str:
+    return f"CASE WHEN erased AND {column} IS NOT NULL THEN {stand_in} ELSE {column} END AS {column}"
+
+
+CUSTOMERS_AFTER_ERASURE = f"""
+WITH inactive AS (
+    SELECT customer_id FROM d_customer
+    ANTI JOIN (FROM f_order WHERE order_created_date >= DATE '2024-01-01') USING (customer_id)
+    ANTI JOIN ({STAGED_ORDERS}) USING ({CUSTOMER_KEY})
+    WHERE load_dttm < TIMESTAMP '2024-01-01'
+), stored AS (
+    SELECT 'd_customer' AS table_name, * FROM d_customer
+    UNION ALL BY NAME SELECT 'mart' AS table_name, * FROM ({CUSTOMER_REPORT})
+)
+SELECT table_name, customer_id, report_period, {_erased("customer_name")}, {_erased("customer_address")},
+       {_erased("customer_birthday", "DATE '1900-01-01'")}, {_erased("customer_email")}, customer_money, erased
+FROM (SELECT *, customer_id IN (FROM inactive) AS erased FROM stored)
+"""

@@ -114,6 +114,11 @@ class Warehouse:
         merged = upsert(stored, staged_facts(staged, self.star(DIMENSIONS)), ORDER, rules, after)
         self._store(ORDER, merged, rules, months)
 
+    def rewrite(self, entity: Entity, rows: DataFrame) -> None:
+        """Replace a table by `rows` with their `action`, outside any merge, so no overwritten values are recorded."""
+        table = self.tables[entity]
+        table.write(rows.withColumn("previous", F.lit(None).cast(table.audit["previous"].dataType)))
+
     def _store(self, entity: Entity, merged: DataFrame, rules: MergeRules, months: list[str] | None = None) -> None:
         """Write what a merge changed. If only real changes are stamped, unchanged tables and months are skipped."""
         table = self.tables[entity]

@@ -8,7 +8,7 @@ lists it:
     <table>/_versions/0000000007.json
 
 A version may list partitions of earlier writes, so a job rewrites only the partitions it
-touches. Nothing is deleted: a DataFrame keeps seeing the version it was opened on, also when
+touches. A write deletes nothing: a DataFrame keeps seeing the version it was opened on, also when
 Spark recomputes it after losing an executor. A table has one writer at a time.
 """
 
@@ -75,6 +75,7 @@ class Table:
         self.audit = audit or StructType()
         self._versions = Folder(spark, f"{path}/_versions")
         self._newest = Version()
+        self._own_writes: set[str] = set()
         self._last_scan: dict[tuple[str, ...], DataFrame] = {}
 
     def version(self) -> Version:
@@ -120,7 +121,7 @@ class Table:
 
     def write(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Replace the table with `rows`, or only the named partitions, emptying those that get no rows."""
-        base, token, column = self.version(), uuid.uuid4().hex, self.partition_by
+        base, token, column = self.version(), self._new_token(), self.partition_by
         rows, folder = self._stored_columns(rows), f"write={token}"
         if column is None:
             rows.write.parquet(f"{self.path}/{folder}")
@@ -141,7 +142,7 @@ class Table:
 
         The values of the columns `split_by` get folders of their own within it, which a filter on them skips.
         """
-        base, token = self.version(), uuid.uuid4().hex
+        base, token = self.version(), self._new_token()
         folder = f"write={token}/{self.partition_by}={partition}"
         rows = self._stored_columns(rows.withColumn(self.partition_by, F.lit(partition)))
         rows.drop(self.partition_by).write.partitionBy(*split_by).parquet(f"{self.path}/{folder}")
@@ -159,6 +160,18 @@ class Table:
         writes = (name for name in Folder(self.spark, self.path).names() if name.startswith("write="))
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
+    def remove_own_unused_writes(self) -> None:
+        """Remove the superseded writes that this object made. DataFrames opened on them can no longer be read."""
+        folder, unused = Folder(self.spark, self.path), self.unused_writes()
+        for name in self._own_writes:
+            if f"{self.path}/{name}" in unused:
+                folder.filesystem.delete(folder.hadoop_path(name), True)
+
+    def _new_token(self) -> str:
+        token = uuid.uuid4().hex
+        self._own_writes.add(f"write={token}")
+        return token
+
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
         stored = schemas.declare(self.schema, self.audit)
         check_schema(rows.schema, stored, self.path)

@@ -84,4 +84,8 @@ def write_awkward_tables(folder, seed=7):
     for name in schemas.SOURCE_TABLES:
         rows = shared + [sent() for _ in range(70)]
         tables[name] = rows + dice.sample(rows, 15)
+    # Two products that the dimension lacks, each ordered twice by the same five customers.
+    for number in range(20):
+        ids = {"order_id": number * 3 + 1, "customer_id": number % 5, "product_id": (-2, 3)[number % 2]}
+        facts.append(facts[number] | ids)
     return write_tables(folder, f_order=facts, **tables)
