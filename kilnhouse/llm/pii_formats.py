@@ -6,10 +6,11 @@ permuted, and spells the result in the original's layout. It returns None for an
 
 import math
 import re
-import string
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 # Takes a number, the size of its range and a tweak; gives another number of that range.
 Permute = Callable[[int, int, str], int]
@@ -21,6 +22,7 @@ OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a US social security number can have.
 SSN_PARTS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10000))
 NATIONAL_DIGITS = 10
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 
 
 @dataclass(frozen=True)
@@ -43,20 +45,37 @@ def _permute_parts(parts: Sequence, choices: Sequence[Sequence], permute: Permut
     return permuted[::-1]
 
 
+def _folded(character: str) -> str:
+    """A capital as its small letter, if the capital can be had back from that."""
+    small = character.lower()
+    return small if len(small) == 1 and small.upper() == character else character
+
+
+@cache
+def _alphabet(character: str) -> str:
+    """The folded characters of the same kind within the same 128 code points: for ASCII, the digits or a to z."""
+
+    def kind(other: str) -> tuple[str, bool]:
+        return unicodedata.category(other), other.upper() != other and _folded(other.upper()) == other
+
+    first = ord(character) // 128 * 128
+    neighbours = map(chr, range(first, first + 128))
+    return "".join(other for other in neighbours if _folded(other) == other and kind(other) == kind(character))
+
+
 def _permute_characters(characters: str, permute: Permute, tweak: str) -> str:
-    """Digits become digits and lower-case letters become lower-case letters."""
-    alphabets = [string.digits if character.isdigit() else string.ascii_lowercase for character in characters]
-    return "".join(_permute_parts(characters, alphabets, permute, tweak))
+    """Digits become digits, and letters become letters of their own alphabet."""
+    return "".join(_permute_parts(characters, list(map(_alphabet, characters)), permute, tweak))
 
 
 def _bare(value: str) -> str:
-    return re.sub("[^0-9A-Za-z]", "", value).lower()
+    return "".join(map(_folded, _LETTER_OR_DIGIT.findall(value)))
 
 
 def _laid_out(characters: str, like: str) -> str:
     """The inverse of `_bare`: put characters into the separators and letter case of another value."""
-    remaining = iter(characters)
-    return re.sub("[0-9A-Za-z]", lambda old: next(remaining).upper() if old[0].isupper() else next(remaining), like)
+    rest = iter(characters)
+    return _LETTER_OR_DIGIT.sub(lambda old: next(rest) if _folded(old[0]) == old[0] else next(rest).upper(), like)
 
 
 def _email(match: re.Match, permute: Permute) -> str:

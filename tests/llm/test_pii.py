@@ -30,7 +30,7 @@ def pseudonym(value, key=KEY):
 
 
 def shape(value):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", value)))
+    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[à-öø-ÿ]", "à", re.sub("[0-9]", "9", value))))
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 101, 1024])
@@ -51,6 +51,16 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(kind, value):
         assert rewrite_text(text, key, undo=True)[0] == f"🙂 see {value}, then."
 
 
+@pytest.mark.parametrize("name", ["Юлия@почта", "Οδυσσέας@ταχυδρομείο", "山田太郎@会社", "İpek.Weiß@örnek"])
+def test_addresses_in_other_alphabets_are_hidden_too(name):
+    for key in (KEY + bytes([number]) for number in range(30)):
+        hidden = pseudonym(f"{name}.example", key)
+        assert len(hidden) == len(f"{name}.example")
+        assert not any(part in hidden for part in name.split("@"))
+        assert rewrite_text(hidden, key, undo=True)[0] == f"{name}.example"
+    assert pseudonym("ЮЛИЯ@почта.example").lower() == pseudonym("юлия@почта.example")
+
+
 def test_pseudonyms_pass_independent_validation():
     digits = [int(digit) for digit in pseudonym("4111111111111111")]
     assert (sum(digits[1::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[::2])) % 10 == 0
