@@ -5,13 +5,15 @@ is written as Parquet to the shared scratch space, so a lost executor never repe
 All stages but the last return the columns they were given, extra ones included, and no rows give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilnhouse.llm import exact_dedup, packing, pii, quality, simhash
 from kilnhouse.llm.corpus import read_corpus_table
 from kilnhouse.llm.queries import PACKING_END_ID, byte_bpe, pseudonym_key
-from kilnhouse.session import materialize
+from kilnhouse.session import materialize, written
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +51,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `<sf_dir>/documents.parquet` and return the packed pieces."""
+    """Apply all stages to `<sf_dir>/documents.parquet` and return the packed pieces.
+
+    A stage's table is removed once the next is written, so scratch space does not gain a corpus with every stage.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with ExitStack() as latest_table:
+        for name, stage in cleaning:
+            with latest_table.pop_all():
+                docs = latest_table.enter_context(written(stage(spark, docs, sf_dir), name))
+        return materialize(last(spark, docs, sf_dir))

@@ -1,5 +1,8 @@
 """The corpus pipeline from end to end, and every query and stage on an empty corpus."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,6 +32,21 @@ def test_every_stages_decision_reaches_the_packed_sequences(spark, tmp_path):
     assert_well_packed(corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).collect(), kept)
 
 
+def test_a_stages_table_goes_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def watching(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watching", watching)] * 4)
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, [(1, "one"), (2, None)]))
+    assert present[-1] == [True, False, False, True]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
+    assert result.count() == 2
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, name, stage):
     documents = corpus(spark, ODD_ROWS)
