@@ -132,9 +132,10 @@ def _variant_links(segments: DataFrame, max_distance: int) -> DataFrame:
         "value & ~shiftleft(1L, wildcard) AS rest", "wildcard", "fingerprint"
     )
     # Spark sizes a side before it is exploded, and would broadcast many times what it had measured.
-    others = variants.withColumnRenamed("fingerprint", "other").hint("merge")
-    near = f"fingerprint < other AND bit_count(fingerprint ^ other) <= {max_distance}"
-    return variants.join(others, ["rest", "wildcard"]).where(near).select("fingerprint", "other")
+    meeting = variants.alias("one").join(variants.alias("two").hint("merge"), ["rest", "wildcard"])
+    # Renaming only after the join keeps its two sides equal, so they share one shuffle.
+    pairs = meeting.selectExpr("one.fingerprint", "two.fingerprint AS other")
+    return pairs.where(f"fingerprint < other AND bit_count(fingerprint ^ other) <= {max_distance}")
 
 
 def _midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:

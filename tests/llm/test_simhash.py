@@ -9,6 +9,7 @@ import xxhash
 
 from kilnhouse.llm.queries import near_duplicates
 from kilnhouse.llm.simhash import fingerprint_links, one_of_each_class
+from kilnhouse.session import materialize
 from tests.llm.corpora import ODD_ROWS, ascii_lower, bag, corpus, prose, sample_rows, words_of, write_corpus
 
 
@@ -62,6 +63,13 @@ def test_links_connect_exactly_the_near_pairs_however_crowded(spark, max_distanc
     assert components(values, links) == true_components(values, max_distance)
 
 
+def test_the_variants_are_shuffled_once(spark):
+    links = fingerprint_links(materialize(spark.range(20).toDF("fingerprint")))
+    assert links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "wildcard" in line for line in plan.splitlines())
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     documents = corpus(spark, ODD_ROWS)
     kept = one_of_each_class(documents)
