@@ -150,7 +150,7 @@ class EncodingTransducer:
                 for spelling in (before, before.replace(SPACE, " ")):
                     self._joined[spelling.encode()[-1], after.encode()[0]] = True
 
-    def cuts(self, data: np.ndarray) -> np.ndarray:
+    def cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Between two bytes that no piece has side by side, every path is at the lexicon's root."""
         return ~self._joined.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
 

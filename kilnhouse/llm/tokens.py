@@ -10,8 +10,9 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -51,16 +52,19 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class SegmentEncoder:
-    """`cuts` says for every byte but the first whether a segment may start there; `encode` gives segments' ids."""
+    """`cuts` says for every byte but the first whether a segment may start there; `encode` gives segments' ids.
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: EncodeSegments):
+    `cuts` gets the joined bytes of all texts and the offsets of the texts in them.
+    """
+
+    def __init__(self, cuts: Callable[[np.ndarray, np.ndarray], np.ndarray], encode: EncodeSegments):
         self._cuts, self._encode = cuts, SegmentMemo(encode, MEMO_BYTES)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
         data, text_offsets = flatten(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = self._cuts(data)
+        is_bound[1:-1] = self._cuts(data, text_offsets)
         is_bound[text_offsets] = True
         bounds = np.flatnonzero(is_bound)
         segments = binary_values(data, bounds).dictionary_encode()
@@ -90,13 +94,15 @@ class DocumentTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode_any = one_by_one(lambda segment: tokenizer.encode(segment.decode(), add_special_tokens=False).ids)
+        added_starts = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        cuts = partial(_byte_level_cuts, added_starts=added_starts)
 
         if not _is_plain_byte_level(tokenizer):
             encoder = SegmentEncoder(_no_cuts, encode_any)
         elif _merges_joined_words(tokenizer):
-            encoder = SegmentEncoder(_byte_level_cuts, _plain_words_in_bulk(tokenizer.model, encode_any))
+            encoder = SegmentEncoder(cuts, _plain_words_in_bulk(tokenizer.model, encode_any))
         else:
-            encoder = SegmentEncoder(_byte_level_cuts, encode_any)
+            encoder = SegmentEncoder(cuts, encode_any)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ids, offsets = encoder(texts)
@@ -112,7 +118,7 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         tokenizer.normalizer is None
         and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and not any(
-            token.lstrip or token.rstrip or token.single_word or _byte_level_cuts(_codes(token.content)).any()
+            token.lstrip or token.rstrip or token.single_word or _may_be_cut(token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -158,22 +164,29 @@ def _plain_words_in_bulk(model: BPE, encode_any: EncodeSegments) -> EncodeSegmen
     return encode
 
 
-def _codes(characters: str) -> np.ndarray:
-    return np.frombuffer(characters.encode(), np.uint8)
+def _may_be_cut(characters: str) -> bool:
+    """Whether a cut falls inside these characters where they stand between two letters."""
+    data = np.frombuffer(f"a{characters}a".encode(), np.uint8)
+    return _byte_level_cuts(data, np.array([0, len(data)]))[1:-1].any()
 
 
-def _no_cuts(data: np.ndarray) -> np.ndarray:
+def _no_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.zeros_like(data[1:], bool)
 
 
-def _byte_level_cuts(data: np.ndarray) -> np.ndarray:
+def _byte_level_cuts(data: np.ndarray, text_offsets: np.ndarray, added_starts: Sequence[int] = ()) -> np.ndarray:
     """Before the space and around the line break that ends a run of white space, and after the last letter of a word.
 
     Only digits and common marks count as ending a word, which leaves the usual special tokens whole.
+    The tokenizer keeps a run in one piece at the end of a text and before an added token, so a run
+    is not cut before one of `text_offsets` or before `added_starts`, the first bytes of those tokens.
     """
-    cuts = _no_cuts(data)
+    cuts = _no_cuts(data, text_offsets)
+    starts_text = np.zeros(len(data) + 1, bool)
+    starts_text[text_offsets] = True
+    keeps_run = _MAY_START_WHITE_SPACE | np.isin(np.arange(256), added_starts)
     gaps = np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n")))
-    gaps = gaps[~_MAY_START_WHITE_SPACE[data[gaps + 2]]]
+    gaps = gaps[~(keeps_run[data[gaps + 2]] | starts_text[gaps + 2])]
     cuts[gaps] = True
     cuts[gaps[data[gaps + 1] == ord("\n")] + 1] = True
     marks = np.flatnonzero((data[1:] >= ord("!")) & (data[1:] <= ord(";")) | (data[1:] == ord("?")))

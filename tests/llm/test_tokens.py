@@ -47,6 +47,9 @@ def segment_ids(texts, name=BYTE_BPE_FILE):
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(texts=TEXTS)
 @example(texts=ODD_TEXTS[1:])
+@example(texts=["a\n\n", "b"])
+@example(texts=["a\n\n", "", "b  ", "c"])
+@example(texts=["a\n\n<|endoftext|>b"])
 def test_segments_give_the_ids_of_whole_texts(name, texts):
     assert segment_ids(texts, name) == [whole_ids(text, 7, name) for text in texts]
 
@@ -79,6 +82,14 @@ def test_an_added_token_of_letters_is_found_inside_a_word():
     assert ids.tolist() == [*extended.encode("two kilns burn").ids, 7]
 
 
+@pytest.mark.parametrize("added", ["  ", "\nkiln"])
+def test_an_added_token_with_white_space_stays_whole(added):
+    extended, text = Tokenizer.from_str(library().to_str()), f"two{added}s burn"
+    extended.add_tokens([added])
+    ids, _ = DocumentTokenizer(extended.to_str(), end_id=7).start()(pa.array([text]))
+    assert ids.tolist() == [*extended.encode(text).ids, 7]
+
+
 def test_chunks_are_bounded_and_hold_every_row_whole():
     texts = ["", "x" * 500, *["y" * 30] * 20]
     chunks = [chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 100)]
