@@ -1,10 +1,12 @@
 """Class association rules: combinations of tokens that predict a label (Liu, Hsu and Ma, KDD 1998).
 
-FP-growth proposes the combinations. Rules are matched through an inverted index in which each is
+FP-growth proposes the short combinations, and those that can still gain confidence are extended
+token by token until none is left. Rules are matched through an inverted index in which each is
 filed under its rarest token, so a basket only meets rules that have a fair chance to fit it.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched, chain, combinations
 
 import pyarrow as pa
@@ -14,9 +16,12 @@ from pyspark.sql import functions as F
 
 from kilnhouse.session import materialize, scratch_folder, shuffle_partitions
 
-MIN_SUPPORT, MIN_EXAMPLES, MIN_CONFIDENCE, RULE_TOKENS = 0.001, 10, 0.9, 3
+MIN_SUPPORT, MIN_EXAMPLES, MIN_CONFIDENCE = 0.001, 10, 0.9
+# The length at which FP-growth hands over to extension. The rules do not depend on it.
+_SEED_TOKENS = 3
 _BLOCK_TOKENS = 4
 _BATCH_ROWS = 10_000
+_ANTECEDENT = "transform(items, item -> substring(item, 20)) AS antecedent"
 
 
 def mine_rules(
@@ -24,11 +29,10 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_examples: int = MIN_EXAMPLES,
     min_confidence: float = MIN_CONFIDENCE,
-    rule_tokens: int = RULE_TOKENS,
 ) -> DataFrame:
     """From rows of distinct `tokens` and a `label`, the rules: `antecedent`, `label`, `support` and `confidence`.
 
-    A rule has up to `rule_tokens` tokens, rarest first. It must be right about a share `min_support` of all
+    A rule has any number of tokens, rarest first. It must be right about a share `min_support` of all
     examples and about `min_examples` at least, and about a share `min_confidence` of those it fits.
     A rule is dropped if leaving out one of its tokens gives a rule that is as confident.
     """
@@ -36,14 +40,20 @@ def mine_rules(
         examples = materialize(examples.select("tokens", "label", F.monotonically_increasing_id().alias("row")), folder)
         total = examples.count()
         needed = max(min_support * total, min_examples, 1)
-        candidates = materialize(_frequent_combinations(examples, needed, rule_tokens, folder), folder)
-        hits = matching_rules(examples, candidates).groupBy("antecedent", "label").count()
-        best = hits.groupBy("antecedent").agg(F.expr("max(struct(count, label)) AS best"), F.sum("count").alias("fits"))
-        rules = best.where(F.col("best.count") >= needed).select(
-            "antecedent",
-            "best.label",
-            F.try_divide("best.count", F.lit(total)).alias("support"),
-            (F.col("best.count") / F.col("fits")).alias("confidence"),
+        candidates = materialize(_frequent_combinations(examples, needed, folder), folder)
+        levels = [materialize(_tallies(examples, candidates, needed), folder)]
+        longest, shorter = levels[0].where(F.size("items") == _SEED_TOKENS), levels[0]
+        while not (growing := materialize(_worth_extending(longest, shorter), folder)).isEmpty():
+            if (candidates := materialize(_extensions(growing), folder)).isEmpty():
+                break
+            longest, shorter = materialize(_tallies(examples, candidates, needed), folder), growing
+            levels.append(longest)
+        best = reduce(lambda so_far, level: so_far.unionByName(level), levels).where("is_best")
+        rules = best.select(
+            F.expr(_ANTECEDENT),
+            "label",
+            F.try_divide("count", F.lit(total)).alias("support"),
+            F.expr("count / (count + misses) AS confidence"),
         )
         return materialize(_without_redundant(materialize(rules.where(F.col("confidence") >= min_confidence), folder)))
 
@@ -55,8 +65,8 @@ def matching_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.where("forall(antecedent, needed -> array_contains(tokens, needed))").drop("token")
 
 
-def _frequent_combinations(examples: DataFrame, needed: float, rule_tokens: int, folder: str) -> DataFrame:
-    """Every `antecedent` that `needed` examples have, and perhaps some more.
+def _frequent_combinations(examples: DataFrame, needed: float, folder: str) -> DataFrame:
+    """Every set of up to `_SEED_TOKENS` `items` that `needed` examples have, and perhaps some more.
 
     An item is a token behind its zero-padded count, so that sorting an itemset puts the rarest token first.
     """
@@ -64,32 +74,71 @@ def _frequent_combinations(examples: DataFrame, needed: float, rule_tokens: int,
     frequent = tokens.groupBy("token").count().where(F.col("count") >= needed)
     items = materialize(frequent.select("token", F.format_string("%019d%s", "count", "token").alias("item")), folder)
     baskets = tokens.join(items, "token").groupBy("row").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    baskets = materialize(_narrow_baskets(baskets.select("items"), rule_tokens), folder)
+    baskets = materialize(_narrow_baskets(baskets.select("items")), folder)
     if count := baskets.count():
         partitions = shuffle_partitions(examples.sparkSession)
         baskets = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=partitions).fit(baskets).freqItemsets
-    short = baskets.where(F.size("items") <= rule_tokens)
-    return short.selectExpr("transform(sort_array(items), item -> substring(item, 20)) AS antecedent")
+    return baskets.where(F.size("items") <= _SEED_TOKENS).select(F.sort_array("items").alias("items"))
 
 
-def _narrow_baskets(baskets: DataFrame, rule_tokens: int) -> DataFrame:
-    """Replace a wide basket by every choice of `rule_tokens` blocks of its items.
+def _narrow_baskets(baskets: DataFrame) -> DataFrame:
+    """Replace a wide basket by every choice of `_SEED_TOKENS` blocks of its items.
 
     FP-growth has no limit on length, so one frequent basket of n items would yield 2^n itemsets.
-    Any combination short enough for a rule lies in one of the choices, so none is lost.
+    Any combination of up to `_SEED_TOKENS` items lies in one of the choices, so none is lost.
     """
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocked = (list(batched(items, _BLOCK_TOKENS)) for batch in batches for items in batch["items"].to_pylist())
-        choices = (choice for blocks in blocked for choice in combinations(blocks, min(rule_tokens, len(blocks))))
+        choices = (choice for blocks in blocked for choice in combinations(blocks, min(_SEED_TOKENS, len(blocks))))
         for some in batched(choices, _BATCH_ROWS):
             yield pa.record_batch({"items": [list(chain(*choice)) for choice in some]})
 
     return baskets.mapInArrow(narrow, "items array<string>")
 
 
+def _tallies(examples: DataFrame, candidates: DataFrame, needed: float) -> DataFrame:
+    """Each candidate's `items` with each `label` that `needed` of its examples have.
+
+    `count` examples have that label and `misses` another; `is_best` marks the candidate's most common label.
+    """
+    hits = matching_rules(examples, candidates.selectExpr("items", _ANTECEDENT)).groupBy("items", "label").count()
+    fitted = hits.groupBy("items").agg(F.expr("collect_list(struct(count, label)) AS hits"), F.expr("sum(count) AS n"))
+    return (
+        fitted.withColumn("hit", F.explode("hits"))
+        .where(F.col("hit.count") >= needed)
+        .selectExpr("items", "hit.label", "hit.count", "n - hit.count AS misses", "hit = array_max(hits) AS is_best")
+    )
+
+
+def _worth_extending(tallies: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The `tallies` that still have misses, and would have more without any one of their items.
+
+    An item that rules out no miss here rules out none in a longer rule, which is then as confident
+    without it (Li, "On Optimal Rule Discovery", 2006). So only redundant rules go unvisited.
+    """
+    general = shorter.selectExpr("items AS shorter", "label", "misses")
+    imperfect = tallies.where("misses > 0")
+    idle = _shortened(imperfect, "items").join(general, ["shorter", "label", "misses"]).select("items", "label")
+    return imperfect.join(idle, ["items", "label"], "left_anti")
+
+
+def _extensions(growing: DataFrame) -> DataFrame:
+    """The `items`, one longer, that are in `growing` under one label whichever item is left out."""
+    stems = growing.selectExpr("slice(items, 1, size(items) - 1) AS stem", "label", "element_at(items, -1) AS last")
+    pairs = stems.join(stems.withColumnRenamed("last", "added"), ["stem", "label"]).where("last < added")
+    longer = pairs.selectExpr("concat(stem, array(last, added)) AS items", "label")
+    parts = _shortened(longer, "items").join(growing.withColumnRenamed("items", "shorter"), ["shorter", "label"])
+    return parts.groupBy("items", "label").count().where("count = size(items)").select("items").distinct()
+
+
+def _shortened(rows: DataFrame, column: str) -> DataFrame:
+    """Each row once for each element of the array in `column`, with the other elements as `shorter`."""
+    return rows.withColumn("shorter", F.expr(f"explode(transform({column}, each -> array_remove({column}, each)))"))
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    shortened = rules.withColumn("shorter", F.expr("explode(transform(antecedent, t -> array_remove(antecedent, t)))"))
+    shortened = _shortened(rules, "antecedent")
     general = rules.selectExpr("antecedent AS shorter", "label", "confidence AS general_confidence")
     redundant = shortened.join(general, ["shorter", "label"]).where("general_confidence >= confidence")
     return rules.join(redundant.select("antecedent"), "antecedent", "left_anti")

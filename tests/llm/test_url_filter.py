@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -35,18 +36,27 @@ def pages_of(spark, rows):
 
 
 def plain_rules(examples, needed, min_confidence):
-    hits = Counter(
-        (frozenset(some), label)
-        for tokens, label in examples
-        for size in (1, 2, 3)
-        for some in combinations(tokens, size)
-    )
-    confidences = {(some, label): n / (hits[some, "a"] + hits[some, "b"]) for (some, label), n in hits.items()}
-    rules = {rule: share for rule, share in confidences.items() if hits[rule] >= needed and share >= min_confidence}
+    """Try every length. Only a combination with a single label is not extended, as nothing is more confident."""
+    baskets = [(set(tokens), label) for tokens, label in examples]
+    vocabulary = set().union(*(tokens for tokens, _ in baskets))
+
+    @cache
+    def hits(some):
+        return Counter(label for tokens, label in baskets if some <= tokens)
+
+    def share(some, label):
+        return hits(some)[label] / hits(some).total() if some else 0
+
+    tried, level = set(), {frozenset([token]) for token in vocabulary}
+    while level:
+        tried |= level
+        level = {some | {token} for some in level if len(hits(some)) > 1 for token in vocabulary - some}
     return {
-        (some, label): (hits[some, label] / len(examples), share)
-        for (some, label), share in rules.items()
-        if all(rules.get((some - {token}, label), 0) < share for token in some)
+        (some, label): (n / len(examples), share(some, label))
+        for some in tried
+        for label, n in hits(some).items()
+        if n >= needed and share(some, label) >= min_confidence
+        if all(share(some - {token}, label) < share(some, label) for token in some)
     }
 
 
@@ -64,10 +74,20 @@ def test_mined_rules_are_all_that_meet_the_thresholds_even_with_a_hot_wide_baske
     examples += [(tokens, "b")] * 20
     rules = mine_rules(spark.createDataFrame(examples, "tokens array<string>, label string"), 0.02, 8, 0.8).collect()
     found = {(frozenset(rule.antecedent), rule.label): (rule.support, rule.confidence) for rule in rules}
-    assert len(found) == len(rules) and {len(some) for some, _ in found} == {1, 2, 3}
+    assert len(found) == len(rules) and {len(some) for some, _ in found} == {1, 2, 3, 4, 5}
     assert found == plain_rules(examples, 8, 0.8)
 
 
+def test_a_long_combination_blocks_where_no_part_of_it_does(spark):
+    words = ["free", "bets", "news", "tips", "shop"]
+    urls = ["http://a.org/" + "/".join(some) for size in (5, 4) for some in combinations(words, size)]
+    labelled = [(url, url == urls[0]) for url in urls] * 12
+    rules = mine_url_rules(spark.createDataFrame(labelled, "url string, unwanted boolean"))
+    judged = judge_urls(pages_of(spark, list(enumerate(urls))), SITE_RULES, rules).orderBy("page_id").collect()
+    assert [row.verdict for row in judged] == ["block", *["allow"] * 5]
+    assert set(judged[0].mined_rule) == {f"path:{word}" for word in words}
+
+
 def test_a_learned_combination_blocks_unseen_urls_unless_a_site_rule_fits(spark):
     chance = random.Random(1)
 
