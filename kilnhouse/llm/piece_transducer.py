@@ -2,7 +2,7 @@
 
 Three machines are composed with the input, state by state as the search reaches them:
 
-- the normaliser rewrites spaces, and puts one before a text;
+- the normaliser rewrites spaces and puts one before a text, which has been through `piece_normaliser`;
 - the lexicon is a trie that reads a piece's characters, writes its id and returns to its root,
   where a fallback arc writes the bytes of any character that is no piece;
 - the grammar remembers the last piece and weighs the next one.
@@ -22,9 +22,8 @@ from pathlib import Path
 import numpy as np
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-SPACE = "▁"
-# The input symbol before a text's first character; no UTF-8 text has this byte.
-BEGIN = b"\xff"
+from kilnhouse.llm.piece_normaliser import BEGIN, SPACE, Normaliser
+
 NO_PIECE = -1
 # How much worse than the least likely piece a unigram model scores an unknown character.
 UNKNOWN_PENALTY = 10.0
@@ -44,21 +43,25 @@ class PieceModel:
     byte_ids: list[int]
     is_bpe: bool
     adds_prefix: bool
+    collapses_spaces: bool
+    character_map: bytes
+    decoding_map: bytes
 
 
 def read_piece_model(path: str | Path) -> PieceModel:
-    """Read a BPE or unigram model that has byte fallback and leaves characters and white space as they are."""
+    """Read a BPE or unigram model that has byte fallback and marks spaces at the start of a piece."""
     model = ModelProto.FromString(Path(path).read_bytes())
     trainer, normaliser = model.trainer_spec, model.normalizer_spec
     if (
         trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM)
         or not (trainer.byte_fallback and normaliser.escape_whitespaces)
         or trainer.treat_whitespace_as_suffix
-        or normaliser.precompiled_charsmap
-        or normaliser.remove_extra_whitespaces
         or any(entry.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for entry in model.pieces)
     ):
-        raise ValueError(f"{path}: only lossless BPE and unigram models without user-defined pieces are supported")
+        raise ValueError(
+            f"{path}: only BPE and unigram models with byte fallback, spaces escaped as prefixes "
+            "and no user-defined or unused pieces are supported"
+        )
 
     def surface(entry: _Kind) -> bytes:
         if entry.type == _Kind.BYTE:
@@ -74,6 +77,9 @@ def read_piece_model(path: str | Path) -> PieceModel:
         byte_ids=[ids[f"<0x{byte:02X}>"] for byte in range(256)],
         is_bpe=trainer.model_type == TrainerSpec.BPE,
         adds_prefix=normaliser.add_dummy_prefix,
+        collapses_spaces=normaliser.remove_extra_whitespaces,
+        character_map=normaliser.precompiled_charsmap,
+        decoding_map=model.denormalizer_spec.precompiled_charsmap,
     )
 
 
@@ -155,7 +161,7 @@ class EncodingTransducer:
         return ~self._joined.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
     def normalise(self, segment: bytes) -> str:
-        """The normaliser has one arc for each input symbol, so composing with it just relabels the input."""
+        """The normaliser's last step has one arc for each input symbol, so composing with it relabels the input."""
         return segment.replace(BEGIN, self._prefix).decode().replace(" ", SPACE)
 
     def shortest_path(self, segment: bytes) -> list[int]:
@@ -195,15 +201,22 @@ class DecodingTransducer:
     def __init__(self, model: PieceModel):
         self._surfaces = np.array(model.surfaces, object)
         self._is_control = np.array([not surface for surface in model.surfaces])
-        self._prefixed = {number for piece, number in model.pieces.items() if model.adds_prefix and piece[0] == SPACE}
+        drops_space = model.adds_prefix or model.collapses_spaces
+        self._prefixed = {number for piece, number in model.pieces.items() if drops_space and piece[0] == SPACE}
+        # A model that collapses spaces drops every lone one before the text, not just the first.
+        self._lone_space = model.pieces.get(SPACE, NO_PIECE) if model.collapses_spaces else NO_PIECE
+        self._denormaliser = Normaliser(model.decoding_map)
 
     def decode(self, ids: np.ndarray) -> str:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._surfaces):
             raise ValueError("an id lies outside the vocabulary")
-        first = next((number for number in ids if self._surfaces[number]), NO_PIECE)
+        writing = (at for at, number in enumerate(ids) if self._surfaces[number] and number != self._lone_space)
+        if not len(ids := ids[next(writing, len(ids)) :]):
+            return ""
         # A control piece writes nothing, but no character's bytes reach across it.
         runs = np.split(ids, np.flatnonzero(self._is_control[ids]))
-        return "".join(_characters(b"".join(self._surfaces[run].tolist())) for run in runs)[first in self._prefixed :]
+        text = "".join(_characters(b"".join(self._surfaces[run].tolist())) for run in runs)
+        return self._denormaliser.rewrite(text[ids[0] in self._prefixed :])
 
 
 def _characters(data: bytes) -> str:

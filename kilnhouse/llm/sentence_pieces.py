@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kilnhouse.llm.batches import once_per_worker, text_chunks
 from kilnhouse.llm.corpus import document_id, ids_and_texts
-from kilnhouse.llm.piece_transducer import BEGIN, DecodingTransducer, EncodingTransducer, PieceModel
+from kilnhouse.llm.piece_normaliser import Normaliser
+from kilnhouse.llm.piece_transducer import DecodingTransducer, EncodingTransducer, PieceModel
 from kilnhouse.llm.tokens import SegmentEncoder, one_by_one
 
 
@@ -23,20 +24,21 @@ def encode_documents(documents: DataFrame, model: PieceModel, decode: bool = Fal
 
     A null or empty text has no ids. Of equally light paths, the one with the longer last piece wins. A
     literal U+2581 comes back as a space, as SentencePiece has it. Rows are encoded one by one, repeated
-    rows and null ids too. Other columns are ignored; no rows give no rows.
+    rows and null ids too. Other columns are ignored; no rows give no rows. A text that the model's
+    normaliser changes comes back changed, so its round trip is not exact.
     """
 
-    def compile_machines() -> tuple[SegmentEncoder, DecodingTransducer]:
+    def compile_machines() -> tuple[Normaliser, SegmentEncoder, DecodingTransducer]:
         transducer = EncodingTransducer(model)
-        return SegmentEncoder(transducer.cuts, one_by_one(transducer.shortest_path)), DecodingTransducer(model)
+        encoder = SegmentEncoder(transducer.cuts, one_by_one(transducer.shortest_path))
+        return Normaliser(model.character_map, model.collapses_spaces), encoder, DecodingTransducer(model)
 
     machines = once_per_worker(documents.sparkSession, compile_machines)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, inverse = machines()
+        normaliser, encoder, inverse = machines()
         for chunk in text_chunks(batches):
-            texts = chunk["text"].cast(pa.binary())
-            ids, offsets = encoder(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, BEGIN)))
+            ids, offsets = encoder(normaliser(chunk["text"]))
             columns = {"doc_id": chunk["doc_id"], "ids": pa.ListArray.from_arrays(offsets, ids.view(np.int32))}
             if decode:
                 decoded = _decoded(inverse, columns["ids"])

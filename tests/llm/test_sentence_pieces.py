@@ -1,5 +1,6 @@
 """The transducers against the SentencePiece library."""
 
+import io
 import random
 from collections import Counter
 from itertools import pairwise
@@ -7,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from kilnhouse.llm.piece_transducer import BEGIN, DecodingTransducer, EncodingTransducer, read_piece_model
+from kilnhouse.llm.piece_normaliser import BEGIN
+from kilnhouse.llm.piece_transducer import DecodingTransducer, EncodingTransducer, read_piece_model
 from kilnhouse.llm.queries import PIECE_MODEL_FILE, sentence_piece_ids
-from kilnhouse.llm.sentence_pieces import decode_documents
+from kilnhouse.llm.sentence_pieces import decode_documents, encode_documents
 from kilnhouse.llm.tokens import SegmentEncoder, one_by_one, vocabulary_file
 from tests.llm.corpora import ODD_ROWS, sample_rows, write_corpus
 from tests.llm.test_tokens import FRAGMENTS
@@ -33,6 +35,14 @@ def as_unigram(model):
         entry.score = -chance.randint(8000, 48_000) / 4096 * (entry.type == entry.NORMAL)
 
 
+def character_map(**rules):
+    written = io.BytesIO()
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(["k l"]), model_writer=written, model_type="char", vocab_size=6, minloglevel=2, **rules
+    )
+    return ModelProto.FromString(written.getvalue()).normalizer_spec.precompiled_charsmap
+
+
 def variant(folder, change):
     model = ModelProto.FromString(vocabulary_file(PIECE_MODEL_FILE).read_bytes())
     change(model)
@@ -62,9 +72,47 @@ def test_any_ids_decode_as_in_the_library(tmp_path, change):
         assert inverse.decode(np.array(ids, int)) == library.decode(ids)
 
 
+@pytest.mark.parametrize(
+    ("rules", "collapses", "adds_prefix"),
+    [
+        ("identity", True, True),
+        ("nmt_nfkc", True, True),
+        ("nmt_nfkc_cf", False, True),
+        ("custom", True, False),
+        ("custom", False, False),
+    ],
+)
+def test_texts_are_normalised_as_in_the_library(spark, tmp_path, rules, collapses, adds_prefix):
+    def change(model):
+        spec, inverse = model.normalizer_spec, model.denormalizer_spec
+        spec.remove_extra_whitespaces, spec.add_dummy_prefix = collapses, adds_prefix
+        if rules != "custom":
+            spec.precompiled_charsmap = character_map(normalization_rule_name=rules)
+            return
+        # Made-up rules that overlap, delete, read a space and write several.
+        (tmp_path / "rules.tsv").write_text("61\t62\n61 62\t20 20 78 20 20 79 20\n62 20 61\t7A\n2D\t\n")
+        spec.precompiled_charsmap = character_map(normalization_rule_tsv=str(tmp_path / "rules.tsv"))
+        inverse.precompiled_charsmap = spec.precompiled_charsmap
+        inverse.add_dummy_prefix = inverse.remove_extra_whitespaces = inverse.escape_whitespaces = False
+
+    path, chance = variant(tmp_path, change), random.Random(3)
+    model, library = read_piece_model(path), SentencePieceProcessor(model_file=path)
+    # Garbled text made up for the test: combining marks, compatibility forms, controls and odd spaces.
+    choices = [FRAGMENTS, [*" ab-▁"], [*" Aeﬁ①¨ｶﾞﷺ𝐀\0\x01\u0301\u0302\u0323\u1100\u1161\u11a8\u200b\u3000"]]
+    texts = ["".join(chance.choices(choices[n % 3], k=chance.randint(0, 12))) for n in range(3000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = sorted(encode_documents(documents, model, decode=True).collect())
+    assert [row.ids for row in found] == library.encode(texts)
+    assert [row.decoded for row in found] == [library.decode(row.ids) for row in found]
+
+    inverse, openers = DecodingTransducer(model), [0, 1, *map(library.piece_to_id, ["▁", "▁▁", "▁the", "<0x20>"])]
+    for ids in (chance.choices(openers, k=chance.randint(0, 5)) for _ in range(500)):
+        assert inverse.decode(np.array(ids, int)) == library.decode(ids)
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
     with pytest.raises(ValueError, match="supported"):
-        read_piece_model(variant(tmp_path, lambda model: model.normalizer_spec.ClearField("remove_extra_whitespaces")))
+        read_piece_model(variant(tmp_path, lambda model: model.trainer_spec.ClearField("byte_fallback")))
 
 
 def test_every_document_encodes_as_in_the_library_and_comes_back(spark, small_dir, tmp_path):
