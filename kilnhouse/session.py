@@ -15,6 +15,8 @@ from kilnhouse.sources.folder import Folder
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The Parquet codec for rows full of names and addresses, which the default one shrinks far less.
+DENSE_CODEC = "zstd"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -79,7 +81,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.filesystem.delete(folder.hadoop_path(), True)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, codec: str | None = None) -> DataFrame:
     """Write `rows` to shared storage and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, lets each reader
@@ -87,7 +89,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or session_folder(spark, 'step')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -23,14 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilnhouse import schemas
+from kilnhouse.session import DENSE_CODEC
 from kilnhouse.sources.folder import Folder
 from kilnhouse.sources.parquet import check_schema, empty_table
 
 logger = logging.getLogger(__name__)
 
-# Enough that two months rarely share one. Adaptive execution then splits or merges them by size.
-WRITE_BUCKETS = 1000
-
 
 @dataclass(frozen=True)
 class Version:
@@ -120,17 +118,19 @@ class Table:
         self.publish(self.version().followed_by("", [], replaced=[]))
 
     def write(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Replace the table with `rows`, or only the named partitions, emptying those that get no rows."""
+        """Replace the table with `rows`, or only the named partitions, emptying those that get no rows.
+
+        The rows are not shuffled: each task writes a file for every partition that it has rows of.
+        """
         base, token, column = self.version(), self._new_token(), self.partition_by
         rows, folder = self._stored_columns(rows), f"write={token}"
         if column is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.parquet(f"{self.path}/{folder}", compression=DENSE_CODEC)
             written = [folder]
         else:
             if self.partition_value is not None:
                 rows = rows.withColumn(column, self.partition_value)
-            # Rebalancing gives each partition few, evenly sized files and splits a large one over many tasks.
-            rows.hint("rebalance", WRITE_BUCKETS, column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
+            rows.write.partitionBy(column).parquet(f"{self.path}/{folder}", compression=DENSE_CODEC)
             names = Folder(self.spark, f"{self.path}/{folder}").names()
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
         self.publish(base.followed_by(token, written, partitions))
@@ -145,7 +145,8 @@ class Table:
         base, token = self.version(), self._new_token()
         folder = f"write={token}/{self.partition_by}={partition}"
         rows = self._stored_columns(rows.withColumn(self.partition_by, F.lit(partition)))
-        rows.drop(self.partition_by).write.partitionBy(*split_by).parquet(f"{self.path}/{folder}")
+        writer = rows.drop(self.partition_by).write.partitionBy(*split_by)
+        writer.parquet(f"{self.path}/{folder}", compression=DENSE_CODEC)
         self.publish(base.followed_by(token, [folder], [partition, *absorbing]))
 
     def publish(self, version: Version) -> None:
