@@ -31,7 +31,8 @@ class BatchTable:
     """An append-only table with a folder per batch, so a repeated batch replaces its own rows.
 
     `part` is a text with few values, such as a month. It splits each batch's folder, so that a
-    later batch opens only the parts that its own rows fall in.
+    later batch opens only the parts that its own rows fall in. A batch is written without a shuffle;
+    its files are gathered by part when its folder is merged with others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None):
@@ -53,7 +54,7 @@ class BatchTable:
         return rows.drop("part")
 
     def _write(self, rows: DataFrame, batch_id: int, absorbing: Collection[str] = ()) -> None:
-        self.table.write_partition(rows.hint("rebalance", "part"), str(batch_id), absorbing, split_by=["part"])
+        self.table.write_partition(rows, str(batch_id), absorbing, split_by=["part"])
 
     def _merge_earlier(self, batch_id: int) -> None:
         """Batches before the current one are never repeated, so they can share the folder of the last of them."""
@@ -62,7 +63,7 @@ class BatchTable:
             span *= FOLDERS_PER_MERGE
         if span > 1:
             names = {name for name in self.table.partitions() if batch_id - span <= int(name) < batch_id}
-            self._write(self.table.read(names), batch_id - 1, absorbing=names)
+            self._write(self.table.read(names).hint("rebalance", "part"), batch_id - 1, absorbing=names)
 
 
 class DistinctTable:
