@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from kilnhouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ORDER, PRODUCT, Dimension
 from kilnhouse.functions.nulls import all_present
+from kilnhouse.operators.narrowing import digest
 from kilnhouse.operators.numbering import highest_id, with_running_totals
 from kilnhouse.operators.relations import lookup, union_all
 from kilnhouse.plans.star import Star
 
 MEMBER_KEY = ("entity", "key_name", "key_detail", "key_price")
+UNKNOWN_KEYS = {dimension: f"unknown_{dimension.name}" for dimension in DIMENSIONS}
 
 
 def ids_by_key(star: Star, dimension: Dimension) -> DataFrame:
@@ -22,19 +24,34 @@ def ids_by_key(star: Star, dimension: Dimension) -> DataFrame:
 
 def with_first_ids(star: Star, dimension: Dimension) -> DataFrame:
     """The id and key of each row with a complete key, and `first_id`, the smallest id under that key."""
-    first = ids_by_key(star, dimension).withColumnRenamed(dimension.id, "first_id")
-    return lookup(star[dimension].select(dimension.id, *dimension.key), first, dimension.key)
+    first = _ids_by_digest(star, dimension).withColumnRenamed(dimension.id, "first_id")
+    return lookup(_digested_members(star, dimension), first, ["digest"]).drop("digest")
 
 
 def with_warehouse_ids(staged: DataFrame, star: Star, how: str = "left") -> DataFrame:
-    """Staged rows with the warehouse's three member ids; the sources' own move to `source_<id>`."""
+    """Staged rows with the warehouse's three member ids; the sources' own move to `source_<id>`.
+
+    Keys are looked up by their digests, so texts that the caller does not select are never shuffled.
+    Where a key has no id, its digest stays in the dimension's column of `UNKNOWN_KEYS`.
+    """
     rows = staged.withColumnsRenamed({dimension.id: f"source_{dimension.id}" for dimension in DIMENSIONS})
-    # The product's key is the longest; once it is resolved, later shuffles need not carry it.
+    rows = rows.withColumns({name: digest(dimension.key) for dimension, name in UNKNOWN_KEYS.items()})
     for dimension in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        rows = lookup(rows, ids_by_key(star, dimension), dimension.key, how)
+        name = UNKNOWN_KEYS[dimension]
+        rows = lookup(rows, _ids_by_digest(star, dimension).withColumnRenamed("digest", name), [name], how)
+        rows = rows.withColumn(name, F.when(F.isnull(dimension.id), F.col(name)))
     return rows
 
 
+def _digested_members(star: Star, dimension: Dimension) -> DataFrame:
+    members = star[dimension].where(dimension.has_key())
+    return members.select(*dimension.key, dimension.id, digest(dimension.key).alias("digest"))
+
+
+def _ids_by_digest(star: Star, dimension: Dimension) -> DataFrame:
+    return _digested_members(star, dimension).groupBy("digest").agg(F.min(dimension.id).alias(dimension.id))
+
+
 def is_resolved() -> Column:
     """True for rows of `with_warehouse_ids` that were found in all three dimensions."""
     return all_present(dimension.id for dimension in DIMENSIONS)
