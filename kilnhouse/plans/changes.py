@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kilnhouse import schemas
 from kilnhouse.entities import CRAFTSMAN, CUSTOMER, DIMENSIONS, ENTITIES, ORDER, PRODUCT, Entity
 from kilnhouse.functions.dates import completion_days, month_start, period, wall_time
+from kilnhouse.operators.narrowing import broadcast_if_short, is_short
 from kilnhouse.operators.relations import lookup, union_all
 from kilnhouse.plans.star import Star, load_time
 from kilnhouse.session import materialize
@@ -38,13 +39,18 @@ def changed_orders(star: Star, watermark: date) -> DataFrame:
     Every scan filters on its own `load_dttm`, and only the changed facts are joined to the star. The
     fresh members' ids are written down first: a short list then shows its size, and Spark picks
     their older facts without a shuffle. If no member is fresh, the older facts are not read at all.
+    A long list would shuffle the facts twice per dimension, so then all of them are joined once and filtered.
     """
     fresh, members = _written_after(watermark), materialize(fresh_members(star, watermark))
+    count = members.count()
+    if not is_short(count):
+        return star.orders().where(is_fresh(watermark, *ENTITIES))
     facts = star.facts.where(fresh)
-    if not members.isEmpty():
+    if count:
         older = star.facts.where(~fresh)
         for name in members.columns:
-            older = older.join(members.selectExpr(name, f"true AS fresh_{name}").dropna(), name, "left")
+            ids = members.selectExpr(name, f"true AS fresh_{name}").dropna()
+            older = older.join(broadcast_if_short(ids, count), name, "left")
         of_fresh_member = F.coalesce(*(f"fresh_{name}" for name in members.columns))
         facts = facts.unionByName(older.where(of_fresh_member).select(*facts.columns))
     return star.with_facts(facts).orders()
