@@ -8,19 +8,24 @@ Neither step forms pairs of records. A *pattern* is a set of details, written as
 Grouping the records by a pattern's details tells how many pairs agree on it, so training sees
 every cross-source pair through one count per pattern. The same groups hold each record's
 partners under that pattern, so the best one is found exactly.
+
+A record has up to 32 patterns, but is shuffled only once per detail. A pattern's *anchor* is its
+first detail whose value is not very common. All records of a group have the same anchor, so the
+group forms in the task that gets this value. Only groups without an anchor are shuffled themselves.
 """
 
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
 from kilnhouse.entities import CUSTOMER
 from kilnhouse.functions.people import cleaned, folded, real_birthday
-from kilnhouse.operators.relations import lookup
-from kilnhouse.session import materialize, session_folder
+from kilnhouse.operators.narrowing import broadcast_if_short
+from kilnhouse.operators.relations import lookup, named
+from kilnhouse.session import materialize, session_folder, shuffle_partitions
 from kilnhouse.sources.extracts import SOURCES, read_members
 from kilnhouse.sources.parquet import literal_table
 from kilnhouse.sources.table import Table
@@ -28,6 +33,8 @@ from kilnhouse.sources.table import Table
 # The name counts as two details, since a typing error rarely spoils both.
 DETAILS = ("given_name", "family_name", "email", "address", "birthday")
 PATTERNS = range(1 << len(DETAILS))
+# The records that share a value are too many for one task beyond this.
+CROWD_SIZE = 50_000
 
 MATCH_PROBABILITIES = schemas.declare(pattern=schemas.INT, pairs=schemas.DOUBLE, probability=schemas.DOUBLE)
 
@@ -49,15 +56,18 @@ def customer_records(described: DataFrame) -> DataFrame:
 class MatchModel:
     """The stored probability of being one person for each pattern of agreement."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, crowd_size: int = CROWD_SIZE):
+        self.crowd_size = crowd_size
         self.table = Table(spark, path, MATCH_PROBABILITIES)
 
     def train(self, records: DataFrame) -> None:
         """Count the cross-source pairs of every pattern, and store the probabilities that explain the counts."""
         sizes = {source.name: f"double(count_if(source = '{source.name}'))" for source in SOURCES}
         pairs = " + ".join(f"{sizes[a]} * {sizes[b]}" for a in sizes for b in sizes if a < b)
-        groups = _by_pattern(records).groupBy("pattern", F.xxhash64("shared"))
-        at_least = dict(groups.agg(F.expr(pairs).alias("pairs")).groupBy("pattern").sum("pairs").collect())
+        anchored, common = _by_pattern(records, self.crowd_size)
+        group, count = ("pattern", F.xxhash64("shared")), F.expr(pairs).alias("pairs")
+        groups = anchored.groupBy("home", *group).agg(count).drop("home").union(common.groupBy(*group).agg(count))
+        at_least = dict(groups.groupBy("pattern").sum("pairs").collect())
         counts = exact_pattern_counts([at_least.get(pattern, 0.0) for pattern in PATTERNS])
         rows = zip(PATTERNS, counts.tolist(), match_probabilities(counts).tolist(), strict=True)
         self.table.write(literal_table(self.table.spark, MATCH_PROBABILITIES, rows))
@@ -68,15 +78,12 @@ class MatchModel:
         `agreeing` names the details they share. `ambiguous` says that another id agrees in the same way.
         """
         likely = {row.pattern: row.probability for row in self.table.read().collect()}
-        members = _by_pattern(records)
-        partners = members.groupBy("pattern", "shared", F.col("source").alias("other_source")).agg(
-            F.min("customer_id").alias("other_id"), F.expr("min(customer_id) < max(customer_id) AS ambiguous")
-        )
+        anchored, common = _by_pattern(records, self.crowd_size)
         probability = F.get(F.lit([likely[pattern] for pattern in PATTERNS]), "pattern")
         names = ", ".join(f"if(bit_get(pattern, {bit}) = 1, '{name}', NULL)" for bit, name in enumerate(DETAILS))
-        # Spark sizes the records before they are exploded, so it is kept from broadcasting them.
         return (
-            lookup(members, partners.hint("merge"), ["pattern", "shared"])
+            _partners_at_home(anchored)
+            .unionByName(_partners_anywhere(common))
             .where("source != other_source")
             .withColumn("probability", probability)
             .groupBy("source", "customer_id", "other_source")
@@ -119,12 +126,72 @@ def customer_match_model(spark: SparkSession, data_dir: str, keep_in: str | None
     return model.score(records)
 
 
-def _by_pattern(records: DataFrame) -> DataFrame:
-    """Each record once per pattern whose details it has, with their values as `shared`. A null agrees with nothing."""
+def _partners_at_home(members: DataFrame) -> DataFrame:
+    """Each member once per source in its group, with that source's least id there. Nothing is shuffled."""
+    group, partners = Window.partitionBy("home", "pattern", "shared"), []
+    for source in SOURCES:
+        ids = F.when(F.col("source") == source.name, F.col("customer_id"))
+        least, greatest = F.min(ids).over(group), F.max(ids).over(group)
+        partner = {"other_source": F.lit(source.name), "other_id": least, "ambiguous": least < greatest}
+        partners.append(F.struct(*named(partner)))
+    members = members.withColumn("partners", F.array(*partners))
+    return members.select("source", "customer_id", "pattern", F.inline("partners")).where("other_id IS NOT NULL")
+
+
+def _partners_anywhere(members: DataFrame) -> DataFrame:
+    """`_partners_at_home` for groups of any size, wherever their members are."""
+    partners = members.groupBy("pattern", "shared", F.col("source").alias("other_source")).agg(
+        F.min("customer_id").alias("other_id"), F.expr("min(customer_id) < max(customer_id) AS ambiguous")
+    )
+    # Spark sizes the records before they are exploded, so it is kept from broadcasting them.
+    return lookup(members, partners.hint("merge"), ["pattern", "shared"]).drop("shared")
+
+
+def _by_pattern(records: DataFrame, crowd_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each record once per pattern whose details it has, with their values as `shared`. A null agrees with nothing.
+
+    First come the patterns with an anchor, dealt by `home`, a hash of its value; then those without one.
+    """
+    records = _with_anchors(records, crowd_size)
+    # An earlier anchor is in none of the patterns of a later one, so its text need not travel there.
+    needed = (
+        f"if({bit} < anchor AND bit_get(anchors, {bit}) = 1, NULL, {name}) AS {name}"
+        for bit, name in enumerate(DETAILS)
+    )
+    dealt = (
+        records.select("*", F.posexplode(F.array(*DETAILS)).alias("anchor", "value"))
+        .where("bit_get(anchors, anchor) = 1")
+        .selectExpr("source", "customer_id", "anchor", "hash(anchor, value) AS home", *needed)
+        .repartition(shuffle_partitions(records.sparkSession), "home")
+    )
+    member = ("source", "customer_id", "pattern", "shared")
+    return (
+        _with_patterns(dealt).where("bit_get(pattern, anchor) = 1").select("home", *member),
+        _with_patterns(records).where("pattern & anchors = 0").select(*member),
+    )
+
+
+def _with_anchors(records: DataFrame, crowd_size: int) -> DataFrame:
+    """Add `anchors`, the bit mask of the record's details whose value at most `crowd_size` records have.
+
+    Values are counted by hash. One that is wrongly taken for common only costs its groups a shuffle.
+    """
+    hashes = records.select(F.explode(F.array(*(F.hash(F.lit(name), name) for name in DETAILS))).alias("value_hash"))
+    common = materialize(hashes.groupBy("value_hash").count().where(F.col("count") > crowd_size))
+    count, records = common.count(), records.withColumn("anchors", F.lit(0))
+    for bit, name in enumerate(DETAILS):
+        crowds = broadcast_if_short(common.selectExpr("value_hash AS crowd"), count)
+        is_anchor = F.isnotnull(name) & F.isnull("crowd")
+        records = records.join(crowds, F.hash(F.lit(name), name) == F.col("crowd"), "left")
+        records = records.withColumn("anchors", F.col("anchors") + is_anchor.cast("int") * (1 << bit)).drop("crowd")
+    return records
+
+
+def _with_patterns(records: DataFrame) -> DataFrame:
     known = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(DETAILS))
     shared = ", ".join(f"if(bit_get(pattern, {bit}) = 1, {name}, '')" for bit, name in enumerate(DETAILS))
     return (
         records.selectExpr("*", f"explode(sequence(0, {PATTERNS[-1]})) AS pattern")
         .where(f"pattern & ({known}) = pattern")
-        .selectExpr("source", "customer_id", "pattern", f"concat_ws(chr(31), {shared}) AS shared")
+        .selectExpr("*", f"concat_ws(chr(31), {shared}) AS shared")
     )
