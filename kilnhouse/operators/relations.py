@@ -49,17 +49,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
     straight from a shuffle. A table that was just grouped by the key keeps its partitioning,
     which silently turns the splitting off. Joining on the key's hash as well gives the table
-    a shuffle of its own, and lets the sort compare numbers instead of long texts. Spark still
-    broadcasts the table when it measures it as small.
+    a shuffle of its own, and lets the sort compare numbers instead of long texts. The hash is
+    no column, so no shuffle carries it. Spark still broadcasts the table when it measures it as small.
 
     Equal values of different types hash differently and would never meet, so such keys are refused.
     """
     found, wanted = ([side.schema[name].dataType.simpleString() for name in key] for side in (rows, table))
     if found != wanted:
         raise TypeError(f"the key {list(key)} has the types {found} on one side and {wanted} on the other")
-    key_hash = F.xxhash64(*key)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *key], how)
-    return joined.drop(_KEY_HASH)
+    theirs = {name: f"_their_{name}" for name in key}
+    same_key = [F.xxhash64(*key) == F.xxhash64(*theirs.values()), *(F.col(a) == F.col(b) for a, b in theirs.items())]
+    keys_first = rows.select(*key, *(name for name in rows.columns if name not in key))
+    return keys_first.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def join_in_blocks(rows: DataFrame, partners: DataFrame, key: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
