@@ -76,10 +76,10 @@ class Star:
     def orders(self, how: str = "inner") -> DataFrame:
         """The facts with all three dimensions.
 
-        Customers, the most skewed, join while the rows are still narrow. Craftsmen, the fewest and
-        so the likeliest to need no shuffle, join when the rows are widest.
+        Products join first. A product's orders then travel to their craftsmen side by side, where its
+        repeated texts compress well. Customers join last, so theirs are never shuffled once per order.
         """
-        return self.joined(CUSTOMER, PRODUCT, CRAFTSMAN, how=how)
+        return self.joined(PRODUCT, CRAFTSMAN, CUSTOMER, how=how)
 
     def only_known(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
         """The rows whose member the dimension holds."""
