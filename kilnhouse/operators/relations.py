@@ -10,6 +10,8 @@ from kilnhouse.session import shuffle_partitions
 
 BLOCK_ROWS = 1000
 _KEY_HASH = "_key_hash"
+# Far more than a shuffle has partitions, yet only two bytes a row.
+_KEY_BUCKETS = 1 << 16
 
 
 def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
@@ -38,7 +40,7 @@ def shared_by(rows: DataFrame, key: str) -> DataFrame:
     A key's rows arrive in one task, so each branch finishes its groups before its own shuffle. Rebalancing
     on the key's hash promises the branches nothing, which leaves Spark free to split a hot key over many tasks.
     """
-    dealt = rows.withColumn(_KEY_HASH, F.xxhash64(key)).hint("rebalance", _KEY_HASH)
+    dealt = rows.withColumn(_KEY_HASH, F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))).hint("rebalance", _KEY_HASH)
     # Always true, but it names every column and cannot sink below the shuffle, which so stays the same in all branches.
     return dealt.where((F.spark_partition_id() >= 0) | (F.xxhash64(*rows.columns) == 0)).drop(_KEY_HASH)
 

@@ -88,7 +88,7 @@ def report_rows(lines: DataFrame, customers: DataFrame, months: Column | None =
     `months` is a condition on `month` that limits the rows. The favourite category and
     craftsman are judged over all of a customer's lines regardless.
     """
-    lines = shared_by(lines, "customer_id")
+    lines = shared_by(lines.drop("order_id"), "customer_id")
     rows = monthly_figures(lines if months is None else lines.where(months))
     for column, name in {"product_type": "top_product_category", "craftsman_id": "top_craftsman_id"}.items():
         favourites = order_counts(lines, column).groupBy("customer_id").agg(leading_value(column).alias(name))
