@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilnhouse.entities import ORDER
+from kilnhouse.entities import DIMENSIONS, ORDER
+from kilnhouse.operators.narrowing import PLACE, at_places, with_places
 from kilnhouse.plans.keys import is_resolved, with_warehouse_ids
 from kilnhouse.plans.star import Star
 from kilnhouse.plans.validation import validated
-from kilnhouse.session import cached, run_together
+from kilnhouse.session import DENSE_CODEC, cached, materialize, run_together, scratch_folder
 from kilnhouse.sources.table import save
 
 
@@ -28,15 +29,19 @@ def stage_facts(staged: DataFrame, star: Star, output_dir: str) -> DataFrame:
     """Store and return the staged orders under warehouse ids.
 
     The others go to `unresolved_orders` whole, where a null id shows which member is unknown.
+    The staged rows are written down once, so only the texts of those others are ever shuffled.
     """
-    looked_up = with_warehouse_ids(staged, star).select(
-        *ORDER.key, *ORDER.attributes, F.when(~is_resolved(), F.struct("*")).alias("unresolved")
-    )
-    with cached(looked_up):
-        unresolved = looked_up.where(~is_resolved()).select("unresolved.*").hint("rebalance")
+    ids = [dimension.id for dimension in DIMENSIONS]
+    with scratch_folder(staged.sparkSession, "staging") as scratch:
+        placed = with_places(materialize(staged, scratch, DENSE_CODEC))
+        looked_up = with_warehouse_ids(placed, star).select(*ORDER.key, *ORDER.attributes, *PLACE)
+        looked_up = materialize(looked_up, scratch, DENSE_CODEC)
+        lacking = looked_up.where(~is_resolved()).select(*PLACE, *ids)
+        whole = at_places(placed, lacking, scratch).withColumnsRenamed({name: f"source_{name}" for name in ids})
+        unresolved = whole.join(lacking, list(PLACE)).drop(*PLACE)
         facts, _ = run_together(
             staged.sparkSession,
-            partial(save, looked_up.where(is_resolved()).drop("unresolved"), f"{output_dir}/staged_facts"),
+            partial(save, looked_up.where(is_resolved()).drop(*PLACE), f"{output_dir}/staged_facts"),
             partial(save, unresolved, f"{output_dir}/unresolved_orders"),
         )
     return facts
