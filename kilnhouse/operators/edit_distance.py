@@ -11,13 +11,16 @@ Three segments would do, but in a large block too many texts share a third of th
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilnhouse.operators.relations import join_in_blocks, shared
+from kilnhouse.operators.relations import join_in_blocks, lookup, shared
+from kilnhouse.session import materialize, shuffle_partitions
 
 MAX_EDITS = 2
 SEGMENTS = 5
+# A block with more texts than this is compared by many tasks.
+CROWD_SIZE = 5000
 
 # A way to read a text: how much shorter the partner is, which two of its segments to leave out,
 # and how far the segments between those two have moved.
@@ -33,25 +36,43 @@ _SEEKING: list[Reading] = [
 ]
 
 
-def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
+def near_pairs(texts: DataFrame, block: str, text: str, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Pairs of different texts in the same block that are at most two edits apart.
 
     `texts` holds distinct, non-null `block` and `text` values. Each pair comes once, as `text`
     and `other_text` with their `distance` in code points.
+
+    A text has dozens of signatures. So a block's texts go to one task first, and their signatures
+    are made and matched there. Only those of blocks over `crowd_size` are shuffled.
     """
     texts = shared(texts.select(block, text))
-    filed = _signatures(texts, block, text, _FILING).withColumnRenamed(text, "other_text")
+    crowds = texts.groupBy(block).agg(F.count(text).alias("_crowd")).where(F.col("_crowd") > crowd_size)
+    texts = materialize(lookup(texts, crowds, [block], "left"))
+    candidates, crowded = _candidates_by_block(texts.where("_crowd IS NULL"), block, text), texts.where("_crowd > 0")
+    if not crowded.isEmpty():
+        candidates = candidates.unionByName(_candidates_by_signature(crowded, block, text))
     return (
-        join_in_blocks(_signatures(texts, block, text, _SEEKING), filed, ["signature", block])
-        .where(f"length({text}) > length(other_text) OR {text} > other_text")
+        candidates.where(f"length({text}) > length(other_text) OR {text} > other_text")
         .select(block, text, "other_text", F.levenshtein(text, "other_text", MAX_EDITS).alias("distance"))
         .where("distance > 0")
         .distinct()
     )
 
 
+def _candidates_by_block(texts: DataFrame, block: str, text: str) -> DataFrame:
+    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), block)
+    filed = F.collect_list(F.when(F.col("filing"), F.col(text))).over(Window.partitionBy("signature", block))
+    sought = _signatures(dealt, block, text, _SEEKING).withColumn("filed", filed)
+    return sought.select(block, text, F.explode("filed").alias("other_text"))
+
+
+def _candidates_by_signature(texts: DataFrame, block: str, text: str) -> DataFrame:
+    sought, filed = (_signatures(texts, block, text, readings).drop("filing") for readings in (_SEEKING, _FILING))
+    return join_in_blocks(sought, filed.withColumnRenamed(text, "other_text"), ["signature", block]).drop("signature")
+
+
 def _signatures(texts: DataFrame, block: str, text: str, readings: list[Reading]) -> DataFrame:
-    """Each text once per reading, with a hash of what that reading keeps of it."""
+    """Each text once per reading, with a hash of what that reading keeps of it, and whether it is a `filing` one."""
     listed = ", ".join(f"struct{reading}" for reading in readings)
     bounds = {"head_end": "first", "middle": "first + 1", "middle_end": "second", "tail": "second + 1"}
     kept = (
@@ -64,5 +85,10 @@ def _signatures(texts: DataFrame, block: str, text: str, readings: list[Reading]
         .selectExpr("*", f"length({text}) - shorter AS size")
         .where("size >= 0")
         .selectExpr("*", *(f"int(size * ({segment}) DIV {SEGMENTS}) AS {name}" for name, segment in bounds.items()))
-        .selectExpr(block, text, f"xxhash64({block}, size, first, second, {', '.join(kept)}) AS signature")
+        .selectExpr(
+            block,
+            text,
+            f"xxhash64({block}, size, first, second, {', '.join(kept)}) AS signature",
+            "shorter = 0 AND shift = 0 AS filing",
+        )
     )
