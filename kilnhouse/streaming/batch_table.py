@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from kilnhouse import schemas
-from kilnhouse.session import cached
+from kilnhouse.operators.narrowing import PLACE, chosen_in_place
+from kilnhouse.session import DENSE_CODEC, materialize, scratch_folder
 from kilnhouse.sources.table import Table
 
 # This many folders of one size are merged into one, so a long-running stream keeps few folders.
@@ -80,9 +81,18 @@ class DistinctTable:
     def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the rows that no earlier batch brought."""
         digest = F.unhex(F.sha2(F.to_json(F.struct(*self.columns)), 256))
-        with cached(rows.groupBy(*self.columns).agg(digest.alias("digest"))) as distinct:
-            seen = self.batches.read(before=batch_id, parts_of=distinct).select("digest")
-            return self.batches.append(distinct.join(seen, "digest", "left_anti"), batch_id).drop("digest")
+        with scratch_folder(rows.sparkSession, "batch") as scratch:
+            arrived = materialize(rows.select(*self.columns), scratch, DENSE_CODEC)
+            seen = self.batches.read(before=batch_id, parts_of=arrived).select("digest")
+
+            def first_unseen(placed: DataFrame) -> DataFrame:
+                copies = placed.select(digest.alias("digest"), F.struct(*PLACE).alias("place"))
+                groups = copies.unionByName(seen, allowMissingColumns=True).groupBy("digest")
+                firsts = groups.agg(F.min("place").alias("place"), F.bool_and(F.isnotnull("place")).alias("unseen"))
+                return firsts.where("unseen").select("place.*")
+
+            unseen = chosen_in_place(arrived, first_unseen, scratch).withColumn("digest", digest)
+            return self.batches.append(unseen, batch_id).drop("digest")
 
     def read(self, before: int | None = None, parts_of: DataFrame | None = None) -> DataFrame:
         return self.batches.read(before, parts_of).drop("digest")
