@@ -17,7 +17,7 @@ from kilnhouse.plans.keys import staged_facts
 from kilnhouse.plans.star import Star
 from kilnhouse.plans.summary import SinkCounts
 from kilnhouse.plans.validation import incomplete_orders
-from kilnhouse.session import cached, materialize, run_together, scratch_folder
+from kilnhouse.session import DENSE_CODEC, cached, materialize, run_together, scratch_folder
 from kilnhouse.sources.parquet import Overlay, read_table
 from kilnhouse.sources.table import Table
 
@@ -83,7 +83,7 @@ class Warehouse:
         rules = MergeRules(run_time, on_match, strict)
         with scratch_folder(self.spark, "staging") as scratch:
             staged, last_ids = run_together(
-                self.spark, partial(materialize, incoming, scratch), lambda: self.star().highest_ids()
+                self.spark, partial(materialize, incoming, scratch, DENSE_CODEC), lambda: self.star().highest_ids()
             )
             run_together(
                 self.spark,
