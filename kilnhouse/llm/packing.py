@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilnhouse.llm.batches import binary_values, offsets_of, once_per_worker, places_in_runs, text_chunks
+from kilnhouse.llm.batches import binary_values, offsets_of, once_per_worker, places_in_runs, small_batches, text_chunks
 from kilnhouse.llm.corpus import ids_and_texts
 from kilnhouse.llm.packing_plan import SIZE_GROUPS, Pattern, plan_sequences
-from kilnhouse.llm.tokens import DocumentTokenizer
+from kilnhouse.llm.tokens import ENCODE_BYTES, DocumentTokenizer
 from kilnhouse.session import materialize
 
 CAPACITY = 1024
@@ -36,7 +36,8 @@ def pack_documents(
     rows and null ids too, and pieces of equal length take their places in reading order. Other
     columns are ignored; no rows give no rows.
     """
-    pieces = materialize(_cut(documents, tokenizer, capacity))
+    with small_batches(documents.sparkSession):
+        pieces = materialize(_cut(documents, tokenizer, capacity))
     partial = pieces.where(F.col("length") < capacity)
     counts = materialize(partial.groupBy("length", "task").count())
     histogram = dict(counts.groupBy("length").sum("count").collect())
@@ -77,7 +78,7 @@ def _cut(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int) -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = encoder(), np.zeros(capacity + 1, np.int64)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, ENCODE_BYTES):
             ids, offsets = encode(chunk["text"])
             further, first_last = np.divmod(np.diff(offsets) - 1, capacity)
             document, piece = np.repeat(np.arange(len(chunk)), further + 1), places_in_runs(further + 1)

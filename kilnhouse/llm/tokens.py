@@ -28,7 +28,9 @@ from kilnhouse.llm.segment_memo import EncodeSegments, SegmentMemo
 # Token ids travel as binary values of little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 # The memory a worker spends on remembered segments.
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 64 << 20
+# Encoding takes about 25 times the memory of its text, so it is given little at a time.
+ENCODE_BYTES = 512 << 10
 # Enough to spread the cost of a call, and few enough to keep the tokenizer's queue of merges short.
 WORDS_PER_STRING = 16
 

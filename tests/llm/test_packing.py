@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from kilnhouse.llm.batches import CHUNK_BYTES
 from kilnhouse.llm.packing import assemble_sequences, pack_documents
 from kilnhouse.llm.packing_plan import plan_sequences
 from kilnhouse.llm.queries import PACKING_END_ID, byte_bpe, packed_pieces
@@ -76,3 +77,16 @@ def test_sequences_are_their_pieces_in_order(spark):
     for sequence in sequences:
         pieces = [whole_ids(texts[doc_id], 5) for doc_id in sequence.doc_ids]
         assert (np.frombuffer(sequence.ids, "<u4").tolist(), sequence.lengths) == (sum(pieces, []), [*map(len, pieces)])
+
+
+def test_texts_reach_python_in_small_batches_and_the_session_keeps_its_setting(spark):
+    limit, setting = 2 * CHUNK_BYTES, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def only_small(batches):
+        return (batch for batch in batches if batch.nbytes <= limit)
+
+    before = spark.conf.get(setting)
+    documents = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat(' pottery', 1000) AS text")
+    pieces = pack_documents(documents.mapInArrow(only_small, documents.schema), byte_bpe(PACKING_END_ID))
+    assert pieces.groupBy().sum("length").first()[0] == 1000 * len(whole_ids(" pottery" * 1000, PACKING_END_ID))
+    assert spark.conf.get(setting) == before
