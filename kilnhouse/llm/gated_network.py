@@ -4,7 +4,8 @@ The cell is the gated recurrent unit of Cho et al. (2014). A symbol's probabilit
 class times its own within the class (Goodman, 2001), so a step scores two short lists instead
 of the whole alphabet. Symbol 0 ends a text, and every text starts from the zero state.
 
-States are columns: each gate of a batch is then one contiguous block of memory.
+Each gate of a batch is one contiguous block of memory. States are columns in training, which suits its
+matrix products, and rows in scoring, where the batch shrinks as its texts end.
 """
 
 import math
@@ -15,10 +16,13 @@ from types import SimpleNamespace
 import numpy as np
 
 from kilnhouse.llm.batches import offsets_of, places_in_runs
+from kilnhouse.llm.softmax import SCORE_UNIT, Softmax
 
 END_SYMBOL = 0
 # Small enough for a window's class and member scores to stay in the processor's cache.
 SCORING_WINDOW_TOKENS = 4096
+# An array, because numpy converts a plain number anew in every operation.
+_HALF = np.array(0.5, np.float32)
 
 
 @dataclass(frozen=True)
@@ -76,17 +80,22 @@ class GatedNetwork:
         by_length = np.argsort(-lengths, kind="stable")
         starts, unfinished = offsets[by_length], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         window_of_step = np.cumsum(unfinished) // SCORING_WINDOW_TOKENS
-        state, totals = self.zero_state(len(lengths)), np.zeros(len(lengths))
+        hidden, outputs = self.shape.hidden, _Outputs(self.weights)
+        state, totals = self.zero_state(len(lengths)).T, np.zeros(len(lengths))
+        inputs_of_symbol, from_state = (
+            layer.reshape(3, hidden, -1).transpose(0, 2, 1).copy()
+            for layer in (self._inputs(self._embedding()), self._halved(self.weights.from_state))
+        )
         for first, end in pairwise([0, *np.flatnonzero(np.diff(window_of_step)) + 1, len(unfinished)]):
             widths = unfinished[first:end]
             lanes = places_in_runs(widths)
-            window = symbols[starts[lanes] + np.repeat(np.arange(first, end), widths)]
-            inputs, states = self._inputs(window), []
+            window = symbols.take(starts.take(lanes) + np.repeat(np.arange(first, end), widths))
+            inputs, features = inputs_of_symbol.take(window, axis=1), self._features(len(window))
             for start, stop in pairwise(offsets_of(widths).tolist()):
-                states.append(state[:, : stop - start])
-                state = self._step(states[-1], inputs[:, start:stop])[0]
-            prediction = _Prediction(self.weights, np.concatenate(states, axis=1).T, window)
-            totals[by_length[: widths[0]]] += np.bincount(lanes[prediction.order], prediction.log_probabilities)
+                features[start:stop, :-1] = state = state[: stop - start]
+                state = _step(state, state @ from_state, inputs[:, start:stop])[0]
+            prediction = _Prediction(outputs, features, window)
+            totals[by_length[: widths[0]]] += np.bincount(lanes.take(prediction.order), prediction.log_probabilities)
         return totals
 
     def zero_state(self, lanes: int) -> np.ndarray:
@@ -98,89 +107,122 @@ class GatedNetwork:
         The gradient is truncated: it goes back to the window's first step and no further.
         """
         hidden, weights = self.shape.hidden, self.weights
-        inputs, goes_on = self._inputs(window), (window != END_SYMBOL).astype(state.dtype)
-        states, steps = np.empty((len(window), *state.shape), state.dtype), []
-        for time, step_input in enumerate(inputs):
-            states[time] = state
-            state, *step = self._step(state, step_input)
-            state *= goes_on[time]
+        embedded, ended = self._embedding().take(window, axis=0), [row.nonzero()[0] for row in window == END_SYMBOL]
+        inputs, features, steps = self._inputs(embedded), self._features(*window.shape), []
+        by_row, from_state = features[..., :-1], self._halved(weights.from_state)
+        for time, step_input in enumerate(inputs.reshape(len(window), 3, hidden, -1)):
+            by_row[time] = state.T
+            state, *step = _step(state, (from_state @ state).reshape(step_input.shape), step_input)
+            if len(ended[time]):
+                state[:, ended[time]] = 0
             steps.append(step)
 
         gradient = self.shape.layers(np.zeros_like(weights.flat))
-        by_row = states.transpose(0, 2, 1)
-        prediction = _Prediction(weights, by_row.reshape(-1, hidden), window.ravel())
-        from_output = prediction.backpropagate(gradient).reshape(by_row.shape).transpose(0, 2, 1).copy()
-
-        at_inputs, at_recurrent, at_state = np.empty_like(inputs), np.empty_like(inputs), np.zeros_like(state)
+        prediction = _Prediction(_Outputs(weights), features.reshape(-1, hidden + 1), window.ravel())
+        from_output = prediction.backpropagate(gradient).reshape(by_row.shape)
+
+        # The state and the input have the same gradient at the two gates, so the four blocks overlap in those.
+        at, at_state = np.empty((len(window), 4 * hidden, window.shape[1]), state.dtype), np.zeros_like(state)
+        at_recurrent, at_inputs = at[:, : 3 * hidden], at[:, hidden:]
+        recalled_first = np.arange(-hidden, 2 * hidden)
+        to_state = weights.from_state[recalled_first].T.copy()
         for time in reversed(range(len(window))):
-            update, reset, recalled, candidate = steps[time]
-            at_state *= goes_on[time]
-            at_candidate = at_state * (1 - update)
-            at_inputs[time, :hidden] = at_candidate * update * (states[time] - candidate)
-            at_inputs[time, 2 * hidden :] = at_candidate = at_candidate * (1 - candidate * candidate)
-            at_recurrent[time, 2 * hidden :] = at_recalled = at_candidate * reset
-            at_inputs[time, hidden : 2 * hidden] = at_recalled * recalled * (1 - reset)
-            at_recurrent[time, : 2 * hidden] = at_inputs[time, : 2 * hidden]
-            at_state = at_state * update + weights.from_state.T @ at_recurrent[time] + from_output[time]
-
-        gradient.from_state[:] = (at_recurrent @ by_row).sum(axis=0)
-        gradient.from_input[:] = (at_inputs @ weights.embedding.take(window, axis=0)).sum(axis=0)
-        gradient.gate_bias[:, 0] = at_inputs.sum(axis=0).sum(axis=1)
-        for unit, at_unit in enumerate((weights.from_input.T @ at_inputs).transpose(1, 0, 2)):
-            gradient.embedding[:, unit] = np.bincount(window.ravel(), at_unit.ravel(), self.shape.symbols)
+            update, reset, recalled, candidate, kept = steps[time]
+            at_recalled, at_update, at_reset, at_candidate = at[time].reshape(4, hidden, -1)
+            if len(ended[time]):
+                at_state[:, ended[time]] = 0
+            carried = at_state * update
+            at_state -= carried
+            np.multiply(at_state, kept, out=at_update)
+            candidate *= candidate
+            candidate *= at_state
+            np.subtract(at_state, candidate, out=at_candidate)
+            np.multiply(at_candidate, reset, out=at_recalled)
+            np.subtract(at_candidate, at_recalled, out=at_reset)
+            at_reset *= recalled
+            at_state = to_state @ at_recurrent[time]
+            at_state += carried
+            at_state += from_output[time].T
+
+        gradient.from_state[recalled_first] = (at_recurrent @ by_row).sum(axis=0)
+        at_input_weights = (at_inputs @ embedded).sum(axis=0)
+        gradient.from_input[:], gradient.gate_bias[:] = at_input_weights[:, :-1], at_input_weights[:, -1:]
+        cells = hidden * window[:, None] + np.arange(hidden)[:, None]
+        np.add.at(gradient.embedding.reshape(-1), cells.ravel(), (weights.from_input.T @ at_inputs).ravel())
         return -prediction.log_probabilities.sum(), gradient.flat, state
 
-    def _inputs(self, symbols: np.ndarray) -> np.ndarray:
-        inputs = self.weights.from_input @ self.weights.embedding.take(symbols, axis=0).swapaxes(-1, -2)
-        inputs += self.weights.gate_bias
-        return inputs
+    def _features(self, *rows: int) -> np.ndarray:
+        """Room for rows of hidden units, each followed by a 1 for a layer's bias."""
+        return np.ones((*rows, self.shape.hidden + 1), self.weights.flat.dtype)
+
+    def _embedding(self) -> np.ndarray:
+        features = self._features(self.shape.symbols)
+        features[:, :-1] = self.weights.embedding
+        return features
+
+    def _inputs(self, embedded: np.ndarray) -> np.ndarray:
+        return self._halved(np.hstack([self.weights.from_input, self.weights.gate_bias])) @ embedded.swapaxes(-1, -2)
+
+    def _halved(self, layer: np.ndarray) -> np.ndarray:
+        """A layer as `_step` needs it: the logistic function of the two gates is a tanh of half their input."""
+        return np.concatenate([layer[: 2 * self.shape.hidden] * _HALF, layer[2 * self.shape.hidden :]])
+
+
+def _step(state: np.ndarray, recurrent: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The next state, and what backpropagation needs to know of the step. `recurrent` is overwritten."""
+    gates, update, reset, recalled = recurrent[:2], recurrent[0], recurrent[1], recurrent[2]
+    gates += inputs[:2]
+    np.tanh(gates, out=gates)
+    gates *= _HALF
+    gates += _HALF
+    recalled *= reset
+    candidate = np.tanh(recalled + inputs[2])
+    kept = state - candidate
+    kept *= update
+    return candidate + kept, update, reset, recalled, candidate, kept
+
+
+class _Outputs:
+    """The output layers in the softmax's unit. No feature exceeds 1 in size, so the weights bound the scores."""
 
-    def _step(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what backpropagation needs to know of the step."""
-        hidden, recurrent = self.shape.hidden, self.weights.from_state @ state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (inputs[: 2 * hidden] + recurrent[: 2 * hidden]))
-        update, reset, recalled = gates[:hidden], gates[hidden:], recurrent[2 * hidden :]
-        candidate = np.tanh(inputs[2 * hidden :] + reset * recalled)
-        return candidate + update * (state - candidate), update, reset, recalled, candidate
+    def __init__(self, weights: SimpleNamespace):
+        self.weights, layers = weights, (weights.classes, weights.members)
+        self.classes, self.members = (layer * (1 / SCORE_UNIT) for layer in layers)
+        self.bound = max(np.abs(layer).max() * layer.shape[-1] for layer in layers)
 
 
 class _Prediction:
-    """The two softmaxes for a batch of states, taken in the `order` of their targets' classes."""
+    """The two softmaxes for a batch of features, taken in the `order` of their targets' classes."""
 
-    def __init__(self, weights: SimpleNamespace, states: np.ndarray, targets: np.ndarray):
-        classes, members = np.divmod(targets, weights.members.shape[1])
+    def __init__(self, outputs: _Outputs, features: np.ndarray, targets: np.ndarray):
+        classes, members = np.divmod(targets, outputs.members.shape[1])
         self.order = np.argsort(classes.astype(np.int16), kind="stable")
-        self._weights, self._chosen = weights, (classes[self.order], members[self.order])
-        self._features = np.ones((len(states), states.shape[1] + 1), states.dtype)
-        self._features[:, :-1] = states.take(self.order, axis=0)
+        self._weights, self._features = outputs.weights, features.take(self.order, axis=0)
         bounds = offsets_of(np.bincount(classes)).tolist()
         self._runs = [(number, slice(*run)) for number, run in enumerate(pairwise(bounds)) if run[0] < run[1]]
 
-        member_scores = np.empty((weights.members.shape[1], len(states)), states.dtype)
+        self._classes = Softmax(self._features @ outputs.classes.T, classes.take(self.order), outputs.bound)
+        member_scores = np.empty((len(targets), outputs.members.shape[1]), features.dtype)
         for number, run in self._runs:
-            np.matmul(weights.members[number], self._features[run].T, out=member_scores[:, run])
-        self._odds, self._totals = (weights.classes @ self._features.T, member_scores), []
-        self.log_probabilities = np.zeros(len(states))
-        for scores, chosen in zip(self._odds, self._chosen, strict=True):
-            scores -= scores.max(axis=0)
-            self.log_probabilities += scores[chosen, np.arange(len(states))]
-            self._totals.append(np.exp(scores, out=scores).sum(axis=0))
-            self.log_probabilities -= np.log(self._totals[-1])
+            np.dot(self._features[run], outputs.members[number].T, out=member_scores[run])
+        self._members = Softmax(member_scores, members.take(self.order), outputs.bound)
+        self.log_probabilities = self._classes.log_probabilities.astype(np.float64) + self._members.log_probabilities
 
     def backpropagate(self, gradient: SimpleNamespace) -> np.ndarray:
         """Fill in the output layers' gradient of the loss, and return the states'."""
-        for odds, total, chosen in zip(self._odds, self._totals, self._chosen, strict=True):
-            odds *= 1 / total
-            odds[chosen, np.arange(len(chosen))] -= 1
-        class_errors, member_errors = self._odds
-        gradient.classes[:] = class_errors @ self._features
-        at_features = class_errors.T @ self._weights.classes
+        errors, factors = self._members.errors()
+        features, at_states = self._features * factors, np.empty_like(self._features[:, :-1])
         for number, run in self._runs:
-            gradient.members[number] = member_errors[:, run] @ self._features[run]
-            at_features[run] += member_errors[:, run].T @ self._weights.members[number]
-        at_states = np.empty_like(at_features[:, :-1])
-        at_states[self.order] = at_features[:, :-1]
-        return at_states
+            gradient.members[number] = np.dot(features[run].T, errors[run]).T
+            np.matmul(errors[run], self._weights.members[number, :, :-1], out=at_states[run])
+        at_states *= factors
+        errors, factors = self._classes.errors()
+        errors *= factors
+        gradient.classes[:] = (self._features.T @ errors).T
+        at_states += errors @ self._weights.classes[:, :-1]
+        places = np.empty_like(self.order)
+        places[self.order] = np.arange(len(places))
+        return at_states.take(places, axis=0)
 
 
 class Learner:
@@ -200,6 +242,9 @@ class Learner:
         for start in range(0, len(steps), self._window):
             window = np.ascontiguousarray(steps[start : start + self._window], np.intp)
             _, gradient, state = self.network.backpropagate(window, state)
-            self._squares += gradient * gradient
-            self.network.weights.flat -= self._learning_rate * gradient / np.sqrt(self._squares)
+            scale = np.square(gradient)
+            self._squares += scale
+            gradient *= self._learning_rate
+            gradient /= np.sqrt(self._squares, out=scale)
+            self.network.weights.flat -= gradient
             self.updates += 1

@@ -22,13 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from kilnhouse.llm.batches import offsets_of, text_chunks
 from kilnhouse.llm.corpus import ids_and_texts
 from kilnhouse.llm.gated_network import GatedNetwork, Learner, Shape, initial_weights
-from kilnhouse.llm.words import CHUNK_BYTES, LISTED_WORDS, Lexicon, Tokens, word_counts
+from kilnhouse.llm.words import CHUNK_BYTES, LISTED_WORDS, SPAN_BYTES, Lexicon, Tokens, split_texts, word_counts
 from kilnhouse.session import materialize
 
 # Weights and logarithms are summed as multiples of this, so that the order of tasks cannot change a result.
 _WEIGHT_UNIT, _LOG_UNIT = 2.0**-20, 2.0**-32
 
-# One pass over the texts yields two kinds of rows: documents, and the rows in which an unlisted word occurs.
+# One pass over the texts yields two kinds of rows: documents, and unlisted words with the rows in which they occur.
 _READING = pa.schema(
     {
         "row": pa.int64(),
@@ -37,10 +37,11 @@ _READING = pa.schema(
         "n_listed": pa.int64(),
         "listed_logs": pa.float64(),
         "symbol_logs": pa.float64(),
-        "word": pa.string(),
-        "rows": pa.list_(pa.int64()),
+        "unlisted": pa.list_(pa.struct({"word": pa.string(), "rows": pa.list_(pa.int64())})),
     }
 )
+# Most unlisted words occur once or twice, so a stored row for each would cost more than its content.
+_WORDS_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     reading = materialize(_read_texts(documents, model))
     count_log = F.rint(F.log10(F.col("count") + 1) / _LOG_UNIT).cast("long")
     unlisted = (
-        reading.select("word", "rows")
-        .join(model.counts, "word")
+        reading.select(F.inline("unlisted"))
+        .join(model.counts.hint("shuffle_hash"), "word")
         .select(count_log.alias("log"), "rows")
         .select("log", F.explode("rows").alias("row"))
         .groupBy("row")
@@ -119,8 +120,7 @@ def _train_round(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner(GatedNetwork(training.shape, weights), training.window, training.lanes, rate)
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            tokens = Tokens.of(chunk["text"])
-            learner.learn(lexicon.symbols(tokens.words)[tokens.places])
+            learner.learn(lexicon.symbols(split_texts(chunk["text"]).values))
         if learner.updates:
             moves = np.rint((learner.network.weights.flat - weights) / _WEIGHT_UNIT).astype(np.int64)
             updates = np.full(len(moves), learner.updates)
@@ -134,12 +134,12 @@ def _train_round(
 
 
 def _read_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """All that a task can say of its texts. A frequent unlisted word makes one row per chunk, so no key is hot."""
+    """All that a task can say of its texts. A frequent unlisted word is named once per span, so no key is hot."""
     lexicon, shape, weights, mass_logs = model.lexicon, model.shape, model.weights, np.log10(model.masses)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = GatedNetwork(shape, weights)
-        for chunk in text_chunks(batches, CHUNK_BYTES):
+        for chunk in text_chunks(batches, SPAN_BYTES):
             tokens = Tokens.of(chunk["text"])
             ranks, symbols = lexicon.ranks(tokens.words), lexicon.symbols(tokens.words)
             counts = np.where(ranks < 0, 0, lexicon.listed_counts[ranks])
@@ -152,7 +152,7 @@ def _read_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 listed_logs=_sums_by_text(tokens, np.log10(counts + 1)),
                 symbol_logs=network_logs - _sums_by_text(tokens, mass_logs[symbols]),
             )
-            yield _reading_rows(word=tokens.words.filter(ranks < 0), rows=_postings(tokens, ranks < 0, chunk["row"]))
+            yield _reading_rows(unlisted=_postings(tokens, ranks < 0, chunk["row"]))
 
     texts = ids_and_texts(documents, F.monotonically_increasing_id().alias("row"))
     return texts.mapInArrow(read, from_arrow_schema(_READING))
@@ -168,8 +168,11 @@ def _sums_by_text(tokens: Tokens, value_of_word: np.ndarray) -> np.ndarray:
 
 
 def _postings(tokens: Tokens, wanted: np.ndarray, rows: pa.Array) -> pa.ListArray:
-    """For each wanted word, the row of each of its occurrences."""
+    """Short lists of the wanted words, each with the row of each of its occurrences."""
     positions = np.flatnonzero(wanted[tokens.places])
     texts, places = np.searchsorted(tokens.offsets, positions, side="right") - 1, tokens.places[positions]
     lengths = np.bincount(places, minlength=len(wanted))[wanted]
-    return pa.ListArray.from_arrays(offsets_of(lengths), rows.take(texts[np.argsort(places)]))
+    by_word = np.sort(places.astype(np.int64) << 32 | texts) & 0xFFFFFFFF
+    occurrences = pa.ListArray.from_arrays(offsets_of(lengths), rows.take(by_word))
+    words = pa.StructArray.from_arrays([tokens.words.filter(wanted), occurrences], ["word", "rows"])
+    return pa.ListArray.from_arrays(np.append(np.arange(0, len(words), _WORDS_PER_ROW), len(words)), words)

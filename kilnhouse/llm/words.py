@@ -16,12 +16,22 @@ from kilnhouse.llm.batches import flatten, offsets_of, text_chunks
 from kilnhouse.session import materialize
 
 END = ""
-# Words repeat more within a larger chunk, and more of its documents can be scored side by side.
+# Texts are split, and learned from, a chunk at a time. Splitting holds several copies of it.
 CHUNK_BYTES = 8 << 20
+# They are counted and scored by larger spans: words repeat more within those, and more texts advance side by side.
+SPAN_BYTES = 4 * CHUNK_BYTES
 # Tasks get the counts of at most this many words of at most this length. All other counts reach them by a join.
 LISTED_WORDS, LISTED_BYTES = 1 << 17, 64
 
 
+def split_texts(texts: pa.Array) -> pa.ListArray:
+    """The tokens of each text."""
+    # White space at the end of a text splits off an empty word, and so does an empty text.
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    closed = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, END, " "))
+    return pc.ascii_split_whitespace(closed)
+
+
 @dataclass(frozen=True)
 class Tokens:
     """Texts as places in their distinct `words`, one text after another, with the texts' `offsets`."""
@@ -32,19 +42,17 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
-        # White space at the end of a text splits off an empty word, and so does an empty text.
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
-        closed = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, END, " "))
-        split = pc.ascii_split_whitespace(closed)
-        encoded = split.values.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), split.offsets.to_numpy())
+        parts = [split_texts(chunk["text"]) for chunk in text_chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)]
+        encoded = pa.chunked_array([part.values for part in parts], pa.string()).dictionary_encode().chunks
+        lengths = np.concatenate([part.value_lengths() for part in parts])
+        return cls(encoded[-1].dictionary, np.concatenate([part.indices for part in encoded]), offsets_of(lengths))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """The exact `count` of every distinct `word` in the column `text`, written to scratch space."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
+        for chunk in text_chunks(batches, SPAN_BYTES):
             tokens = Tokens.of(chunk["text"])
             yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.places)})
 
