@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from kilnhouse.session import shuffle_partitions
 
 BLOCK_ROWS = 1000
+# One task takes this many rows of a key in a moment, whatever share of all rows they are.
+HOT_KEY_ROWS = 20_000
 _KEY_HASH = "_key_hash"
 # Far more than a shuffle has partitions, yet only two bytes a row.
 _KEY_BUCKETS = 1 << 16
@@ -41,8 +43,30 @@ def shared_by(rows: DataFrame, key: str) -> DataFrame:
     on the key's hash promises the branches nothing, which leaves Spark free to split a hot key over many tasks.
     """
     dealt = rows.withColumn(_KEY_HASH, F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))).hint("rebalance", _KEY_HASH)
+    return _keeping_columns(dealt, rows.columns)
+
+
+def gathered_by(rows: DataFrame, key: str) -> DataFrame:
+    """`shared_by` for rows without `hot_keys`. No key is split, so aggregates and joins by it need no more shuffles."""
+    return _keeping_columns(rows.repartition(key), rows.columns)
+
+
+def _keeping_columns(dealt: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Always true, but it names every column and cannot sink below the shuffle, which so stays the same in all branches.
-    return dealt.where((F.spark_partition_id() >= 0) | (F.xxhash64(*rows.columns) == 0)).drop(_KEY_HASH)
+    return dealt.where((F.spark_partition_id() >= 0) | (F.xxhash64(*columns) == 0)).select(*columns)
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The non-null keys that would each fill over half a shuffle partition, so at most two for every partition.
+
+    One pass without a shuffle names the candidates, and only their rows are counted.
+    """
+    total, share = rows.count(), max(0.5 / shuffle_partitions(rows.sparkSession), 1e-4)
+    if total <= HOT_KEY_ROWS:
+        return []
+    [candidates] = rows.freqItems([key], share).first()
+    counts = rows.where(F.col(key).isin(candidates)).groupBy(key).count().collect()
+    return sorted(value for value, count in counts if count > max(HOT_KEY_ROWS, share * total))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

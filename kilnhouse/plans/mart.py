@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilnhouse import schemas
-from kilnhouse.entities import CUSTOMER
+from kilnhouse.entities import CRAFTSMAN, CUSTOMER
 from kilnhouse.functions.dates import periods_between
 from kilnhouse.functions.money import total
 from kilnhouse.operators.constraints import conforming_rows, violations
+from kilnhouse.operators.id_set import IdSet
 from kilnhouse.operators.narrowing import chosen_in_place
 from kilnhouse.operators.numbering import highest_id, with_new_ids
-from kilnhouse.operators.relations import union_all
+from kilnhouse.operators.relations import hot_keys, union_all
 from kilnhouse.operators.upsert import INSERTED, KEPT, UPDATED, last_action
 from kilnhouse.plans.changes import date_to_log, delta_size, delta_times
 from kilnhouse.plans.load_log import LoadLog
-from kilnhouse.plans.report import UNCHECKED_REPORT, order_lines, report_rows
-from kilnhouse.plans.star import Star
+from kilnhouse.plans.report import UNCHECKED_REPORT, order_lines, product_lines, report_rows
+from kilnhouse.plans.star import Star, load_time
 from kilnhouse.plans.summary import Increment, SinkCounts
 from kilnhouse.session import DENSE_CODEC, materialize, run_together, scratch_folder, written
 from kilnhouse.sources.table import Table
@@ -33,6 +34,8 @@ REJECTED_ROWS = schemas.declare(UNCHECKED_REPORT, column_name=schemas.TEXT, prob
 
 # Picks the stored rows that a new report covers (True) or those that it does not (False).
 Scope = Callable[[DataFrame, bool], DataFrame]
+# A condition on `customer_id`, and the report on the customers that meet it.
+Part = tuple[Column, DataFrame]
 
 
 class Mart:
@@ -82,33 +85,34 @@ class Mart:
         Nothing is touched until the report is computed, and the old rows stay until the new ones are written.
         """
         with scratch_folder(self.spark, "report") as scratch:
-            report = materialize(report_rows(order_lines(star), star[CUSTOMER]), scratch, DENSE_CODEC)
+            parts = _report_parts(star, scratch)
+            report = materialize(union_all(rows for _, rows in parts), scratch, DENSE_CODEC)
             for table in (self.log.table, self.restated, *(() if self.rows.exists() else (self.rows,))):
                 table.create()
             rows = with_new_ids(conforming_rows(report, schemas.CUSTOMER_REPORT), "id", MART_KEY, F.lit(0))
-            (logged_date,), *_ = run_together(
+            logged_date, *_ = run_together(
                 self.spark,
-                report.select(date_to_log(run_date)).first,
+                partial(_last_member_write, report, star, scratch),
                 partial(self.rows.write, rows.withColumn("action", F.lit(INSERTED))),
                 partial(self.rejected.write, rejected_rows(report).hint("rebalance")),
             )
-        return logged_date
+        return logged_date or run_date
 
     def increment(self, star: Star, run_date: date) -> Increment:
         """Recompute, from all their orders, the customers with an order that changed since the watermark."""
         watermark, logged_runs = run_together(self.spark, self.log.watermark, self.log.table.read().count)
-        known = self.read().select("customer_id").distinct().withColumn("known", F.lit(True))
         changes = delta_times(star, watermark).groupBy("customer_id")
         changes = changes.agg(delta_size().alias("delta_orders"), F.max("members_loaded").alias("members_loaded"))
-        # Written down, a short list shows its size, and Spark can pick those customers' facts without a shuffle.
-        with written(changes, "changes") as affected:
+        with scratch_folder(self.spark, "changes") as scratch:
+            affected = materialize(changes, scratch)
+            scope = IdSet.of(affected, "customer_id", scratch).pick
+            known = scope(self.read().select("customer_id")).distinct().withColumn("known", F.lit(True))
             summary = affected.join(known, "customer_id", "left").select(
                 delta_size(), F.count("known"), F.count_if(F.isnull("known")), date_to_log(run_date)
             )
-            lines = order_lines(star.of_customers(affected))
-            found, counts = run_together(
-                self.spark, summary.first, partial(self.restate_customers, affected, lines, star[CUSTOMER])
-            )
+            parts = _report_parts(star, scratch, of_customers=scope)
+            record = partial(self.restated.write, affected)
+            found, counts = run_together(self.spark, summary.first, partial(self._replace, parts, scope, record))
         run = Increment(run_date, watermark, *found, (counts, SinkCounts("log", logged_runs, inserted=1)))
         self.log.append(run.logged_date)
         logger.info("finished %s", run)
@@ -116,12 +120,10 @@ class Mart:
 
     def restate_customers(self, affected: DataFrame, lines: DataFrame, customers: DataFrame) -> SinkCounts:
         """Replace the rows of the distinct `affected` customer ids by a report on `lines`, their whole history."""
-        ids = affected.select("customer_id")
-
-        def of_affected(stored: DataFrame, inside: bool) -> DataFrame:
-            return stored.join(ids, "customer_id", "left_semi" if inside else "left_anti")
-
-        return self._replace(report_rows(lines, customers), of_affected, partial(self.restated.write, ids))
+        with scratch_folder(self.spark, "changes") as scratch:
+            scope = IdSet.of(affected, "customer_id", scratch).pick
+            everyone = F.lit(True), report_rows(lines, customers)
+            return self._replace([everyone], scope, partial(self.restated.write, affected))
 
     def drop_unknown_customers(self, star: Star) -> None:
         """Remove the rows of customer ids that have left the dimension, which no increment would notice."""
@@ -137,7 +139,8 @@ class Mart:
         def of_periods(stored: DataFrame, inside: bool) -> DataFrame:
             return stored.where(F.col("report_period").isin(periods) == inside)
 
-        self._replace(report_rows(order_lines(star), star[CUSTOMER], months), of_periods, self.restated.create)
+        with scratch_folder(self.spark, "backfill") as scratch:
+            self._replace(_report_parts(star, scratch, months), of_periods, self.restated.create)
 
     def catch_up(self, star: Star, run_dates: Iterable[date]) -> DataFrame:
         """Run the increments of missed dates in turn, each on the rows written by its midnight; one row per run."""
@@ -158,10 +161,12 @@ class Mart:
             )
         return union_all(runs)
 
-    def _replace(self, report: DataFrame, scope: Scope, record_customers: Callable[[], None]) -> SinkCounts:
-        """Put `report` in place of the stored rows inside `scope`. Only periods that change are written."""
+    def _replace(self, parts: list[Part], scope: Scope, record_customers: Callable[[], None]) -> SinkCounts:
+        """Put a report in place of the stored rows inside `scope`. Only periods that change are written."""
         with scratch_folder(self.spark, "report") as scratch:
-            report = materialize(_with_former(report, self.read()), scratch, DENSE_CODEC)
+            former = scope(self.read().select("id", *MART_KEY, _values_hash().alias("values_hash")), True)
+            report = union_all(_with_former(rows, former.where(customers)) for customers, rows in parts)
+            report = materialize(report, scratch, DENSE_CODEC)
             accepted = conforming_rows(report, schemas.declare(schemas.CUSTOMER_REPORT, [report.schema["former"]]))
             rejected = scope(self.rejected.read(), False).unionByName(rejected_rows(report))
             by_period, rows_before, reported, *_ = run_together(
@@ -188,6 +193,40 @@ class Mart:
         self.rows.write(restated.drop("new_id").unionByName(kept.withColumn("action", F.lit(KEPT))), periods)
 
 
+def _report_parts(
+    star: Star,
+    scratch: str,
+    months: Column | None = None,
+    of_customers: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> list[Part]:
+    """The report on the customers that one task each can take, and on the few that must be split, if there are any."""
+    facts, customers = of_customers(star.facts), of_customers(star[CUSTOMER])
+    lines, hot = run_together(
+        facts.sparkSession,
+        partial(product_lines, star.with_facts(facts), scratch),
+        partial(hot_keys, facts, "customer_id"),
+    )
+    is_hot = F.col("customer_id").isin(hot)
+    groups = {False: ~is_hot, True: is_hot} if hot else {False: F.lit(True)}
+    return [
+        (chosen, report_rows(lines.where(chosen), customers.where(chosen), months, split))
+        for split, chosen in groups.items()
+    ]
+
+
+def _last_member_write(report: DataFrame, star: Star, scratch: str) -> date | None:
+    """The day of the latest dimension write among all orders.
+
+    The report knows that of their products and customers, so only craftsmen written later still are joined.
+    """
+    [latest] = report.select(F.max("members_loaded")).first()
+    later = star[CRAFTSMAN].where(F.to_date("load_dttm") > latest) if latest else star[CRAFTSMAN]
+    if later.isEmpty():
+        return latest
+    orders = star.with_facts(IdSet.of(later, CRAFTSMAN.id, scratch).pick(star.facts)).orders()
+    return orders.select(F.to_date(F.max(load_time(CRAFTSMAN)))).first()[0] or latest
+
+
 def _values_hash() -> Column:
     return F.xxhash64(*schemas.CUSTOMER_REPORT.names)
 
@@ -198,8 +237,7 @@ def _with_former(report: DataFrame, stored: DataFrame) -> DataFrame:
     The report comes dealt by customer, so it meets one short list of months per customer without a shuffle.
     """
     months = (
-        stored.select("id", *MART_KEY, _values_hash().alias("values_hash"))
-        .repartition("customer_id")
+        stored.repartition("customer_id")
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("report_period", "id", "values_hash")).alias("months"))
     )

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilnhouse import schemas
-from kilnhouse.entities import CRAFTSMAN, PRODUCT
+from kilnhouse.entities import CRAFTSMAN, PRODUCT, Dimension
 from kilnhouse.functions.dates import completion_days, month_start, period
 from kilnhouse.functions.money import mean_amount, platform_share
 from kilnhouse.functions.status import status_counts
+from kilnhouse.operators.id_set import IdSet
 from kilnhouse.operators.percentiles import MEDIAN, percentile
 from kilnhouse.operators.ranking import leading_value
-from kilnhouse.operators.relations import named, shared_by
+from kilnhouse.operators.relations import gathered_by, named, shared_by
 from kilnhouse.plans.star import Star, load_time
 
 ORDER_LINES = schemas.declare(
@@ -39,12 +40,24 @@ UNCHECKED_REPORT = schemas.declare(
 
 def order_lines(star: Star) -> DataFrame:
     """What the report needs of each fact whose craftsman and product are known."""
+    return _lines(star, CRAFTSMAN, PRODUCT)
+
+
+def product_lines(star: Star, folder: str) -> DataFrame:
+    """`order_lines` whose `members_loaded` is the product's alone. The result needs the scratch `folder`.
+
+    Of the craftsmen only the ids are needed then, and those travel to the facts.
+    """
+    return _lines(star.with_facts(IdSet.of(star[CRAFTSMAN], CRAFTSMAN.id, folder).pick(star.facts)), PRODUCT)
+
+
+def _lines(star: Star, *dimensions: Dimension) -> DataFrame:
     derived = {
         "month": month_start(),
         "days": completion_days(),
-        "members_loaded": F.to_date(F.greatest(load_time(CRAFTSMAN), load_time(PRODUCT))),
+        "members_loaded": F.to_date(F.greatest(F.lit(None), *map(load_time, dimensions))),
     }
-    return star.joined(CRAFTSMAN, PRODUCT).withColumns(derived).select(*ORDER_LINES.names)
+    return star.joined(*dimensions).withColumns(derived).select(*ORDER_LINES.names)
 
 
 def median_days() -> Column:
@@ -82,13 +95,14 @@ def order_counts(lines: DataFrame, by: str) -> DataFrame:
     return lines.groupBy("customer_id", by).count()
 
 
-def report_rows(lines: DataFrame, customers: DataFrame, months: Column | None = None) -> DataFrame:
+def report_rows(lines: DataFrame, customers: DataFrame, months: Column | None = None, split: bool = True) -> DataFrame:
     """One row per known customer and month, plus the day on which any of its dimension rows was last written.
 
     `months` is a condition on `month` that limits the rows. The favourite category and
-    craftsman are judged over all of a customer's lines regardless.
+    craftsman are judged over all of a customer's lines regardless. If no customer is too large
+    for one task, turning `split` off saves every shuffle after the first.
     """
-    lines = shared_by(lines.drop("order_id"), "customer_id")
+    lines = (shared_by if split else gathered_by)(lines.drop("order_id"), "customer_id")
     rows = monthly_figures(lines if months is None else lines.where(months))
     for column, name in {"product_type": "top_product_category", "craftsman_id": "top_craftsman_id"}.items():
         favourites = order_counts(lines, column).groupBy("customer_id").agg(leading_value(column).alias(name))
