@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kilnhouse.entities import DIMENSIONS, ORDER, Dimension
 from kilnhouse.functions.dates import wall_time
+from kilnhouse.operators.narrowing import broadcast_if_short
 from kilnhouse.operators.relations import lookup
 from kilnhouse.operators.upsert import KEPT, UPDATED
 from kilnhouse.plans.jobs import build_report
@@ -38,9 +39,9 @@ def collapse_duplicates(warehouse: Warehouse, run_time: datetime) -> None:
     """
     spark, star = warehouse.spark, warehouse.star()
     with scratch_folder(spark, "repair") as scratch:
-        # Written down, the usually short lists show their size, and Spark can spare the facts a shuffle.
+        # Written down and counted, the usually short lists travel to the facts and spare them three shuffles.
         lists = run_together(spark, *(partial(materialize, duplicate_ids(star, each), scratch) for each in DIMENSIONS))
-        duplicates = dict(zip(DIMENSIONS, lists, strict=True))
+        duplicates = dict(zip(DIMENSIONS, map(broadcast_if_short, lists), strict=True))
 
         facts = star.facts.withColumn("action", F.lit(KEPT))
         for dimension, ids in duplicates.items():
