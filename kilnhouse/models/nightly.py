@@ -10,10 +10,10 @@ from kilnhouse.entities import ORDER, ORDER_NATURAL_KEY, PRODUCT
 from kilnhouse.functions.dates import completion_days
 from kilnhouse.models.completion_days import CompletionModel
 from kilnhouse.models.product_type import TypeModel
-from kilnhouse.operators.relations import lookup
 from kilnhouse.operators.upsert import INSERTED
 from kilnhouse.plans.jobs import load_warehouse
 from kilnhouse.plans.load_queries import RUN_TIME
+from kilnhouse.plans.star import Star
 from kilnhouse.plans.warehouse import Warehouse, run_id_of
 from kilnhouse.session import run_together, session_folder
 from kilnhouse.sources.table import Table
@@ -34,9 +34,12 @@ def score_new_orders(spark: SparkSession, output_dir: str, model_dir: str, run_t
     warehouse, (completion, types) = Warehouse(spark, output_dir), _models(spark, model_dir)
     star = warehouse.star().with_facts(warehouse.last_merge(ORDER).where(F.col("action") == INSERTED))
     ordered = star[PRODUCT].join(star.facts.select("product_id").distinct(), "product_id")
-    orders = lookup(star.orders(), types.score(ordered).select("product_id", "predicted_type"), ["product_id"])
+    # The model's joins come before any name or description is added to the orders.
+    typed = star.facts.join(star[PRODUCT].select("product_id", "product_type"), "product_id")
+    predicted = {ORDER.table: completion.score(typed).drop("product_type"), PRODUCT.table: types.score(ordered)}
     days, run_id = completion_days(), run_id_of(run_time)
-    scores = completion.score(orders).select(
+    orders = Star({**star.tables, **predicted}).orders()
+    scores = orders.select(
         *("order_id", *ORDER_NATURAL_KEY, "product_type", "predicted_type"),
         *(F.when(days >= 0, days).alias("actual_days"), "predicted_days", F.lit(run_id).alias("run_id")),
     )
