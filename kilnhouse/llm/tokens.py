@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.models import BPE
+from tokenizers.models import BPE, Model
 
 from kilnhouse.llm.batches import as_bytes, binary_values, flatten, interleave
 from kilnhouse.llm.segment_memo import EncodeSegments, SegmentMemo
@@ -101,10 +101,10 @@ class DocumentTokenizer:
 
         if not _is_plain_byte_level(tokenizer):
             encoder = SegmentEncoder(_no_cuts, encode_any)
-        elif _merges_joined_words(tokenizer):
-            encoder = SegmentEncoder(cuts, _plain_words_in_bulk(tokenizer.model, encode_any))
         else:
-            encoder = SegmentEncoder(cuts, encode_any)
+            _turn_off_cache(tokenizer.model)
+            in_bulk = _merges_joined_words(tokenizer)
+            encoder = SegmentEncoder(cuts, _plain_words_in_bulk(tokenizer.model, encode_any) if in_bulk else encode_any)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ids, offsets = encoder(texts)
@@ -126,6 +126,16 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _turn_off_cache(model: Model) -> None:
+    """Leave remembering to the memo, which is freed with its encoder.
+
+    What a BPE model caches outlives the model. Filled with joined words, which hardly ever come twice,
+    it would leave about 65 MB in a worker after every job.
+    """
+    if isinstance(model, BPE):
+        model._resize_cache(0)
+
+
 def _merges_joined_words(tokenizer: Tokenizer) -> bool:
     """Whether plain words with the separator between them get the ids that each gets alone."""
     model, separator = tokenizer.model, _BYTE_LETTERS[_SEPARATOR]

@@ -1,7 +1,13 @@
 """Encoding by remembered segments against encoding whole texts."""
 
+import mmap
+import random
+import string
+from concurrent.futures import ProcessPoolExecutor
 from functools import cache
 from itertools import pairwise
+from multiprocessing import get_context
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -75,6 +81,27 @@ def test_a_remembered_segment_is_not_encoded_again():
     assert asked == [b" one", b" two", b" three"]
 
 
+def megabytes_held_after_each(encoders):
+    # The words are made up, and nearly all differ.
+    chance = random.Random(0)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(160_000)]
+    texts = pa.array([" ".join(words[start::100]) for start in range(100)])
+    tokenizer, held = DocumentTokenizer.from_file(vocabulary_file(BYTE_BPE_FILE), end_id=7), []
+    for _ in range(encoders):
+        tokenizer.start()(texts)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        held.append(int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE >> 20)
+    return held
+
+
+def test_a_worker_does_not_grow_with_each_encoder_it_has_used():
+    # A new process has no memory freed by other tests, in which growth could hide.
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        _, second, _, fourth = worker.submit(megabytes_held_after_each, 4).result()
+    assert fourth - second < 32
+
+
 def test_an_added_token_of_letters_is_found_inside_a_word():
     extended = Tokenizer.from_str(library().to_str())
     extended.add_tokens(["kiln"])
